@@ -129,15 +129,16 @@ def _resolve(location: str) -> tuple[arrow_fs.FileSystem, str]:
     if origin not in _file_systems:
         _file_systems[origin] = arrow_fs.FileSystem.from_uri(origin)
     file_system, base = _file_systems[origin]
-    return file_system, "/".join([base.rstrip("/"), *map(_safe_name, parts["path"].split("/"))])
+    return file_system, f"{base.rstrip('/')}/{_safe_path(parts['path'])}"
 
 
-def _safe_name(name: str) -> str:
-    """Names come from storefronts. One that would leave its folder, or cannot exist, is hashed."""
-    raw = name.encode()
-    if name in ("", ".", "..") or "\0" in name or len(raw) > LONGEST_NAME_BYTES:
-        return f"sha256-{hashlib.sha256(raw).hexdigest()}"
-    return name
+def _safe_path(path: str) -> str:
+    """Names come from storefronts. From one that would leave its folder, or cannot exist, the rest is hashed."""
+    names = path.split("/")
+    for depth, name in enumerate(names):
+        if name in ("", ".", "..") or "\0" in name or len(name.encode()) > LONGEST_NAME_BYTES:
+            return "/".join([*names[:depth], hashlib.sha256("/".join(names[depth:]).encode()).hexdigest()])
+    return path
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
