@@ -213,8 +213,9 @@ class AwkwardSource:
         entities = [*ENTITY_NAMES, "Orders", "returns"]
         checks = [
             dict(validation_id=f"validation_{n * 3:08x}", task_id=f"task-{n % 37}", bucket_name=pick(BUCKETS))
-            | dict(filename=f"file-{n % 50}.csv", entity_type=maybe(pick(entities)), validation_timestamp=self.instant())
-            | dict(load_type=maybe(pick(["delta", "delta", "full"])), expected_value=maybe("a"), actual_value=maybe("b"))
+            | dict(filename=f"file-{n % 50}.csv", entity_type=maybe(pick(entities)))
+            | dict(validation_timestamp=self.instant(), load_type=maybe(pick(["delta", "delta", "full"])))
+            | dict(expected_value=maybe("a"), actual_value=maybe("b"))
             | dict(validation_status=pick(["PASS", "PASS", "PASS", "FAIL", "FAIL", "pass"]))
             | dict(failed_check=maybe(pick(["data_format", "column_count", "Empty"]), 0.3))
             | dict(file_size_bytes=maybe(pick([0, 100, 101, 200, 5000])), processing_time_ms=maybe(pick([0, 7, 900])))
@@ -237,7 +238,8 @@ class AwkwardSource:
                 | dict(duration_seconds=pick([0.0, 1.5, 33.3]), completed_at=maybe(done))
                 | dict(status=pick(["SUCCESS", "SUCCESS", "PARTIAL", "FAILED", "success"]))
             )
-        names = ["assert_referential_integrity_orders", "assert_no_null_order_ids", "Assert_no_null_x", "assertXnoXnull"]
+        names = ["assert_referential_integrity_orders", "assert_no_null_order_ids"]
+        names += ["Assert_no_null_x", "assertXnoXnull"]
         failures = [
             dict(assertion_id=n, assertion_name=pick(names), entity_type=pick(entities), total_row_count=999)
             | dict(failed_row_count=pick([1, 100, 101]), execution_time=self.instant())

@@ -57,7 +57,7 @@ def test_training_scoring_and_the_reports_agree(spark, source, lasting):
     assert_same(top, only((row | {"risk_rank": rank} for rank, row in enumerate(ranked[:20], 1)), *top.columns))
 
     warehouse = Warehouse.open(spark, folder)
-    assert_same(warehouse.read("mart_customer_retention"), retention.values())
+    assert_same(warehouse.read("mart_customer_retention").drop("order_count", "as_of"), retention.values())
     assert warehouse.table("churn_model").version == 1
 
 

@@ -34,8 +34,8 @@ def test_every_short_line_is_split_like_pythons_csv_reader(spark):
 
 
 def test_every_mix_of_line_endings(spark):
-    files = small_table(spark, all_texts("a\r\n", 6), "content string")
-    for text, header, body in csv_text.split_files(files).select("content", "header", "body").collect():
+    files = small_table(spark, all_texts("a\r\n", 6), "text string").withColumn("content", F.expr("binary(text)"))
+    for text, header, body in csv_text.split_files(files).select("text", "header", "body").collect():
         assert [header, *body] == (by_hand.lines(text) or [""]), repr(text)
 
 

@@ -92,7 +92,8 @@ def test_format_drift(spark, source):
             "failed_check": next((name for name, fails in failed.items() if fails), None),
         }
 
-    assert_same(format_drift_checks(spark, source), [drift(file) for file in judge_inbox(source) if file["entity_type"]])
+    recognised = [file for file in judge_inbox(source) if file["entity_type"]]
+    assert_same(format_drift_checks(spark, source), map(drift, recognised))
 
 
 def test_schema_drift(spark, source):

@@ -49,8 +49,8 @@ def test_each_insight_is_recorded_once_with_its_facts(spark, awkward, lasting):
     movers = defined("nightly_metric_movers", awkward)
     assert_same(facts("metric_movers"), movers)
     explained = {(fact["insight_date"], fact["metric"], fact["dimension"]) for fact in facts("narrative")}
-    leading = {(m["insight_date"], m["metric"], m["dimension"]) for m in movers if m["mover_rank"] <= 3 and m["change_pct"]}
-    assert leading <= explained
+    leading = [mover for mover in movers if mover["mover_rank"] <= 3 and mover["change_pct"]]
+    assert {(mover["insight_date"], mover["metric"], mover["dimension"]) for mover in leading} <= explained
 
 
 def test_summaries_come_from_the_model_where_there_is_a_prompt(spark, awkward, lasting):

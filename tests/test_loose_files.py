@@ -87,7 +87,7 @@ def test_loose_validated_files_are_loaded(spark, awkward, buckets, lasting, job)
 
 def test_a_partition_filter_reaches_only_its_folders(spark, buckets):
     wanted = validated_path("shop", "orders", "delta", "2026-04-02", 1)
-    others = [validated_path("shop", "orders", *place, 1) for place in (("full", "2026-04-02"), ("delta", "2026-04-01"))]
+    others = [wanted.replace("=delta", "=full"), wanted.replace("04-02", "04-01")]
     for path in (wanted, *others):
         drop(buckets / path, GOOD_ORDERS)
     warehouse = Warehouse.open(spark, str(buckets))

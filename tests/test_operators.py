@@ -12,7 +12,7 @@ from tests.support.tables import assert_same, at, rows_of
 from tillhouse.operators import ranking
 from tillhouse.operators.chains import find_roots
 from tillhouse.operators.joins import differences, lookup
-from tillhouse.operators.versions import MANY_VERSIONS, build_versions, join_as_of
+from tillhouse.operators.versions import MANY_VERSIONS, VersionIndex, build_versions
 from tillhouse.session import materialize, small_table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -54,7 +54,8 @@ def test_versions_equal_a_walk_through_each_history(spark, states):
                 standing.update(valid_to=moment, is_current=False)
                 standing = None
             if not standing and not deleted:
-                standing = dict(id=name, valid_from=moment, valid_to=None, is_current=True, tier=tier, is_first=is_first)
+                standing = dict(id=name, tier=tier, is_first=is_first)
+                standing.update(valid_from=moment, valid_to=None, is_current=True)
                 expected.append(standing)
                 is_first = False
             if standing:
@@ -76,7 +77,8 @@ def test_as_of_join_finds_the_version_in_force(spark, states, with_busy_id):
                 if version["is_current"] or moment < version["valid_to"]:
                     return version["note"]
 
-    joined = join_as_of(small_table(spark, probes, "id string, moment timestamp"), versions, "id", "moment", ["note"])
+    index = VersionIndex(versions, "id", ["note"])
+    joined = index.join_as_of(small_table(spark, probes, "id string, moment timestamp"), "moment")
     assert_same(joined, [dict(id=name, moment=moment, note=in_force(name, moment)) for name, moment in probes])
 
 
@@ -133,5 +135,6 @@ def test_null_keys_match_in_differences_but_not_in_lookups(spark):
     before = small_table(spark, [(None, 1), ("", None), ("gone", 3), ("same", None)], "key string, value int")
     after = small_table(spark, [(None, 1), ("", 2), ("new", None), ("same", None)], "key string, value int")
     changes = differences(before, after, ["key"]).select("key", "change", "value", "previous.value").collect()
-    assert sorted(map(tuple, changes)) == [("", "update", 2, None), ("gone", "delete", 3, 3), ("new", "insert", None, None)]
-    assert dict(lookup(before.select("key"), after, ["key"]).collect()) == {None: None, "": 2, "gone": None, "same": None}
+    assert sorted(changes) == [("", "update", 2, None), ("gone", "delete", 3, 3), ("new", "insert", None, None)]
+    found = lookup(before.select("key"), after, ["key"])
+    assert dict(found.collect()) == {None: None, "": 2, "gone": None, "same": None}

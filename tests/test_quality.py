@@ -18,8 +18,9 @@ def test_assertions_count_sample_and_record_their_failures(spark, source, lastin
     for result in results:
         sample = json.loads(result["sample_failing_values"])
         assert len(sample) == min(result["failed_row_count"], 10)
-        lines = [(v["_source_file"], v["_source_row"]) for v in violations if v["assertion_name"] == result["assertion_name"]]
-        assert not lines or all((row["_source_file"], row["_source_row"]) in lines for row in sample)
+        if own := [row for row in violations if row["assertion_name"] == result["assertion_name"]]:
+            lines = only(own, "_source_file", "_source_row")
+            assert all(line in lines for line in only(sample, "_source_file", "_source_row"))
 
     warehouse, failed = Warehouse.open(spark, folder), [result for result in results if not result["passed"]]
     recorded = warehouse.table("quality_failures").last_write().where("run_id IS NOT NULL")

@@ -40,7 +40,9 @@ def test_a_stopped_scan_is_completed_without_touching_stored_files(spark, awkwar
     routed = inbox_backfill_route(spark, folder)
     stored = {holder["file_id"] for holder in holders(verdicts).values()}
     expected = [
-        verdict | {"routing_type": "passed" if verdict["passed"] else "failed", "superseded": verdict["file_id"] not in stored}
+        verdict
+        | {"routing_type": "passed" if verdict["passed"] else "failed"}
+        | {"superseded": verdict["file_id"] not in stored}
         for verdict in verdicts
     ]
     assert_same(routed, only(expected, *routed.columns))
@@ -98,7 +100,8 @@ def test_messages_count_as_consumed_only_once_their_payload_is_written(spark, tm
         return dict(message_id=number, publish_time=at(f"2026-04-04 10:{minute:02}"), payload=json.dumps(notice))
 
     source = tmp_path / "source"
-    add_rows(source, "upload_events", [message(1, 30), message(2, 20), message(3, 40), message(4, 0) | {"payload": "{"}])
+    cut_off = message(4, 0) | {"payload": "{"}
+    add_rows(source, "upload_events", [message(1, 30), message(2, 20), message(3, 40), cut_off])
     folder = lasting(source)
     with stopped_before_writing("consumed_messages"):
         queue_drain_batches(spark, folder, batch_size=2)

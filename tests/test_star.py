@@ -86,7 +86,8 @@ def test_fact_merge_reports_what_changed_and_ends_equal_to_a_rebuild(spark, awkw
     old = sales(**{name: [r for r in rows if r["_loaded_at"] < at("2026-03-01")] for name, rows in histories.items()})
     new = sales()
     expected = [
-        (new.get(item) or old[item]) | {"change": "delete" if item not in new else "update" if item in old else "insert"}
+        (new.get(item) or old[item])
+        | {"change": "delete" if item not in new else "update" if item in old else "insert"}
         for item in old | new
         if old.get(item) != new.get(item)
     ]

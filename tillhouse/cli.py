@@ -71,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     init.add_argument("--imported", nargs="*", default=ENTITY_NAMES, help="entities that start with its history")
     command("sql", "Query the warehouse's tables.", _sql, has_result=True).add_argument("statement")
     command("release", "Let held files into the star schema.", _release).add_argument("source_files", nargs="+")
-    command("compact", "Rewrite tables, and list the folders no longer used.", _compact).add_argument("tables", nargs="+")
+    command("compact", "Rewrite tables, and list their unused folders.", _compact).add_argument("tables", nargs="+")
 
     for name, job in sorted(jobs().items()):
         _add_job_options(command(name, inspect.getdoc(job), _run_job, has_result=True), job)
@@ -82,8 +82,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
     types = typing.get_type_hints(job)
     options = [p for p in list(inspect.signature(job).parameters.values())[2:] if types[p.name] in _OPTION_KINDS]
     for option in options:
-        flag = f"--{option.name.replace('_', '-')}"
-        parser.add_argument(flag, default=option.default, help="default: %(default)s", **_OPTION_KINDS[types[option.name]])
+        flag, kind = f"--{option.name.replace('_', '-')}", _OPTION_KINDS[types[option.name]]
+        parser.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
     parser.set_defaults(job=job, options=[option.name for option in options])
 
 

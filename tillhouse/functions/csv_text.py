@@ -75,27 +75,41 @@ def all_fields_empty(line: Column) -> Column:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Add ``header`` (empty for an empty file) and ``body``, the data lines, to rows with ``content``.
+    """Replace each file's ``content`` by its ``header`` (empty for an empty file) and ``body``, the data lines.
 
-    Invalid bytes become replacement characters, and a final line ending starts no line.
+    Also adds the file's ``encoding``, ``is_utf8`` (with or without a byte order mark), ``content_bytes``, its number
+    of ``data_lines``, and ``lines_before``, which is 0 until :func:`in_pieces` cuts the file up. Invalid bytes become
+    replacement characters, and a final line ending starts no line.
     """
-    lines = r"split(replace(make_valid_utf8(string(content)), '\r\n', '\n'), '\n')"
-    body_size = "greatest(size(_lines) - if(element_at(_lines, -1) = '', 2, 1), 0)"
+    measured = files.withColumns(
+        {
+            "encoding": encoding(F.col("content")),
+            "is_utf8": F.expr("is_valid_utf8(string(content))"),
+            "content_bytes": F.expr("bigint(octet_length(content))"),
+            "_lines": F.expr(r"split(replace(make_valid_utf8(string(content)), '\r\n', '\n'), '\n')"),
+        }
+    )
     return (
-        files.selectExpr("*", f"{lines} AS _lines")
-        .selectExpr("*", "_lines[0] AS header", f"slice(_lines, 2, {body_size}) AS body")
-        .drop("_lines")
+        measured.selectExpr("*", "greatest(size(_lines) - if(element_at(_lines, -1) = '', 2, 1), 0) AS data_lines")
+        .selectExpr("*", "_lines[0] AS header", "0 AS lines_before", "slice(_lines, 2, data_lines) AS body")
+        .drop("content", "_lines")
     )
 
 
+def in_pieces(split: DataFrame, lines: int) -> DataFrame:
+    """Cut each file of :func:`split_files` into rows with at most so many ``lines`` in their ``body``."""
+    starts = f"sequence(0, greatest(data_lines - 1, 0), {lines})"
+    pieces = f"transform({starts}, start -> struct(start AS lines_before, slice(body, start + 1, {lines}) AS body))"
+    return split.selectExpr("* EXCEPT (lines_before, body)", f"inline({pieces})")
+
+
 def data_lines(split: DataFrame, *keep: str | Column, outer: bool = False) -> DataFrame:
-    """One row per data line of :func:`split_files`: ``line`` and its ``line_number`` from 1.
+    """One row per data line of files or their pieces: ``line``, and its ``line_number`` from 1.
 
     With ``outer``, a file without data lines gives one row in which both are null.
     """
-    kept = split.select(*keep, "body")
-    columns = kept.columns[:-1]
+    kept = split.select(*keep, "lines_before", "body")
     # For a plain explode the optimizer would add a size filter that splits each file once more.
-    lines = kept.select(*columns, F.posexplode_outer("body").alias("_index", "line"))
-    numbered = lines.select(*columns, F.expr("_index + 1L AS line_number"), "line")
-    return numbered if outer else numbered.where("line_number IS NOT NULL")
+    lines = kept.select("*", F.posexplode_outer("body").alias("_index", "line"))
+    numbered = lines.selectExpr("* EXCEPT (lines_before, body, _index)", "lines_before + _index + 1L AS line_number")
+    return numbered if outer else numbered.where("line IS NOT NULL")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import broadcast_if_small, materialize
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name, with null where a table lacks a column."""
@@ -34,6 +36,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return join_null_safe(rows, table.where(has_key), keys, how)
 
 
+def not_yet_in(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys ``log`` does not have, where the log may be far larger than the rows.
+
+    A plain anti-join would shuffle the whole log for each small batch. Here it is filtered as it is scanned.
+    """
+    rows = materialize(rows)
+    seen = log.select(*keys).join(broadcast_if_small(rows.select(*keys).distinct()), list(keys), "left_semi")
+    return rows.join(seen.distinct(), list(keys), "left_anti").select(rows.columns)
+
+
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that turn ``before`` into ``after``; both have one row per ``key``.
 

@@ -84,42 +84,46 @@ def _collapse(spans: DataFrame, id_column: str, tracked: Sequence[str]) -> DataF
     )
 
 
-def join_as_of(
-    rows: DataFrame, versions: DataFrame, id_column: str, at: str, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``columns`` of the version that was in force at the instant ``at``, or nulls.
-
-    A version covers ``valid_from <= at < valid_to``, and an id's first version all earlier times
-    too, because orders are often older than the first load. ``versions`` is read more than once and
-    should be a stored table.
+class VersionIndex:
+    """The ``columns`` of a result of :func:`build_versions`, stored for joining by id and time.
 
-    A plain join compares each row with every version of its id, which is quadratic for an id that
-    has many of both. Such ids get a grid of time cells, and rows meet only their cell's versions.
+    A plain join compares each row with every version of its id, which is quadratic for an id that has many of
+    both. Such ids get a grid of time cells, and their rows meet only the versions of their own cell.
     """
-    keys = [id_column]
-    spans = versions.selectExpr(
-        id_column, "if(is_first, NULL, valid_from) AS _from", "valid_to AS _to", *columns
-    )
-    grids = broadcast_if_small(_time_grids(versions, id_column))
-    probes = rows
-    if not grids.isEmpty():
-        keys.append("_cell")
-        probes = lookup(rows, grids, [id_column]).selectExpr(
-            *rows.columns, f"{_cell(at, if_null='-1')} AS _cell"
-        )
-        covered = f"sequence({_cell('_from', if_null='-1')}, {_cell('_to', if_null='_cells')})"
-        spans = lookup(spans, grids, [id_column]).selectExpr(
-            *spans.columns, f"explode({covered}) AS _cell"
-        )
 
-    in_force = [
-        *(f"{key} = _version_{key}" for key in keys),
-        f"{at} IS NOT NULL",
-        f"(_from IS NULL OR _from <= {at})",
-        f"(_to IS NULL OR {at} < _to)",
-    ]
-    spans = spans.withColumnsRenamed({key: f"_version_{key}" for key in keys})
-    return probes.join(spans, F.expr(" AND ".join(in_force)), "left").select(*rows.columns, *columns)
+    def __init__(self, versions: DataFrame, id_column: str, columns: Sequence[str]):
+        self.id_column = id_column
+        self.columns = columns
+        self.versions = broadcast_if_small(versions.select(id_column, "valid_from", "valid_to", "is_first", *columns))
+        self._spans = self.versions.selectExpr(
+            id_column, "if(is_first, NULL, valid_from) AS _from", "valid_to AS _to", *columns
+        )
+        grids = _time_grids(self.versions, id_column)
+        self._grids = None if grids.isEmpty() else broadcast_if_small(grids)
+        if self._grids is not None:
+            covered = f"sequence({_cell('_from', if_null='-1')}, {_cell('_to', if_null='_cells')})"
+            self._spans = broadcast_if_small(self._with_cell(self._spans, f"explode({covered})"))
+
+    def join_as_of(self, rows: DataFrame, at: str) -> DataFrame:
+        """Add the columns of the version that was in force at the instant ``at``, or nulls.
+
+        A version covers ``valid_from <= at < valid_to``, and an id's first version all earlier times too,
+        because orders are often older than the first load.
+        """
+        keys, probes = [self.id_column], rows
+        if self._grids is not None:
+            keys, probes = [self.id_column, "_cell"], self._with_cell(rows, _cell(at, if_null="-1"))
+        in_force = [
+            *(f"{key} = _version_{key}" for key in keys),
+            f"{at} IS NOT NULL",
+            f"(_from IS NULL OR _from <= {at})",
+            f"(_to IS NULL OR {at} < _to)",
+        ]
+        spans = self._spans.withColumnsRenamed({key: f"_version_{key}" for key in keys})
+        return probes.join(spans, F.expr(" AND ".join(in_force)), "left").select(*rows.columns, *self.columns)
+
+    def _with_cell(self, rows: DataFrame, cell: str) -> DataFrame:
+        return lookup(rows, self._grids, [self.id_column]).selectExpr(*rows.columns, f"{cell} AS _cell")
 
 
 def _time_grids(versions: DataFrame, id_column: str) -> DataFrame:

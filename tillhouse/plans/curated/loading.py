@@ -70,7 +70,7 @@ def append_waiting_files(
     if ledger.exists:
         waiting = waiting.join(ledger.read(in_scope), ["entity_type", "source_file"], "left_anti")
     waiting = broadcast_if_small(waiting)
-    files = files.where(in_scope).among(waiting)
+    files = files.where(in_scope).among(waiting).measured()
 
     def append(entity: Entity) -> DataFrame:
         table = warehouse.table(entity.curated_table)
@@ -90,7 +90,8 @@ def append_waiting_files(
 def replace_with_files(warehouse: Warehouse, files: FileSet, contract: Contract) -> Load:
     """Make the curated tables hold the rows of ``files`` and nothing else, parents first."""
     started_at = datetime.now(UTC)
-    counts, rejected = _count_lines(files.where(F.col("entity_type").isin(*ENTITY_NAMES)), contract)
+    files = files.where(F.col("entity_type").isin(*ENTITY_NAMES)).measured()
+    counts, rejected = _count_lines(files, contract)
     warehouse.table("rejected_lines").overwrite(rejected)
     rows = {
         entity: warehouse.table(entity.curated_table).overwrite(typed_rows(files, contract, entity)).read()
@@ -101,12 +102,8 @@ def replace_with_files(warehouse: Warehouse, files: FileSet, contract: Contract)
 
 def _count_lines(files: FileSet, contract: Contract) -> tuple[DataFrame, DataFrame]:
     """Each file's line counts, and its lines of the wrong width, from one pass over the files."""
-    contents = files.read()
-    if "validation_id" not in contents.columns:
-        contents = contents.withColumn("validation_id", F.expr("string(NULL)"))
-    about_file = ["entity_type", "load_type", "validation_id"]
-    sizes = [F.expr("bigint(octet_length(content)) AS size_bytes"), F.expr("size(body) AS data_lines")]
-    lines = measured_lines(contents, contract, *about_file, *sizes, outer=True).withColumns(
+    about_file = ["entity_type", "load_type", "validation_id", "content_bytes", "data_lines"]
+    lines = measured_lines(files, contract, *about_file, outer=True).withColumns(
         {
             "is_rejected": ~F.expr(HAS_CONTRACT_WIDTH),
             "is_dropped": csv_text.all_fields_empty(F.col("line")) & F.expr(HAS_CONTRACT_WIDTH),
@@ -115,7 +112,7 @@ def _count_lines(files: FileSet, contract: Contract) -> tuple[DataFrame, DataFra
     # Of the good lines only the first is kept, to stand for its file.
     notable = materialize(lines.where("ifnull(line_number, 1) = 1 OR is_rejected OR is_dropped"))
     counts = (
-        notable.groupBy("source_file", *about_file, "size_bytes", "data_lines")
+        notable.groupBy("source_file", *about_file)
         .agg(F.count_if("is_rejected").alias("rows_rejected"), F.count_if("is_dropped").alias("rows_dropped"))
         .withColumn("rows_appended", F.expr("data_lines - rows_rejected - rows_dropped"))
     )
@@ -153,7 +150,7 @@ def finish_load(
         "validation_id",
         "source_file",
         "rows_appended AS rows_processed",
-        "size_bytes AS bytes_processed",
+        "content_bytes AS bytes_processed",
         "(unix_micros(current_timestamp()) - unix_micros(started_at)) / 1e6 AS duration_seconds",
         f"if(error_message IS NULL, 'SUCCESS', '{status_with_failures}') AS status",
         "started_at",

@@ -9,7 +9,7 @@ from tillhouse.entities import ENTITIES, ORDER_ITEMS, REPORTING_DATE, Entity, en
 from tillhouse.functions.times import midnight
 from tillhouse.operators.history import first_rows
 from tillhouse.operators.joins import union_all
-from tillhouse.session import run_together
+from tillhouse.session import broadcast_if_small, run_together
 from tillhouse.sources.warehouse import Warehouse
 
 DELTA_RETENTION_DAYS = 90
@@ -45,11 +45,16 @@ def cull_summary(history: DataFrame, entity: Entity, expired: Column) -> DataFra
 
 def without_replays(history: DataFrame) -> DataFrame:
     """Each line of each file as first loaded, with its numbers of ``copies`` and ``loads``."""
-    tally = history.groupBy(*_SOURCE_RECORD).agg(
-        F.expr("count(*) AS copies"), F.expr("count(DISTINCT _loaded_at) AS loads")
+    repeated = (
+        history.groupBy(*_SOURCE_RECORD)
+        .agg(F.expr("count(*) AS copies"), F.expr("count(DISTINCT _loaded_at) AS loads"))
+        .where("copies > 1")
     )
-    originals = first_rows(history, _SOURCE_RECORD, ["_loaded_at"])
-    return originals.join(tally, _SOURCE_RECORD).select(*history.columns, "copies", "loads")
+    # Paths share long prefixes and sort slowly. With a hash in front, one word decides most comparisons.
+    hashed = history.withColumn("_hash", F.xxhash64(*_SOURCE_RECORD))
+    originals = first_rows(hashed, ["_hash", *_SOURCE_RECORD], ["_loaded_at"])
+    counted = originals.join(broadcast_if_small(repeated), _SOURCE_RECORD, "left").fillna(1, ["copies", "loads"])
+    return counted.select(*history.columns, "copies", "loads")
 
 
 def curated_cull(

@@ -1,7 +1,4 @@
-"""Validated files as rows: first as text, by position in the contract, and then typed.
-
-These take the rows of ``validated_files(...).read()``. Nothing here shuffles a line.
-"""
+"""Validated files as rows: first as text, by position in the contract, and then typed."""
 
 from collections.abc import Callable
 from datetime import date
@@ -23,20 +20,20 @@ HAS_CONTRACT_WIDTH = "found_values = expected_values"
 REJECTED_LINE_COLUMNS = ("source_file", "line_number AS source_row", "expected_values", "found_values", "line")
 
 
-def measured_lines(files: DataFrame, contract: Contract, *keep: str | Column, outer: bool = False) -> DataFrame:
+def measured_lines(files: FileSet, contract: Contract, *keep: str | Column, outer: bool = False) -> DataFrame:
     """Every data line with its ``source_file``, its width and the width that the contract expects."""
     expected = contract.expected_width().alias("expected_values")
-    lines = csv_text.data_lines(csv_text.split_files(files), "source_file", expected, *keep, outer=outer)
+    lines = csv_text.data_lines(files.split(), "source_file", expected, *keep, outer=outer)
     return lines.withColumn("found_values", csv_text.width(F.col("line")))
 
 
-def wrong_width_lines(files: DataFrame, contract: Contract) -> DataFrame:
+def wrong_width_lines(files: FileSet, contract: Contract) -> DataFrame:
     """The lines that cannot be read by position, with file and line number."""
     lines = measured_lines(files, contract).where(f"NOT {HAS_CONTRACT_WIDTH}")
     return lines.selectExpr(*REJECTED_LINE_COLUMNS)
 
 
-def _split_lines(files: DataFrame, contract: Contract, *keep: str | Column) -> DataFrame:
+def _split_lines(files: FileSet, contract: Contract, *keep: str | Column) -> DataFrame:
     lines = measured_lines(files, contract, *keep).where(HAS_CONTRACT_WIDTH)
     return lines.withColumn("fields", csv_text.fields(F.col("line")))
 
@@ -49,8 +46,8 @@ def _named_fields(contract: Contract, entity: Entity, convert: Callable[[Column,
     ]
 
 
-def _of_entity(files: FileSet, entity: Entity) -> DataFrame:
-    return files.where(F.col("entity_type") == entity.name).read()
+def _of_entity(files: FileSet, entity: Entity) -> FileSet:
+    return files.where(F.col("entity_type") == entity.name)
 
 
 def text_table(files: FileSet, contract: Contract, entity: Entity) -> DataFrame:
@@ -82,17 +79,15 @@ def register_text_tables(files: FileSet, contract: Contract) -> None:
         text_table(files, contract, entity).createOrReplaceTempView(f"ext_{entity.name}")
 
 
-def cast_failures(files: DataFrame, contract: Contract) -> DataFrame:
+def cast_failures(files: FileSet, contract: Contract) -> DataFrame:
     """Per typed column: the non-blank values seen, and those that its safe cast would turn into null."""
-    value = F.col("value")
-    is_lost = F.when(F.col("data_type") == "STRING", False)
-    for data_type in sorted(SPARK_TYPES.keys() - {"STRING"}):
-        is_lost = is_lost.when(F.col("data_type") == data_type, safe_cast(value, data_type).isNull())
+    value, cast_types = F.col("value"), sorted(SPARK_TYPES.keys() - {"STRING"})
+    is_lost = F.coalesce(*(F.when(F.col("data_type") == kind, safe_cast(value, kind).isNull()) for kind in cast_types))
     values = (
-        _split_lines(files, contract, "entity_type", contract.expected_types().alias("types"))
-        .select("source_file", "entity_type", "types", F.posexplode_outer("fields").alias("position", "value"))
-        .withColumn("data_type", F.expr("types[position]"))
-        .where(F.expr("data_type <> 'STRING'") & ~csv_text.is_blank(value))
+        _split_lines(files, contract, "entity_type", contract.columns_of_type(cast_types).alias("typed"))
+        .select("*", F.inline_outer("typed"))
+        .withColumn("value", F.expr("fields[position]"))
+        .where("value <> ''")
         .withColumn("is_lost", is_lost)
     )
     # Good values collapse to one count per column at once; only the lost ones are told apart.
@@ -104,6 +99,7 @@ def cast_failures(files: DataFrame, contract: Contract) -> DataFrame:
             F.expr("if(is_lost, value, NULL) AS lost_value"),
         )
         .count()
+        .where(F.col("lost_value").isNull() | ~csv_text.is_blank(F.col("lost_value")))
         .groupBy("entity_type", "position")
         .agg(
             F.expr("sum(count) AS values_seen"),
@@ -113,7 +109,7 @@ def cast_failures(files: DataFrame, contract: Contract) -> DataFrame:
         )
     )
     typed_columns = small_table(
-        files.sparkSession,
+        seen.sparkSession,
         [
             (entity, position, column.name, column.data_type)
             for entity, columns in contract.entities.items()
@@ -139,8 +135,8 @@ def external_table_scan(
     warehouse = Warehouse.open(spark, folder)
     files, contract = validated_files(warehouse, load_type, day), warehouse.source.contract(contract_version)
     register_text_tables(files, contract)
-    wrong_width_lines(files.read(), contract).createOrReplaceTempView("ext_width_errors")
-    return _split_lines(files.read(), contract, *PARTITION_COLUMNS).selectExpr(
+    wrong_width_lines(files, contract).createOrReplaceTempView("ext_width_errors")
+    return _split_lines(files, contract, *PARTITION_COLUMNS).selectExpr(
         "source_file",
         "line_number AS source_row",
         "entity_type",
@@ -155,7 +151,7 @@ def validated_width_errors(
 ) -> DataFrame:
     """List the lines of the validated files that a load would reject for their width."""
     warehouse = Warehouse.open(spark, folder)
-    return wrong_width_lines(validated_files(warehouse).read(), warehouse.source.contract(contract_version))
+    return wrong_width_lines(validated_files(warehouse), warehouse.source.contract(contract_version))
 
 
 def cast_failure_report(
@@ -163,4 +159,4 @@ def cast_failure_report(
 ) -> DataFrame:
     """Show per column how many values of the validated files a load would silently turn into null."""
     warehouse = Warehouse.open(spark, folder)
-    return cast_failures(validated_files(warehouse).read(), warehouse.source.contract(contract_version))
+    return cast_failures(validated_files(warehouse), warehouse.source.contract(contract_version))

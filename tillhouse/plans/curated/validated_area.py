@@ -16,9 +16,16 @@ from tillhouse.sources.warehouse import Warehouse
 
 def routed_files(warehouse: Warehouse) -> DataFrame:
     """The loose files that the warehouse's own gate stored under validated/, dated by their arrival."""
-    stored = latest(warehouse.read("validated_notices"), ["source_file"], ["arrived_at", "file_id", "validation_id"])
-    location = warehouse.file_location(F.col("source_file")).alias("location")
-    return materialize(stored.select("source_file", F.expr("arrived_at AS validated_at"), "validation_id", location))
+    notices = warehouse.read("validated_notices")
+    return materialize(
+        latest(notices, ["source_file"], ["arrived_at", "file_id", "validation_id"]).select(
+            "source_file",
+            F.col("arrived_at").alias("validated_at"),
+            "validation_id",
+            "size_bytes",
+            warehouse.file_location(F.col("source_file")).alias("location"),
+        )
+    )
 
 
 def validated_files(
@@ -30,7 +37,7 @@ def validated_files(
         files = files.overlaid(routed_files(warehouse))
     if warehouse.table("archived_files").exists:
         location = warehouse.file_location(F.col("final_path")).alias("location")
-        archived = warehouse.read("archived_files").select("source_file", "validated_at", location)
+        archived = warehouse.read("archived_files").select("source_file", "validated_at", "size_bytes", location)
         files = files.overlaid(archived) if with_archive else files.without(archived)
     files = files.transform(with_partition_values)
     if load_type:
@@ -57,6 +64,7 @@ def archive_files(warehouse: Warehouse) -> None:
     copies = due.select(
         "source_file",
         "validated_at",
+        "size_bytes",
         "first_success_at",
         final_path.alias("final_path"),
         F.sha2("content", 256).alias("sha256"),

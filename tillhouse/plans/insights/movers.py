@@ -9,10 +9,8 @@ from tillhouse.entities import REPORTING_DATE
 from tillhouse.functions.measures import money_subtotal, money_sum, percent
 from tillhouse.operators.history import first_rows
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.marts.revenue import daily_totals
+from tillhouse.plans.marts.revenue import current_daily_totals
 from tillhouse.plans.operations.logs import distinct_failures, distinct_runs
-from tillhouse.plans.star.fact import derive_fact
-from tillhouse.plans.star.holds import released_history
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -87,7 +85,10 @@ def with_main_cause(movers: DataFrame, parts: DataFrame) -> DataFrame:
         movers.join(shifts, key)
         .withColumn("push", F.expr("greatest(shift * signum(change_pct), 0)"))
         .groupBy(*movers.columns)
-        .agg(F.expr("max(struct(push, part, shift)) AS main"), F.expr("try_divide(max(push), sum(push)) AS cause_share"))
+        .agg(
+            F.expr("max(struct(push, part, shift)) AS main"),
+            F.round(F.try_divide(F.max("push"), money_sum("push")), 4).alias("cause_share"),
+        )
         .selectExpr("* EXCEPT (main)", "main.part AS cause", "main.shift AS cause_change")
     )
 
@@ -113,7 +114,7 @@ def narratives(parts: DataFrame, as_of: date, count: int = MOVERS_PER_NARRATIVE)
     return explained.groupBy(*per).agg(
         F.expr(f"array_join(sort_array(collect_list(struct(mover_rank, {sentence} AS text))).text, ' ') AS narrative"),
         _supporting_metrics(explained.drop(*per)),
-        F.expr("round(ifnull(avg(cause_share), 0), 4) AS confidence_score"),
+        F.expr("double(round(ifnull(avg(cause_share::decimal(5, 4)), 0), 4)) AS confidence_score"),
     )
 
 
@@ -138,7 +139,7 @@ def _append_insights(warehouse: Warehouse, insights: DataFrame, insight_type: st
 
 
 def _warehouse_parts(warehouse: Warehouse) -> DataFrame:
-    mart = daily_totals(derive_fact(released_history(warehouse)))
+    mart = current_daily_totals(warehouse)
     return metric_parts(mart, warehouse.read("ingestion_log"), warehouse.read("quality_failures"))
 
 

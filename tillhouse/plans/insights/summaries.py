@@ -89,4 +89,5 @@ def customer_narrative_generation(
         )
     )
     mart = warehouse.table("mart_customer_segments")
-    return mart.overwrite(summarised, mart.marks).read().select("customer_id", "rfm_segment", "summary", "summary_source")
+    mart.overwrite(summarised, mart.marks)
+    return mart.read().select("customer_id", "rfm_segment", "summary", "summary_source")

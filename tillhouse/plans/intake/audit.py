@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse import __version__
 from tillhouse.entities import CONTRACT_IN_FORCE
 from tillhouse.operators.history import latest
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import not_yet_in
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.intake.gate import check_files
 from tillhouse.sources.contracts import Contract
@@ -44,12 +44,10 @@ def check_and_log(warehouse: Warehouse, files: FileSet, contract: Contract, mode
 
 def log_verdicts(warehouse: Warehouse, verdicts: DataFrame, identity: Sequence[str]) -> Tally:
     """Append a record for each verdict, unless the log has one with the same ``identity``."""
+    started = time.monotonic()
     validation_log = warehouse.table("validation_log")
     if validation_log.version:
-        logged = gate_records(warehouse).select(*identity).distinct()
-        verdicts = join_null_safe(verdicts, logged, identity, "left_anti")
-
-    started = time.monotonic()
+        verdicts = not_yet_in(verdicts, gate_records(warehouse), identity)
     last_number = validation_log.marks.get("last_number", 0)
     numbered = _with_validation_ids(verdicts, last_number, validation_log.seed)
     elapsed_ms = round((time.monotonic() - started) * 1000)
@@ -74,10 +72,10 @@ def _with_validation_ids(verdicts: DataFrame, last_number: int, imported: DataFr
     )
     if imported is None:
         return numbered
-    taken = imported.select("validation_id").distinct()
-    clashing = numbered.join(taken, "validation_id", "left_semi")
-    if clashing.isEmpty():
+    taken = imported.select("validation_id").join(numbered, "validation_id", "left_semi").distinct()
+    if taken.isEmpty():
         return numbered
+    clashing = numbered.join(taken, "validation_id", "left_semi")
     highest = numbered.agg(F.max("_number")).first()[0]
     renumbered = _with_validation_ids(clashing.select(verdicts.columns), highest, imported)
     return numbered.join(taken, "validation_id", "left_anti").unionByName(renumbered)

@@ -9,6 +9,7 @@ from tillhouse.functions.casts import safe_cast
 from tillhouse.functions.file_names import with_name_metadata
 from tillhouse.plans.intake.gate import is_faulty_line
 from tillhouse.sources.contracts import Contract
+from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.warehouse import Warehouse
 
 # The separators that exports are known to use, in the order that breaks ties.
@@ -18,14 +19,12 @@ DELIMITERS = {"comma": ",", "pipe": "|", "tab": "\t", "semicolon": ";"}
 LEADING_LINES = 10
 
 
-def _recognised(files: DataFrame) -> DataFrame:
-    named = with_name_metadata(files).where("load_type IS NOT NULL")
-    return named.withColumn("encoding", csv_text.encoding(F.col("content")))
+def _recognised(files: FileSet) -> FileSet:
+    return files.transform(with_name_metadata).where("load_type IS NOT NULL")
 
 
-def _with_header_lists(files: DataFrame, contract: Contract) -> DataFrame:
-    lists = {"cells": csv_text.header_cells(F.col("header")), "expected": contract.expected_names()}
-    return csv_text.split_files(files).withColumns(lists)
+def _with_header_lists(split: DataFrame, contract: Contract) -> DataFrame:
+    return split.withColumns({"cells": csv_text.header_cells(F.col("header")), "expected": contract.expected_names()})
 
 
 def likely_delimiter(header: Column) -> Column:
@@ -42,35 +41,35 @@ def likely_delimiter(header: Column) -> Column:
     return F.when(best["count"] > 0, best["name"])
 
 
-def format_drift(files: DataFrame, contract: Contract) -> DataFrame:
+def format_drift(files: FileSet, contract: Contract) -> DataFrame:
     """Encoding, delimiter and malformed dates of each file with a recognised name.
 
     Dates are found by position, so they are only counted under a header that matches the contract.
     """
 
-    def is_bad_date(value: Column, at: Column) -> Column:
-        data_type = F.get("types", at)
-        malformed = F.when(data_type == "DATE", safe_cast(value, "DATE").isNull()).when(
-            data_type == "TIMESTAMP", safe_cast(value, "TIMESTAMP").isNull()
-        )
-        return malformed.otherwise(False) & ~csv_text.is_blank(value)
+    def is_bad_date(column: Column) -> Column:
+        value = F.col("fields")[column["position"]]
+        is_date = column["data_type"] == "DATE"
+        malformed = F.when(is_date, safe_cast(value, "DATE").isNull()).otherwise(safe_cast(value, "TIMESTAMP").isNull())
+        return malformed & ~csv_text.is_blank(value)
 
     lines = csv_text.data_lines(
-        _with_header_lists(_recognised(files), contract),
+        _with_header_lists(_recognised(files).split(), contract),
         "file_id",
         "encoding",
         likely_delimiter(F.col("header")).alias("delimiter"),
-        F.when(F.expr("encoding = 'utf8' AND cells = expected"), contract.expected_types()).alias("types"),
+        F.expr("if(encoding = 'utf8' AND cells = expected, size(cells), NULL) AS width"),
+        contract.columns_of_type(["DATE", "TIMESTAMP"]).alias("dated"),
         outer=True,
     )
-    line = F.col("line")
     bad_in_line = (
-        F.when(F.col("types").isNull(), None)
-        .when(csv_text.width(line) == F.size("types"), F.size(F.filter(csv_text.fields(line), is_bad_date)))
+        F.when(F.col("width").isNull(), None)
+        .when(F.expr("size(fields) = width"), F.size(F.filter("dated", is_bad_date)))
         .otherwise(0)
     )
     return (
-        lines.withColumn("bad", bad_in_line)
+        lines.withColumn("fields", csv_text.fields(F.col("line")))
+        .withColumn("bad", bad_in_line)
         .groupBy("file_id", "encoding", "delimiter")
         .agg(
             F.expr("sum(bad) AS bad_dates"),
@@ -87,9 +86,10 @@ def format_drift(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def schema_drift(files: DataFrame, contract: Contract) -> DataFrame:
+def schema_drift(files: FileSet, contract: Contract) -> DataFrame:
     """The class and the exact difference of each readable header that departs from the contract."""
-    headers = _with_header_lists(_recognised(files).where("encoding = 'utf8'"), contract)
+    readable = csv_text.split_files(_recognised(files).read()).where("encoding = 'utf8'")
+    headers = _with_header_lists(readable, contract)
     drifted = ~csv_text.is_blank(F.col("header")) & F.expr("cells <> expected")
     return (
         # Unlike a filter, a generator is not pushed down to where each file would be split again.
@@ -116,9 +116,9 @@ def schema_drift(files: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def faulty_lines(files: DataFrame) -> DataFrame:
+def faulty_lines(files: FileSet) -> DataFrame:
     """Every data line that is blank or differs in width from its own file's header."""
-    readable = csv_text.split_files(_recognised(files).where("is_valid_utf8(string(content))"))
+    readable = _recognised(files).split().where("is_utf8")
     lines = csv_text.data_lines(readable, "file_id", csv_text.width(F.col("header")).alias("expected_values"))
     line = F.col("line")
     return lines.where(is_faulty_line(line, F.col("expected_values"))).select(
@@ -135,7 +135,7 @@ def format_drift_checks(
 ) -> DataFrame:
     """Detect a changed encoding, delimiter or date format in the inbox files."""
     source = Warehouse.open(spark, folder).source
-    return format_drift(source.inbox().read(), source.contract(contract_version))
+    return format_drift(source.inbox(), source.contract(contract_version))
 
 
 def schema_drift_diff(
@@ -143,9 +143,9 @@ def schema_drift_diff(
 ) -> DataFrame:
     """Show which columns each departing inbox header adds, lacks, renames or moves."""
     source = Warehouse.open(spark, folder).source
-    return schema_drift(source.inbox().read(), source.contract(contract_version))
+    return schema_drift(source.inbox(), source.contract(contract_version))
 
 
 def row_format_errors(spark: SparkSession, folder: str) -> DataFrame:
     """List every inbox line that has the wrong number of values or holds nothing."""
-    return faulty_lines(Warehouse.open(spark, folder).source.inbox().read())
+    return faulty_lines(Warehouse.open(spark, folder).source.inbox())

@@ -41,30 +41,30 @@ NAME_CHECK = Check(
     "'The name is neither ENTITY_YYYYMMDD.csv nor batch_N_ENTITY_delta.csv'",
 )
 
-# In the order in which they are reported. The underscored columns come from _measure.
+# In the order in which they are reported. The columns that they use come from _measure.
 CHECKS = (
     Check("file_existence", "size_bytes IS NULL", "'The announced file is not in the inbox'"),
     Check("file_size_min", "size_bytes < _min_bytes", "size_bytes || ' bytes, less than ' || _min_bytes"),
     Check("file_size_max", "size_bytes > _max_bytes", "size_bytes || ' bytes, more than ' || _max_bytes"),
-    Check("file_access", "_read_bytes IS NULL AND size_bytes <= _max_bytes", "'The file cannot be read'"),
+    Check("file_access", "content_bytes IS NULL AND size_bytes <= _max_bytes", "'The file cannot be read'"),
     Check(
         "utf8_encoding",
-        "_encoding <> 'utf8'",
-        "if(_encoding = 'bom', 'The file starts with a byte order mark', 'The file is not valid UTF-8')",
+        "encoding <> 'utf8'",
+        "if(encoding = 'bom', 'The file starts with a byte order mark', 'The file is not valid UTF-8')",
     ),
     Check("empty_file", "_filled_lines = 0", "'The file holds nothing but white space'"),
     Check("insufficient_data", "_filled_lines = 1", "'The file needs a header and at least one data line'"),
-    Check("csv_parse_empty", "_read_bytes = 0", "'The file has no lines'"),
+    Check("csv_parse_empty", "content_bytes = 0", "'The file has no lines'"),
     Check(
         "column_count",
-        "_read_bytes > 0 AND size(_cells) <> size(_expected)",
+        "content_bytes > 0 AND size(_cells) <> size(_expected)",
         "'The header has ' || size(_cells) || ' columns instead of ' || size(_expected)",
         expected="size(_expected)",
         actual="size(_cells)",
     ),
     Check(
         "column_schema",
-        "_read_bytes > 0 AND _cells <> _expected",
+        "content_bytes > 0 AND _cells <> _expected",
         "'The header differs from the contract in its names or their order'",
         expected="array_join(_expected, ', ')",
         actual="array_join(_cells, ', ')",
@@ -128,8 +128,6 @@ def _measure(files: DataFrame, contract: Contract, min_bytes: int) -> DataFrame:
                 "_min_bytes": F.lit(min_bytes),
                 "_max_bytes": F.lit(MAX_FILE_BYTES),
                 "_expected": contract.expected_names(),
-                "_read_bytes": F.octet_length("content"),
-                "_encoding": csv_text.encoding(F.col("content")),
                 "_filled_lines": filled_lines,
                 "_faulty_lines": F.array_compact(faulty),
             }

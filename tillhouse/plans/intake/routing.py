@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CONTRACT_IN_FORCE
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, not_yet_in
 from tillhouse.plans.intake.audit import check_and_log, file_records, gate_records
 from tillhouse.session import broadcast_if_small, materialize
 from tillhouse.sources.backlog import Backlog
@@ -33,9 +33,10 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
     """Store those of ``files`` that are checked but not yet routed, and announce the passed ones."""
     routing_log = warehouse.table("routing_log")
     records = gate_records(warehouse)
-    pending = records.join(files.listing, "file_id", "left_semi")
+    pending = records.join(broadcast_if_small(files.listing.select("file_id")), "file_id", "left_semi")
     if routing_log.version:
-        pending = pending.join(_delivered(warehouse), "validation_id", "left_anti")
+        pending = not_yet_in(pending, _delivered(warehouse), ["validation_id"])
+        records = records.join(broadcast_if_small(pending.select(*_PLACE).distinct()), _PLACE, "left_semi")
     pending = materialize(
         with_superseded(pending, records).selectExpr(
             "validation_id",
@@ -47,6 +48,7 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
             "superseded",
             "entity_type",
             "arrived_at",
+            "file_size_bytes AS size_bytes",
         )
     )
 
@@ -90,6 +92,7 @@ def _announce_passed_files(warehouse: Warehouse) -> None:
             "entity_type",
             "bucket_name || '/' || destination_path AS source_file",
             "file_id",
+            "size_bytes",
             "arrived_at",
             "routed_at",
         ),

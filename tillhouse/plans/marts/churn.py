@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDERS, REPORTING_DATE
 from tillhouse.functions.times import midnight
 from tillhouse.operators.ranking import top_rows, with_position
-from tillhouse.plans.marts.retention import counted_orders, refresh_retention_mart
-from tillhouse.plans.marts.segments import RFM_SCORES, build_segments_mart, refresh_segments_mart
+from tillhouse.plans.marts.retention import counted_orders, customer_activity, refresh_retention_mart
+from tillhouse.plans.marts.segments import RFM_SCORES, refresh_segments_mart, with_segments
 from tillhouse.plans.star.holds import HistoryBacklog, released_rows
-from tillhouse.session import run_together, small_table
+from tillhouse.session import materialize, small_table
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,10 +82,9 @@ class ChurnModel:
 
 def labelled_customers(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The retention mart with each customer's scores and segment; ``churned`` means inactive for 90 days."""
-    marts = [refresh_retention_mart, refresh_segments_mart]
-    retention, segments = run_together(warehouse.spark, lambda refresh: refresh(warehouse, as_of), marts)
-    joined = retention.drop("churn_risk_score").join(segments.select("customer_id", *FEATURES, "rfm_segment"), "customer_id")
-    return joined.withColumn("churned", F.expr("NOT is_active_90d"))
+    retention = refresh_retention_mart(warehouse, as_of).drop("churn_risk_score")
+    segments = refresh_segments_mart(warehouse, as_of).select("customer_id", *FEATURES, "rfm_segment")
+    return retention.join(segments, "customer_id").withColumn("churned", F.expr("NOT is_active_90d"))
 
 
 def current_model(warehouse: Warehouse, customers: DataFrame, as_of: date) -> ChurnModel:
@@ -116,7 +115,8 @@ def backtest(order_history: DataFrame, as_of: date) -> DataFrame:
     then = as_of - timedelta(CHURN_AFTER_DAYS)
     later_orders = counted_orders(order_history, as_of).where(F.col("order_date") >= midnight(then))
     returned = later_orders.selectExpr("customer_id", "true AS returned").distinct()
-    customers = build_segments_mart(order_history, then).select("customer_id", *FEATURES)
+    activity = materialize(customer_activity(order_history, then).withColumn("as_of", F.lit(then)))
+    customers = with_segments(activity).select("customer_id", *FEATURES)
     labelled = with_position(customers.join(returned, "customer_id", "left"), "number", ["customer_id"]).selectExpr(
         "customer_id", *FEATURES, f"number % {HOLDOUT_EVERY} = 0 AS is_holdout", "returned IS NULL AS churned"
     )
@@ -179,5 +179,6 @@ def churn_backtest(spark: SparkSession, folder: str, as_of: date = REPORTING_DAT
     warehouse = Warehouse.open(spark, folder)
     scored = backtest(released_rows(warehouse, ORDERS), as_of)
     quality = model_quality(scored.where("is_holdout")).withColumn("as_of", F.lit(as_of))
-    log.info("churn backtest on the holdout: %s", warehouse.table("churn_backtests").append(quality).last_write().first())
+    recorded = warehouse.table("churn_backtests").append(quality).last_write()
+    log.info("churn backtest on the holdout: %s", recorded.first())
     return scored

@@ -8,7 +8,7 @@ from tillhouse.functions.times import month_of
 from tillhouse.operators.chains import find_roots
 from tillhouse.operators.history import current_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION
+from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION, current_versions
 from tillhouse.plans.star.holds import released_rows
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -52,7 +52,7 @@ def referral_networks(customers: DataFrame) -> DataFrame:
 
 def loyalty_tier_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Count per month how customers moved between loyalty tiers."""
-    versions = CUSTOMER_DIMENSION.build(released_rows(Warehouse.open(spark, folder), CUSTOMERS))
+    versions = current_versions(Warehouse.open(spark, folder), CUSTOMER_DIMENSION)
     return tier_moves(materialize(versions.select(CUSTOMER_DIMENSION.span_columns)))
 
 

@@ -36,6 +36,8 @@ def customer_activity(order_history: DataFrame, as_of: date) -> DataFrame:
 
 
 def build_retention_mart(activity: DataFrame, as_of: date) -> DataFrame:
+    """The mart's rows. They also keep ``order_count`` and ``as_of``, for the segments mart to build on."""
+
     def is_active(days: int) -> Column:
         return (F.col("last_order_at") >= midnight(as_of - timedelta(days))).alias(f"is_active_{days}d")
 
@@ -47,6 +49,8 @@ def build_retention_mart(activity: DataFrame, as_of: date) -> DataFrame:
         is_active(30),
         is_active(90),
         "lifetime_value",
+        "order_count",
+        F.lit(as_of).alias("as_of"),
     )
 
 
@@ -87,22 +91,27 @@ def cohort_grid(orders: DataFrame, as_of: date) -> DataFrame:
 def rolling_activity(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """For each day, the orders of the 30 days before it and the customers of the 30 and the 90 days.
 
-    The orders are reduced to one sketch per day, and only sketches are repeated across windows.
+    The orders are reduced to one sketch per day, and only sketches are repeated across windows:
+    thirty days make a short window, and three short windows a long one.
     """
     days = (
         orders.where(F.col("order_date") >= midnight(first_day - timedelta(90)))
         .groupBy(F.to_date("order_date").alias("day"))
         .agg(F.expr("count(*) AS orders"), distinct_sketch("customer_id").alias("sketch"))
     )
+    last_30_days = (
+        days.selectExpr("orders", "sketch", "explode(sequence(day + 1, day + 30)) AS until")
+        .groupBy("until")
+        .agg(F.sum("orders").alias("orders"), F.hll_union_agg("sketch").alias("sketch"))
+    )
     windows = (
-        days.selectExpr("*", "explode(sequence(1, 90)) AS age")
-        .withColumn("as_of", F.expr("day + age"))
+        last_30_days.selectExpr("*", "explode(array(until, until + 30, until + 60)) AS as_of")
         .where(F.col("as_of").between(first_day, last_day))
         .groupBy("as_of")
         .agg(
-            F.expr("sum(orders) FILTER (WHERE age <= 30) AS orders_30d"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch, true) FILTER (WHERE age <= 30)) AS active_30d"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS active_90d"),
+            F.expr("max(if(until = as_of, orders, 0)) AS orders_30d"),
+            F.expr("max(if(until = as_of, hll_sketch_estimate(sketch), 0)) AS active_30d"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS active_90d"),
         )
     )
     calendar = orders.sparkSession.range((last_day - first_day).days + 1).select(
@@ -113,7 +122,7 @@ def rolling_activity(orders: DataFrame, first_day: date, last_day: date) -> Data
 
 def mart_customer_retention(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Give every ordering customer a cohort, activity flags and a lifetime value."""
-    return refresh_retention_mart(Warehouse.open(spark, folder), as_of)
+    return refresh_retention_mart(Warehouse.open(spark, folder), as_of).drop("order_count", "as_of")
 
 
 def cohort_retention_heatmap(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:

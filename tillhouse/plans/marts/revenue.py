@@ -5,9 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.entities import REPORTING_DATE
 from tillhouse.functions.measures import money_sum, percent
-from tillhouse.plans.star.fact import derive_fact
-from tillhouse.plans.star.holds import released_history
+from tillhouse.plans.star.fact import current_fact, is_fact_current, refresh_star
 from tillhouse.session import small_table
 from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.table import Marks, Table
@@ -77,8 +77,21 @@ def refresh_revenue_mart(warehouse: Warehouse) -> DataFrame:
     return mart.read()
 
 
-def mart_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the revenue mart from the history: revenue, orders and week-over-week change."""
+def current_daily_totals(warehouse: Warehouse) -> DataFrame:
+    """The stored mart if it is up to date, and otherwise its totals worked out afresh."""
+    mart = warehouse.table("mart_revenue")
+    if is_fact_current(warehouse) and Backlog(mart, [warehouse.table("fact_orders")]).is_clear:
+        return mart.read()
+    return daily_totals(current_fact(warehouse))
+
+
+def mart_revenue(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Build the revenue mart: revenue, orders and week-over-week change by day, region and category.
+
+    A warehouse that keeps a fact table is refreshed through it. Any other is spared writing one.
+    """
     warehouse = Warehouse.open(spark, folder)
-    fact = derive_fact(released_history(warehouse))
-    return warehouse.table("mart_revenue").overwrite(build_revenue_mart(fact)).read()
+    if warehouse.table("fact_orders").exists:
+        refresh_star(warehouse, as_of)
+        return refresh_revenue_mart(warehouse)
+    return warehouse.table("mart_revenue").overwrite(build_revenue_mart(current_fact(warehouse))).read()

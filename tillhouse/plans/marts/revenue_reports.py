@@ -13,9 +13,10 @@ from tillhouse.functions.text import tag_list
 from tillhouse.functions.times import month_of, week_of
 from tillhouse.operators.history import current_rows
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.marts.revenue import daily_totals
-from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION
-from tillhouse.plans.star.fact import LINE_REVENUE, derive_fact, derive_versions, with_customer_at_order
+from tillhouse.operators.versions import VersionIndex
+from tillhouse.plans.marts.revenue import current_daily_totals
+from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION, current_versions
+from tillhouse.plans.star.fact import LINE_REVENUE
 from tillhouse.plans.star.holds import Histories, released_history
 from tillhouse.sources.warehouse import Warehouse
 
@@ -50,9 +51,9 @@ def revenue_by_period(orders: DataFrame) -> DataFrame:
     )
 
 
-def region_shares(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def region_shares(orders: DataFrame, customers: VersionIndex) -> DataFrame:
     """:func:`order_revenues` by the region at the time of the order, with share and rank."""
-    regions = with_customer_at_order(orders, customers).groupBy("region").agg(*_order_measures())
+    regions = customers.join_as_of(orders, "order_date").groupBy("region").agg(*_order_measures())
     # These windows see one row per region.
     return regions.withColumn("overall", money_sum("total_revenue", over="OVER ()")).select(
         *regions.columns,
@@ -61,14 +62,14 @@ def region_shares(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def tier_comparison(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def tier_comparison(orders: DataFrame, customers: VersionIndex) -> DataFrame:
     """:func:`order_revenues` by the tier at the time of the order and the tier held now."""
     per_customer = (
-        with_customer_at_order(orders, customers)
+        customers.join_as_of(orders, "order_date")
         .groupBy("customer_id", F.col("customer_tier").alias("tier_at_order"))
         .agg(money_subtotal("revenue").alias("revenue"), F.expr("count(*) AS orders"))
     )
-    tiers_now = customers.where("is_current").selectExpr("customer_id", "customer_tier AS tier_now")
+    tiers_now = customers.versions.where("valid_to IS NULL").selectExpr("customer_id", "customer_tier AS tier_now")
     return (
         per_customer.join(tiers_now, "customer_id", "left")
         .groupBy("tier_at_order", "tier_now")
@@ -122,6 +123,11 @@ def sales_by_tag(history: Histories) -> DataFrame:
     )
 
 
+def _orders_and_customers(warehouse: Warehouse) -> tuple[DataFrame, VersionIndex]:
+    customers = CUSTOMER_DIMENSION.index(current_versions(warehouse, CUSTOMER_DIMENSION))
+    return order_revenues(released_history(warehouse)), customers
+
+
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and average order value by day, by week and by month."""
     return revenue_by_period(order_revenues(released_history(Warehouse.open(spark, folder))))
@@ -129,19 +135,17 @@ def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """All revenue by the region in which the customer lived when ordering."""
-    history = released_history(Warehouse.open(spark, folder))
-    return region_shares(order_revenues(history), derive_versions(CUSTOMER_DIMENSION, history))
+    return region_shares(*_orders_and_customers(Warehouse.open(spark, folder)))
 
 
 def revenue_by_tier_at_order(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by the loyalty tier held when ordering, against the tier held today."""
-    history = released_history(Warehouse.open(spark, folder))
-    return tier_comparison(order_revenues(history), derive_versions(CUSTOMER_DIMENSION, history))
+    return tier_comparison(*_orders_and_customers(Warehouse.open(spark, folder)))
 
 
 def region_weekly_change(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the regions of every week by how much their revenue changed."""
-    return weekly_region_changes(daily_totals(derive_fact(released_history(Warehouse.open(spark, folder)))))
+    return weekly_region_changes(current_daily_totals(Warehouse.open(spark, folder)))
 
 
 def product_tag_revenue(spark: SparkSession, folder: str) -> DataFrame:

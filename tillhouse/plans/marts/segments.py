@@ -10,7 +10,7 @@ from tillhouse.entities import ORDERS, REPORTING_DATE
 from tillhouse.functions.measures import money_subtotal, money_sum, percent
 from tillhouse.functions.times import month_of, month_starts
 from tillhouse.operators.ranking import with_ntiles
-from tillhouse.plans.marts.retention import counted_orders, customer_activity
+from tillhouse.plans.marts.retention import counted_orders, customer_activity, refresh_retention_mart
 from tillhouse.plans.star.holds import HistoryBacklog, released_rows
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -35,22 +35,18 @@ END"""
 
 
 def with_segments(measures: DataFrame) -> DataFrame:
-    """Cut the customers of each ``as_of`` into exact fifths by each measure, and name their segments."""
-    scored = with_ntiles(materialize(measures), RFM_SCORES, SCORE_LEVELS, group="as_of", tie_break="customer_id")
+    """Cut the customers of each ``as_of`` in a stored table into exact fifths, and name their segments."""
+    customers = measures.select("as_of", "customer_id", *RFM_SCORES.values())
+    scored = with_ntiles(customers, RFM_SCORES, SCORE_LEVELS, group="as_of", tie_break="customer_id")
     return scored.withColumn("rfm_segment", F.expr(_SEGMENT))
 
 
-def build_segments_mart(order_history: DataFrame, as_of: date) -> DataFrame:
-    measures = customer_activity(order_history, as_of).select("customer_id", *RFM_SCORES.values())
-    return with_segments(measures.withColumn("as_of", F.lit(as_of))).drop("as_of")
-
-
 def refresh_segments_mart(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The stored mart, built anew if orders or ``as_of`` have changed: any order can move every edge."""
     mart = warehouse.table("mart_customer_segments")
     backlog = HistoryBacklog(warehouse, mart, [ORDERS], as_of=as_of.toordinal())
     if not backlog.is_clear:
-        mart.overwrite(build_segments_mart(released_rows(warehouse, ORDERS), as_of), backlog.marks)
+        mart.overwrite(with_segments(refresh_retention_mart(warehouse, as_of)).drop("as_of"), backlog.marks)
     return mart.read()
 
 
@@ -118,7 +114,7 @@ def rfm_segment_trend(
 ) -> DataFrame:
     """The size and value of each segment at the start of this month and of the months before."""
     history = released_rows(Warehouse.open(spark, folder), ORDERS)
-    return segment_shares(with_segments(measures_by_month(history, month_starts(as_of, months))))
+    return segment_shares(with_segments(materialize(measures_by_month(history, month_starts(as_of, months)))))
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -63,9 +63,9 @@ def latest_failures(validation_log: DataFrame, quality_failures: DataFrame, coun
         quality_failures, "execution_time", "entity_type", "assertion_name", "failed_row_count"
     ).withColumnsRenamed({"assertion_id": "id", "execution_time": "failed_at", "assertion_name": "check_name"})
     return union_all(
-        top_rows(rows, "position", [F.desc("failed_at"), "id"], count).selectExpr(f"'{source}' AS source", "* EXCEPT (id)")
+        top_rows(rows, "position", [F.desc("failed_at"), "id"], count).selectExpr(f"'{source}' AS source", "*")
         for source, rows in (("validation", rejections), ("assertion", assertions))
-    )
+    ).drop("id")
 
 
 def governance_audit_trail(spark: SparkSession, folder: str) -> DataFrame:

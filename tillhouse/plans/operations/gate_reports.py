@@ -82,7 +82,10 @@ def summarise_routing(routing_log: DataFrame) -> DataFrame:
     per_file = (
         distinct_tries(routing_log, "task_id", "routing_type", "success", "duration_ms")
         .groupBy("task_id", "validation_id")
-        .agg(F.sum("duration_ms").alias("millis"), *(F.expr(f"count_if({sql}) AS {name}") for name, sql in outcomes.items()))
+        .agg(
+            F.sum("duration_ms").alias("millis"),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in outcomes.items()),
+        )
     )
     return per_file.groupBy("task_id").agg(
         *(F.sum(name).alias(name) for name in outcomes),
@@ -109,7 +112,10 @@ def monthly_verdicts(validation_log: DataFrame) -> DataFrame:
     causes = (
         distinct_checks(validation_log, "validation_timestamp", "entity_type", "validation_status", "failed_check")
         .groupBy(
-            month_of("validation_timestamp").alias("month"), "entity_type", F.expr(f"{_PASSED} AS passed"), "failed_check"
+            month_of("validation_timestamp").alias("month"),
+            "entity_type",
+            F.expr(f"{_PASSED} AS passed"),
+            "failed_check",
         )
         .count()
     )
@@ -123,7 +129,8 @@ def monthly_verdicts(validation_log: DataFrame) -> DataFrame:
                 "min(struct(-count AS rarity, failed_check)) FILTER (WHERE NOT passed AND failed_check IS NOT NULL)"
             ).alias("top"),
         )
-        .selectExpr("* EXCEPT (top)", "top.failed_check AS top_failed_check", "ifnull(-top.rarity, 0) AS top_failed_count")
+        .selectExpr("*", "top.failed_check AS top_failed_check", "ifnull(-top.rarity, 0) AS top_failed_count")
+        .drop("top")
     )
 
 
@@ -137,7 +144,8 @@ def success_rates(validation_log: DataFrame, since: date) -> DataFrame:
         .withColumn("success_rate_percent", percent("successful_validations", "total_validations"))
     )
     # The window sees one row per entity.
-    return rates.selectExpr("*", "row_number() OVER (ORDER BY success_rate_percent DESC, entity_type NULLS LAST) AS position")
+    position = F.expr("row_number() OVER (ORDER BY success_rate_percent DESC, entity_type NULLS LAST)")
+    return rates.withColumn("position", position)
 
 
 def large_deltas(validation_log: DataFrame, factor: float = LARGE_DELTA_FACTOR) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES, Entity, entities_named
 from tillhouse.operators.history import ARRIVAL_ORDER, first_rows
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.quality.rules import RULES, Parents, Rule, known_always
+from tillhouse.plans.quality.rules import RULES, Parents, known_always, with_evidence
 from tillhouse.session import materialize, run_together, small_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,19 +25,29 @@ _FAILING_ROW_SCHEMA = """
 
 
 def failing_rows(spark: SparkSession, rows: Mapping[Entity, DataFrame], parents: Parents) -> DataFrame:
-    """One row for each of ``rows`` and each assertion it fails, traced to its source line."""
-
-    def check(rule: Rule) -> DataFrame:
-        return rule.failing(rows[rule.entity], parents).selectExpr(
-            f"'{rule.name}' AS assertion_name",
-            f"'{rule.entity.name}' AS entity_type",
-            f"{rule.entity.id_column} AS record_id",
-            f"string({rule.column}) AS value",
-            *ARRIVAL_ORDER,
+    """One row for each of ``rows`` and each assertion it fails, traced to its source line.
+
+    Once the evidence is gathered, one scan of a table decides all its assertions.
+    """
+
+    def check(entity: Entity) -> DataFrame:
+        rules = [rule for rule in RULES if rule.entity == entity]
+        evidence = run_together(spark, lambda rule: rule.evidence(rows[entity], parents), rules)
+        verdicts = ", ".join(f"'{rule.name}', string({rule.column}), {rule.broken}" for rule in rules)
+        return (
+            reduce(with_evidence, evidence, rows[entity])
+            .where(" OR ".join(f"({rule.broken})" for rule in rules))
+            .selectExpr(
+                f"stack({len(rules)}, {verdicts}) AS (assertion_name, value, is_broken)",
+                f"'{entity.name}' AS entity_type",
+                f"{entity.id_column} AS record_id",
+                *ARRIVAL_ORDER,
+            )
+            .where("is_broken")
+            .drop("is_broken")
         )
 
-    found = run_together(spark, check, [rule for rule in RULES if rule.entity in rows])
-    return materialize(union_all([small_table(spark, [], _FAILING_ROW_SCHEMA), *found]))
+    return materialize(union_all([small_table(spark, [], _FAILING_ROW_SCHEMA), *run_together(spark, check, rows)]))
 
 
 def failure_records(failing: DataFrame, run_sizes: DataFrame) -> DataFrame:

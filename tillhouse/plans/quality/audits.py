@@ -7,16 +7,25 @@ from tillhouse.entities import ENTITIES, ORDER_ITEMS, Entity
 from tillhouse.operators.history import ARRIVAL_ORDER, IS_DELETE, SOURCE_TIME
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.operations.logs import HAS_LOADED, distinct_runs
-from tillhouse.plans.quality.rules import REFERENCE_RULES, VALUE_RULES, ReferenceRule, ValueRule, known_once_loaded
+from tillhouse.plans.quality.rules import (
+    REFERENCE_RULES,
+    VALUE_RULES,
+    ReferenceRule,
+    Rule,
+    known_once_loaded,
+    with_evidence,
+)
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 
 
 def orphans(rule: ReferenceRule, children: DataFrame, parents: DataFrame) -> DataFrame:
     """Per parent id, the child rows that were loaded without it or before it."""
+    evidence = rule.evidence(children, {rule.parent: known_once_loaded(parents, rule.parent)})
     return (
-        rule.failing(children, {rule.parent: known_once_loaded(parents, rule.parent)})
-        .groupBy(rule.column, "known_from")
+        with_evidence(children, evidence)
+        .where(rule.broken)
+        .groupBy(rule.column, f"{rule.relation}.known_from")
         .agg(F.expr("count(*) AS orphan_rows"), F.expr("min(_loaded_at) AS first_orphan_at"))
         .selectExpr(
             f"'{rule.relation}' AS relation",
@@ -29,7 +38,7 @@ def orphans(rule: ReferenceRule, children: DataFrame, parents: DataFrame) -> Dat
     )
 
 
-def violations(rule: ValueRule, history: DataFrame) -> DataFrame:
+def violations(rule: Rule, history: DataFrame) -> DataFrame:
     """The rows that break a value rule, with the offending number, if it is about one."""
     id_column = rule.entity.id_column
     return history.where(rule.broken).selectExpr(

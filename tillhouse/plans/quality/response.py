@@ -17,8 +17,8 @@ def decide_responses(failures: DataFrame, runs: DataFrame, small_rows: int = SMA
     A few orphans suggest that the parent's file is merely late, which is worth one retry per file.
     Many null ids suggest a broken export. Everything else needs a person.
     """
-    records = distinct_failures(failures, "assertion_name", "entity_type", "failed_row_count", "execution_time", "run_id")
-    traced = lookup(records, distinct_runs(runs, "source_file"), ["run_id"])
+    columns = ("assertion_name", "entity_type", "failed_row_count", "execution_time", "run_id")
+    traced = lookup(distinct_failures(failures, *columns), distinct_runs(runs, "source_file"), ["run_id"])
     same_trouble = ["assertion_name", "source_file"]
     firsts = traced.groupBy(*same_trouble).agg(
         F.expr("min(struct(execution_time, assertion_id)).assertion_id AS first_id")

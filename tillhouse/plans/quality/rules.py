@@ -25,88 +25,83 @@ def known_once_loaded(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ValueRule:
-    """A row fails if the SQL condition ``broken`` holds for its ``column``."""
+class Rule:
+    """A row of ``entity`` fails if the SQL condition ``broken`` holds; ``column`` has the value at fault."""
 
     name: str
     entity: Entity
     column: str
     broken: str
 
-    def failing(self, rows: DataFrame, parents: Parents) -> DataFrame:
-        return rows.where(self.broken)
+    def evidence(self, rows: DataFrame, parents: Parents) -> DataFrame | None:
+        """What ``broken`` needs to know beyond the row, keyed by columns of the rows.
+
+        It is gathered from pre-aggregated keys alone and holds only the suspicious ones. Those are few as a
+        rule, so the rows themselves need no shuffle, however many of them share a key.
+        """
+        return None
 
 
 @dataclass(frozen=True)
-class ReferenceRule:
-    """A row fails if its reference is null, or names a parent that was unknown when it was loaded."""
+class ReferenceRule(Rule):
+    """A row fails if its reference is null, or names a parent that was unknown when the row was loaded."""
 
-    name: str
-    entity: Entity
     parent: Entity
     relation: str
 
-    @property
-    def column(self) -> str:
-        return self.parent.id_column
-
-    def failing(self, rows: DataFrame, parents: Parents) -> DataFrame:
-        """The failing rows, with their parent's ``known_from``.
+    @classmethod
+    def between(cls, name: str, entity: Entity, parent: Entity, relation: str) -> "ReferenceRule":
+        broken = f"{relation} IS NOT NULL AND ({relation}.known_from <= _loaded_at) IS NOT TRUE"
+        return cls(name, entity, parent.id_column, broken, parent, relation)
 
-        The doubtful ids are found on pre-aggregated keys alone. They are few as a rule, so the rows
-        themselves need no shuffle, however many of them refer to one parent.
-        """
+    def evidence(self, rows: DataFrame, parents: Parents) -> DataFrame:
         uses = rows.selectExpr(f"{self.column} AS parent_id", "_loaded_at AS used_from")
-        doubtful = (
+        return broadcast_if_small(
             union_all([uses, parents[self.parent].where("parent_id IS NOT NULL")])
             .groupBy("parent_id")
             .agg(F.min("used_from").alias("used_from"), F.min("known_from").alias("known_from"))
-            .where("used_from IS NOT NULL AND (known_from IS NULL OR known_from > used_from)")
-            .selectExpr(f"parent_id AS {self.column}", "known_from")
+            .where("used_from IS NOT NULL AND (known_from <= used_from) IS NOT TRUE")
+            .selectExpr(f"parent_id AS {self.column}", f"struct(known_from) AS {self.relation}")
         )
-        suspects = join_null_safe(rows, broadcast_if_small(doubtful), [self.column], "inner")
-        return suspects.where("known_from IS NULL OR known_from > _loaded_at")
 
 
 @dataclass(frozen=True)
-class UniqueRule:
+class UniqueRule(Rule):
     """A row fails if its id occurs more than once in its load. Later loads may well repeat it."""
 
-    name: str
-    entity: Entity
+    broken: str = "rows_in_load > 1"
 
-    @property
-    def column(self) -> str:
-        return self.entity.id_column
+    def evidence(self, rows: DataFrame, parents: Parents) -> DataFrame:
+        per_load = rows.dropna(subset=self.column).groupBy(self.column, "_source_file", "_loaded_at")
+        return broadcast_if_small(per_load.agg(F.expr("count(*) AS rows_in_load")).where(self.broken))
 
-    def failing(self, rows: DataFrame, parents: Parents) -> DataFrame:
-        in_load = [self.column, "_source_file", "_loaded_at"]
-        repeated = rows.dropna(subset=self.column).groupBy(*in_load).count().where("count > 1").drop("count")
-        return rows.join(broadcast_if_small(repeated), in_load, "left_semi")
 
+def with_evidence(rows: DataFrame, evidence: DataFrame | None) -> DataFrame:
+    if evidence is None:
+        return rows
+    return join_null_safe(rows, evidence, [column for column in evidence.columns if column in rows.columns], "left")
 
-def _id_rule(name: str, entity: Entity) -> ValueRule:
-    return ValueRule(name, entity, entity.id_column, f"{entity.id_column} IS NULL")
+
+def _id_rule(name: str, entity: Entity) -> Rule:
+    return Rule(name, entity, entity.id_column, f"{entity.id_column} IS NULL")
 
 
 VALUE_RULES = (
     _id_rule("assert_no_null_customer_ids", CUSTOMERS),
     _id_rule("assert_no_null_order_ids", ORDERS),
     _id_rule("assert_no_null_order_item_ids", ORDER_ITEMS),
-    ValueRule(
+    Rule(
         "assert_order_amounts_positive",
         ORDERS,
         "total_amount",
         "order_status = 'completed' AND (total_amount IS NULL OR total_amount <= 0)",
     ),
-    ValueRule("assert_order_item_quantities_positive", ORDER_ITEMS, "quantity", "quantity IS NULL OR quantity <= 0"),
-    ValueRule("assert_product_price_non_negative", PRODUCTS, "unit_price", "unit_price IS NULL OR unit_price < 0"),
+    Rule("assert_order_item_quantities_positive", ORDER_ITEMS, "quantity", "quantity IS NULL OR quantity <= 0"),
+    Rule("assert_product_price_non_negative", PRODUCTS, "unit_price", "unit_price IS NULL OR unit_price < 0"),
 )
 REFERENCE_RULES = (
-    ReferenceRule("assert_referential_integrity_orders", ORDERS, CUSTOMERS, "orders_to_customers"),
-    ReferenceRule("assert_referential_integrity_order_items", ORDER_ITEMS, ORDERS, "items_to_orders"),
-    ReferenceRule("assert_referential_integrity_products", ORDER_ITEMS, PRODUCTS, "items_to_products"),
+    ReferenceRule.between("assert_referential_integrity_orders", ORDERS, CUSTOMERS, "orders_to_customers"),
+    ReferenceRule.between("assert_referential_integrity_order_items", ORDER_ITEMS, ORDERS, "items_to_orders"),
+    ReferenceRule.between("assert_referential_integrity_products", ORDER_ITEMS, PRODUCTS, "items_to_products"),
 )
-RULES = (*VALUE_RULES, *REFERENCE_RULES, UniqueRule("assert_no_duplicate_order_items", ORDER_ITEMS))
-
-Rule = ValueRule | ReferenceRule | UniqueRule
+RULES = (*VALUE_RULES, *REFERENCE_RULES, UniqueRule("assert_no_duplicate_order_items", ORDER_ITEMS, "order_item_id"))

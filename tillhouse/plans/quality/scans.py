@@ -10,7 +10,7 @@ from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ORDER_ITEMS, ORDERS,
 from tillhouse.functions.measures import distinct_sketch, percent
 from tillhouse.operators.history import current_rows
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.star.fact import derive_fact
+from tillhouse.plans.star.fact import current_fact
 from tillhouse.plans.star.holds import released_history
 from tillhouse.sources.contracts import ContractColumn
 from tillhouse.sources.warehouse import Warehouse
@@ -121,7 +121,7 @@ def star_quality_scan(spark: SparkSession, folder: str, scan_date: date = REPORT
     """Score how completely fact rows resolve, and count the items and orders that never reach the fact."""
     warehouse = Warehouse.open(spark, folder)
     history = released_history(warehouse)
-    scores = score_star(derive_fact(history), history[ORDERS], history[ORDER_ITEMS])
+    scores = score_star(current_fact(warehouse), history[ORDERS], history[ORDER_ITEMS])
     return _append_scan(warehouse, "star_scans", scores, scan_date)
 
 

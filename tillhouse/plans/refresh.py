@@ -29,7 +29,7 @@ from tillhouse.plans.marts.segments import refresh_segments_mart
 from tillhouse.plans.quality import assertions
 from tillhouse.plans.quality.rules import REFERENCE_RULES, ReferenceRule, known_always, known_once_loaded
 from tillhouse.plans.star.dates import refresh_dates
-from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION, refresh_dimension
+from tillhouse.plans.star.dimensions import VERSIONED_DIMENSIONS, refresh_dimension
 from tillhouse.plans.star.fact import refresh_star
 from tillhouse.plans.star.holds import hold_files
 from tillhouse.session import broadcast_if_small, run_together, small_table
@@ -40,7 +40,6 @@ from tillhouse.sources.warehouse import Warehouse
 
 INITIAL_LOAD_DATE = date(2026, 4, 6)
 
-CUSTOMER_MARTS = {"mart_customer_retention": refresh_retention_mart, "mart_customer_segments": refresh_segments_mart}
 WAREHOUSE_TABLES = (
     *(entity.curated_table for entity in ENTITIES),
     "dim_customer",
@@ -48,7 +47,8 @@ WAREHOUSE_TABLES = (
     "dim_date",
     "fact_orders",
     "mart_revenue",
-    *CUSTOMER_MARTS,
+    "mart_customer_retention",
+    "mart_customer_segments",
 )
 
 _REVENUE_SCHEMA = "order_date date, region string, product_category string, total_revenue double, order_count bigint"
@@ -61,21 +61,24 @@ def refresh_models(warehouse: Warehouse, as_of: date, all_marts: bool = False) -
     """
     stopped = assertions.stopped_entities(warehouse)
 
-    def star_and_revenue(warehouse: Warehouse, as_of: date) -> None:
-        if not stopped:
-            refresh_star(warehouse, as_of)
-            refresh_revenue_mart(warehouse)
-            return
-        if CUSTOMER_DIMENSION.entity not in stopped:
-            refresh_dimension(warehouse, CUSTOMER_DIMENSION, as_of)
-        if PRODUCT_DIMENSION.entity not in stopped:
-            refresh_dimension(warehouse, PRODUCT_DIMENSION)
+    def star_and_revenue() -> None:
+        refresh_star(warehouse, as_of)
+        refresh_revenue_mart(warehouse)
+
+    def unaffected_dimensions() -> None:
+        for dimension in VERSIONED_DIMENSIONS:
+            if dimension.entity not in stopped:
+                refresh_dimension(warehouse, dimension, as_of)
         if ORDERS not in stopped:
             refresh_dates(warehouse)
 
-    marts = [refresh for name, refresh in CUSTOMER_MARTS.items() if all_marts or warehouse.table(name).exists]
-    steps = [star_and_revenue, *([] if ORDERS in stopped else marts)]
-    run_together(warehouse.spark, lambda step: step(warehouse, as_of), steps)
+    def customer_marts() -> None:
+        if ORDERS not in stopped and (all_marts or warehouse.table("mart_customer_retention").exists):
+            refresh_retention_mart(warehouse, as_of)
+            refresh_segments_mart(warehouse, as_of)
+
+    steps = [unaffected_dimensions if stopped else star_and_revenue, customer_marts]
+    run_together(warehouse.spark, lambda step: step(), steps)
 
 
 def rebuild_warehouse(
@@ -95,7 +98,7 @@ def _entity_runs(warehouse: Warehouse, load: Load) -> DataFrame:
     return (
         union_all([load.files, every_entity])
         .groupBy("entity_type")
-        .agg(*(F.expr(f"ifnull(sum({total}), 0) AS {total}") for total in ("rows_appended", "size_bytes")))
+        .agg(*(F.expr(f"ifnull(sum({total}), 0) AS {total}") for total in ("rows_appended", "content_bytes")))
         .selectExpr("*", "'full' AS load_type", "string(NULL) AS validation_id", "string(NULL) AS source_file")
         .withColumn("run_id", assertions.table_run_id(warehouse))
     )
@@ -183,8 +186,8 @@ def delta_refresh(
 
     load = append_waiting_files(warehouse, validated_files(warehouse), warehouse.source.contract(contract_version))
     _, failures = assert_load(warehouse, load)
-    stopped = [*assertions.stopped_entities(warehouse), *assertions.failed_entities(failures)] if stop_on_failure else []
-    assertions.set_stopped_entities(warehouse, stopped)
+    stopped = [*assertions.stopped_entities(warehouse), *assertions.failed_entities(failures)]
+    assertions.set_stopped_entities(warehouse, stopped if stop_on_failure else [])
     finish_load(warehouse, load, "delta_refresh", file_runs(load), failures, held_back=stop_on_failure)
     refresh_models(warehouse, as_of)
 

@@ -11,7 +11,7 @@ from tillhouse.entities import CUSTOMERS, PRODUCTS, REPORTING_DATE, Entity
 from tillhouse.functions.measures import band
 from tillhouse.functions.times import date_id, midnight
 from tillhouse.operators.history import ARRIVAL_ORDER, IS_DELETE, SOURCE_TIME, latest
-from tillhouse.operators.versions import build_versions
+from tillhouse.operators.versions import VersionIndex, build_versions
 from tillhouse.plans.curated.monthly import MERGE_FROM, merge_by_month
 from tillhouse.plans.star.holds import HistoryBacklog, released_rows
 from tillhouse.session import broadcast_if_small
@@ -28,14 +28,18 @@ class Dimension:
     """A dimension over an entity's history.
 
     ``tracked`` maps the columns whose change opens a version to their history columns. ``details``
-    gives the other columns for a reporting day; they follow a version's last row.
+    gives the other columns for a reporting day; they follow a version's last row. The fact takes over the
+    key and the ``reported`` columns.
     """
 
     table: str
     entity: Entity
     key_column: str
     tracked: Mapping[str, str]
+    reported: tuple[str, ...]
     details: Callable[[date], Mapping[str, Column]]
+    # Whether the details differ from one reporting day to the next.
+    ages: bool = False
 
     def build(self, history: DataFrame, as_of: date = REPORTING_DATE, clock: str = "_loaded_at") -> DataFrame:
         """All versions of all ids, with the SQL expression ``clock`` as the time a row takes effect."""
@@ -60,6 +64,9 @@ class Dimension:
         versions = build_versions(states, id_column, list(self.tracked), details)
         return versions.select(F.xxhash64(id_column, "valid_from").alias(self.key_column), "*")
 
+    def index(self, versions: DataFrame) -> VersionIndex:
+        return VersionIndex(versions, self.entity.id_column, [self.key_column, *self.reported])
+
     @property
     def span_columns(self) -> list[str]:
         return [self.entity.id_column, "valid_from", "valid_to", "is_current", *self.tracked]
@@ -84,11 +91,23 @@ def _product_details(_: date) -> dict[str, Column]:
 
 
 CUSTOMER_DIMENSION = Dimension(
-    "dim_customer", CUSTOMERS, "customer_key", {"customer_tier": "customer_tier", "region": "country"}, _customer_details
+    table="dim_customer",
+    entity=CUSTOMERS,
+    key_column="customer_key",
+    tracked={"customer_tier": "customer_tier", "region": "country"},
+    reported=("customer_tier", "region"),
+    details=_customer_details,
+    ages=True,
 )
 PRODUCT_DIMENSION = Dimension(
-    "dim_product", PRODUCTS, "product_key", {"category": "category", "unit_price": "unit_price"}, _product_details
+    table="dim_product",
+    entity=PRODUCTS,
+    key_column="product_key",
+    tracked={"category": "category", "unit_price": "unit_price"},
+    reported=("category",),
+    details=_product_details,
 )
+VERSIONED_DIMENSIONS = (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
 
 
 def refresh_dimension(warehouse: Warehouse, dimension: Dimension, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -99,7 +118,8 @@ def refresh_dimension(warehouse: Warehouse, dimension: Dimension, as_of: date =
     """
     table, entity = warehouse.table(dimension.table), dimension.entity
     history = released_rows(warehouse, entity)
-    backlog = HistoryBacklog(warehouse, table, [entity], as_of=as_of.toordinal())
+    settings = {"as_of": as_of.toordinal()} if dimension.ages else {}
+    backlog = HistoryBacklog(warehouse, table, [entity], **settings)
     if backlog.needs_rebuild:
         table.overwrite(dimension.build(history, as_of), backlog.marks)
     elif arrivals := backlog.arrivals():
@@ -109,6 +129,14 @@ def refresh_dimension(warehouse: Warehouse, dimension: Dimension, as_of: date =
     return table.read()
 
 
+def current_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """The stored dimension if it is up to date, and otherwise the same straight from the history."""
+    table = warehouse.table(dimension.table)
+    if HistoryBacklog(warehouse, table, [dimension.entity]).is_clear:
+        return table.read()
+    return dimension.build(released_rows(warehouse, dimension.entity))
+
+
 def merge_later_rows(
     table: Table, dimension: Dimension, batch: DataFrame, start: date, as_of: date, marks: Marks | None = None
 ) -> None:

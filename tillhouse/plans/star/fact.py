@@ -1,21 +1,22 @@
 """The order-line fact: each current item with the customer and product versions of its order time."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, REPORTING_DATE
+from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, REPORTING_DATE
 from tillhouse.functions.measures import band
 from tillhouse.functions.times import date_id, midnight
 from tillhouse.operators.history import current_rows
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.versions import join_as_of
+from tillhouse.operators.versions import VersionIndex
 from tillhouse.plans.star.dates import refresh_dates
-from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION, PRODUCT_DIMENSION, Dimension, refresh_dimension
+from tillhouse.plans.star.dimensions import VERSIONED_DIMENSIONS, Dimension, current_versions, refresh_dimension
 from tillhouse.plans.star.holds import Histories, HistoryBacklog, released_history
-from tillhouse.session import broadcast_if_small, materialize, run_together
+from tillhouse.session import broadcast_if_small, run_together
 from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,43 +41,35 @@ SALE_COLUMNS = (
 
 @dataclass(frozen=True)
 class Dimensions:
-    """Stored dimensions. Without a spine in ``dates``, date ids are computed instead of looked up."""
+    """What fact rows are resolved against. Without a spine in ``dates``, date ids are computed."""
 
-    customers: DataFrame
-    products: DataFrame
+    customers: VersionIndex
+    products: VersionIndex
     dates: DataFrame | None = None
 
+    @classmethod
+    def of(
+        cls, spark: SparkSession, versions: Callable[[Dimension], DataFrame], dates: DataFrame | None = None
+    ) -> "Dimensions":
+        """Index the ``versions`` of both dimensions, side by side."""
+        indexes = run_together(spark, lambda dimension: dimension.index(versions(dimension)), VERSIONED_DIMENSIONS)
+        return cls(*indexes, dates)
 
-def derive_versions(dimension: Dimension, history: Histories) -> DataFrame:
-    """Just the part of a dimension that joins need, without publishing it."""
-    versions = dimension.build(history[dimension.entity])
-    return materialize(versions.select(dimension.key_column, *dimension.span_columns, "is_first"))
 
-
-def derive_dimensions(history: Histories) -> Dimensions:
-    spark = history[ORDERS].sparkSession
-    both = [CUSTOMER_DIMENSION, PRODUCT_DIMENSION]
-    return Dimensions(*run_together(spark, lambda dimension: derive_versions(dimension, history), both))
-
-
-def with_customer_at_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return join_as_of(orders, customers, "customer_id", "order_date", ["customer_key", "customer_tier", "region"])
-
-
-def build_fact(order_history: DataFrame, item_history: DataFrame, dimensions: Dimensions) -> DataFrame:
+def build_fact(history: Histories, dimensions: Dimensions) -> DataFrame:
     """One row per current item of a current order. A version that cannot be found leaves nulls.
 
     Customers and dates are resolved per order, before the orders multiply into lines.
     """
-    orders = current_rows(order_history, "order_id").select(
+    orders = current_rows(history[ORDERS], "order_id").select(
         "order_id", "customer_id", "order_date", "order_status", "total_amount"
     )
-    orders = _with_date_id(with_customer_at_order(orders, dimensions.customers), dimensions.dates)
-    items = current_rows(item_history, "order_item_id").selectExpr(
+    orders = _with_date_id(dimensions.customers.join_as_of(orders, "order_date"), dimensions.dates)
+    items = current_rows(history[ORDER_ITEMS], "order_item_id").selectExpr(
         "order_item_id", "order_id", "product_id", "quantity", f"{LINE_REVENUE} AS line_revenue"
     )
     lines = lookup(items, orders, ["order_id"], "inner")
-    return join_as_of(lines, dimensions.products, "product_id", "order_date", ["product_key", "category"]).select(
+    return dimensions.products.join_as_of(lines, "order_date").select(
         "order_item_id",
         "order_id",
         "customer_id",
@@ -103,9 +96,16 @@ def _with_date_id(orders: DataFrame, dates: DataFrame | None) -> DataFrame:
     return orders.join(spine, F.expr("calendar_date = date(order_date)"), "left").drop("calendar_date")
 
 
-def derive_fact(history: Histories) -> DataFrame:
-    """The fact straight from the history, for reports that publish no star schema."""
-    return build_fact(history[ORDERS], history[ORDER_ITEMS], derive_dimensions(history))
+def is_fact_current(warehouse: Warehouse) -> bool:
+    return HistoryBacklog(warehouse, warehouse.table("fact_orders"), ENTITIES).is_clear
+
+
+def current_fact(warehouse: Warehouse) -> DataFrame:
+    """The stored fact if it is up to date, and otherwise the same straight from the history."""
+    if is_fact_current(warehouse):
+        return warehouse.read("fact_orders")
+    dimensions = Dimensions.of(warehouse.spark, lambda dimension: current_versions(warehouse, dimension))
+    return build_fact(released_history(warehouse), dimensions)
 
 
 def merge_fact(
@@ -120,7 +120,7 @@ def merge_fact(
     items = history[ORDER_ITEMS].join(affected, "order_item_id", "left_semi")
     their_orders = broadcast_if_small(items.select("order_id").distinct())
     orders = history[ORDERS].join(their_orders, "order_id", "left_semi")
-    fact.merge(build_fact(orders, items, dimensions), affected, marks)
+    fact.merge(build_fact({ORDERS: orders, ORDER_ITEMS: items}, dimensions), affected, marks)
 
 
 def _affected_items(stored: DataFrame, history: Histories, arrivals: Histories, dimensions: Dimensions) -> DataFrame:
@@ -131,20 +131,20 @@ def _affected_items(stored: DataFrame, history: Histories, arrivals: Histories,
         # Taken from the history, since an item that was waiting for its order is not in the fact.
         orders = broadcast_if_small(arrivals[ORDERS].select("order_id").distinct())
         found.append(history[ORDER_ITEMS].join(orders, "order_id", "left_semi"))
-    for dimension, versions in ((CUSTOMER_DIMENSION, dimensions.customers), (PRODUCT_DIMENSION, dimensions.products)):
-        if dimension.entity in arrivals:
-            id_column = dimension.entity.id_column
-            found.append(_ordered_since_change(stored, arrivals[dimension.entity], versions, id_column))
+    for entity, index in ((CUSTOMERS, dimensions.customers), (PRODUCTS, dimensions.products)):
+        if entity in arrivals:
+            found.append(_ordered_since_change(stored, arrivals[entity], index))
     return union_all(rows.select("order_item_id") for rows in found).dropna().distinct()
 
 
-def _ordered_since_change(stored: DataFrame, arrived: DataFrame, versions: DataFrame, id_column: str) -> DataFrame:
+def _ordered_since_change(stored: DataFrame, arrived: DataFrame, index: VersionIndex) -> DataFrame:
     """The fact rows whose version new dimension rows may have changed.
 
     A new row leaves earlier orders alone, so a price change of a best seller does not touch its past
     sales. The exception is a row that may have decided the first version, which covers all earlier times.
     """
-    first_versions = versions.where("is_first").select(id_column, "valid_from")
+    id_column = index.id_column
+    first_versions = index.versions.where("is_first").select(id_column, "valid_from")
     changed = (
         arrived.groupBy(id_column)
         .agg(F.min("_loaded_at").alias("since"))
@@ -154,25 +154,20 @@ def _ordered_since_change(stored: DataFrame, arrived: DataFrame, versions: DataF
     return stored.join(broadcast_if_small(changed), id_column).where("since IS NULL OR order_date >= since")
 
 
-def refresh_dimensions(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> Dimensions:
-    """Bring the three stored dimensions up to date."""
-    steps = [
-        lambda: refresh_dimension(warehouse, CUSTOMER_DIMENSION, as_of),
-        lambda: refresh_dimension(warehouse, PRODUCT_DIMENSION),
-        lambda: refresh_dates(warehouse),
-    ]
-    return Dimensions(*run_together(warehouse.spark, lambda step: step(), steps))
-
-
 def refresh_star(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> None:
     """Bring the dimensions and the fact up to date. A table whose entities got no rows is left alone."""
-    dimensions = refresh_dimensions(warehouse, as_of)
+    dates = refresh_dates(warehouse)
+    run_together(warehouse.spark, lambda each: refresh_dimension(warehouse, each, as_of), VERSIONED_DIMENSIONS)
+
     fact, history = warehouse.table("fact_orders"), released_history(warehouse)
     backlog = HistoryBacklog(warehouse, fact, ENTITIES)
+    if backlog.is_clear:
+        return
+    dimensions = Dimensions.of(warehouse.spark, lambda dimension: warehouse.read(dimension.table), dates)
     if backlog.needs_rebuild:
-        fact.overwrite(build_fact(history[ORDERS], history[ORDER_ITEMS], dimensions), backlog.marks)
-    elif arrivals := backlog.arrivals():
-        merge_fact(fact, history, arrivals, dimensions, backlog.marks)
+        fact.overwrite(build_fact(history, dimensions), backlog.marks)
+    else:
+        merge_fact(fact, history, backlog.arrivals(), dimensions, backlog.marks)
 
 
 def fact_orders(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -186,14 +181,18 @@ def fact_orders_merge(spark: SparkSession, folder: str, since: date = FACT_MERGE
     """Upsert the fact as it stood at ``since`` with all later loads, and list the sales that changed."""
     warehouse = Warehouse.open(spark, folder)
     fact, history = warehouse.table("fact_orders"), released_history(warehouse)
+
+    def dimensions_of(rows: Histories) -> Dimensions:
+        return Dimensions.of(spark, lambda dimension: dimension.build(rows[dimension.entity]))
+
     is_later = F.col("_loaded_at") >= midnight(since)
     start_mark = f"version_as_of_{since}"
     if start_mark not in fact.marks:
         earlier = {entity: rows.where(~is_later) for entity, rows in history.items()}
-        fact.overwrite(derive_fact(earlier), {start_mark: fact.version + 1})
+        fact.overwrite(build_fact(earlier, dimensions_of(earlier)), {start_mark: fact.version + 1})
 
     arrivals = {entity: rows.where(is_later) for entity, rows in history.items()}
-    merge_fact(fact, history, arrivals, derive_dimensions(history))
+    merge_fact(fact, history, arrivals, dimensions_of(history))
     changes = fact.last_write()
     same_sale = " AND ".join(f"{column} <=> previous.{column}" for column in SALE_COLUMNS)
     return changes.where(f"NOT (change = 'update' AND {same_sale})").select("order_item_id", "change", *SALE_COLUMNS)

@@ -28,6 +28,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Used where the session does not set them. Spark's own thresholds let a hot key hold a task five times
+# as long as the others, and sort both sides of joins that a hash table would serve.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+# On one machine all partitions are small, the lopsided ones too.
+LOCAL_DEFAULTS = {
+    **CLUSTER_DEFAULTS,
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 _scope: contextvars.ContextVar[list[ScratchFolder]] = contextvars.ContextVar("scratch_scope")
@@ -39,25 +55,32 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             "spark.ui.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **REQUIRED_SETTINGS,
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configure(spark)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the settings that results depend on to a session that was built elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the settings that results depend on, and the defaults that the session leaves open."""
+    defaults = LOCAL_DEFAULTS if _is_local(spark) else CLUSTER_DEFAULTS
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in {**unset, **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The library's place in the folder that all executors share, ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         folder = context.getCheckpointDir()

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Kind, Table
 
 
 class Backlog:
@@ -18,11 +18,10 @@ class Backlog:
     def __init__(self, target: Table, sources: Sequence[Table], **settings: int):
         self._seen = target.marks
         self.marks = {**{source.name: source.version for source in sources}, **settings}
-        self.is_clear = self.marks.items() <= self._seen.items()
-        self.needs_rebuild = not settings.items() <= self._seen.items() or any(
-            source.name not in self._seen or source.overwritten_since(self._seen[source.name])
-            for source in sources
-        )
+        is_known = settings.items() <= self._seen.items() and all(source.name in self._seen for source in sources)
+        kinds = {kind for source in sources for kind in source.kinds_since(self._seen.get(source.name, 0))}
+        self.needs_rebuild = not is_known or Kind.OVERWRITE in kinds
+        self.is_clear = is_known and kinds <= {Kind.COMPACT}
 
     def changes(self, source: Table) -> DataFrame | None:
         """The rows appended to or merged into ``source`` since, or ``None``."""

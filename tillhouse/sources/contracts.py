@@ -67,9 +67,14 @@ class Contract:
         """The column names for a row's ``entity_type`` and ``load_type``."""
         return self._per_file_kind(lambda columns: [c.name for c in columns], "array<string>")
 
-    def expected_types(self) -> Column:
-        """The column types for a row's ``entity_type`` and ``load_type``."""
-        return self._per_file_kind(lambda columns: [c.data_type for c in columns], "array<string>")
+    def columns_of_type(self, data_types: Sequence[str]) -> Column:
+        """The ``position``, from 0, and ``data_type`` of such columns for a row's ``entity_type`` and ``load_type``."""
+
+        def listed(columns: list[ContractColumn]) -> list[dict]:
+            described = [{"position": at, "data_type": column.data_type} for at, column in enumerate(columns)]
+            return [column for column in described if column["data_type"] in data_types]
+
+        return self._per_file_kind(listed, "array<struct<position int, data_type string>>")
 
     def expected_width(self) -> Column:
         """The number of columns for a row's ``entity_type`` and ``load_type``."""

@@ -5,16 +5,20 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
+from tillhouse.functions.csv_text import in_pieces, split_files
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.loose_files import fetch_files, spread
 
+LARGE_FILE_BYTES = 4 * 2**20
+LINES_PER_PIECE = 2_000
+
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files identified by ``key``: ``packed`` rows hold their ``content``, ``loose`` ones a ``location``.
+    """Files with a ``key`` and ``size_bytes``: ``packed`` rows hold their ``content``, ``loose`` ones a ``location``.
 
-    Jobs make their decisions on the :attr:`listing` and :meth:`read` only the files they settle on,
-    so that file contents are neither shuffled nor opened in vain.
+    Jobs make their decisions on the :attr:`listing` and :meth:`read` only the files they settle on, so that
+    file contents are neither shuffled nor opened in vain.
     """
 
     key: str
@@ -23,6 +27,7 @@ class FileSet:
     unreadable_ok: bool = False
     # Set when the packed rows come in fewer scan tasks than there are cores.
     needs_spreading: bool = False
+    may_have_large_files: bool = True
 
     @property
     def listing(self) -> DataFrame:
@@ -33,12 +38,25 @@ class FileSet:
         """The listing with each file's bytes in ``content``."""
         parts = []
         if self.packed is not None:
-            packed = spread(self.packed) if self.needs_spreading else self.packed
-            parts.append(packed.withColumn("content", packed["content"].cast("binary")))
+            parts.append(spread(self.packed) if self.needs_spreading else self.packed)
         if self.loose is not None:
             parts.append(fetch_files(self.loose, self.unreadable_ok).drop("location"))
         return union_all(parts)
 
+    def split(self) -> DataFrame:
+        """The files split into lines, as by :func:`~tillhouse.functions.csv_text.split_files`.
+
+        A large file comes as many rows, dealt out to many tasks, so that it does not hold up the others.
+        """
+        if not self.may_have_large_files:
+            return split_files(self.read())
+        small, large = (split_files(self.where(f"size_bytes {side} {LARGE_FILE_BYTES}").read()) for side in ("<=", ">"))
+        return small.unionByName(in_pieces(large, LINES_PER_PIECE).hint("rebalance"))
+
+    def measured(self) -> "FileSet":
+        """Look once for large files, to spare each later :meth:`split` the search if there are none."""
+        return replace(self, may_have_large_files=self.listing.where(f"size_bytes > {LARGE_FILE_BYTES}").count() > 0)
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "FileSet":
         """Apply a step that looks at the listing only."""
         packed, loose = (None if part is None else step(part) for part in (self.packed, self.loose))

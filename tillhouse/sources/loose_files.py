@@ -25,6 +25,7 @@ from tillhouse.session import materialize, small_table
 # Ship this module's functions with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_BATCH = 32 * 2**20
 LONGEST_NAME_BYTES = 255
 
@@ -64,7 +65,8 @@ def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 def fetch_files(files: DataFrame, unreadable_ok: bool = False) -> DataFrame:
     """Add the ``content`` at each row's ``location``, or null where there is no location.
 
-    A file that cannot be read fails the job, or with ``unreadable_ok`` gets null content too.
+    The number of tasks follows from the rows' ``size_bytes``. A file that cannot be read fails the job, or with
+    ``unreadable_ok`` gets null content too.
     """
 
     def read(location: str | None) -> bytes | None:
@@ -86,7 +88,8 @@ def fetch_files(files: DataFrame, unreadable_ok: bool = False) -> DataFrame:
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    return spread(files).mapInArrow(fetch, _extended(files, "content binary"))
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    return spread(files, total_bytes // BYTES_PER_TASK).mapInArrow(fetch, _extended(files, "content binary"))
 
 
 def store_files(files: DataFrame) -> DataFrame:
@@ -114,9 +117,9 @@ def store_files(files: DataFrame) -> DataFrame:
     return files.mapInArrow(store, outcome)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal rows that each stand for a lot of work out to all cores."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+def spread(files: DataFrame, tasks: int = 0) -> DataFrame:
+    """Deal rows that each stand for a lot of work out to so many ``tasks``, and at least to all cores."""
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:

@@ -26,6 +26,8 @@ MAX_FILE_BYTES = 500 * 2**20
 # About the least that Spark gives one scan task.
 _SCAN_TASK_BYTES = 4 * 2**20
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The source's validated files passed some other gate, whose record of them is not known.
+_NO_VERDICT = "string(NULL) AS validation_id"
 
 
 class SourceFolder:
@@ -60,7 +62,7 @@ class SourceFolder:
     def inbox(self) -> FileSet:
         """The files that storefronts dropped: id, bucket, name, time of arrival and size."""
         if self.has("inbox_files"):
-            return self._packed("inbox_files", "file_id")
+            return FileSet("file_id", self.read("inbox_files"), needs_spreading=self._is_small("inbox_files"))
         return inbox_file_set(_as_inbox(list_files(self.spark, self.path, "*/inbox/*")))
 
     def inbox_stream(self, files_per_batch: int) -> DataFrame:
@@ -72,23 +74,24 @@ class SourceFolder:
     def validated(self, load_type: str | None = None, day: date | None = None) -> FileSet:
         """The files that passed a gate. Loose files outside the given partition are not even listed."""
         if self.has("validated_files"):
-            return self._packed("validated_files", "source_file")
+            packed = _with_raw_content(self.read("validated_files"))
+            return FileSet("source_file", packed, needs_spreading=self._is_small("validated_files"))
         listing = list_files(self.spark, self.path, _validated_pattern(load_type, day))
         return validated_file_set(_as_validated(listing))
 
     def validated_stream(self, files_per_batch: int) -> DataFrame:
         """The validated files as a stream, whose batches :func:`validated_file_set` takes."""
         if self.has("validated_files"):
-            return self.stream("validated_files", files_per_batch)
+            return _with_raw_content(self.stream("validated_files", files_per_batch))
         return _as_validated(self._listing_stream(_validated_pattern(), files_per_batch))
 
     def _table_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
-    def _packed(self, name: str, key: str) -> FileSet:
+    def _is_small(self, name: str) -> bool:
+        """Whether a scan of the table would leave cores idle."""
         scan_tasks = self._folders.size_bytes(self._table_path(name)) / _SCAN_TASK_BYTES
-        cores = self.spark.sparkContext.defaultParallelism
-        return FileSet(key, packed=self.read(name), needs_spreading=scan_tasks < cores)
+        return scan_tasks < self.spark.sparkContext.defaultParallelism
 
     def _listing_stream(self, pattern: str, files_per_batch: int) -> DataFrame:
         """New loose files as a stream with the columns of ``list_files``. No content is read."""
@@ -135,4 +138,10 @@ def _as_inbox(listing: DataFrame) -> DataFrame:
 
 
 def _as_validated(listing: DataFrame) -> DataFrame:
-    return listing.selectExpr("path AS source_file", "modified_at AS validated_at", "location")
+    named = listing.withColumnsRenamed({"path": "source_file", "modified_at": "validated_at"})
+    return named.selectExpr("source_file", "validated_at", _NO_VERDICT, "size_bytes", "location")
+
+
+def _with_raw_content(files: DataFrame) -> DataFrame:
+    size = "bigint(octet_length(content)) AS size_bytes"
+    return files.selectExpr("source_file", "validated_at", _NO_VERDICT, size, "binary(content) AS content")

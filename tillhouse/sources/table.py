@@ -10,15 +10,15 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from enum import StrEnum, auto
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folders
 from tillhouse.operators.history import latest
-from tillhouse.operators.joins import differences, join_null_safe, union_all
+from tillhouse.operators.joins import differences, join_null_safe, not_yet_in, union_all
 
 # Merged changes are folded into the table once there are this many, and they amount to this share of
 # its size. Rewriting thus costs a constant factor of what was changed.
@@ -28,6 +28,18 @@ COMPACT_AT_SHARE = 0.25
 Marks = Mapping[str, int]
 
 
+class Kind(StrEnum):
+    """What a write did to a table."""
+
+    OVERWRITE = auto()
+    APPEND = auto()
+    MERGE = auto()
+    COMPACT = auto()
+
+
+_HOLDS_WHOLE_TABLE = (Kind.OVERWRITE, Kind.COMPACT)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
@@ -44,7 +56,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Write:
-    kind: str
+    kind: Kind
     folder: str
     size_bytes: int
     schema: dict
@@ -104,12 +116,12 @@ class Table:
 
         writes = self._live_writes()
         parts = []
-        if self.seed is not None and not any(w.kind in ("overwrite", "compact") for w in writes):
+        if self.seed is not None and not any(w.kind in _HOLDS_WHOLE_TABLE for w in writes):
             parts.append(self._with_partitions(self.seed))
-        if plain := [write for write in writes if write.kind != "merge"]:
+        if plain := [write for write in writes if write.kind != Kind.MERGE]:
             parts.append(self._scan(plain).drop("write"))
         rows = narrowed(union_all(parts))
-        if merges := [write for write in writes if write.kind == "merge"]:
+        if merges := [write for write in writes if write.kind == Kind.MERGE]:
             key = self.layout.key
             changes = narrowed(self._scan(merges))
             standing = latest(changes, key, ["write"]).where("change <> 'delete'")
@@ -119,18 +131,16 @@ class Table:
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> Self:
         """Replace all rows and all marks."""
-        return self._write("overwrite", rows, marks or {})
+        return self._write(Kind.OVERWRITE, rows, marks or {})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Self:
         if self.layout.key:
             raise ValueError(f"the table {self.name} has a key and takes merges, not appends")
-        return self._write("append", rows, {**self.marks, **(marks or {})})
+        return self._write(Kind.APPEND, rows, {**self.marks, **(marks or {})})
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> Self:
         """Add the rows whose ``identity`` no earlier write had, so that repeating it adds nothing."""
-        if self.version:
-            rows = join_null_safe(rows, self.read().select(*identity), identity, "left_anti")
-        return self.append(rows)
+        return self.append(not_yet_in(rows, self.read(), identity) if self.version else rows)
 
     def merge(self, rows: DataFrame, scope: DataFrame, marks: Marks | None = None) -> Self:
         """Replace the stored rows that match ``scope``, values of some or all key columns, by ``rows``.
@@ -141,36 +151,36 @@ class Table:
         if not self.exists:
             return self.overwrite(rows, marks)
         changes = differences(self.read(among=scope), rows, self.layout.key)
-        self._write("merge", changes, {**self.marks, **(marks or {})})
+        self._write(Kind.MERGE, changes, {**self.marks, **(marks or {})})
         return self.compact() if self._is_due_for_compaction() else self
 
     def compact(self) -> Self:
         """Rewrite the same rows as one folder, which makes reading cheaper."""
-        return self._write("compact", self.read(), self.marks)
+        return self._write(Kind.COMPACT, self.read(), self.marks)
 
     def changes_since(self, version: int) -> DataFrame | None:
         """What appends or merges wrote after ``version``, or ``None`` if there were none."""
-        writes = [write for write in self._writes_since(version) if write.kind in ("append", "merge")]
+        writes = [write for write in self._writes_since(version) if write.kind not in _HOLDS_WHOLE_TABLE]
         return self._scan(writes).drop("write", *self.layout.partitions) if writes else None
 
     def last_write(self) -> DataFrame:
         """What the append or merge that was just made wrote."""
         version = self.version
-        return self.changes_since(version - 2 if self._entry(version).kind == "compact" else version - 1)
+        return self.changes_since(version - 2 if self._entry(version).kind == Kind.COMPACT else version - 1)
 
-    def overwritten_since(self, version: int) -> bool:
-        return any(write.kind == "overwrite" for write in self._writes_since(version))
+    def kinds_since(self, version: int) -> set[Kind]:
+        return {write.kind for write in self._writes_since(version)}
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which the table's rows no longer depend on."""
         used = {"_log", *(write.folder for write in self._live_writes())}
         return [f"{self.path}/{name}" for name in self._folders.names(self.path) if name not in used]
 
-    def _write(self, kind: str, rows: DataFrame, marks: Marks) -> Self:
+    def _write(self, kind: Kind, rows: DataFrame, marks: Marks) -> Self:
         version = self.version + 1
         folder = f"write={version:010d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{folder}"
-        partitions = [] if kind == "merge" else list(self.layout.partitions)
+        partitions = [] if kind == Kind.MERGE else list(self.layout.partitions)
         if partitions:
             rows = self._with_partitions(rows)
             rows = rows.hint("rebalance", *partitions) if self.layout.rebalance else rows
@@ -192,7 +202,7 @@ class Table:
 
     def _is_due_for_compaction(self) -> bool:
         writes = self._live_writes()
-        merged = [write.size_bytes for write in writes if write.kind == "merge"]
+        merged = [write.size_bytes for write in writes if write.kind == Kind.MERGE]
         total = sum(write.size_bytes for write in writes)
         return len(merged) >= COMPACT_AFTER_MERGES and sum(merged) >= COMPACT_AT_SHARE * total
 
@@ -201,7 +211,7 @@ class Table:
         writes = []
         for version in range(self.version, 0, -1):
             writes.append(self._entry(version))
-            if writes[-1].kind in ("overwrite", "compact"):
+            if writes[-1].kind in _HOLDS_WHOLE_TABLE:
                 break
         return writes[::-1]
 
