@@ -5,7 +5,7 @@ from tests.support.tables import assert_same, at, defined, only, rows_of, withou
 from tillhouse.entities import ENTITIES
 from tillhouse.plans.quality.assertions import assertion_suite, stopped_entities
 from tillhouse.plans.quality.response import assertion_failure_response
-from tillhouse.plans.quality.scans import daily_quality_scan
+from tillhouse.plans.quality.scans import daily_quality_scan, mart_quality_scan
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -41,15 +41,25 @@ def test_clean_tables_pass_and_leave_no_record(spark, tmp_path, lasting):
 def test_escalations_and_quarantines_are_written_once(spark, awkward, lasting):
     folder = lasting(awkward)
     for _ in range(2):
-        assertion_failure_response(spark, folder)
+        assertion_failure_response(spark, folder, hold=True)
     decisions, warehouse = defined("assertion_failure_response", awkward), Warehouse.open(spark, folder)
     escalated = [decision for decision in decisions if decision["action"] != "retry"]
     assert_same(warehouse.read("escalations").select("assertion_id"), only(escalated, "assertion_id"))
     files = {d["source_file"] for d in decisions if d["action"] == "quarantine_and_escalate"} - {None}
-    assert sorted(row.source_file for row in warehouse.read("files_to_quarantine").collect()) == sorted(files)
+    for table in ("files_to_quarantine", "held_files"):
+        assert sorted(row.source_file for row in warehouse.read(table).collect()) == sorted(files)
 
 
 def test_each_scan_is_kept_under_its_date(spark, awkward, lasting):
     folder, days = lasting(awkward), [date(2026, 4, 1), date(2026, 4, 2)]
     sizes = {day: daily_quality_scan(spark, folder, scan_date=day).count() for day in days}
     assert dict(Warehouse.open(spark, folder).read("column_scans").groupBy("scan_date").count().collect()) == sizes
+
+
+def test_the_mart_scan_counts_nulls_and_finds_every_key_unique(spark, awkward):
+    profile = mart_quality_scan(spark, awkward).collect()
+    keys = [row for row in profile if row.distinct_keys is not None]
+    assert len(keys) == 7 and all((row.distinct_keys, row.repeated_key_rows) == (row.row_count, 0) for row in keys)
+    mart = defined("mart_revenue", awkward)
+    nulls = {row.column_name: row.null_count for row in profile if row.table_name == "mart_revenue"}
+    assert nulls == {column: sum(row[column] is None for row in mart) for column in mart[0]}

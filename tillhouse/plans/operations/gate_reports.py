@@ -164,9 +164,10 @@ def large_deltas(validation_log: DataFrame, factor: float = LARGE_DELTA_FACTOR)
 def batch_processing_log(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each validation batch, and append those not yet there to the batch log."""
     warehouse = Warehouse.open(spark, folder)
-    batch_log = warehouse.table("batch_log")
-    batches = logged_batches(warehouse.read("validation_log"))
-    batch_log.append_new(batches, ["task_id"])
+    batches = materialize(logged_batches(warehouse.read("validation_log")))
+    # Ranges of time share the many daily folders out among all cores, with about one file each.
+    by_time = batches.repartitionByRange(spark.sparkContext.defaultParallelism, "batch_timestamp", "task_id")
+    warehouse.table("batch_log").append_new(by_time, ["task_id"])
     return batches
 
 

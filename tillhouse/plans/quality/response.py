@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.operations.logs import distinct_failures, distinct_runs
+from tillhouse.plans.star.holds import hold_files
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,14 +39,21 @@ def decide_responses(failures: DataFrame, runs: DataFrame, small_rows: int = SMA
     )
 
 
-def assertion_failure_response(spark: SparkSession, folder: str, small_rows: int = SMALL_FAILURE_ROWS) -> DataFrame:
-    """Decide on every recorded assertion failure, and write the escalations and the files to quarantine."""
+def assertion_failure_response(
+    spark: SparkSession, folder: str, small_rows: int = SMALL_FAILURE_ROWS, hold: bool = False
+) -> DataFrame:
+    """Decide on every recorded assertion failure, and write the escalations and the files to quarantine.
+
+    With ``hold``, the next refresh takes the rows of those files out of the star schema.
+    """
     warehouse = Warehouse.open(spark, folder)
     decided = materialize(
         decide_responses(warehouse.read("quality_failures"), warehouse.read("ingestion_log"), small_rows)
     )
     escalations = decided.where("action <> 'retry'").withColumn("escalated_at", F.current_timestamp())
     warehouse.table("escalations").append_new(escalations, ["assertion_id"])
-    broken_files = decided.where("action = 'quarantine_and_escalate'").select("source_file").dropna()
-    warehouse.table("files_to_quarantine").append_new(broken_files.distinct(), ["source_file"])
+    broken_files = decided.where("action = 'quarantine_and_escalate'").dropna(subset="source_file")
+    warehouse.table("files_to_quarantine").append_new(broken_files.select("source_file").distinct(), ["source_file"])
+    if hold:
+        hold_files(warehouse, broken_files)
     return decided.select("assertion_id", "assertion_name", "source_file", "is_repeat", "action")

@@ -1,6 +1,6 @@
-"""Daily scans that profile the curated tables and score the star schema."""
+"""Daily scans that profile the curated tables and the marts, and score the star schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ORDER_ITEMS, ORDERS,
 from tillhouse.functions.measures import distinct_sketch, percent
 from tillhouse.operators.history import current_rows
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.models import MODEL_KEYS, refresh_models
 from tillhouse.plans.star.fact import current_fact
 from tillhouse.plans.star.holds import released_history
-from tillhouse.sources.contracts import ContractColumn
+from tillhouse.sources.contracts import Contract
 from tillhouse.sources.warehouse import Warehouse
 
 # The checks on fact rows, and the column that each expects to be filled.
@@ -24,33 +25,46 @@ FACT_CHECKS = {
 }
 
 
-def profile_columns(history: DataFrame, entity: Entity, columns: Sequence[ContractColumn]) -> DataFrame:
-    """The nulls of each column, and the uniqueness of the first, which is the key.
+def profile_columns(rows: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """The nulls of each column and, on the first column of the ``key``, how far the key is unique.
 
-    Nulls are counted in one pass without a shuffle; only the key column is shuffled.
+    A key that is null throughout does not count. Nulls are counted without a shuffle; only the key is shuffled.
     """
-    key = columns[0].name
-    present = [f"count(`{c.name}`)" if c.name in history.columns else "0L" for c in columns]
+    filled = {name: f"count(`{name}`)" if name in rows.columns else "0L" for name in columns}
+    counts = _per_name(rows, "column_name", {name: dict(row_count="count(*)", filled=filled[name]) for name in columns})
+    uniqueness = dict(distinct_keys="count(*)", repeated_key_rows="ifnull(sum(count - 1), 0)")
+    keys = _per_name(rows.dropna("all", subset=list(key)).groupBy(*key).count(), "column_name", {key[0]: uniqueness})
+    return counts.join(keys, "column_name", "left").select(
+        "column_name",
+        "row_count",
+        F.expr("row_count - filled AS null_count"),
+        percent("row_count - filled", "row_count").alias("null_percent"),
+        *uniqueness,
+    )
+
+
+def _per_name(rows: DataFrame, label: str, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Aggregate ``rows`` once, into one row per name. ``aggregates`` holds each such row's columns as SQL."""
     entries = ", ".join(
-        f"struct('{column.name}' AS column_name, {column.nullable} AS nullable, {filled} AS filled)"
-        for column, filled in zip(columns, present)
+        f"struct('{name}' AS {label}, {', '.join(f'{sql} AS {column}' for column, sql in columns.items())})"
+        for name, columns in aggregates.items()
     )
-    counts = history.selectExpr("count(*) AS row_count", f"array({entries}) AS entries")
-    keys = history.selectExpr(f"'{key}' AS column_name", f"count(DISTINCT `{key}`) AS distinct_keys")
-    measures = union_all([counts.selectExpr("row_count", "inline(entries)"), keys])
-    return (
-        measures.groupBy("column_name")
-        .agg(*(F.max(name).alias(name) for name in ("row_count", "nullable", "filled", "distinct_keys")))
-        .select(
-            F.lit(entity.name).alias("entity_type"),
-            "column_name",
-            "row_count",
-            F.expr("row_count - filled AS null_count"),
-            percent("row_count - filled", "row_count").alias("null_percent"),
-            F.expr("NOT nullable AND filled < row_count AS violates_contract"),
-            "distinct_keys",
-            F.expr("filled - distinct_keys AS repeated_key_rows"),
-        )
+    return rows.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+
+
+def profile_against_contract(history: DataFrame, entity: Entity, contract: Contract) -> DataFrame:
+    """The profile of an entity's base columns, flagging nulls where the contract allows none."""
+    columns = contract.columns(entity.name, "full")
+    is_required = F.col("column_name").isin([column.name for column in columns if not column.nullable])
+    return profile_columns(history, [column.name for column in columns], [columns[0].name]).select(
+        F.lit(entity.name).alias("entity_type"),
+        "column_name",
+        "row_count",
+        "null_count",
+        "null_percent",
+        (is_required & (F.col("null_count") > 0)).alias("violates_contract"),
+        "distinct_keys",
+        "repeated_key_rows",
     )
 
 
@@ -63,22 +77,16 @@ def score_star(fact: DataFrame, order_history: DataFrame, item_history: DataFram
         .groupBy("order_id")
         .agg(F.expr("count_if(is_item) AS items"), F.expr("bool_or(NOT is_item) AS is_order"))
     )
-    links = _checks(
-        per_order,
-        item_has_order=("ifnull(sum(items), 0)", "ifnull(sum(if(is_order, 0, items)), 0)"),
-        order_has_items=("count_if(is_order)", "count_if(items = 0)"),
-    )
-    keys = _checks(fact, **{name: ("count(*)", f"count_if({c} IS NULL)") for name, c in FACT_CHECKS.items()})
-    return links.unionByName(keys).withColumn("score_percent", percent("total_rows - failed_rows", "total_rows"))
-
-
-def _checks(rows: DataFrame, **checks: tuple[str, str]) -> DataFrame:
-    """One row per check, given as SQL aggregates of its total and its failed rows."""
-    entries = ", ".join(
-        f"struct('{name}' AS check_name, {total} AS total_rows, {failed} AS failed_rows)"
-        for name, (total, failed) in checks.items()
-    )
-    return rows.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+    links = {
+        "item_has_order": dict(total_rows="sum(items)", failed_rows="sum(if(is_order, 0, items))"),
+        "order_has_items": dict(total_rows="count_if(is_order)", failed_rows="count_if(items = 0)"),
+    }
+    resolved = {
+        name: dict(total_rows="count(*)", failed_rows=f"count_if({column} IS NULL)")
+        for name, column in FACT_CHECKS.items()
+    }
+    checks = _per_name(per_order, "check_name", links).union(_per_name(fact, "check_name", resolved))
+    return checks.fillna(0).withColumn("score_percent", percent("total_rows - failed_rows", "total_rows"))
 
 
 def monthly_key_estimates(keys: DataFrame) -> DataFrame:
@@ -110,10 +118,7 @@ def daily_quality_scan(
     """Profile every contract column of the curated tables for nulls and key uniqueness."""
     warehouse = Warehouse.open(spark, folder)
     contract = warehouse.source.contract(contract_version)
-    profile = union_all(
-        profile_columns(warehouse.history(entity), entity, contract.columns(entity.name, "full"))
-        for entity in ENTITIES
-    )
+    profile = union_all(profile_against_contract(warehouse.history(entity), entity, contract) for entity in ENTITIES)
     return _append_scan(warehouse, "column_scans", profile, scan_date)
 
 
@@ -125,6 +130,18 @@ def star_quality_scan(spark: SparkSession, folder: str, scan_date: date = REPORT
     return _append_scan(warehouse, "star_scans", scores, scan_date)
 
 
+def mart_quality_scan(spark: SparkSession, folder: str, scan_date: date = REPORTING_DATE) -> DataFrame:
+    """Bring the star schema and the commercial marts up to date, and profile them for nulls and repeated keys."""
+    warehouse = Warehouse.open(spark, folder)
+    refresh_models(warehouse, scan_date, all_marts=True)
+    models = {name: warehouse.read(name) for name in MODEL_KEYS}
+    profile = union_all(
+        profile_columns(rows, rows.columns, MODEL_KEYS[name]).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rows in models.items()
+    )
+    return _append_scan(warehouse, "mart_scans", profile, scan_date)
+
+
 def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct keys that each curated table received per month, and holds so far."""
     warehouse = Warehouse.open(spark, folder)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ENTITY_NAMES, ORDERS, REPORTING_DATE
+from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ENTITY_NAMES, REPORTING_DATE
 from tillhouse.functions.file_names import with_partition_values
 from tillhouse.functions.measures import sorted_set
 from tillhouse.operators.joins import differences, union_all
@@ -23,13 +23,10 @@ from tillhouse.plans.curated.loading import (
 )
 from tillhouse.plans.curated.validated_area import routed_files, validated_files
 from tillhouse.plans.intake.routing import admit_files
-from tillhouse.plans.marts.retention import refresh_retention_mart
-from tillhouse.plans.marts.revenue import MART_KEY, refresh_revenue_mart
-from tillhouse.plans.marts.segments import refresh_segments_mart
+from tillhouse.plans.marts.revenue import MART_KEY
+from tillhouse.plans.models import MODEL_KEYS, refresh_models
 from tillhouse.plans.quality import assertions
 from tillhouse.plans.quality.rules import REFERENCE_RULES, ReferenceRule, known_always, known_once_loaded
-from tillhouse.plans.star.dates import refresh_dates
-from tillhouse.plans.star.dimensions import VERSIONED_DIMENSIONS, refresh_dimension
 from tillhouse.plans.star.fact import refresh_star
 from tillhouse.plans.star.holds import hold_files
 from tillhouse.session import broadcast_if_small, run_together, small_table
@@ -39,48 +36,11 @@ from tillhouse.sources.source_folder import validated_file_set
 from tillhouse.sources.warehouse import Warehouse
 
 INITIAL_LOAD_DATE = date(2026, 4, 6)
-
-WAREHOUSE_TABLES = (
-    *(entity.curated_table for entity in ENTITIES),
-    "dim_customer",
-    "dim_product",
-    "dim_date",
-    "fact_orders",
-    "mart_revenue",
-    "mart_customer_retention",
-    "mart_customer_segments",
-)
+WAREHOUSE_TABLES = (*(entity.curated_table for entity in ENTITIES), *MODEL_KEYS)
 
 _REVENUE_SCHEMA = "order_date date, region string, product_category string, total_revenue double, order_count bigint"
 
 
-def refresh_models(warehouse: Warehouse, as_of: date, all_marts: bool = False) -> None:
-    """Bring every model up to date that depends on no stopped entity.
-
-    The customer marts are kept up to date once they exist; ``all_marts`` also builds them at first.
-    """
-    stopped = assertions.stopped_entities(warehouse)
-
-    def star_and_revenue() -> None:
-        refresh_star(warehouse, as_of)
-        refresh_revenue_mart(warehouse)
-
-    def unaffected_dimensions() -> None:
-        for dimension in VERSIONED_DIMENSIONS:
-            if dimension.entity not in stopped:
-                refresh_dimension(warehouse, dimension, as_of)
-        if ORDERS not in stopped:
-            refresh_dates(warehouse)
-
-    def customer_marts() -> None:
-        if ORDERS not in stopped and (all_marts or warehouse.table("mart_customer_retention").exists):
-            refresh_retention_mart(warehouse, as_of)
-            refresh_segments_mart(warehouse, as_of)
-
-    steps = [unaffected_dimensions if stopped else star_and_revenue, customer_marts]
-    run_together(warehouse.spark, lambda step: step(), steps)
-
-
 def rebuild_warehouse(
     warehouse: Warehouse, files: FileSet, contract: Contract, job: str, as_of: date, stop_on_failure: bool
 ) -> None:

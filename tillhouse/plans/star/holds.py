@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
+from tillhouse.functions.file_names import partition_value
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.table import Table
@@ -21,9 +22,10 @@ _FROM_FILE = "_source_file = source_file"
 
 
 def hold_files(warehouse: Warehouse, files: DataFrame) -> None:
-    """Hold files, given by ``source_file`` and ``entity_type``, back from the star schema."""
-    files = files.select("source_file", "entity_type").distinct()
-    warehouse.table("held_files").merge(files, files.select("source_file"))
+    """Hold files, given by their ``source_file``, back from the star schema."""
+    paths = files.select("source_file").distinct()
+    entity = partition_value(F.col("source_file"), "entity_type")
+    warehouse.table("held_files").merge(paths.withColumn("entity_type", entity), paths)
 
 
 def release_files(warehouse: Warehouse, files: DataFrame) -> None:

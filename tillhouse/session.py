@@ -54,7 +54,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("tillhouse").config(
         map={
             "spark.ui.enabled": "false",
+            # These three cut the fixed cost of building and compiling plans, which streams pay per batch.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -35,7 +35,7 @@ LAYOUTS = {
     **{entity.curated_table: _CURATED for entity in ENTITIES},
     "validation_log": Layout(partitions={"log_date": "date(validation_timestamp)"}),
     "routing_log": Layout(partitions={"log_date": "date(routed_at)"}),
-    "batch_log": Layout(partitions={"log_date": "date(batch_timestamp)"}, rebalance=True),
+    "batch_log": Layout(partitions={"log_date": "date(batch_timestamp)"}),
     "held_files": Layout(key=("source_file",)),
     "current_orders": Layout(key=("order_id",)),
     "dim_customer": Layout(key=("customer_id", "valid_from")),
