@@ -10,18 +10,25 @@ from tests.support.tables import settings, write_source
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
+# The tables are tiny, so what counts is the fixed cost of a task and how soon the JVM is up to speed.
+FOR_TINY_TABLES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "2",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
-            # The tables are tiny, so the JVM's quick compiler pays off and its thorough one does not.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            **FOR_TINY_TABLES,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -16,7 +16,8 @@ from tillhouse.plans.intake.gate import check_files, filename_metadata
 from tillhouse.plans.marts.revenue import mart_revenue
 from tillhouse.plans.marts.revenue_reports import region_weekly_change, revenue_trend
 from tillhouse.plans.quality.audits import orphan_references
-from tillhouse.plans.star.fact import Dimensions, build_fact, fact_orders
+from tillhouse.plans.star.dimensions import VERSIONED_DIMENSIONS
+from tillhouse.plans.star.fact import build_fact, fact_orders
 from tillhouse.sources import file_set
 from tillhouse.sources.source_folder import SourceFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -57,7 +58,7 @@ def test_all_three_joins_of_the_fact_split_their_hot_key(spark, awkward, nothing
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     with settings(spark, in_proportion):
-        fact = build_fact(rows, Dimensions.of(spark, lambda dimension: dimension.build(rows[dimension.entity])))
+        fact = build_fact(rows, {each: each.build(rows[each.entity]) for each in VERSIONED_DIMENSIONS})
         counts = fact.selectExpr("count(order_item_id)", "count(customer_key)", "count(product_key)")
         assert tuple(counts.collect()[0]) == (60_000,) * 3
     plan = plan_of(counts)

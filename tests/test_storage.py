@@ -37,7 +37,7 @@ def test_a_failed_write_leaves_rows_and_marks_as_they_were(spark, tmp_path, pair
 
 
 def test_merges_replace_their_scope_and_are_compacted(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_AFTER_MERGES", 3)
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_WRITES", 3)
     layout = Layout(key=("key",), partitions={"is_big": "string(value > 5)"})
     table = Table(spark, str(tmp_path / "t"), layout, seed=pairs(("a", 1), ("b", 2), (None, 3)))
     snapshot = table.read()
@@ -55,6 +55,15 @@ def test_merges_replace_their_scope_and_are_compacted(spark, tmp_path, pairs, mo
         table.append(pairs())
 
 
+def test_replacing_partitions_leaves_other_partitions_and_later_rows(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path / "t"), Layout(partitions={"tens": "value DIV 10"}), seed=pairs(("a", 1)))
+    table.append(pairs(("b", 2), ("c", 13), ("d", None)))
+    table.replace_partitions("tens = 0", pairs(("e", 5))).append(pairs(("f", 6)))
+    assert dict(table.read().collect()) == {"c": 13, "d": None, "e": 5, "f": 6}
+    table.replace_partitions("tens = 0", pairs())
+    assert dict(Table(spark, table.path, table.layout, table.seed).read().collect()) == {"c": 13, "d": None}
+
+
 def test_appends_may_add_columns(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path / "t"), seed=pairs(("a", 1))).append(pairs(("b", 2)))
     table.append_new(pairs(("b", 0), ("c", 3)).selectExpr("*", "true AS is_gift"), ["key"])

@@ -13,16 +13,9 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-
-
-def encoding(content: Column) -> Column:
-    """``bom``, ``invalid`` or ``utf8`` for the raw bytes of a file."""
-    return (
-        F.when(F.substring(content, 1, 3) == F.lit(_BYTE_ORDER_MARK), "bom")
-        .when(F.is_valid_utf8(content.cast("string")), "utf8")
-        .when(content.isNotNull(), "invalid")
-    )
+_ENCODING = """CASE
+    WHEN startswith(content, X'EFBBBF') THEN 'bom' WHEN is_utf8 THEN 'utf8' WHEN NOT is_utf8 THEN 'invalid'
+END"""
 
 
 def occurrences(text: Column, character: str) -> Column:
@@ -81,16 +74,16 @@ def split_files(files: DataFrame) -> DataFrame:
     of ``data_lines``, and ``lines_before``, which is 0 until :func:`in_pieces` cuts the file up. Invalid bytes become
     replacement characters, and a final line ending starts no line.
     """
-    measured = files.withColumns(
-        {
-            "encoding": encoding(F.col("content")),
-            "is_utf8": F.expr("is_valid_utf8(string(content))"),
-            "content_bytes": F.expr("bigint(octet_length(content))"),
-            "_lines": F.expr(r"split(replace(make_valid_utf8(string(content)), '\r\n', '\n'), '\n')"),
-        }
-    )
+    text = "if(is_utf8, string(content), make_valid_utf8(string(content)))"
     return (
-        measured.selectExpr("*", "greatest(size(_lines) - if(element_at(_lines, -1) = '', 2, 1), 0) AS data_lines")
+        files.selectExpr("*", "is_valid_utf8(string(content)) AS is_utf8")
+        .selectExpr(
+            "*",
+            f"{_ENCODING} AS encoding",
+            "bigint(octet_length(content)) AS content_bytes",
+            rf"split(replace({text}, '\r\n', '\n'), '\n') AS _lines",
+        )
+        .selectExpr("*", "greatest(size(_lines) - if(element_at(_lines, -1) = '', 2, 1), 0) AS data_lines")
         .selectExpr("*", "_lines[0] AS header", "0 AS lines_before", "slice(_lines, 2, data_lines) AS body")
         .drop("content", "_lines")
     )

@@ -13,14 +13,14 @@ def money_sum(amount: str, places: int = 2, over: str = "") -> Column:
     Adding decimals gives the same total in every run. Absurd amounts that fit no decimal are added
     as doubles, so that one bad value is neither lost nor fatal. ``over`` is a SQL window clause.
     """
-    exact = f"ifnull(sum(try_cast({amount} AS decimal(28, 6))) {over}, 0)"
-    absurd = f"ifnull(sum(if(abs({amount}) >= 1e22, {amount}, NULL)) {over}, 0)"
+    exact = f"ifnull(sum(try_cast({amount} AS decimal(28, 9))) {over}, 0)"
+    absurd = f"ifnull(sum(if(abs({amount}) >= 1e19, {amount}, NULL)) {over}, 0)"
     return F.expr(f"double(round({exact}, {places})) + {absurd}")
 
 
 def money_subtotal(amount: str) -> Column:
     """A :func:`money_sum` that will be summed again, and so is not yet rounded to cents."""
-    return money_sum(amount, places=6)
+    return money_sum(amount, places=9)
 
 
 def percent(part: str, whole: str) -> Column:

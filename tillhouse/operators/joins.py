@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import broadcast_if_small, materialize
+from tillhouse.session import materialize
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -36,14 +36,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return join_null_safe(rows, table.where(has_key), keys, how)
 
 
-def not_yet_in(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys ``log`` does not have, where the log may be far larger than the rows.
+def matching(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in a ``stored`` table.
 
-    A plain anti-join would shuffle the whole log for each small batch. Here it is filtered as it is scanned.
+    Spark knows the size of a stored table. While that is small, ``rows`` are filtered as they are scanned.
     """
+    return lookup(rows, stored.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_yet_in(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys ``log`` lacks. A plain anti-join would shuffle the whole log for each small batch."""
     rows = materialize(rows)
-    seen = log.select(*keys).join(broadcast_if_small(rows.select(*keys).distinct()), list(keys), "left_semi")
-    return rows.join(seen.distinct(), list(keys), "left_anti").select(rows.columns)
+    return lookup(rows, matching(log.select(*keys), rows, keys).distinct(), keys, "left_anti")
 
 
 def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

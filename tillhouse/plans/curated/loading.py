@@ -25,7 +25,7 @@ from tillhouse.entities import (
 )
 from tillhouse.functions import csv_text
 from tillhouse.operators.history import IS_DELETE
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import not_yet_in, union_all
 from tillhouse.plans.curated.text_tables import (
     HAS_CONTRACT_WIDTH,
     REJECTED_LINE_COLUMNS,
@@ -36,6 +36,7 @@ from tillhouse.plans.curated.validated_area import validated_files
 from tillhouse.session import broadcast_if_small, materialize, run_together
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
 DELTA_DAY = date(2026, 4, 2)
@@ -66,10 +67,7 @@ def append_waiting_files(
     started_at = datetime.now(UTC)
     ledger = warehouse.table("loaded_files")
     in_scope = F.col("entity_type").isin([entity.name for entity in entities])
-    waiting = files.listing.where(in_scope).select("entity_type", "source_file")
-    if ledger.exists:
-        waiting = waiting.join(ledger.read(in_scope), ["entity_type", "source_file"], "left_anti")
-    waiting = broadcast_if_small(waiting)
+    waiting = broadcast_if_small(_not_loaded(files.listing, ledger, in_scope))
     files = files.where(in_scope).among(waiting).measured()
 
     def append(entity: Entity) -> DataFrame:
@@ -87,6 +85,18 @@ def append_waiting_files(
     return Load(counts, dict(zip(arrived, run_together(warehouse.spark, append, arrived))), started_at)
 
 
+def _not_loaded(listing: DataFrame, ledger: Table, in_scope: Column) -> DataFrame:
+    offered = listing.where(in_scope).select("entity_type", "source_file")
+    if not ledger.exists:
+        return offered
+    if not ledger.version:
+        return offered.join(ledger.read(in_scope), offered.columns, "left_anti")
+    if ledger.reads_seed:
+        # A second load shows that more will follow, so the imported history is scanned one last time.
+        ledger.compact()
+    return not_yet_in(offered, ledger.read(in_scope), offered.columns)
+
+
 def replace_with_files(warehouse: Warehouse, files: FileSet, contract: Contract) -> Load:
     """Make the curated tables hold the rows of ``files`` and nothing else, parents first."""
     started_at = datetime.now(UTC)

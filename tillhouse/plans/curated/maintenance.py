@@ -14,6 +14,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 DELTA_RETENTION_DAYS = 90
 
+_DELTA_PARTITIONS = "load_kind = 'delta'"
 _SOURCE_RECORD = ["_source_file", "_source_row"]
 
 
@@ -62,7 +63,8 @@ def curated_cull(
 ) -> DataFrame:
     """Remove the delta rows past their retention from the four curated tables, and report on each.
 
-    The kept rows replace a table in one step, so a stop at any point loses none of them.
+    The kept deltas replace the old ones in one step, so a stop at any point loses none, and full loads are not
+    rewritten. The models follow the history: their next refresh drops the records counted in ``ids_lost``.
     """
     if retention_days < 0:
         raise ValueError("the retention cannot be negative")
@@ -72,7 +74,8 @@ def curated_cull(
     def cull(entity: Entity) -> DataFrame:
         history = warehouse.history(entity)
         if not history.where(expired).isEmpty():
-            warehouse.table(entity.curated_table).overwrite(history.where(~expired))
+            table = warehouse.table(entity.curated_table)
+            table.replace_partitions(_DELTA_PARTITIONS, table.read(_DELTA_PARTITIONS).where(~expired))
         return cull_summary(history, entity, expired)
 
     return union_all(run_together(spark, cull, ENTITIES))

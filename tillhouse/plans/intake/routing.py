@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CONTRACT_IN_FORCE
-from tillhouse.operators.joins import lookup, not_yet_in
+from tillhouse.operators.joins import lookup, matching, not_yet_in
 from tillhouse.plans.intake.audit import check_and_log, file_records, gate_records
 from tillhouse.session import broadcast_if_small, materialize
 from tillhouse.sources.backlog import Backlog
@@ -36,7 +36,7 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
     pending = records.join(broadcast_if_small(files.listing.select("file_id")), "file_id", "left_semi")
     if routing_log.version:
         pending = not_yet_in(pending, _delivered(warehouse), ["validation_id"])
-        records = records.join(broadcast_if_small(pending.select(*_PLACE).distinct()), _PLACE, "left_semi")
+        records = matching(records, pending, _PLACE)
     pending = materialize(
         with_superseded(pending, records).selectExpr(
             "validation_id",

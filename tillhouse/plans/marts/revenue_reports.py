@@ -16,16 +16,16 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import VersionIndex
 from tillhouse.plans.marts.revenue import current_daily_totals
 from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION, current_versions
-from tillhouse.plans.star.fact import LINE_REVENUE
+from tillhouse.plans.star.fact import current_items, current_orders
 from tillhouse.plans.star.holds import Histories, released_history
 from tillhouse.sources.warehouse import Warehouse
 
 
 def order_revenues(history: Histories) -> DataFrame:
     """The dated current orders that have lines, each with the ``revenue`` of its lines."""
-    items = current_rows(history[ORDER_ITEMS], "order_item_id")
-    orders = current_rows(history[ORDERS], "order_id").where("order_date IS NOT NULL")
-    per_order = items.groupBy("order_id").agg(money_subtotal(LINE_REVENUE).alias("revenue"))
+    items = current_items(history[ORDER_ITEMS])
+    orders = current_orders(history[ORDERS]).where("order_date IS NOT NULL")
+    per_order = items.groupBy("order_id").agg(money_subtotal("line_revenue").alias("revenue"))
     return orders.join(per_order, "order_id").select("customer_id", "order_date", "revenue")
 
 
@@ -101,12 +101,14 @@ def weekly_region_changes(mart: DataFrame) -> DataFrame:
 
 def sales_by_tag(history: Histories) -> DataFrame:
     """Products, lines, units and revenue per tag. Lines are summed per product before tags multiply them."""
-    orders = current_rows(history[ORDERS], "order_id").select("order_id")
+    orders = current_orders(history[ORDERS]).select("order_id")
     sales = (
-        lookup(current_rows(history[ORDER_ITEMS], "order_item_id"), orders, ["order_id"], "left_semi")
+        lookup(current_items(history[ORDER_ITEMS]), orders, ["order_id"], "left_semi")
         .groupBy("product_id")
         .agg(
-            F.expr("count(*) AS lines"), F.sum("quantity").alias("units"), money_subtotal(LINE_REVENUE).alias("revenue")
+            F.expr("count(*) AS lines"),
+            F.sum("quantity").alias("units"),
+            money_subtotal("line_revenue").alias("revenue"),
         )
     )
     return (

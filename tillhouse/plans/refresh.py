@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ENTITY_NAMES, REPORTING_DATE
 from tillhouse.functions.file_names import with_partition_values
 from tillhouse.functions.measures import sorted_set
-from tillhouse.operators.joins import differences, union_all
+from tillhouse.operators.joins import differences, matching, union_all
 from tillhouse.plans.curated.loading import (
     Load,
     append_waiting_files,
@@ -29,7 +29,7 @@ from tillhouse.plans.quality import assertions
 from tillhouse.plans.quality.rules import REFERENCE_RULES, ReferenceRule, known_always, known_once_loaded
 from tillhouse.plans.star.fact import refresh_star
 from tillhouse.plans.star.holds import hold_files
-from tillhouse.session import broadcast_if_small, run_together, small_table
+from tillhouse.session import broadcast_if_small, small_table
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.source_folder import validated_file_set
@@ -72,15 +72,13 @@ def assert_load(warehouse: Warehouse, load: Load) -> tuple[DataFrame, DataFrame]
     loaded_now = broadcast_if_small(load.files.selectExpr("source_file AS _source_file"))
 
     def parents_for(rule: ReferenceRule) -> DataFrame:
-        named = broadcast_if_small(load.rows[rule.entity].select(rule.column).distinct())
-        candidates = warehouse.history(rule.parent).join(named, rule.column, "left_semi")
+        candidates = matching(warehouse.history(rule.parent), load.rows[rule.entity], [rule.column])
         known = [known_always(candidates.join(loaded_now, "_source_file", "left_anti"), rule.parent)]
         if rule.parent in load.rows:
             known.append(known_once_loaded(load.rows[rule.parent], rule.parent))
         return union_all(known)
 
-    rules = [rule for rule in REFERENCE_RULES if rule.entity in load.rows]
-    parents = {rule.parent: known for rule, known in zip(rules, run_together(warehouse.spark, parents_for, rules))}
+    parents = {rule.parent: parents_for(rule) for rule in REFERENCE_RULES if rule.entity in load.rows}
     failing = assertions.failing_rows(warehouse.spark, load.rows, parents)
     failing = failing.withColumn("run_id", file_run_id("_source_file"))
     run_sizes = file_runs(load).selectExpr("run_id", "rows_appended AS total_row_count")

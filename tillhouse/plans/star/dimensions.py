@@ -23,7 +23,7 @@ LOW_STOCK_BELOW = 20
 STOCK_BANDS = ((1, "low"), (LOW_STOCK_BELOW, "medium"), (200, "high"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dimension:
     """A dimension over an entity's history.
 

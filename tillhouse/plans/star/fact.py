@@ -1,26 +1,30 @@
 """The order-line fact: each current item with the customer and product versions of its order time."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, REPORTING_DATE
+from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, REPORTING_DATE
 from tillhouse.functions.measures import band
 from tillhouse.functions.times import date_id, midnight
 from tillhouse.operators.history import current_rows
-from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.versions import VersionIndex
+from tillhouse.operators.joins import lookup, matching, union_all
 from tillhouse.plans.star.dates import refresh_dates
-from tillhouse.plans.star.dimensions import VERSIONED_DIMENSIONS, Dimension, current_versions, refresh_dimension
+from tillhouse.plans.star.dimensions import (
+    CUSTOMER_DIMENSION,
+    PRODUCT_DIMENSION,
+    VERSIONED_DIMENSIONS,
+    Dimension,
+    current_versions,
+    refresh_dimension,
+)
 from tillhouse.plans.star.holds import Histories, HistoryBacklog, released_history
-from tillhouse.session import broadcast_if_small, run_together
+from tillhouse.session import broadcast_if_small, materialize, run_together
 from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
 
-LINE_REVENUE = "quantity * unit_price_at_purchase"
 ORDER_VALUE_BANDS = ((50, "50-199"), (200, "200-499"), (500, "500-999"), (1000, "1000+"))
 FACT_MERGE_FROM = date(2026, 3, 1)
 
@@ -39,37 +43,36 @@ SALE_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class Dimensions:
-    """What fact rows are resolved against. Without a spine in ``dates``, date ids are computed."""
+# The versions of each dimension that fact rows are resolved against.
+Versions = Mapping[Dimension, DataFrame]
+
 
-    customers: VersionIndex
-    products: VersionIndex
-    dates: DataFrame | None = None
+def current_orders(order_history: DataFrame) -> DataFrame:
+    orders = current_rows(order_history, "order_id")
+    return orders.select("order_id", "customer_id", "order_date", "order_status", "total_amount")
 
-    @classmethod
-    def of(
-        cls, spark: SparkSession, versions: Callable[[Dimension], DataFrame], dates: DataFrame | None = None
-    ) -> "Dimensions":
-        """Index the ``versions`` of both dimensions, side by side."""
-        indexes = run_together(spark, lambda dimension: dimension.index(versions(dimension)), VERSIONED_DIMENSIONS)
-        return cls(*indexes, dates)
+
+def current_items(item_history: DataFrame) -> DataFrame:
+    return current_rows(item_history, "order_item_id").selectExpr(
+        "order_item_id", "order_id", "product_id", "quantity", "quantity * unit_price_at_purchase AS line_revenue"
+    )
 
 
-def build_fact(history: Histories, dimensions: Dimensions) -> DataFrame:
+def build_fact(history: Histories, versions: Versions, dates: DataFrame | None = None) -> DataFrame:
     """One row per current item of a current order. A version that cannot be found leaves nulls.
 
-    Customers and dates are resolved per order, before the orders multiply into lines.
+    Date ids are looked up in the spine ``dates`` or, without one, computed.
     """
-    orders = current_rows(history[ORDERS], "order_id").select(
-        "order_id", "customer_id", "order_date", "order_status", "total_amount"
-    )
-    orders = _with_date_id(dimensions.customers.join_as_of(orders, "order_date"), dimensions.dates)
-    items = current_rows(history[ORDER_ITEMS], "order_item_id").selectExpr(
-        "order_item_id", "order_id", "product_id", "quantity", f"{LINE_REVENUE} AS line_revenue"
+    return _resolve(current_orders(history[ORDERS]), current_items(history[ORDER_ITEMS]), versions, dates)
+
+
+def _resolve(orders: DataFrame, items: DataFrame, versions: Versions, dates: DataFrame | None) -> DataFrame:
+    """Customers and dates are resolved per order, before the orders multiply into lines."""
+    customers, products = run_together(
+        orders.sparkSession, lambda dimension: dimension.index(versions[dimension]), VERSIONED_DIMENSIONS
     )
-    lines = lookup(items, orders, ["order_id"], "inner")
-    return dimensions.products.join_as_of(lines, "order_date").select(
+    lines = lookup(items, _with_date_id(customers.join_as_of(orders, "order_date"), dates), ["order_id"], "inner")
+    return products.join_as_of(lines, "order_date").select(
         "order_item_id",
         "order_id",
         "customer_id",
@@ -104,70 +107,81 @@ def current_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact if it is up to date, and otherwise the same straight from the history."""
     if is_fact_current(warehouse):
         return warehouse.read("fact_orders")
-    dimensions = Dimensions.of(warehouse.spark, lambda dimension: current_versions(warehouse, dimension))
-    return build_fact(released_history(warehouse), dimensions)
+    versions = {dimension: current_versions(warehouse, dimension) for dimension in VERSIONED_DIMENSIONS}
+    return build_fact(released_history(warehouse), versions)
 
 
 def merge_fact(
-    fact: Table, history: Histories, arrivals: Histories, dimensions: Dimensions, marks: Marks | None = None
+    fact: Table,
+    history: Histories,
+    arrivals: Histories,
+    versions: Versions,
+    dates: DataFrame | None = None,
+    marks: Marks | None = None,
 ) -> None:
-    """Apply ``arrivals`` to the stored fact.
+    """Apply ``arrivals`` to the stored fact. ``history``, ``versions`` and ``dates`` already include them.
 
-    ``history`` and ``dimensions`` already include the arrivals. Only the items that they can affect
-    are built again; the rest of the history is filtered away as it is scanned.
+    Only the items that they can affect are built again. The rest of the history and of the dimensions is filtered
+    away as it is scanned.
     """
-    affected = broadcast_if_small(_affected_items(fact.read(), history, arrivals, dimensions))
-    items = history[ORDER_ITEMS].join(affected, "order_item_id", "left_semi")
-    their_orders = broadcast_if_small(items.select("order_id").distinct())
-    orders = history[ORDERS].join(their_orders, "order_id", "left_semi")
-    fact.merge(build_fact({ORDERS: orders, ORDER_ITEMS: items}, dimensions), affected, marks)
-
-
-def _affected_items(stored: DataFrame, history: Histories, arrivals: Histories, dimensions: Dimensions) -> DataFrame:
-    found = []
+    affected = broadcast_if_small(_affected_items(fact, history, arrivals, versions))
+    items = materialize(current_items(history[ORDER_ITEMS].join(affected, "order_item_id", "left_semi")))
+    orders = materialize(current_orders(matching(history[ORDERS], items, ["order_id"])))
+    needed = {
+        CUSTOMER_DIMENSION: matching(versions[CUSTOMER_DIMENSION], orders, ["customer_id"]),
+        PRODUCT_DIMENSION: matching(versions[PRODUCT_DIMENSION], items, ["product_id"]),
+    }
+    fact.merge(_resolve(orders, items, needed, dates), affected, marks)
+
+
+def _affected_items(fact: Table, history: Histories, arrivals: Histories, versions: Versions) -> DataFrame:
+    found = [
+        _ordered_since_change(fact, arrivals[dimension.entity], versions[dimension], dimension.entity.id_column)
+        for dimension in VERSIONED_DIMENSIONS
+        if dimension.entity in arrivals
+    ]
     if ORDER_ITEMS in arrivals:
         found.append(arrivals[ORDER_ITEMS])
     if ORDERS in arrivals:
         # Taken from the history, since an item that was waiting for its order is not in the fact.
         orders = broadcast_if_small(arrivals[ORDERS].select("order_id").distinct())
         found.append(history[ORDER_ITEMS].join(orders, "order_id", "left_semi"))
-    for entity, index in ((CUSTOMERS, dimensions.customers), (PRODUCTS, dimensions.products)):
-        if entity in arrivals:
-            found.append(_ordered_since_change(stored, arrivals[entity], index))
     return union_all(rows.select("order_item_id") for rows in found).dropna().distinct()
 
 
-def _ordered_since_change(stored: DataFrame, arrived: DataFrame, index: VersionIndex) -> DataFrame:
+def _ordered_since_change(fact: Table, arrived: DataFrame, versions: DataFrame, id_column: str) -> DataFrame:
     """The fact rows whose version new dimension rows may have changed.
 
     A new row leaves earlier orders alone, so a price change of a best seller does not touch its past
     sales. The exception is a row that may have decided the first version, which covers all earlier times.
     """
-    id_column = index.id_column
-    first_versions = index.versions.where("is_first").select(id_column, "valid_from")
-    changed = (
-        arrived.groupBy(id_column)
+    first_versions = versions.where("is_first").select(id_column, "valid_from")
+    changed = broadcast_if_small(
+        arrived.dropna(subset=id_column)
+        .groupBy(id_column)
         .agg(F.min("_loaded_at").alias("since"))
-        .join(first_versions, id_column, "left")
+        .join(matching(first_versions, arrived, [id_column]), id_column, "left")
         .selectExpr(id_column, "if(valid_from < since, since, NULL) AS since")
     )
-    return stored.join(broadcast_if_small(changed), id_column).where("since IS NULL OR order_date >= since")
+    lines = fact.read(among=changed.select(id_column))
+    return lines.join(changed, id_column).where("since IS NULL OR order_date >= since")
+
+
+def refresh_dimensions(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> Versions:
+    """Bring the stored customer and product dimensions up to date, side by side."""
+    stored = run_together(warehouse.spark, lambda each: refresh_dimension(warehouse, each, as_of), VERSIONED_DIMENSIONS)
+    return dict(zip(VERSIONED_DIMENSIONS, stored))
 
 
 def refresh_star(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> None:
     """Bring the dimensions and the fact up to date. A table whose entities got no rows is left alone."""
-    dates = refresh_dates(warehouse)
-    run_together(warehouse.spark, lambda each: refresh_dimension(warehouse, each, as_of), VERSIONED_DIMENSIONS)
-
+    versions, dates = refresh_dimensions(warehouse, as_of), refresh_dates(warehouse)
     fact, history = warehouse.table("fact_orders"), released_history(warehouse)
     backlog = HistoryBacklog(warehouse, fact, ENTITIES)
-    if backlog.is_clear:
-        return
-    dimensions = Dimensions.of(warehouse.spark, lambda dimension: warehouse.read(dimension.table), dates)
     if backlog.needs_rebuild:
-        fact.overwrite(build_fact(history, dimensions), backlog.marks)
-    else:
-        merge_fact(fact, history, backlog.arrivals(), dimensions, backlog.marks)
+        fact.overwrite(build_fact(history, versions, dates), backlog.marks)
+    elif not backlog.is_clear:
+        merge_fact(fact, history, backlog.arrivals(), versions, dates, backlog.marks)
 
 
 def fact_orders(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -177,22 +191,21 @@ def fact_orders(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE)
     return warehouse.read("fact_orders")
 
 
-def fact_orders_merge(spark: SparkSession, folder: str, since: date = FACT_MERGE_FROM) -> DataFrame:
+def fact_orders_merge(
+    spark: SparkSession, folder: str, since: date = FACT_MERGE_FROM, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """Upsert the fact as it stood at ``since`` with all later loads, and list the sales that changed."""
     warehouse = Warehouse.open(spark, folder)
     fact, history = warehouse.table("fact_orders"), released_history(warehouse)
-
-    def dimensions_of(rows: Histories) -> Dimensions:
-        return Dimensions.of(spark, lambda dimension: dimension.build(rows[dimension.entity]))
-
     is_later = F.col("_loaded_at") >= midnight(since)
     start_mark = f"version_as_of_{since}"
     if start_mark not in fact.marks:
         earlier = {entity: rows.where(~is_later) for entity, rows in history.items()}
-        fact.overwrite(build_fact(earlier, dimensions_of(earlier)), {start_mark: fact.version + 1})
+        versions = {dimension: dimension.build(earlier[dimension.entity]) for dimension in VERSIONED_DIMENSIONS}
+        fact.overwrite(build_fact(earlier, versions), {start_mark: fact.version + 1})
 
     arrivals = {entity: rows.where(is_later) for entity, rows in history.items()}
-    merge_fact(fact, history, arrivals, dimensions_of(history))
+    merge_fact(fact, history, arrivals, refresh_dimensions(warehouse, as_of))
     changes = fact.last_write()
     same_sale = " AND ".join(f"{column} <=> previous.{column}" for column in SALE_COLUMNS)
     return changes.where(f"NOT (change = 'update' AND {same_sale})").select("order_item_id", "change", *SALE_COLUMNS)

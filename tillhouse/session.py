@@ -28,12 +28,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Used where the session does not set them. Spark's own thresholds let a hot key hold a task five times
-# as long as the others, and sort both sides of joins that a hash table would serve.
+# Used where the session does not set them.
 CLUSTER_DEFAULTS = {
+    # Split a hot key before its task takes five times as long as the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+    # Spare a join its two sorts where all partitions of one side turn out small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and casting a wide CSV line in one would run at half speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 # On one machine all partitions are small, the lopsided ones too.
 LOCAL_DEFAULTS = {

@@ -20,7 +20,7 @@ class Backlog:
         self.marks = {**{source.name: source.version for source in sources}, **settings}
         is_known = settings.items() <= self._seen.items() and all(source.name in self._seen for source in sources)
         kinds = {kind for source in sources for kind in source.kinds_since(self._seen.get(source.name, 0))}
-        self.needs_rebuild = not is_known or Kind.OVERWRITE in kinds
+        self.needs_rebuild = not is_known or bool(kinds & {Kind.OVERWRITE, Kind.REPLACE})
         self.is_clear = is_known and kinds <= {Kind.COMPACT}
 
     def changes(self, source: Table) -> DataFrame | None:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum, auto
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,9 @@ from tillhouse.folders import Folders
 from tillhouse.operators.history import latest
 from tillhouse.operators.joins import differences, join_null_safe, not_yet_in, union_all
 
-# Merged changes are folded into the table once there are this many, and they amount to this share of
-# its size. Rewriting thus costs a constant factor of what was changed.
-COMPACT_AFTER_MERGES = 8
+# Later writes are folded into the table once there are this many, and they amount to this share of its size.
+# Rewriting thus costs a constant factor of what was changed.
+COMPACT_AFTER_WRITES = 16
 COMPACT_AT_SHARE = 0.25
 
 Marks = Mapping[str, int]
@@ -32,6 +33,7 @@ class Kind(StrEnum):
     """What a write did to a table."""
 
     OVERWRITE = auto()
+    REPLACE = auto()
     APPEND = auto()
     MERGE = auto()
     COMPACT = auto()
@@ -46,12 +48,13 @@ class Layout:
 
     ``key`` identifies a row of a table that takes merges. ``partitions`` maps folder names to SQL
     expressions. ``rebalance`` shuffles rows by partition first, which spares small files when every
-    task would otherwise write to every partition.
+    task would otherwise write to every partition. Without ``compacts``, only an explicit call rewrites the table.
     """
 
     key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = False
+    compacts: bool = True
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,7 @@ class _Write:
     size_bytes: int
     schema: dict
     marks: dict[str, int]
+    replaces: str | None
 
 
 class Table:
@@ -103,10 +107,15 @@ class Table:
         """
         return f"{self.path}/write=*{'/*' * len(self.layout.partitions)}/part-*.parquet"
 
+    @property
+    def reads_seed(self) -> bool:
+        return self.seed is not None and not any(write.kind in _HOLDS_WHOLE_TABLE for write in self._live_writes())
+
     def read(self, where: Column | str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table's rows as of now; later writes do not show in the result.
 
-        ``where`` may use the partition names. ``among`` holds values of some or all key columns.
+        ``where`` may use the partition names. ``among`` holds distinct values of some columns, and narrows the rows
+        down before merged changes are applied to them.
         """
         if not self.exists:
             raise FileNotFoundError(f"the table {self.name} has not been built yet")
@@ -114,17 +123,11 @@ class Table:
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
 
-        writes = self._live_writes()
-        parts = []
-        if self.seed is not None and not any(w.kind in _HOLDS_WHOLE_TABLE for w in writes):
-            parts.append(self._with_partitions(self.seed))
-        if plain := [write for write in writes if write.kind != Kind.MERGE]:
-            parts.append(self._scan(plain).drop("write"))
-        rows = narrowed(union_all(parts))
+        writes, key = self._live_writes(), self.layout.key
+        rows = narrowed(self._before_merges([write for write in writes if write.kind != Kind.MERGE]))
         if merges := [write for write in writes if write.kind == Kind.MERGE]:
-            key = self.layout.key
-            changes = narrowed(self._scan(merges))
-            standing = latest(changes, key, ["write"]).where("change <> 'delete'")
+            changes = self._scan(merges)
+            standing = narrowed(latest(changes, key, ["write"]).where("change <> 'delete'"))
             untouched = join_null_safe(rows, changes.select(*key), key, "left_anti")
             rows = union_all([untouched, self._with_partitions(standing.drop("change", "previous", "write"))])
         return (rows if where is None else rows.where(where)).drop(*self.layout.partitions)
@@ -133,10 +136,14 @@ class Table:
         """Replace all rows and all marks."""
         return self._write(Kind.OVERWRITE, rows, marks or {})
 
+    def replace_partitions(self, which: str, rows: DataFrame) -> Self:
+        """Replace the partitions that match the SQL condition ``which`` by ``rows``; the others are not rewritten."""
+        self._require_no_key()
+        return self._write(Kind.REPLACE, rows, self.marks, which)
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Self:
-        if self.layout.key:
-            raise ValueError(f"the table {self.name} has a key and takes merges, not appends")
-        return self._write(Kind.APPEND, rows, {**self.marks, **(marks or {})})
+        self._require_no_key()
+        return self._write(Kind.APPEND, rows, {**self.marks, **(marks or {})})._compact_if_due()
 
     def append_new(self, rows: DataFrame, identity: Sequence[str]) -> Self:
         """Add the rows whose ``identity`` no earlier write had, so that repeating it adds nothing."""
@@ -151,8 +158,7 @@ class Table:
         if not self.exists:
             return self.overwrite(rows, marks)
         changes = differences(self.read(among=scope), rows, self.layout.key)
-        self._write(Kind.MERGE, changes, {**self.marks, **(marks or {})})
-        return self.compact() if self._is_due_for_compaction() else self
+        return self._write(Kind.MERGE, changes, {**self.marks, **(marks or {})})._compact_if_due()
 
     def compact(self) -> Self:
         """Rewrite the same rows as one folder, which makes reading cheaper."""
@@ -160,7 +166,7 @@ class Table:
 
     def changes_since(self, version: int) -> DataFrame | None:
         """What appends or merges wrote after ``version``, or ``None`` if there were none."""
-        writes = [write for write in self._writes_since(version) if write.kind not in _HOLDS_WHOLE_TABLE]
+        writes = [write for write in self._writes_since(version) if write.kind in (Kind.APPEND, Kind.MERGE)]
         return self._scan(writes).drop("write", *self.layout.partitions) if writes else None
 
     def last_write(self) -> DataFrame:
@@ -176,7 +182,7 @@ class Table:
         used = {"_log", *(write.folder for write in self._live_writes())}
         return [f"{self.path}/{name}" for name in self._folders.names(self.path) if name not in used]
 
-    def _write(self, kind: Kind, rows: DataFrame, marks: Marks) -> Self:
+    def _write(self, kind: Kind, rows: DataFrame, marks: Marks, replaces: str | None = None) -> Self:
         version = self.version + 1
         folder = f"write={version:010d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{folder}"
@@ -185,11 +191,20 @@ class Table:
             rows = self._with_partitions(rows)
             rows = rows.hint("rebalance", *partitions) if self.layout.rebalance else rows
         rows.write.parquet(target, partitionBy=partitions)
-        write = _Write(kind, folder, self._folders.size_bytes(target), rows.schema.jsonValue(), dict(marks))
+        write = _Write(kind, folder, self._folders.size_bytes(target), rows.schema.jsonValue(), dict(marks), replaces)
         self._folders.publish_text(self._entry_path(version), json.dumps(asdict(write)), f"{target}/_entry")
         self._writes[version] = write
         return self
 
+    def _before_merges(self, writes: Sequence[_Write]) -> DataFrame:
+        parts = [self._with_partitions(self.seed)] if self.reads_seed else []
+        starts = [at for at, write in enumerate(writes) if at == 0 or write.replaces]
+        for start, end in pairwise([*starts, len(writes)]):
+            if replaced := writes[start].replaces:
+                parts = [part.where(f"({replaced}) IS NOT TRUE") for part in parts]
+            parts.append(self._scan(writes[start:end]).drop("write"))
+        return union_all(parts)
+
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         """Read folders together, with every column that any has, and its name in ``write``."""
         columns = {column["name"]: column for write in writes for column in write.schema["fields"]}
@@ -200,11 +215,15 @@ class Table:
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.layout.partitions.items()))
 
-    def _is_due_for_compaction(self) -> bool:
-        writes = self._live_writes()
-        merged = [write.size_bytes for write in writes if write.kind == Kind.MERGE]
+    def _require_no_key(self) -> None:
+        if self.layout.key:
+            raise ValueError(f"the table {self.name} has a key, and takes only merges and overwrites")
+
+    def _compact_if_due(self) -> Self:
+        writes = self._live_writes() if self.layout.compacts else []
+        later = [write.size_bytes for write in writes if write.kind not in _HOLDS_WHOLE_TABLE]
         total = sum(write.size_bytes for write in writes)
-        return len(merged) >= COMPACT_AFTER_MERGES and sum(merged) >= COMPACT_AT_SHARE * total
+        return self.compact() if len(later) >= COMPACT_AFTER_WRITES and sum(later) >= COMPACT_AT_SHARE * total else self
 
     def _live_writes(self) -> list[_Write]:
         """The last write that held the whole table, and all after it."""

@@ -28,7 +28,7 @@ from tillhouse.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
 
-_CURATED = Layout(partitions={"load_kind": "load_type", "load_month": "trunc(_loaded_at, 'month')"})
+_CURATED = Layout(partitions={"load_kind": "load_type", "load_month": "trunc(_loaded_at, 'month')"}, compacts=False)
 
 # Tables that are not listed here have neither a key nor partitions.
 LAYOUTS = {
