@@ -103,7 +103,7 @@ def test_a_delta_refresh_that_is_stopped_twice_ends_equal_to_a_rebuild(spark, aw
     assert_same(warehouse.read("mart_revenue"), defined("mart_revenue", awkward, **history))
     assert_same(warehouse.read("dim_date"), defined("dim_date", awkward, **history))
     assert_fact_equals(warehouse, defined("order_lines", awkward, **history))
-    runs = warehouse.read("ingestion_log").where("startswith(job_name, 'delta_refresh')").select("source_file")
+    runs = warehouse.table("ingestion_log").changes_since(0).select("source_file")
     assert_same(runs, only((file for entity in ENTITIES for file in waiting_files(awkward, entity)), "source_file"))
 
 

@@ -158,11 +158,15 @@ def quarantine_reprocess(
 ) -> DataFrame:
     """After a contract change, judge the quarantined files again and release those that now pass.
 
-    Any inbox files that the old contract has not seen yet go through it first.
+    Any inbox files that have never been checked go through the old contract first.
     """
     warehouse = Warehouse.open(spark, folder)
     source = warehouse.source
-    admit_files(warehouse, source.inbox(), source.contract(rejected_under), "backfill")
+    inbox = unchecked = source.inbox()
+    if warehouse.table("validation_log").version:
+        unchecked = inbox.without(gate_records(warehouse))
+    check_and_log(warehouse, unchecked, source.contract(rejected_under), "backfill")
+    route_checked_files(warehouse, inbox)
 
     rejections = file_records(warehouse, rejected_under).where("validation_status = 'FAIL'")
     quarantined = quarantined_files(warehouse, rejections)

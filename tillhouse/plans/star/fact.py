@@ -175,9 +175,10 @@ def refresh_dimensions(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> Ve
 
 def refresh_star(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> None:
     """Bring the dimensions and the fact up to date. A table whose entities got no rows is left alone."""
-    versions, dates = refresh_dimensions(warehouse, as_of), refresh_dates(warehouse)
-    fact, history = warehouse.table("fact_orders"), released_history(warehouse)
+    fact = warehouse.table("fact_orders")
     backlog = HistoryBacklog(warehouse, fact, ENTITIES)
+    history = released_history(warehouse)
+    versions, dates = refresh_dimensions(warehouse, as_of), refresh_dates(warehouse)
     if backlog.needs_rebuild:
         fact.overwrite(build_fact(history, versions, dates), backlog.marks)
     elif not backlog.is_clear:

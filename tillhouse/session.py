@@ -38,13 +38,15 @@ CLUSTER_DEFAULTS = {
     # The JVM never compiles a longer method, and casting a wide CSV line in one would run at half speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
-# On one machine all partitions are small, the lopsided ones too.
+# On one machine all partitions are small, the lopsided ones too, and listing folders needs no job.
 LOCAL_DEFAULTS = {
     **CLUSTER_DEFAULTS,
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
@@ -57,10 +59,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("tillhouse").config(
         map={
             "spark.ui.enabled": "false",
-            # These three cut the fixed cost of building and compiling plans, which streams pay per batch.
+            # These cut the fixed cost of building and compiling plans, which streams pay per batch.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             **(settings or {}),
         }
     )

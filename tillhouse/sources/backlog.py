@@ -13,6 +13,9 @@ class Backlog:
     Write ``target`` with :attr:`marks` to clear the backlog. A job that stops before that finds the
     same changes again, and one that stops after it finds none. ``settings`` are numbers that the
     whole table depends on, such as its reporting day.
+
+    Take the backlog before reading the sources. Rows that another job adds in between are then taken in twice,
+    which is harmless, rather than never.
     """
 
     def __init__(self, target: Table, sources: Sequence[Table], **settings: int):
