@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from datetime import UTC, date, datetime
 
 from tests.support.tables import Rows, source_rows
-from tillhouse.entities import ENTITY_NAMES, Entity
+from tillhouse.entities import ENTITIES, ENTITY_NAMES, Entity
 
 
 def lines(text: str) -> list[str]:
@@ -148,3 +148,8 @@ def waiting_files(source: str, entity: Entity) -> Rows:
 
 def waiting_rows(source: str, entity: Entity) -> Rows:
     return curated_rows(waiting_files(source, entity), source_rows(source, "column_contracts"), entity.name)
+
+
+def with_waiting_rows(source: str) -> dict[str, Rows]:
+    """The four history tables as they are once all waiting files have been loaded."""
+    return {e.history_source: source_rows(source, e.history_source) + waiting_rows(source, e) for e in ENTITIES}

@@ -12,10 +12,10 @@ from tests.support.tables import add_rows, assert_same, at, only, source_rows, s
 from tillhouse.entities import ORDERS
 from tillhouse.plans.curated.loading import curate_orders
 from tillhouse.plans.curated.validated_area import validated_files
+from tillhouse.plans.intake import gate
 from tillhouse.plans.intake.audit import gate_records
-from tillhouse.plans.intake.gate import check_files
-from tillhouse.plans.intake.routing import inbox_backfill_route
-from tillhouse.sources.source_folder import MAX_FILE_BYTES, SourceFolder
+from tillhouse.plans.intake.routing import admit_files, inbox_backfill_route
+from tillhouse.sources import source_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.files import curated_stream_append, inbox_stream_gate
 
@@ -49,18 +49,26 @@ def test_a_loose_inbox_is_judged_like_a_packed_one(spark, awkward, buckets, last
     assert stored_files(folder) == {path: file["content"] for path, file in holders(files).items()}
 
 
-def test_oversize_and_vanished_files_fail_alone(spark, buckets):
+def test_oversize_and_vanished_files_fail_alone(spark, buckets, lasting, monkeypatch):
+    for module in (gate, source_folder):
+        monkeypatch.setattr(module, "MAX_FILE_BYTES", len(GOOD_ORDERS))
     drop(buckets / "shop/inbox/orders_20260401.csv", GOOD_ORDERS)
-    os.truncate(drop(buckets / "shop/inbox/orders_20260402.csv", GOOD_ORDERS), MAX_FILE_BYTES + 1)
+    drop(buckets / "shop/inbox/orders_20260402.csv", GOOD_ORDERS * 1000)
     vanishing = drop(buckets / "shop/inbox/orders_20260403.csv", GOOD_ORDERS)
-    source = SourceFolder(spark, str(buckets))
-    inbox = source.inbox()
+    folder = lasting(buckets)
+    warehouse = Warehouse.open(spark, folder)
+    inbox = warehouse.source.inbox()
     vanishing.unlink()
-    verdicts = check_files(inbox.read(), source.contract(1)).orderBy("filename").collect()
-    assert [verdict.failed_checks for verdict in verdicts] == [[], ["file_size_max"], ["file_access"]]
+
+    admit_files(warehouse, inbox, warehouse.source.contract(1), "manual")
+    records = gate_records(warehouse).orderBy("filename").collect()
+    assert [record.failed_checks for record in records] == [[], ["file_size_max"], ["file_access"]]
+    assert stored_files(folder)["shop/quarantine/orders_20260402.csv"] == GOOD_ORDERS * 1000
+    tries = warehouse.read("routing_log").orderBy("source_path").collect()
+    assert [attempt.success for attempt in tries] == [True, True, False]
 
 
-def test_a_stream_and_a_scan_of_the_inbox_share_their_progress(spark, buckets, lasting):
+def test_streams_and_scans_go_on_from_each_other(spark, buckets, lasting):
     for name in ("orders_20260401.csv", "orders_20260402.csv", "übersicht 100%.csv"):
         drop(buckets / "wést end" / "inbox" / name, GOOD_ORDERS, at("2026-04-04 10:00:00.123456"))
     folder = lasting(buckets)
@@ -73,6 +81,9 @@ def test_a_stream_and_a_scan_of_the_inbox_share_their_progress(spark, buckets, l
     inbox_backfill_route(spark, folder, mode="scheduled")
     assert Warehouse.open(spark, folder).read("validation_log").count() == 4
 
+    loaded = curated_stream_append(spark, folder).select("source_file", "row_count").collect()
+    assert dict(loaded) == {path: 1 for path in stored_files(folder) if "/validated/" in path}
+
 
 @pytest.mark.parametrize("job", [curate_orders, curated_stream_append])
 def test_loose_validated_files_are_loaded(spark, awkward, buckets, lasting, job):

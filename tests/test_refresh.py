@@ -3,7 +3,7 @@ from datetime import timedelta
 from pathlib import Path
 
 from tests.support.awkward import contracts, csv_file, validated_path
-from tests.support.by_hand import curated_rows, holders, judge_inbox, waiting_files, waiting_rows
+from tests.support.by_hand import curated_rows, holders, judge_inbox, waiting_files, waiting_rows, with_waiting_rows
 from tests.support.tables import (
     Rows,
     add_rows,
@@ -29,10 +29,6 @@ def loaded_from(source: str, files: Rows) -> dict[str, Rows]:
     return {entity.history_source: curated_rows(files, columns, entity.name) for entity in ENTITIES}
 
 
-def with_waiting_rows(source: str) -> dict[str, Rows]:
-    return {e.history_source: source_rows(source, e.history_source) + waiting_rows(source, e) for e in ENTITIES}
-
-
 def assert_fact_equals(warehouse: Warehouse, lines: Rows) -> None:
     columns = ("order_item_id", *SALE_COLUMNS, "date_id")
     assert_same(warehouse.read("fact_orders").select(*columns), only(lines, *columns))

@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.by_hand import contract_columns, curated_rows, holders, judge_inbox
+from tests.support.by_hand import contract_columns, curated_rows, holders, judge_inbox, with_waiting_rows
 from tests.support.tables import add_rows, assert_same, defined, only, source_rows, stopped_before_writing, stored_files
-from tillhouse.entities import ENTITIES
+from tillhouse.entities import ENTITIES, ENTITY_NAMES
 from tillhouse.plans.intake.audit import validation_log_append
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.files import curated_stream_append, inbox_stream_gate
+from tillhouse.streaming.files import curated_stream_append, inbox_stream_gate, stream_delta_refresh
 from tillhouse.streaming.monitors import stream_delta_latency, stream_failure_alerts
 from tillhouse.streaming.star import stream_dim_product, stream_revenue_mart
 
@@ -87,6 +87,17 @@ def test_curated_stream(spark, rough_ride, awkward):
     assert_same(summary, expected)
 
 
+def test_files_streamed_through_to_the_mart(rough_ride, awkward):
+    mart, _ = rough_ride(
+        stream_delta_refresh,
+        ["validated_files"],
+        dies_at="fact_orders",
+        static=["column_contracts", *(entity.history_source for entity in ENTITIES)],
+        imported=ENTITY_NAMES,
+    )
+    assert_same(mart, defined("mart_revenue", awkward, **with_waiting_rows(awkward)))
+
+
 def test_product_stream(rough_ride, awkward):
     versions, _ = rough_ride(stream_dim_product, ["product_history"], dies_at="dim_product")
     assert_same(versions, defined("stream_dim_product", awkward))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Rows that are equal in these columns are copies of each other.
 ARRIVAL_ORDER = ("_loaded_at", "_source_file", "_source_row")
 
+# What a history table has beyond the record's own columns.
+LOAD_COLUMNS = ("_delta_type", "_batch_id", "_batch_date", "load_type", *ARRIVAL_ORDER)
+
 IS_DELETE = "(_delta_type <=> 'DELETE')"
 
 # When the source cut the record. Full loads do not say, so their load time stands in.

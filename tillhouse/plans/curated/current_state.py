@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, Entity
 from tillhouse.functions.times import month_of
-from tillhouse.operators.history import ARRIVAL_ORDER, current_rows
+from tillhouse.operators.history import ARRIVAL_ORDER, LOAD_COLUMNS, current_rows
 from tillhouse.operators.ranking import with_group_position, with_position
 from tillhouse.plans.curated.monthly import MERGE_FROM, merge_by_month
 from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
 
-_LOAD_DETAILS = ("_delta_type", "_batch_id", "_batch_date", "load_type", "_source_file", "_source_row")
-
 
 def current_records(history: DataFrame, entity: Entity) -> DataFrame:
     """The base columns and load time of each id's current row."""
-    return current_rows(history, entity.id_column).drop(*_LOAD_DETAILS)
+    return current_rows(history, entity.id_column).select(*history.drop(*LOAD_COLUMNS).columns, "_loaded_at")
 
 
 def apply_changes(table: Table, batch: DataFrame, entity: Entity, marks: Marks | None = None) -> None:

@@ -14,9 +14,8 @@ from tillhouse.sources.loose_files import fetch_files, store_files
 from tillhouse.sources.warehouse import Warehouse
 
 
-def routed_files(warehouse: Warehouse) -> DataFrame:
-    """The loose files that the warehouse's own gate stored under validated/, dated by their arrival."""
-    notices = warehouse.read("validated_notices")
+def routed_files(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
+    """The loose files that the warehouse's own gate announced with ``notices``, dated by their arrival."""
     return materialize(
         latest(notices, ["source_file"], ["arrived_at", "file_id", "validation_id"]).select(
             "source_file",
@@ -34,7 +33,7 @@ def validated_files(
     """The source's validated files and those routed here, with their partition values."""
     files = warehouse.source.validated(load_type, day)
     if warehouse.table("validated_notices").exists:
-        files = files.overlaid(routed_files(warehouse))
+        files = files.overlaid(routed_files(warehouse, warehouse.read("validated_notices")))
     if warehouse.table("archived_files").exists:
         location = warehouse.file_location(F.col("final_path")).alias("location")
         archived = warehouse.read("archived_files").select("source_file", "validated_at", "size_bytes", location)

@@ -95,7 +95,7 @@ def check_files(files: DataFrame, contract: Contract, min_bytes: int = MIN_FILE_
         _measure(named, contract, min_bytes)
         .withColumn("_findings", F.expr(findings))
         .selectExpr(
-            *named.drop("content").columns,
+            *named.drop("content", "origin").columns,
             f"{contract.version} AS contract_version",
             "size(_findings) = 0 AS passed",
             "_findings.name AS failed_checks",

@@ -15,6 +15,7 @@ from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.loose_files import store_files
+from tillhouse.sources.source_folder import MAX_FILE_BYTES
 from tillhouse.sources.warehouse import Warehouse
 
 SCAN_MODES = ("backfill", "manual", "scheduled")
@@ -55,7 +56,7 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
     holders = pending.where("NOT superseded")
     targets = broadcast_if_small(holders.select("file_id", _location(warehouse)).distinct())
     contents = files.among(targets).read().join(targets, "file_id")
-    outcomes = materialize(store_files(contents.select("file_id", "location", "content")))
+    outcomes = materialize(store_files(contents).select("file_id", "location", "duration_ms", "error_message"))
 
     tries = lookup(pending.select("*", _location(warehouse)), outcomes, ["file_id", "location"])
     stamps = {
@@ -103,11 +104,11 @@ def _announce_passed_files(warehouse: Warehouse) -> None:
 def quarantined_files(warehouse: Warehouse, rejections: DataFrame) -> FileSet:
     """The files behind FAIL records, read back from quarantine under their original names.
 
-    Quarantine holds the last file of each name. Earlier ones are taken from the inbox instead.
+    Quarantine holds the last file of each name. Earlier ones, and those too large to read, come from the inbox.
     """
     stored = (
         with_superseded(rejections, gate_records(warehouse))
-        .where("NOT superseded")
+        .where(f"NOT superseded AND file_size_bytes <= {MAX_FILE_BYTES}")
         .join(_delivered(warehouse), "validation_id", "left_semi")
         .withColumnRenamed("file_size_bytes", "size_bytes")
         .select("file_id", "bucket_name", "filename", "arrived_at", "size_bytes", _location(warehouse))

@@ -85,6 +85,16 @@ def assert_load(warehouse: Warehouse, load: Load) -> tuple[DataFrame, DataFrame]
     return failing, assertions.record_failures(warehouse, failing, run_sizes)
 
 
+def carry_through(warehouse: Warehouse, files: FileSet, contract: Contract, as_of: date, stop_on_failure: bool) -> None:
+    """Load those of ``files`` that are waiting, assert them, and merge them into the models that they affect."""
+    load = append_waiting_files(warehouse, files, contract)
+    _, failures = assert_load(warehouse, load)
+    stopped = [*assertions.stopped_entities(warehouse), *assertions.failed_entities(failures)]
+    assertions.set_stopped_entities(warehouse, stopped if stop_on_failure else [])
+    finish_load(warehouse, load, "delta_refresh", file_runs(load), failures, held_back=stop_on_failure)
+    refresh_models(warehouse, as_of)
+
+
 def _revenue_totals(warehouse: Warehouse) -> DataFrame:
     nothing = small_table(warehouse.spark, [], _REVENUE_SCHEMA)
     return warehouse.read("mart_revenue").select(nothing.columns) if warehouse.table("mart_revenue").exists else nothing
@@ -101,7 +111,7 @@ def initial_load(
     warehouse = Warehouse.open(spark, folder, imported=())
     contract = warehouse.source.contract(contract_version)
     admit_files(warehouse, warehouse.source.inbox(), contract, "backfill")
-    files = validated_file_set(with_partition_values(routed_files(warehouse)))
+    files = validated_file_set(with_partition_values(routed_files(warehouse, warehouse.read("validated_notices"))))
     rebuild_warehouse(warehouse, files, contract, "initial_load", as_of, stop_on_failure)
     return union_all(
         warehouse.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
@@ -141,14 +151,8 @@ def delta_refresh(
     if not warehouse.table("fact_orders").exists:
         refresh_models(warehouse, as_of)
     before = _revenue_totals(warehouse)
-
-    load = append_waiting_files(warehouse, validated_files(warehouse), warehouse.source.contract(contract_version))
-    _, failures = assert_load(warehouse, load)
-    stopped = [*assertions.stopped_entities(warehouse), *assertions.failed_entities(failures)]
-    assertions.set_stopped_entities(warehouse, stopped if stop_on_failure else [])
-    finish_load(warehouse, load, "delta_refresh", file_runs(load), failures, held_back=stop_on_failure)
-    refresh_models(warehouse, as_of)
-
+    contract = warehouse.source.contract(contract_version)
+    carry_through(warehouse, validated_files(warehouse), contract, as_of, stop_on_failure)
     return differences(before, _revenue_totals(warehouse), MART_KEY).selectExpr(
         *MART_KEY,
         "CASE change WHEN 'insert' THEN 'added' WHEN 'delete' THEN 'removed' ELSE 'changed' END AS change",

@@ -42,6 +42,7 @@ CLUSTER_DEFAULTS = {
 LOCAL_DEFAULTS = {
     **CLUSTER_DEFAULTS,
     "spark.sql.shuffle.partitions": "16",
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",

@@ -32,7 +32,7 @@ class FileSet:
     @property
     def listing(self) -> DataFrame:
         parts = [part for part in (self.packed, self.loose) if part is not None]
-        return union_all(part.drop("content", "location") for part in parts)
+        return union_all(part.drop("content", "location", "origin") for part in parts)
 
     def read(self) -> DataFrame:
         """The listing with each file's bytes in ``content``."""

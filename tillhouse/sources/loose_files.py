@@ -7,6 +7,7 @@ keep names and bytes exactly and to see every file, so tasks do this part throug
 import hashlib
 import posixpath
 import re
+import shutil
 import sys
 import time
 import uuid
@@ -88,13 +89,15 @@ def fetch_files(files: DataFrame, unreadable_ok: bool = False) -> DataFrame:
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    total_bytes = files.dropna(subset="location").agg(F.sum("size_bytes")).first()[0] or 0
     return spread(files, total_bytes // BYTES_PER_TASK).mapInArrow(fetch, _extended(files, "content binary"))
 
 
 def store_files(files: DataFrame) -> DataFrame:
     """Write each row's ``content`` to its ``location`` when the result is computed.
 
+    A row without content is copied from its ``origin`` instead, bit by bit, whatever its size.
+
     The result has ``duration_ms`` and ``error_message`` in place of the content, so a file that cannot
     be written does not stop the others. A file appears whole or not at all, and one that is already
     there is left untouched, which makes repeated and speculative tasks harmless.
@@ -103,9 +106,9 @@ def store_files(files: DataFrame) -> DataFrame:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             durations, errors = [], []
-            for location, content in zip(batch["location"], batch["content"]):
+            for file in zip(batch["location"], batch["content"], batch["origin"]):
                 started = time.monotonic()
-                errors.append(_try_write(location.as_py(), content.as_py()))
+                errors.append(_try_write(*(value.as_py() for value in file)))
                 durations.append(round((time.monotonic() - started) * 1000))
             yield (
                 batch.drop_columns("content")
@@ -113,8 +116,10 @@ def store_files(files: DataFrame) -> DataFrame:
                 .append_column("error_message", pa.array(errors, pa.string()))
             )
 
+    if "origin" not in files.columns:
+        files = files.withColumn("origin", F.expr("string(NULL)"))
     outcome = _extended(files.drop("content"), "duration_ms bigint, error_message string")
-    return files.mapInArrow(store, outcome)
+    return files.mapInArrow(store, outcome).drop("origin")
 
 
 def spread(files: DataFrame, tasks: int = 0) -> DataFrame:
@@ -168,20 +173,32 @@ def _read(file_system: arrow_fs.FileSystem, path: str) -> bytes:
         return stream.readall()
 
 
-def _try_write(location: str, content: bytes | None) -> str | None:
+def _try_write(location: str, content: bytes | None, origin: str | None) -> str | None:
     """Write one file, and return what went wrong, if anything."""
-    if content is None:
-        return "The file was not read, and stays where it is"
+    file_system, path = _resolve(location)
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
     try:
-        file_system, path = _resolve(location)
-        if file_system.get_file_info(path).size == len(content) and _read(file_system, path) == content:
+        if content is not None and _holds(file_system, path, content):
             return None
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+        with _open_input(content, origin) as source:
+            file_system.create_dir(folder)
+            with file_system.open_output_stream(draft, compression=None) as target:
+                shutil.copyfileobj(source, target)
         file_system.move(draft, path)
     except OSError as error:
         return str(error)
     return None
+
+
+def _holds(file_system: arrow_fs.FileSystem, path: str, content: bytes) -> bool:
+    return file_system.get_file_info(path).size == len(content) and _read(file_system, path) == content
+
+
+def _open_input(content: bytes | None, origin: str | None) -> pa.NativeFile:
+    if content is not None:
+        return pa.BufferReader(content)
+    if origin is None:
+        raise FileNotFoundError("the file's content is not available")
+    file_system, path = _resolve(origin)
+    return file_system.open_input_stream(path, compression=None)

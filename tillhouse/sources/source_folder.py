@@ -134,6 +134,7 @@ def _as_inbox(listing: DataFrame) -> DataFrame:
         F.col("modified_at").alias("arrived_at"),
         "size_bytes",
         F.when(F.col("size_bytes") <= MAX_FILE_BYTES, F.col("location")).alias("location"),
+        F.col("location").alias("origin"),
     )
 
 

@@ -109,9 +109,13 @@ class Warehouse:
     def history(self, entity: Entity) -> DataFrame:
         return self.read(entity.curated_table)
 
-    def log_stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A log as a stream: the records in the source folder, and those that jobs write here."""
-        own = file_stream(self.spark, SOURCE_SCHEMAS[name], files_per_batch).parquet(self.table(name).file_pattern)
+    def log_stream(self, name: str, files_per_batch: int, schema: str | None = None) -> DataFrame:
+        """A log as a stream: the records in the source folder, and those that jobs write here.
+
+        A record may come more than once. ``schema`` is needed for a log that source folders do not have.
+        """
+        reader = file_stream(self.spark, schema or SOURCE_SCHEMAS[name], files_per_batch)
+        own = reader.parquet(self.table(name).file_pattern)
         return own.union(self.source.stream(name, files_per_batch)) if self.source.has(name) else own
 
     def file_location(self, path: Column) -> Column:

@@ -1,24 +1,50 @@
-"""Taking in files as they arrive: through the gate, and on into the curated tables."""
+"""Taking in files as they arrive: through the gate, into the curated tables, and on to the marts."""
+
+from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, FILES_PER_BATCH, Entity
+from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, FILES_PER_BATCH, REPORTING_DATE, Entity
 from tillhouse.functions.file_names import with_partition_values
-from tillhouse.operators.history import IS_DELETE
+from tillhouse.operators.history import IS_DELETE, LOAD_COLUMNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.curated.loading import load_files
+from tillhouse.plans.curated.validated_area import routed_files
 from tillhouse.plans.intake.audit import file_records
 from tillhouse.plans.intake.routing import admit_files
-from tillhouse.sources.contracts import Contract
+from tillhouse.plans.models import refresh_models
+from tillhouse.plans.refresh import carry_through
+from tillhouse.session import small_table
+from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.source_folder import inbox_file_set, validated_file_set
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import run_stream
 
+_NOTICE_SCHEMA = "validation_id string, source_file string, file_id bigint, size_bytes bigint, arrived_at timestamp"
+
+
+def follow_validated_files(
+    warehouse: Warehouse, name: str, handle: Callable[[FileSet], object], files_per_batch: int, every: str | None
+) -> None:
+    """Pass on, batch by batch, the source's validated files and those that the warehouse's own gate announces."""
+    of_source = warehouse.source.validated_stream(files_per_batch)
+    notices = warehouse.log_stream("validated_notices", files_per_batch, _NOTICE_SCHEMA)
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        files = validated_file_set(batch.where("file_id IS NULL").select(of_source.columns))
+        if warehouse.table("routing_log").version:
+            files = files.overlaid(routed_files(warehouse, batch.where("file_id IS NOT NULL")))
+        handle(files.transform(with_partition_values))
 
-def rows_by_file(history: DataFrame, entity: Entity, contract: Contract) -> DataFrame:
-    """What each file has contributed to a curated table: rows, ids, deletes and null values."""
-    nulls = " + ".join(f"int(`{column.name}` IS NULL)" for column in contract.columns(entity.name, "full"))
+    run_stream(warehouse, name, union_all([of_source, notices]), take_in, every)
+
+
+def rows_by_file(history: DataFrame, entity: Entity) -> DataFrame:
+    """What each file has contributed to a curated table: rows, ids, deletes, and nulls in the base columns."""
+    nulls = " + ".join(f"int(`{column}` IS NULL)" for column in history.drop(*LOAD_COLUMNS).columns)
     return history.groupBy(
         F.col("_source_file").alias("source_file"), F.lit(entity.name).alias("entity_type"), "load_type"
     ).agg(
@@ -50,7 +76,7 @@ def inbox_stream_gate(
     arrivals = warehouse.source.inbox_stream(files_per_batch)
     run_stream(warehouse, "inbox_gate", arrivals, admit, every)
     if not warehouse.table("validation_log").version:
-        admit(spark.createDataFrame([], arrivals.schema), 0)
+        admit(small_table(spark, [], arrivals.schema), 0)
     return file_records(warehouse, contract_version).select(
         "file_id", "validation_status", "failed_check", "destination_path", "file_size_bytes"
     )
@@ -63,12 +89,26 @@ def curated_stream_append(
     every: str | None = None,
     contract_version: int = CONTRACT_IN_FORCE,
 ) -> DataFrame:
-    """Append the source's validated files to the curated tables as they arrive; summarise them by file."""
+    """Append validated files to the curated tables as they arrive, and summarise the tables by file."""
     warehouse = Warehouse.open(spark, folder, imported=())
-    contract = warehouse.source.contract(contract_version)
+    load = partial(load_files, warehouse, contract=warehouse.source.contract(contract_version), job="stream_append")
+    follow_validated_files(warehouse, "curated_append", load, files_per_batch, every)
+    return union_all(rows_by_file(warehouse.history(entity), entity) for entity in ENTITIES)
 
-    def load(batch: DataFrame, _: int) -> None:
-        load_files(warehouse, validated_file_set(with_partition_values(batch)), contract, "stream_append")
 
-    run_stream(warehouse, "curated_append", warehouse.source.validated_stream(files_per_batch), load, every)
-    return union_all(rows_by_file(warehouse.history(entity), entity, contract) for entity in ENTITIES)
+def stream_delta_refresh(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    as_of: date = REPORTING_DATE,
+    stop_on_failure: bool = False,
+    contract_version: int = CONTRACT_IN_FORCE,
+) -> DataFrame:
+    """Carry validated files through assertions and star schema into the revenue mart as they arrive."""
+    warehouse = Warehouse.open(spark, folder)
+    contract = warehouse.source.contract(contract_version)
+    refresh = partial(carry_through, warehouse, contract=contract, as_of=as_of, stop_on_failure=stop_on_failure)
+    follow_validated_files(warehouse, "delta_refresh", refresh, files_per_batch, every)
+    refresh_models(warehouse, as_of)
+    return warehouse.read("mart_revenue")
