@@ -1,17 +1,34 @@
 """Every job that has a SQL definition of the same name returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support.tables import assert_same, defined
+from tests.support.tables import Rows, assert_same, defined, rows_of
 from tillhouse.cli import jobs
 from tillhouse.sql_definitions import defined_names
 
 JOBS = jobs()
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, sample, awkward):
+    """Starts the jobs of all selected tests, a few at a time, since one small job leaves most cores idle."""
+
+    def run(name: str, source: str) -> Rows:
+        return rows_of(JOBS[name](spark, source))
+
+    folders = {"sample": sample, "awkward": awkward}
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    cases = [(params["name"], folders[params["source"]]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in defined_names() if name in JOBS])
-def test_job_matches_its_definition(spark, source, name):
-    assert_same(JOBS[name](spark, source), defined(name, source))
+def test_job_matches_its_definition(runs, source, name):
+    assert_same(runs[name, source].result(), defined(name, source))
 
 
 @pytest.mark.parametrize("name", defined_names())

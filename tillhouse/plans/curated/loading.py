@@ -5,9 +5,11 @@ the history. It is written last, by :func:`finish_load`. Until then a load can b
 that it had already appended are recognised and kept, and its other records are not repeated.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +81,15 @@ def append_waiting_files(
         rest = table.append(typed_rows(files.without(broadcast_if_small(appended)), contract, entity)).last_write()
         return rest.unionByName(unfinished.join(waiting, F.expr("_source_file = source_file"), "left_semi"))
 
+    def account_for_lines() -> DataFrame:
+        counts, rejected = _count_lines(files, contract)
+        warehouse.table("rejected_lines").append_new(rejected, ["source_file", "source_row"])
+        return counts
+
     arrived = entities_named(row.entity_type for row in waiting.select("entity_type").distinct().collect())
-    counts, rejected = _count_lines(files, contract)
-    warehouse.table("rejected_lines").append_new(rejected, ["source_file", "source_row"])
-    return Load(counts, dict(zip(arrived, run_together(warehouse.spark, append, arrived))), started_at)
+    steps = [account_for_lines, *(partial(append, entity) for entity in arrived)]
+    counts, *rows = run_together(warehouse.spark, operator.call, steps)
+    return Load(counts, dict(zip(arrived, rows)), started_at)
 
 
 def _not_loaded(listing: DataFrame, ledger: Table, in_scope: Column) -> DataFrame:
@@ -168,7 +175,10 @@ def finish_load(
         "error_message",
     )
     warehouse.table("ingestion_log").append_new(records, ["run_id"])
+    _enter_as_loaded(warehouse, load)
+
 
+def _enter_as_loaded(warehouse: Warehouse, load: Load) -> None:
     ledger = warehouse.table("loaded_files")
     done = load.files.select("entity_type", "source_file")
     marks = {entity.curated_table: warehouse.table(entity.curated_table).version for entity in load.rows}

@@ -32,14 +32,8 @@ def admit_files(warehouse: Warehouse, files: FileSet, contract: Contract, mode:
 
 def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
     """Store those of ``files`` that are checked but not yet routed, and announce the passed ones."""
-    routing_log = warehouse.table("routing_log")
-    records = gate_records(warehouse)
-    pending = records.join(broadcast_if_small(files.listing.select("file_id")), "file_id", "left_semi")
-    if routing_log.version:
-        pending = not_yet_in(pending, _delivered(warehouse), ["validation_id"])
-        records = matching(records, pending, _PLACE)
     pending = materialize(
-        with_superseded(pending, records).selectExpr(
+        _unrouted_records(warehouse, files).selectExpr(
             "validation_id",
             "task_id",
             "file_id",
@@ -64,10 +58,20 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
         "success": F.expr("error_message IS NULL"),
         "duration_ms": F.expr("ifnull(duration_ms, 0)"),
     }
-    routing_log.append(tries.withColumns(stamps).drop("location"))
+    warehouse.table("routing_log").append(tries.withColumns(stamps).drop("location"))
     _announce_passed_files(warehouse)
 
 
+def _unrouted_records(warehouse: Warehouse, files: FileSet) -> DataFrame:
+    """The records of ``files`` that have no successful try, with ``superseded``."""
+    records = gate_records(warehouse)
+    if not warehouse.table("routing_log").version:
+        return with_superseded(matching(records, files.listing, ["file_id"]), records)
+    checked = matching(records, materialize(files.listing.select("file_id")), ["file_id"])
+    unrouted = not_yet_in(checked, _delivered(warehouse), ["validation_id"])
+    return with_superseded(unrouted, matching(records, unrouted, _PLACE))
+
+
 def with_superseded(records: DataFrame, all_records: DataFrame) -> DataFrame:
     """Add ``superseded``: a file that arrived later has the same destination, and is stored there."""
     holders = all_records.groupBy(*_PLACE).agg(F.expr("max(struct(arrived_at, file_id)).file_id AS _holder"))

@@ -1,5 +1,6 @@
 """The models that are built from the curated tables, and refreshing them together."""
 
+import operator
 from datetime import date
 
 from tillhouse.entities import ORDERS
@@ -49,4 +50,4 @@ def refresh_models(warehouse: Warehouse, as_of: date, all_marts: bool = False) -
             refresh_segments_mart(warehouse, as_of)
 
     steps = [unaffected_dimensions if stopped else star_and_revenue, customer_marts]
-    run_together(warehouse.spark, lambda step: step(), steps)
+    run_together(warehouse.spark, operator.call, steps)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ENTITY_NAMES, REPORTING_DATE
 from tillhouse.functions.file_names import with_partition_values
 from tillhouse.functions.measures import sorted_set
-from tillhouse.operators.joins import differences, matching, union_all
+from tillhouse.operators.joins import differences, lookup, matching, union_all
 from tillhouse.plans.curated.loading import (
     Load,
     append_waiting_files,
@@ -29,7 +29,7 @@ from tillhouse.plans.quality import assertions
 from tillhouse.plans.quality.rules import REFERENCE_RULES, ReferenceRule, known_always, known_once_loaded
 from tillhouse.plans.star.fact import refresh_star
 from tillhouse.plans.star.holds import hold_files
-from tillhouse.session import broadcast_if_small, small_table
+from tillhouse.session import small_table
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.source_folder import validated_file_set
@@ -69,11 +69,11 @@ def assert_load(warehouse: Warehouse, load: Load) -> tuple[DataFrame, DataFrame]
 
     A parent counts if it was loaded before, or came in this load no later than the row that names it.
     """
-    loaded_now = broadcast_if_small(load.files.selectExpr("source_file AS _source_file"))
+    loaded_now = load.files.selectExpr("source_file AS _source_file")
 
     def parents_for(rule: ReferenceRule) -> DataFrame:
         candidates = matching(warehouse.history(rule.parent), load.rows[rule.entity], [rule.column])
-        known = [known_always(candidates.join(loaded_now, "_source_file", "left_anti"), rule.parent)]
+        known = [known_always(lookup(candidates, loaded_now, ["_source_file"], "left_anti"), rule.parent)]
         if rule.parent in load.rows:
             known.append(known_once_loaded(load.rows[rule.parent], rule.parent))
         return union_all(known)
