@@ -69,7 +69,7 @@ def name_metadata(file: dict) -> dict:
     return dict.fromkeys(["entity_type", "load_type", "batch_id", "file_date", "validated_filename"])
 
 
-def judge(file: dict, contracts: Rows, version: int = 1) -> dict:
+def verdict_on(file: dict, contracts: Rows, version: int = 1) -> dict:
     """An inbox file with its metadata, its parsed lines, its verdict and its destination."""
     about = name_metadata(file)
     text = file["content"].decode(errors="replace")
@@ -104,9 +104,9 @@ def judge(file: dict, contracts: Rows, version: int = 1) -> dict:
     return file | about | parsed | verdict
 
 
-def judge_inbox(source: str, version: int = 1) -> Rows:
+def inbox_verdicts(source: str, version: int = 1) -> Rows:
     contracts = source_rows(source, "column_contracts")
-    return [judge(file, contracts, version) for file in source_rows(source, "inbox_files")]
+    return [verdict_on(file, contracts, version) for file in source_rows(source, "inbox_files")]
 
 
 def holders(verdicts: Rows) -> dict[str, dict]:

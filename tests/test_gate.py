@@ -2,7 +2,7 @@ import re
 
 from tests.support import by_hand
 from tests.support.awkward import contracts, csv_file
-from tests.support.by_hand import judge_inbox
+from tests.support.by_hand import inbox_verdicts
 from tests.support.tables import assert_same, at, only, rows_of, source_rows, without, write_source
 from tillhouse.plans.intake.audit import Tally, check_and_log, gate_records, validation_log_append
 from tillhouse.plans.intake.drift import DELIMITERS, format_drift_checks, row_format_errors, schema_drift_diff
@@ -11,12 +11,12 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def test_gate_lists_every_failed_check(spark, source):
-    expected = only(judge_inbox(source), "file_id", "entity_type", "load_type", "passed", "failed_checks")
+    expected = only(inbox_verdicts(source), "file_id", "entity_type", "load_type", "passed", "failed_checks")
     assert_same(file_gate(spark, source), expected)
 
 
 def test_the_awkward_inbox_trips_every_check_on_content(awkward):
-    tripped = {name for verdict in judge_inbox(awkward) for name in verdict["failed_checks"]}
+    tripped = {name for verdict in inbox_verdicts(awkward) for name in verdict["failed_checks"]}
     assert {check.name for check in CHECKS} - tripped == {"file_existence", "file_access"}
 
 
@@ -43,7 +43,7 @@ def test_log_records_show_expected_and_actual(spark, source):
         }
 
     records = rows_of(validation_log_append(spark, source))
-    assert_same(without(records, "validation_id", "error_message"), map(record, judge_inbox(source)))
+    assert_same(without(records, "validation_id", "error_message"), map(record, inbox_verdicts(source)))
     for found in records:
         assert re.fullmatch("validation_[0-9a-f]{8}", found["validation_id"])
         assert bool(found["error_message"]) == (found["validation_status"] == "FAIL")
@@ -51,7 +51,7 @@ def test_log_records_show_expected_and_actual(spark, source):
 
 def test_the_log_grows_once_per_file_and_contract_with_unique_ids(spark, awkward, lasting):
     warehouse = Warehouse.open(spark, lasting(awkward))
-    inbox, passes = warehouse.source.inbox(), [verdict["passed"] for verdict in judge_inbox(awkward)]
+    inbox, passes = warehouse.source.inbox(), [verdict["passed"] for verdict in inbox_verdicts(awkward)]
     tally = check_and_log(warehouse, inbox, warehouse.source.contract(1), "manual")
     assert tally == Tally(passes.count(True), passes.count(False))
     first = rows_of(gate_records(warehouse))
@@ -92,14 +92,14 @@ def test_format_drift(spark, source):
             "failed_check": next((name for name, fails in failed.items() if fails), None),
         }
 
-    recognised = [file for file in judge_inbox(source) if file["entity_type"]]
+    recognised = [file for file in inbox_verdicts(source) if file["entity_type"]]
     assert_same(format_drift_checks(spark, source), map(drift, recognised))
 
 
 def test_schema_drift(spark, source):
     classes = ["column_order", "missing_column", "unexpected_column", "column_name_mismatch"]
     expected = []
-    for file in judge_inbox(source):
+    for file in inbox_verdicts(source):
         header = next(iter(by_hand.lines(file["text"])), "")
         is_readable = file["entity_type"] and file["encoding"] == "utf8" and not by_hand.is_blank(header)
         if is_readable and file["cells"] != file["expected"]:
@@ -128,7 +128,7 @@ def test_row_format_errors(spark, source):
             "found_values": len(values),
             "all_empty": all(map(by_hand.is_blank, values)),
         }
-        for file in judge_inbox(source)
+        for file in inbox_verdicts(source)
         if file["entity_type"] and by_hand.is_utf8(file["content"])
         for number, values in file["faulty"]
     ]

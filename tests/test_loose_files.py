@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward import contracts, csv_file, validated_path
-from tests.support.by_hand import curated_rows, holders, judge_inbox
+from tests.support.by_hand import curated_rows, holders, inbox_verdicts
 from tests.support.tables import add_rows, assert_same, at, only, source_rows, stored_files
 from tillhouse.entities import ORDERS
 from tillhouse.plans.curated.loading import curate_orders
@@ -35,8 +35,8 @@ def drop(path: Path, content: bytes, when: datetime = at("2026-04-04")) -> Path:
     return path
 
 
-def test_a_loose_inbox_is_judged_like_a_packed_one(spark, awkward, buckets, lasting):
-    files = [file | {"bucket_name": f"shop {number}"} for number, file in enumerate(judge_inbox(awkward))]
+def test_a_loose_inbox_is_checked_like_a_packed_one(spark, awkward, buckets, lasting):
+    files = [file | {"bucket_name": f"shop {number}"} for number, file in enumerate(inbox_verdicts(awkward))]
     files = [file for file in files if file["size_bytes"] == len(file["content"])]
     assert any(file["content"] == b"" for file in files)
     for file in files:

@@ -3,7 +3,7 @@ from datetime import timedelta
 from pathlib import Path
 
 from tests.support.awkward import contracts, csv_file, validated_path
-from tests.support.by_hand import curated_rows, holders, judge_inbox, waiting_files, waiting_rows, with_waiting_rows
+from tests.support.by_hand import curated_rows, holders, inbox_verdicts, waiting_files, waiting_rows, with_waiting_rows
 from tests.support.tables import (
     Rows,
     add_rows,
@@ -37,7 +37,7 @@ def assert_fact_equals(warehouse: Warehouse, lines: Rows) -> None:
 def test_initial_load_builds_every_table_from_the_inbox(spark, awkward, lasting):
     files = [
         {"source_file": path, "validated_at": file["arrived_at"], "content": file["text"]}
-        for path, file in holders(judge_inbox(awkward)).items()
+        for path, file in holders(inbox_verdicts(awkward)).items()
         if file["passed"]
     ]
     history = loaded_from(awkward, files)

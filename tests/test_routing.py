@@ -4,7 +4,7 @@ from pathlib import Path
 
 from tests.support import by_hand
 from tests.support.awkward import contracts, csv_file
-from tests.support.by_hand import holders, judge_inbox
+from tests.support.by_hand import holders, inbox_verdicts
 from tests.support.tables import (
     add_rows,
     assert_same,
@@ -32,7 +32,7 @@ def inbox_file(file_id: int, filename: str, bucket: str = "shop") -> dict:
 
 
 def test_a_stopped_scan_is_completed_without_touching_stored_files(spark, awkward, lasting):
-    folder, verdicts = lasting(awkward), judge_inbox(awkward)
+    folder, verdicts = lasting(awkward), inbox_verdicts(awkward)
     with stopped_before_writing("routing_log"):
         inbox_backfill_route(spark, folder)
     written_at = {path: path.stat().st_mtime_ns for path in Path(folder, "buckets").rglob("*")}
@@ -79,7 +79,8 @@ def test_hostile_names_stay_in_quarantine_and_a_blocked_file_stops_no_other(spar
 
 def test_a_new_contract_releases_files_from_quarantine(spark, awkward, lasting):
     folder = lasting(awkward)
-    pairs = [(old, new) for old, new in zip(judge_inbox(awkward, 1), judge_inbox(awkward, 2)) if not old["passed"]]
+    under_both = zip(inbox_verdicts(awkward, 1), inbox_verdicts(awkward, 2))
+    pairs = [(old, new) for old, new in under_both if not old["passed"]]
     expected = [
         only([new], "file_id", "failed_checks", "destination_path")[0]
         | {"first_failed_check": old["failed_checks"][0], "released": new["passed"]}
@@ -88,7 +89,7 @@ def test_a_new_contract_releases_files_from_quarantine(spark, awkward, lasting):
     assert any(row["released"] for row in expected)
     assert_same(quarantine_reprocess(spark, folder), expected)
 
-    everything = holders([*judge_inbox(awkward), *(new for _, new in pairs)])
+    everything = holders([*inbox_verdicts(awkward), *(new for _, new in pairs)])
     assert stored_files(folder) == {path: holder["content"] for path, holder in everything.items()}
     earlier = gate_records(Warehouse.open(spark, folder)).where("contract_version = 1 AND validation_status = 'FAIL'")
     assert earlier.count() == len(pairs)
@@ -121,7 +122,7 @@ def test_messages_count_as_consumed_only_once_their_payload_is_written(spark, tm
 def test_task_batches_report_every_announced_file_once(spark, awkward, lasting):
     newest = {
         (file["bucket_name"], file["filename"]): file
-        for file in sorted(judge_inbox(awkward), key=lambda file: (file["arrived_at"], file["file_id"]))
+        for file in sorted(inbox_verdicts(awkward), key=lambda file: (file["arrived_at"], file["file_id"]))
     }
     batches = defaultdict(list)
     for message in defined("queue_drain_batches", awkward):

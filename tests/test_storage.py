@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests.support.awkward import contracts
 from tests.support.by_hand import contract_columns
-from tests.support.tables import assert_same
+from tests.support.tables import assert_same, settings
 from tillhouse import session
 from tillhouse.entities import ENTITY_NAMES
 from tillhouse.session import broadcast_if_small, materialize, run_together, scratch_scope, shared_folder, small_table
@@ -96,6 +96,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark,
     assert kept.count() == 1
 
 
+def test_opening_a_folder_enforces_utc_but_respects_the_sessions_tuning(spark, awkward):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.shuffle.partitions": "3"}):
+        Warehouse.open(spark, awkward)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.by_hand import contract_columns, curated_rows, holders, judge_inbox, with_waiting_rows
+from tests.support.by_hand import contract_columns, curated_rows, holders, inbox_verdicts, with_waiting_rows
 from tests.support.tables import add_rows, assert_same, defined, only, source_rows, stopped_before_writing, stored_files
 from tillhouse.entities import ENTITIES, ENTITY_NAMES
 from tillhouse.plans.intake.audit import validation_log_append
@@ -52,7 +52,7 @@ def rough_ride(spark, awkward, tmp_path, lasting) -> Callable[..., tuple[DataFra
 
 def test_inbox_stream(rough_ride, awkward):
     log, folder = rough_ride(inbox_stream_gate, ["inbox_files"], dies_at="routing_log")
-    verdicts = judge_inbox(awkward)
+    verdicts = inbox_verdicts(awkward)
     expected = [
         verdict
         | {"validation_status": "PASS" if verdict["passed"] else "FAIL", "file_size_bytes": verdict["size_bytes"]}
@@ -125,7 +125,7 @@ def test_alert_stream_follows_imported_and_own_records(spark, rough_ride, awkwar
     assert_same(alerts, defined("stream_failure_alerts", awkward))
 
     validation_log_append(spark, folder)
-    rejected = [verdict for verdict in judge_inbox(awkward) if not verdict["passed"]]
+    rejected = [verdict for verdict in inbox_verdicts(awkward) if not verdict["passed"]]
     paths = [{"quarantine_path": f"{file['bucket_name']}/{file['destination_path']}"} for file in rejected]
     assert_same(stream_failure_alerts(spark, folder).exceptAll(alerts).select("quarantine_path"), paths)
 

@@ -83,7 +83,7 @@ def is_faulty_line(line: Column, header_width: Column) -> Column:
 
 
 def check_files(files: DataFrame, contract: Contract, min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
-    """Judge files with ``filename``, ``arrived_at``, ``size_bytes`` and ``content``.
+    """Check files with ``filename``, ``arrived_at``, ``size_bytes`` and ``content``.
 
     The content gives way to the name's metadata and the verdict: ``passed``, all ``failed_checks``
     with their ``error_details``, the particulars of the first, and the ``destination_path``.

@@ -161,7 +161,7 @@ def quarantine_reprocess(
     contract_version: int = CONTRACT_IN_FORCE + 1,
     rejected_under: int = CONTRACT_IN_FORCE,
 ) -> DataFrame:
-    """After a contract change, judge the quarantined files again and release those that now pass.
+    """After a contract change, check the quarantined files again and release those that now pass.
 
     Any inbox files that have never been checked go through the old contract first.
     """

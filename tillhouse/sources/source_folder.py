@@ -126,7 +126,7 @@ def _validated_pattern(load_type: str | None = None, day: date | None = None) ->
 
 
 def _as_inbox(listing: DataFrame) -> DataFrame:
-    """A name that is dropped again gets a new id. An oversize file is judged by its size, unread."""
+    """A name that is dropped again gets a new id. An oversize file is rejected for its size, unread."""
     return listing.select(
         F.xxhash64("path", "modified_at", "size_bytes").alias("file_id"),
         F.substring_index("path", "/", 1).alias("bucket_name"),
