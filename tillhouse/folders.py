@@ -36,13 +36,17 @@ class Folders:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str, draft: str) -> None:
-        """Create ``path`` in one step, by way of ``draft``. An existing file is never replaced."""
-        stream = self._fs.create(self._path(draft), False)
+    def create(self, path: str, content: bytes) -> None:
+        """Write a small new file. An existing one is never replaced."""
+        stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, path: str, text: str, draft: str) -> None:
+        """Create ``path`` in one step, by way of ``draft``. An existing file is never replaced."""
+        self.create(draft, text.encode())
         target = self._path(path)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):

@@ -9,9 +9,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.session import broadcast_if_small, materialize, small_table
+from tillhouse.session import broadcast_if_small, materialize
 
 ROWS_PER_SLICE = 1_000_000
 
@@ -37,13 +38,13 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def _with_carry(ranges: DataFrame, total: str) -> DataFrame:
     """Add ``_carry``, the aggregate ``total`` summed over all earlier ranges.
 
-    One row per shuffle partition is collected and broadcast, whatever the size of the table.
+    One number per shuffle partition is collected and put in the plan, whatever the size of the table.
     """
-    totals = ranges.groupBy("_range").agg(F.expr(total).alias("_carry"))
-    found = sorted(totals.collect())
-    before = accumulate((row["_carry"] for row in found), initial=0)
-    carries = [(row["_range"], carry) for row, carry in zip(found, before)]
-    return ranges.join(F.broadcast(small_table(ranges.sparkSession, carries, totals.schema)), "_range")
+    totals = ranges.groupBy("_range").agg(F.expr(total).alias("total"))
+    found = dict(totals.collect())
+    before = accumulate((found.get(number, 0) for number in range(max(found, default=0))), initial=0)
+    carries = F.split(F.lit(",".join(map(str, before))), ",").cast(ArrayType(totals.schema["total"].dataType))
+    return ranges.withColumn("_carry", carries[F.col("_range")])
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[str | Column] = ()) -> DataFrame:

@@ -97,9 +97,9 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/tillhouse"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor."""
-    return _write_scratch(rows)[0]
+    return _write_scratch(rows, **parquet_options)[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
