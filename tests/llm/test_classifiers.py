@@ -42,7 +42,8 @@ def test_held_out_labels_are_predicted_and_never_used(spark, tmp_path, query, la
 @pytest.mark.parametrize("query", [toxicity_scores, quality_scores])
 def test_odd_rows_get_scores(spark, tmp_path, query):
     rows = [(1, None), (2, ""), (3, "?"), (4, prose(200_000, 1)), (5, "a b"), (5, "a b"), (None, "a b")]
-    labels = small_table(spark, [(1, 1, 1), (3, None, None), (5, 1, 0), (5, 0, 0), (None, 1, 1), (77, 0, 1)], LABEL_SCHEMA)
+    marked = [(1, 1, 1), (3, None, None), (5, 1, 0), (5, 0, 0), (None, 1, 1), (77, 0, 1)]
+    labels = small_table(spark, marked, LABEL_SCHEMA)
     table = with_clashing_columns(documents(spark, rows))
     found = rows_of(query(spark, write_corpus(tmp_path, documents=table, labels=labels)))
     scores = {row["doc_id"]: row["score"] for row in found}
@@ -85,4 +86,5 @@ def test_the_sample_keeps_its_bounds(spark):
     labels = small_table(spark, [(number, number % 2, 0) for number in range(1000)], LABEL_SCHEMA)
     assert len(draw_examples(table, labels, "quality", 30, 10_000).texts) == 30
     examples = draw_examples(table, labels, "quality", 30, 125)
-    assert [int(text) % 2 for text in examples.texts.to_pylist()] == examples.labels.tolist() and len(examples.labels) == 12
+    assert [int(text) % 2 for text in examples.texts.to_pylist()] == examples.labels.tolist()
+    assert len(examples.labels) == 12

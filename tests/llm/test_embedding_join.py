@@ -17,7 +17,8 @@ def linked_by_hand(rows: list[tuple], threshold: float) -> list[dict]:
     units = {
         place: np.array(vector) / math.hypot(*vector)
         for place, (vec_id, vector, label) in enumerate(rows)
-        if None not in (vec_id, vector, label) and None not in vector and all(map(math.isfinite, vector)) and any(vector)
+        if None not in (vec_id, vector, label) and None not in vector
+        if all(map(math.isfinite, vector)) and any(vector)
     }
     links = [
         (a, b)
@@ -26,9 +27,9 @@ def linked_by_hand(rows: list[tuple], threshold: float) -> list[dict]:
     ]
     degree = Counter(place for link in links for place in link)
     ids = [row[0] for row in rows]
-    component = components_of(ids, [(ids[a], ids[b]) for a, b in links])
+    root = components_of(ids, [(ids[a], ids[b]) for a, b in links])
     return [
-        {"vec_id": vec_id, "n_links": degree[place], "component_id": component[vec_id], "kept": component[vec_id] == vec_id}
+        {"vec_id": vec_id, "n_links": degree[place], "component_id": root[vec_id], "kept": root[vec_id] == vec_id}
         for place, vec_id in enumerate(ids)
     ]
 

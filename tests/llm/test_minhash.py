@@ -3,8 +3,10 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.corpus import as_bytes, components_of, documents, edited, prose, with_clashing_columns, words_of, write_corpus
-from tests.support.tables import assert_same, rows_of
+from tests.llm.corpus import (
+    as_bytes, components_of, documents, edited, prose, with_clashing_columns, words_of, write_corpus,
+)
+from tests.support.tables import assert_same
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.minhash import drop_near_duplicates, near_duplicates
 from tillhouse.llm.queries import near_duplicate_documents
@@ -21,9 +23,9 @@ def grouped_by_hand(rows: list[tuple], percent: int) -> list[dict]:
     sets = [(doc_id, shingles_of(text)) for doc_id, text in rows]
     linkable = [(doc_id, found) for doc_id, found in sets if found and doc_id is not None]
     links = [(a, b) for (a, x), (b, y) in combinations(linkable, 2) if 100 * len(x & y) >= percent * len(x | y)]
-    component = components_of((doc_id for doc_id, _ in rows), links)
+    root = components_of((doc_id for doc_id, _ in rows), links)
     return [
-        {"doc_id": doc_id, "n_shingles": len(found), "component_id": component[doc_id], "kept": component[doc_id] == doc_id}
+        {"doc_id": doc_id, "n_shingles": len(found), "component_id": root[doc_id], "kept": root[doc_id] == doc_id}
         for doc_id, found in sets
     ]
 

@@ -29,8 +29,8 @@ def test_documents_are_cut_only_if_too_long_and_packed_tightly(spark, tmp_path):
         ids = np.array([*token_ids(text), 0], "<u4")
         for piece, end in enumerate(reversed(range(len(ids), 0, -2048))):
             start = max(end - 2048, 0)
-            checksum = zlib.crc32(ids[start:end])
-            expected.append({"doc_id": doc_id, "piece": piece, "start": start, "length": end - start, "ids_crc32": checksum})
+            place = {"doc_id": doc_id, "piece": piece, "start": start, "length": end - start}
+            expected.append(place | {"ids_crc32": zlib.crc32(ids[start:end])})
 
     folder = write_corpus(tmp_path, documents=with_clashing_columns(documents(spark, rows)))
     found = rows_of(best_fit_packing(spark, folder))

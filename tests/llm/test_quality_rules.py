@@ -34,8 +34,8 @@ def test_counts_match_brute_force(spark, tmp_path):
     texts.append(" ".join(map(str, range(200_000))))
     rows = [*enumerate(texts), (5, texts[5]), (None, texts[9])]
 
-    result = quality_rule_verdicts(spark, write_corpus(tmp_path, documents=with_clashing_columns(documents(spark, rows))))
-    found = rows_of(result)
+    folder = write_corpus(tmp_path, documents=with_clashing_columns(documents(spark, rows)))
+    found = rows_of(quality_rule_verdicts(spark, folder))
     assert_same(without(found, "kept", "failed_rules"), [counted_by_hand(*row) for row in rows])
     assert not any(row["kept"] and row["base_failed"] for row in found)
 

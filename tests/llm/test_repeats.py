@@ -72,7 +72,8 @@ def test_removal_matches_brute_force(spark, tmp_path):
     digits = "".join(random.Random(1).choices("0123456789", k=1000))
     long, base = prose(40_000, "long"), prose(400, "base")
     texts = [
-        None, "", "short", "short", f"a{digits[:200]}b", f"c{digits[:200]}", f"a{digits[300:499]}b", f"c{digits[300:499]}d",
+        None, "", "short", "short", f"a{digits[:200]}b", f"c{digits[:200]}",
+        f"a{digits[300:499]}b", f"c{digits[300:499]}d",
         digits[600:750], digits[750:900], digits[600:900], "y" * 200, "z" * 201, "ab" * 3000, f"é{base[:300]}é",
         long, f"start {long[5000:9000]} end", *(edited(base, number, number) for number in range(12)),
     ]
@@ -102,7 +103,8 @@ def test_crowded_anchors_lose_nothing_and_characters_stay_whole(spark):
         offsets = [len(text[:place].encode()) for place in range(len(text))]
         kept = [c for c, offset in zip(text, offsets) if not any(start <= offset < end for start, end in spans)]
         assert [(span["start"], span["end"]) for span in row["removed_spans"]] == spans
-        assert (row["kept_bytes"], row["kept_text"], row["key"]) == (outside(text.encode(), spans), "".join(kept), "clash")
+        assert (row["kept_bytes"], row["kept_text"]) == (outside(text.encode(), spans), "".join(kept))
+        assert row["key"] == row["spans"] == "clash"
 
 
 def test_a_group_lists_every_occurrence_of_its_whole_passage(spark):

@@ -14,8 +14,8 @@ from tillhouse.llm.token_counts import LengthTable, count_tokens
 
 # Fragments that the tokenizer's split pattern treats specially.
 FRAGMENTS = [
-    " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x85", "\u00a0", "\u2003", "\u3000", "a", "the",
-    "s", "ll", "'", "'s", "7", "٣", ".", ",", "!?", "é", "\u0301", "中", "😀", "<|endoftext|>", "<|", "|>",
+    " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x00", "\x85", "\u00a0", "\u2003", "\u3000",
+    "a", "the", "s", "ll", "'", "'s", "7", "٣", ".", ",", "!?", "é", "\u0301", "中", "😀", "<|endoftext|>", "<|", "|>",
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
 

@@ -110,7 +110,7 @@ def _place(points: DataFrame, threshold: float) -> DataFrame:
         .where("draw <= pivots")
         .select("space", "slices", "draw", "vector")
     )
-    sliced = points.select("space", F.pmod(F.xxhash64("point"), "slices").alias("slice"), "point", "id", "copies", "vector")
+    sliced = points.selectExpr("space", "pmod(xxhash64(point), slices) AS slice", "point", "id", "copies", "vector")
     copied = pivots.selectExpr("space", "explode(sequence(0, slices - 1)) AS slice", "draw", "vector")
     schema = f"{sliced.drop('slice').schema.toDDL()}, cells array<int>"
     return sliced.groupBy("space", "slice").cogroup(copied.groupBy("space", "slice")).applyInArrow(place, schema)
@@ -183,7 +183,8 @@ def _join_cells(blocks: DataFrame, threshold: float) -> DataFrame:
         task, is_link = task.take(linked), is_link[np.ix_(linked, linked)]
         roots = local_components(len(linked), lambda member, others: is_link[member, others])
         neighbours = np.einsum("ij,j->i", is_link, task["copies"].to_numpy())
-        return pa.table({"point": task["point"], "id": task["id"], "neighbours": neighbours, "root": task["id"].take(roots)})
+        ids = task["id"]
+        return pa.table({"point": task["point"], "id": ids, "neighbours": neighbours, "root": ids.take(roots)})
 
     tasks = blocks.groupBy("space", "cell", "hosts", "visitors")
     return tasks.applyInArrow(join, "point long, id long, neighbours long, root long")

@@ -216,7 +216,8 @@ def _confirmed_links(members: DataFrame, similarity: Similarity, block_bytes: in
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
-    dealt = members.withColumn("block", F.explode(F.when(members.is_hub, every("blocks")).otherwise(F.array(own("blocks")))))
+    blocks = F.when(F.col("is_hub"), every("blocks")).otherwise(F.array(own("blocks")))
+    dealt = members.withColumn("block", F.explode(blocks))
     searched = store(_search_cells(dealt, F.xxhash64("cluster", "block"), similarity))
     strays = searched.where("is_stray").select("node")
     if not strays.count():

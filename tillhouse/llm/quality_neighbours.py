@@ -4,6 +4,7 @@ The space is that of Deerwester et al., "Indexing by Latent Semantic Analysis" (
 form as in its topic, so each word gives two terms: its hash, and its shape.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,10 +87,10 @@ def _vote_weight(cosines: np.ndarray) -> np.ndarray:
     return np.maximum(cosines, 0) / (1.01 - cosines) ** 2
 
 
-def _blocks(texts: pa.Array) -> list[pa.Array]:
-    return [
-        part[first : first + TEXTS_PER_BLOCK] for part in slices(texts) for first in range(0, len(part), TEXTS_PER_BLOCK)
-    ]
+def _blocks(texts: pa.Array) -> Iterator[pa.Array]:
+    for part in slices(texts):
+        for first in range(0, len(part), TEXTS_PER_BLOCK):
+            yield part[first : first + TEXTS_PER_BLOCK]
 
 
 def _term_weights(texts: pa.Array) -> np.ndarray:

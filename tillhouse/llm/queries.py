@@ -20,7 +20,12 @@ from tillhouse.llm.toxicity import TOXIC_SCORE, ToxicityModel, score_toxicity
 from tillhouse.llm.url_filter import ALLOW, BLOCK
 from tillhouse.session import small_table
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 MIX = {"weights": (5, 2, 1), "budget_ratio": 1.5, "max_epochs": 2}
 TOKEN_LIMIT = 1024
 GOOD_QUALITY_SCORE = 0.7

@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
     GOLDEN_RATIO, bounds_of, cut_bytes, enumerate_runs, flat_bytes, hash_spans, run_bounds, slices, text_function,
