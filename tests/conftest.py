@@ -16,6 +16,8 @@ FOR_TINY_TABLES = {
     "spark.buffer.pageSize": "1m",
     "spark.default.parallelism": "2",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
 
