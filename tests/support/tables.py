@@ -1,7 +1,8 @@
 """Writing small source tables, running the SQL definitions, and comparing rows."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -140,3 +141,21 @@ def stopped_before_writing(table: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "_write", fail_or_write)
         yield
+
+
+@contextmanager
+def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells, after the block, how many rows its jobs have read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def total() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+    context.setJobGroup(group, "counted")
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

@@ -21,6 +21,7 @@ from tillhouse.plans.curated.maintenance import curated_cull
 from tillhouse.plans.curated.privacy import PERSONAL_COLUMNS, pii_restricted_customers, visible_to
 from tillhouse.plans.curated.text_tables import cast_failure_report, external_table_scan, validated_width_errors
 from tillhouse.plans.curated.validated_area import archive_loaded_files, validated_files
+from tillhouse.plans.star.dimensions import CUSTOMER_DIMENSION, dim_customer_merge
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -181,6 +182,17 @@ def test_upserting_again_changes_nothing(spark, awkward, lasting):
     assert table.last_write().isEmpty()
 
 
+def test_both_monthly_merges_take_in_a_backfilled_day(spark, sample, lasting):
+    folder = lasting(sample)
+    for day in (date(2026, 4, 3), date(2026, 4, 2)):
+        loading.curated_delta_load(spark, folder, day, entities=["customers", "orders"])
+        orders = current_orders_upsert(spark, folder, since=date(2026, 4, 1))
+        dim_customer_merge(spark, folder, since=date(2026, 4, 1))
+    warehouse = Warehouse.open(spark, folder)
+    assert_same(orders, defined("current_orders", sample, order_history=rows_of(warehouse.history(ORDERS))))
+    assert_same(warehouse.read("dim_customer"), CUSTOMER_DIMENSION.build(warehouse.history(CUSTOMERS)))
+
+
 def test_personal_columns_are_refused_to_restricted_readers(spark, awkward, lasting):
     folder = lasting(awkward)
     published = pii_restricted_customers(spark, folder, role="ai")

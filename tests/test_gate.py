@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 from tests.support import by_hand
 from tests.support.awkward import contracts, csv_file
@@ -17,7 +18,7 @@ def test_gate_lists_every_failed_check(spark, source):
 
 def test_the_awkward_inbox_trips_every_check_on_content(awkward):
     tripped = {name for verdict in inbox_verdicts(awkward) for name in verdict["failed_checks"]}
-    assert {check.name for check in CHECKS} - tripped == {"file_existence", "file_access"}
+    assert {check.name for check in CHECKS} - tripped == {"file_existence", "file_access", "unknown_entity_type"}
 
 
 def test_the_least_size_is_a_setting(spark, tmp_path):
@@ -67,6 +68,16 @@ def test_the_log_grows_once_per_file_and_contract_with_unique_ids(spark, awkward
     assert len(issued - imported) == 2 * len(passes)
 
 
+def test_files_are_logged_in_small_tasks_with_their_share_of_the_time(spark, awkward):
+    warehouse = Warehouse.open(spark, awkward)
+    check_and_log(warehouse, warehouse.source.inbox(), warehouse.source.contract(1), "manual", files_per_task=7)
+    records = rows_of(gate_records(warehouse).orderBy("file_size_bytes"))
+    sizes = sorted(Counter(record["task_id"] for record in records).values(), reverse=True)
+    assert set(sizes[:-1]) == {7} and sizes[-1] <= 7
+    times = [record["processing_time_ms"] for record in records]
+    assert times == sorted(times) and times[0] < times[-1]
+
+
 def test_format_drift(spark, source):
     def drift(file: dict) -> dict:
         header = next(iter(by_hand.lines(file["text"])), "")

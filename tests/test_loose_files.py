@@ -1,6 +1,7 @@
 """The jobs on real folders of CSV files, as opposed to files packed into tables."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,14 +9,15 @@ import pytest
 
 from tests.support.awkward import contracts, csv_file, validated_path
 from tests.support.by_hand import curated_rows, holders, inbox_verdicts
-from tests.support.tables import add_rows, assert_same, at, only, source_rows, stored_files
+from tests.support.tables import add_rows, assert_same, at, only, rows_of, source_rows, stored_files, write_source
 from tillhouse.entities import ORDERS
 from tillhouse.plans.curated.loading import curate_orders
 from tillhouse.plans.curated.validated_area import validated_files
-from tillhouse.plans.intake import gate
+from tillhouse.plans.intake import drift, gate
 from tillhouse.plans.intake.audit import gate_records
 from tillhouse.plans.intake.routing import admit_files, inbox_backfill_route
-from tillhouse.sources import source_folder
+from tillhouse.sources import file_set
+from tillhouse.sources.source_folder import SourceFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.files import curated_stream_append, inbox_stream_gate
 
@@ -49,11 +51,29 @@ def test_a_loose_inbox_is_checked_like_a_packed_one(spark, awkward, buckets, las
     assert stored_files(folder) == {path: file["content"] for path, file in holders(files).items()}
 
 
+def test_large_files_are_checked_whole_range_by_range(spark, awkward, buckets, tmp_path, monkeypatch):
+    files = [file for file in source_rows(awkward, "inbox_files") if file["size_bytes"] == len(file["content"])]
+    # Deliberately corrupted, and only far from the start.
+    late_faults = [GOOD_ORDERS * 5 + ending for ending in (b"\xff", b"a,b\n", b"\n", b"x" * 900)]
+    files += [{"filename": "orders_20260404.csv", "content": content} for content in late_faults]
+    for number, file in enumerate(files):
+        drop(buckets / str(number) / "inbox" / file["filename"], file["content"])
+    packed = {"inbox_files": rows_of(SourceFolder(spark, str(buckets)).inbox().read()), "column_contracts": contracts()}
+    jobs = (gate.file_gate, drift.format_drift_checks, drift.row_format_errors, drift.schema_drift_diff)
+    whole_files = write_source(tmp_path / "packed", packed)
+    expected = {job: rows_of(job(spark, whole_files)) for job in jobs}
+
+    monkeypatch.setattr(file_set, "LARGE_FILE_BYTES", 250)
+    for job, rows in expected.items():
+        assert_same(job(spark, str(buckets)), rows)
+
+
 def test_oversize_and_vanished_files_fail_alone(spark, buckets, lasting, monkeypatch):
-    for module in (gate, source_folder):
-        monkeypatch.setattr(module, "MAX_FILE_BYTES", len(GOOD_ORDERS))
+    monkeypatch.setattr(gate, "MAX_FILE_BYTES", 10_000)
+    monkeypatch.setattr(file_set, "LARGE_FILE_BYTES", 5_000)
+    oversize = b"\xef\xbb\xbf" + GOOD_ORDERS * 1000 + b"too,short\n"
     drop(buckets / "shop/inbox/orders_20260401.csv", GOOD_ORDERS)
-    drop(buckets / "shop/inbox/orders_20260402.csv", GOOD_ORDERS * 1000)
+    drop(buckets / "shop/inbox/orders_20260402.csv", oversize)
     vanishing = drop(buckets / "shop/inbox/orders_20260403.csv", GOOD_ORDERS)
     folder = lasting(buckets)
     warehouse = Warehouse.open(spark, folder)
@@ -62,12 +82,37 @@ def test_oversize_and_vanished_files_fail_alone(spark, buckets, lasting, monkeyp
 
     admit_files(warehouse, inbox, warehouse.source.contract(1), "manual")
     records = gate_records(warehouse).orderBy("filename").collect()
-    assert [record.failed_checks for record in records] == [[], ["file_size_max"], ["file_access"]]
-    assert stored_files(folder)["shop/quarantine/orders_20260402.csv"] == GOOD_ORDERS * 1000
+    all_faults = ["file_size_max", "utf8_encoding", "column_schema", "data_format"]
+    assert [record.failed_checks for record in records] == [[], all_faults, ["file_access"]]
+    assert "1 data line(s), starting with 2000" in records[1].error_details["data_format"]
+    assert stored_files(folder)["shop/quarantine/orders_20260402.csv"] == oversize
     tries = warehouse.read("routing_log").orderBy("source_path").collect()
     assert [attempt.success for attempt in tries] == [True, True, False]
 
 
+def test_the_stream_alone_finds_empty_and_hidden_files(spark, buckets, lasting):
+    folder = lasting(buckets)
+    contents = {"orders_20260401.csv": b"", "_orders.csv": GOOD_ORDERS, ".draft-1.csv": GOOD_ORDERS}
+    for name, content in contents.items():
+        drop(buckets / "shop/inbox" / name, content)
+    assert [record.validation_status for record in inbox_stream_gate(spark, folder).collect()] == ["FAIL"] * 3
+    assert {Path(path).name: content for path, content in stored_files(folder).items()} == contents
+
+    drop(buckets / "shop/inbox/orders_20260402.csv", GOOD_ORDERS)
+    inbox_stream_gate(spark, folder)
+    assert Warehouse.open(spark, folder).read("validation_log").count() == len(stored_files(folder)) == 4
+
+
+def test_a_second_scan_opens_no_file(spark, buckets, lasting):
+    dropped = drop(buckets / "shop/inbox/orders_20260401.csv", GOOD_ORDERS)
+    warehouse = Warehouse.open(spark, lasting(buckets))
+    inbox, contract = warehouse.source.inbox(), warehouse.source.contract(1)
+    admit_files(warehouse, inbox, contract, "manual")
+    dropped.unlink()
+    admit_files(warehouse, replace(inbox, unreadable_ok=False), contract, "manual")
+    assert warehouse.read("validation_log").count() == warehouse.read("routing_log").count() == 1
+
+
 def test_streams_and_scans_go_on_from_each_other(spark, buckets, lasting):
     for name in ("orders_20260401.csv", "orders_20260402.csv", "übersicht 100%.csv"):
         drop(buckets / "wést end" / "inbox" / name, GOOD_ORDERS, at("2026-04-04 10:00:00.123456"))
@@ -86,7 +131,8 @@ def test_streams_and_scans_go_on_from_each_other(spark, buckets, lasting):
 
 
 @pytest.mark.parametrize("job", [curate_orders, curated_stream_append])
-def test_loose_validated_files_are_loaded(spark, awkward, buckets, lasting, job):
+def test_loose_validated_files_are_loaded(spark, awkward, buckets, lasting, job, monkeypatch):
+    monkeypatch.setattr(file_set, "LARGE_FILE_BYTES", 1_000)
     files = [file | {"validated_at": at("2026-04-04")} for file in source_rows(awkward, "validated_files")]
     for file in files:
         if "=orders/" in file["source_file"]:

@@ -1,5 +1,6 @@
+import uuid
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 from tests.support.awkward import contracts, csv_file, validated_path
@@ -9,6 +10,7 @@ from tests.support.tables import (
     add_rows,
     assert_same,
     at,
+    counting_rows_read,
     defined,
     only,
     source_rows,
@@ -16,11 +18,13 @@ from tests.support.tables import (
     write_source,
 )
 from tillhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
+from tillhouse.plans.curated.validated_area import admitted_files
 from tillhouse.plans.marts.revenue import MART_KEY
+from tillhouse.plans.operations.audit_trail import governance_audit_trail
 from tillhouse.plans.quality.assertions import stopped_entities
 from tillhouse.plans.refresh import delta_refresh, delta_run_outcomes, full_refresh, initial_load
 from tillhouse.plans.star.fact import SALE_COLUMNS, refresh_star
-from tillhouse.plans.star.holds import release_files
+from tillhouse.plans.star.holds import hold_files, release_files
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -56,18 +60,26 @@ def test_initial_load_builds_every_table_from_the_inbox(spark, awkward, lasting)
 
     folder = lasting(awkward)
     with stopped_before_writing("curated_orders"):
-        initial_load(spark, folder)
-    assert dict(initial_load(spark, folder).collect()) == expected
+        initial_load(spark, folder, stop_on_failure=False)
+    assert dict(initial_load(spark, folder, stop_on_failure=False).collect()) == expected
     warehouse = Warehouse.open(spark, folder)
     assert_same(warehouse.history(ORDERS), history["order_history"])
     runs = warehouse.read("ingestion_log").where("startswith(job_name, 'initial_load')").collect()
     assert sorted((f"curated_{run.entity_type}", run.rows_processed) for run in runs) == sorted(expected.items())[:4]
 
+    loaded = {row.validation_id for row in admitted_files(warehouse).listing.collect()}
+    outcomes = {row.outcome for row in governance_audit_trail(spark, folder).collect() if row.validation_id in loaded}
+    assert len(loaded) == len(files) and "not_loaded" not in outcomes
+    assert all(warehouse.table(mart).exists for mart in ("mart_system_adoption", "mart_run_performance"))
+    assert warehouse.reporting_day(None) == date(2026, 4, 6)
+
 
 def test_full_refresh_replaces_what_was_there(spark, sample, lasting):
     history = loaded_from(sample, source_rows(sample, "validated_files"))
     folder = lasting(sample)
-    assert_same(full_refresh(spark, folder), defined("mart_revenue", sample, **history))
+    hold_files(Warehouse.open(spark, folder), spark.read.parquet(f"{sample}/validated_files.parquet"))
+    assert full_refresh(spark, folder).isEmpty() and stopped_entities(Warehouse.open(spark, folder))
+    assert_same(full_refresh(spark, folder, stop_on_failure=False), defined("mart_revenue", sample, **history))
     for entity in ENTITIES:
         assert_same(Warehouse.open(spark, folder).history(entity), history[entity.history_source])
 
@@ -91,8 +103,8 @@ def test_a_delta_refresh_that_is_stopped_twice_ends_equal_to_a_rebuild(spark, aw
     folder = lasting(awkward)
     for table in ("loaded_files", "mart_revenue"):
         with stopped_before_writing(table):
-            delta_refresh(spark, folder)
-    assert_same(delta_refresh(spark, folder), expected)
+            delta_refresh(spark, folder, stop_on_failure=False)
+    assert_same(delta_refresh(spark, folder, stop_on_failure=False), expected)
 
     warehouse = Warehouse.open(spark, folder)
     assert_same(warehouse.history(ORDER_ITEMS), history["order_item_history"])
@@ -122,17 +134,42 @@ def test_a_failing_entity_stops_its_models_until_the_stop_is_lifted(spark, tmp_p
     drop_file(source, CUSTOMERS, "2026-04-01", customer_id="c1", country="Ostmark")
     drop_file(source, ORDER_ITEMS, "2026-04-01", **item | {"order_item_id": "i2", "quantity": -3})
 
-    assert delta_refresh(spark, folder, stop_on_failure=True).isEmpty()
+    assert delta_refresh(spark, folder).isEmpty()
     assert stopped_entities(warehouse) == [ORDER_ITEMS]
     assert warehouse.read("dim_customer").count() == 1
     statuses = dict(warehouse.read("ingestion_log").select("entity_type", "status").collect())
     assert statuses == {"customers": "SUCCESS", "order_items": "FAILED"}
 
-    changes = delta_refresh(spark, folder).select("change", "region", "old_revenue", "new_revenue").collect()
+    caught_up = delta_refresh(spark, folder, stop_on_failure=False)
+    changes = caught_up.select("change", "region", "old_revenue", "new_revenue").collect()
     assert sorted(map(tuple, changes)) == [("added", "Ostmark", None, -20.0), ("removed", None, 10.0, None)]
     assert warehouse.table("dim_product").version == warehouse.table("dim_date").version == 1
 
 
+def test_a_one_order_delta_reads_neither_the_whole_history_nor_the_whole_fact(spark, tmp_path, lasting):
+    source, loaded = tmp_path / "source", {"_loaded_at": at("2026-01-01"), "_source_file": "old", "load_type": "full"}
+    ids = [uuid.uuid5(uuid.NAMESPACE_OID, str(number)).hex for number in range(60_000)]
+    item = {"product_id": "p1", "quantity": 1, "unit_price_at_purchase": 10.0}
+    tables = {
+        "column_contracts": contracts(),
+        "customer_history": [loaded | {"customer_id": "c1"}],
+        "order_history": [
+            loaded | {"order_id": key, "customer_id": "c1", "order_date": at(f"2025-{number % 12 + 1:02}-01")}
+            for number, key in enumerate(ids)
+        ],
+        "order_item_history": [loaded | item | {"order_item_id": key[::-1], "order_id": key} for key in ids],
+    }
+    folder = lasting(write_source(source, tables))
+    drop_file(source, ORDERS, "2026-04-01", order_id=ids[0], customer_id="c1", order_date="2025-01-02")
+    delta_refresh(spark, folder)
+
+    drop_file(source, ORDERS, "2026-04-02", order_id=ids[1], customer_id="c1", order_date="2025-02-02")
+    with counting_rows_read(spark) as rows_read:
+        changes = delta_refresh(spark, folder).select("order_date", "new_revenue").collect()
+    assert dict(changes) == {date(2025, 2, 1): 49_990.0, date(2025, 2, 2): 10.0}
+    assert 0 < rows_read() < len(ids) / 2
+
+
 def test_only_successful_runs_reach_the_star_until_the_rest_is_released(spark, sample, lasting):
     history = with_waiting_rows(sample)
     known_from = {}

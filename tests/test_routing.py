@@ -74,6 +74,8 @@ def test_hostile_names_stay_in_quarantine_and_a_blocked_file_stops_no_other(spar
     assert inbox_backfill_route(spark, folder).where("file_id = 9").first().routing_type == "passed"
     warehouse = Warehouse.open(spark, folder)
     assert warehouse.read("routing_log").count() == len(files) + 1
+    logged = {row.stored_at.partition("/buckets/")[2] for row in warehouse.read("routing_log").collect()}
+    assert logged == set(stored_files(folder))
     assert_same(warehouse.read("validated_notices").select("file_id"), [{"file_id": 3}, {"file_id": 9}])
 
 

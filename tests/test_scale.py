@@ -1,6 +1,7 @@
 """What keeps the jobs fast on lopsided data actually takes effect, and changes no result."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tests.support.tables import assert_same, defined, rows_of, settings
 from tillhouse import session
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.plans.curated.loading import curate_orders, curated_delta_load
+from tillhouse.plans.curated.text_tables import external_table_scan
 from tillhouse.plans.intake.drift import format_drift_checks, row_format_errors
 from tillhouse.plans.intake.gate import check_files, filename_metadata
 from tillhouse.plans.marts.revenue import mart_revenue
@@ -93,6 +95,11 @@ def test_scans_read_only_the_columns_they_need(spark, awkward, plan_of):
     assert not re.search("shipping_cost|return_reason", plan_of(revenue_trend(spark, awkward)))
 
 
+def test_partition_and_time_filters_reach_the_scan(spark, awkward, plan_of):
+    plan = plan_of(external_table_scan(spark, awkward, "delta", date(2026, 4, 2)))
+    assert plan.count("FileScan") == plan.count("StringContains(source_file,/date=2026-04-02/)") > 0
+
+
 def test_reports_use_the_stored_tables_and_the_fact_is_pruned_by_month(spark, awkward, lasting, plan_of):
     folder = lasting(awkward)
     fact_orders(spark, folder)

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.awkward import contracts
 from tests.support.by_hand import contract_columns
@@ -14,7 +15,6 @@ from tests.support.tables import assert_same, settings
 from tillhouse import session
 from tillhouse.entities import ENTITY_NAMES
 from tillhouse.session import broadcast_if_small, materialize, run_together, scratch_scope, shared_folder, small_table
-from tillhouse.sources import table as table_module
 from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.source_folder import SourceFolder
 from tillhouse.sources.table import Layout, Table
@@ -36,8 +36,7 @@ def test_a_failed_write_leaves_rows_and_marks_as_they_were(spark, tmp_path, pair
     assert (dict(reopened.read().collect()), reopened.marks) == ({"a": 1}, {"batch": 1})
 
 
-def test_merges_replace_their_scope_and_are_compacted(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_AFTER_WRITES", 3)
+def test_merges_replace_their_scope(spark, tmp_path, pairs):
     layout = Layout(key=("key",), partitions={"is_big": "string(value > 5)"})
     table = Table(spark, str(tmp_path / "t"), layout, seed=pairs(("a", 1), ("b", 2), (None, 3)))
     snapshot = table.read()
@@ -49,19 +48,28 @@ def test_merges_replace_their_scope_and_are_compacted(spark, tmp_path, pairs, mo
     table.merge(pairs(("c", 4), ("a", None)), pairs(("a", 0), ("c", 0)).select("key"))
     assert [(row.key, row.change, row.previous.value) for row in table.last_write().collect()] == [("a", "update", 9)]
     assert dict(table.read().collect()) == {"a": None, "b": 7, "c": 4}
-    assert len(table.unused_folders()) == 3
     assert dict(snapshot.collect()) == {"a": 1, "b": 2, None: 3}
-    with pytest.raises(ValueError, match="merges"):
-        table.append(pairs())
+    assert len(table.compact().unused_folders()) == 6
+    assert dict(table.read().collect()) == {"a": None, "b": 7, "c": 4}
+
+
+def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path / "t"), Layout(("key",), {"tens": "value DIV 10"}))
+    files = set(table.overwrite(pairs(("a", 1), ("b", 12), ("c", None))).read().inputFiles())
+    table.merge(pairs(("c", 2), ("d", 13)), pairs(("c", 0), ("d", 0)).select("key"))
+    assert dict(table.read().collect()) == {"a": 1, "b": 12, "c": 2, "d": 13}
+    (replaced,) = files - set(table.read().inputFiles())
+    assert "DEFAULT_PARTITION" in replaced
 
 
-def test_replacing_partitions_leaves_other_partitions_and_later_rows(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path / "t"), Layout(partitions={"tens": "value DIV 10"}), seed=pairs(("a", 1)))
-    table.append(pairs(("b", 2), ("c", 13), ("d", None)))
-    table.replace_partitions("tens = 0", pairs(("e", 5))).append(pairs(("f", 6)))
-    assert dict(table.read().collect()) == {"c": 13, "d": None, "e": 5, "f": 6}
-    table.replace_partitions("tens = 0", pairs())
-    assert dict(Table(spark, table.path, table.layout, table.seed).read().collect()) == {"c": 13, "d": None}
+def test_deleting_leaves_other_rows_and_later_ones(spark, tmp_path, pairs):
+    seed = pairs(("a", 1), ("z", 21))
+    table = Table(spark, str(tmp_path / "t"), Layout(partitions={"tens": "value DIV 10"}), seed)
+    table.append(pairs(("b", 2), ("c", 13), ("d", None), ("e", 5)))
+    table.delete(F.col("value") < 3).append(pairs(("f", 0)))
+    assert dict(table.read().collect()) == {"c": 13, "d": None, "e": 5, "f": 0, "z": 21}
+    table.delete(F.col("value") < 10)
+    assert dict(Table(spark, table.path, table.layout, seed).read().collect()) == {"c": 13, "d": None, "z": 21}
 
 
 def test_appends_may_add_columns(spark, tmp_path, pairs):

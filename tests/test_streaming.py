@@ -2,13 +2,23 @@
 
 import random
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.support.by_hand import contract_columns, curated_rows, holders, inbox_verdicts, with_waiting_rows
-from tests.support.tables import add_rows, assert_same, defined, only, source_rows, stopped_before_writing, stored_files
+from tests.support.tables import (
+    add_rows,
+    assert_same,
+    at,
+    defined,
+    only,
+    source_rows,
+    stopped_before_writing,
+    stored_files,
+)
 from tillhouse.entities import ENTITIES, ENTITY_NAMES
 from tillhouse.plans.intake.audit import validation_log_append
 from tillhouse.sources.warehouse import Warehouse
@@ -89,7 +99,7 @@ def test_curated_stream(spark, rough_ride, awkward):
 
 def test_files_streamed_through_to_the_mart(rough_ride, awkward):
     mart, _ = rough_ride(
-        stream_delta_refresh,
+        partial(stream_delta_refresh, stop_on_failure=False),
         ["validated_files"],
         dies_at="fact_orders",
         static=["column_contracts", *(entity.history_source for entity in ENTITIES)],
@@ -130,6 +140,22 @@ def test_alert_stream_follows_imported_and_own_records(spark, rough_ride, awkwar
     assert_same(stream_failure_alerts(spark, folder).exceptAll(alerts).select("quarantine_path"), paths)
 
 
+def test_only_published_records_raise_alerts_and_late_copies_raise_none(spark, tmp_path, lasting):
+    def failure(validation_id: str, day: str) -> dict:
+        return {"validation_id": validation_id, "validation_status": "FAIL", "validation_timestamp": at(day)}
+
+    source = tmp_path / "source"
+    for record in (failure("a", "2025-01-01"), failure("b", "2025-09-01"), failure("a", "2025-01-01")):
+        add_rows(source, "validation_log", [record])
+    folder = lasting(source)
+    log = Warehouse.open(spark, folder).table("validation_log")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(log, "_publish", lambda entry: None)
+        log.append(log.read().replace("b", "unpublished"))
+    alerts = stream_failure_alerts(spark, folder, files_per_batch=1)
+    assert sorted(alert.validation_id for alert in alerts.collect()) == ["a", "b"]
+
+
 def test_latency_stream(rough_ride, awkward):
     latencies, _ = rough_ride(stream_delta_latency, ["validation_log", "ingestion_log"], dies_at="delta_latency")
     assert_same(latencies, defined("stream_delta_latency", awkward))

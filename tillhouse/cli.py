@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans, streaming
 from tillhouse.entities import ENTITY_NAMES
+from tillhouse.plans.corrections import release_manually
 from tillhouse.plans.intake.routing import ALL_PASSED, JOB_FAILED, scan_exit_code
 from tillhouse.plans.intake.tasks import tasks_exit_code
-from tillhouse.plans.star.holds import release_files
-from tillhouse.session import build_session, materialize, small_table
+from tillhouse.session import build_session, materialize
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
+    Sequence[str] | None: {"nargs": "*"},
 }
 
 
@@ -99,8 +100,7 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _release(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    files = small_table(spark, [(path,) for path in arguments.source_files], "source_file string")
-    release_files(Warehouse.open(spark, arguments.folder), files)
+    release_manually(Warehouse.open(spark, arguments.folder), arguments.source_files)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:

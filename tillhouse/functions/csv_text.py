@@ -11,6 +11,8 @@ neither line numbers nor widths, and those are what the checks and the audit tra
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.casts import safe_cast
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 _ENCODING = """CASE
@@ -67,6 +69,18 @@ def all_fields_empty(line: Column) -> Column:
     return line.rlike(r'\A(?:(?:"")?,)*+"{0,2}\z')
 
 
+def malformed_dates(values: Column, dated: Column) -> Column:
+    """How many of a line's ``values`` are neither blank nor what ``dated`` lists: (position, DATE or TIMESTAMP)."""
+
+    def is_malformed(column: Column) -> Column:
+        value = values[column["position"]]
+        is_date = column["data_type"] == "DATE"
+        is_lost = F.when(is_date, safe_cast(value, "DATE").isNull()).otherwise(safe_cast(value, "TIMESTAMP").isNull())
+        return is_lost & ~is_blank(value)
+
+    return F.size(F.filter(dated, is_malformed))
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` (empty for an empty file) and ``body``, the data lines.
 

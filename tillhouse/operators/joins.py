@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.session import FILTER_VALUES, materialize
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -44,6 +44,18 @@ def matching(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, stored.select(*keys).distinct(), keys, "left_semi")
 
 
+def filter_for(values: DataFrame) -> Column | None:
+    """A filter, which Parquet can apply, for the non-null values of a one-column table; ``None`` if they are many."""
+    found = [row[0] for row in values.dropna().distinct().limit(FILTER_VALUES + 1).collect()]
+    return F.col(*values.columns).isin(found) if len(found) <= FILTER_VALUES else None
+
+
+def rows_for(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """As :func:`matching`, for one column, but as a filter where that will do."""
+    is_wanted = filter_for(values)
+    return matching(rows, values, values.columns) if is_wanted is None else rows.where(is_wanted)
+
+
 def not_yet_in(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys ``log`` lacks. A plain anti-join would shuffle the whole log for each small batch."""
     rows = materialize(rows)

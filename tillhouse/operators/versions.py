@@ -91,10 +91,12 @@ class VersionIndex:
     both. Such ids get a grid of time cells, and their rows meet only the versions of their own cell.
     """
 
-    def __init__(self, versions: DataFrame, id_column: str, columns: Sequence[str]):
+    def __init__(self, versions: DataFrame, id_column: str, columns: Sequence[str], is_stored: bool = False):
         self.id_column = id_column
         self.columns = columns
-        self.versions = broadcast_if_small(versions.select(id_column, "valid_from", "valid_to", "is_first", *columns))
+        versions = versions.select(id_column, "valid_from", "valid_to", "is_first", *columns)
+        # Spark knows the size of a stored table, and chooses the join by that.
+        self.versions = versions if is_stored else broadcast_if_small(versions)
         self._spans = self.versions.selectExpr(
             id_column, "if(is_first, NULL, valid_from) AS _from", "valid_to AS _to", *columns
         )

@@ -52,8 +52,10 @@ def current_orders_upsert(spark: SparkSession, folder: str, since: date = MERGE_
     warehouse = Warehouse.open(spark, folder)
     table = warehouse.table("current_orders")
     merge_by_month(
+        warehouse,
         table,
-        warehouse.history(ORDERS),
+        ORDERS,
+        Warehouse.history,
         since,
         build=lambda history: current_records(history, ORDERS),
         merge=lambda batch, _, marks: apply_changes(table, batch, ORDERS, marks),

@@ -57,7 +57,7 @@ class Load:
     replaces_all: bool = False
 
 
-def file_run_id(source_file: str) -> Column:
+def file_run_id(source_file: str | Column) -> Column:
     """The id of the run that loads a file. It is the same when a stopped load is repeated."""
     return F.shiftrightunsigned(F.xxhash64(source_file), 1)
 
@@ -65,12 +65,15 @@ def file_run_id(source_file: str) -> Column:
 def append_waiting_files(
     warehouse: Warehouse, files: FileSet, contract: Contract, entities: Sequence[Entity] = ENTITIES
 ) -> Load:
-    """Append those of ``files`` that are not loaded yet. Tables that get no file are left alone."""
+    """Append those of ``files`` that are not loaded yet. Tables that get no file are left alone.
+
+    The files of an entity that the contract lacks go on waiting.
+    """
     started_at = datetime.now(UTC)
     ledger = warehouse.table("loaded_files")
-    in_scope = F.col("entity_type").isin([entity.name for entity in entities])
+    in_scope = F.col("entity_type").isin([entity.name for entity in entities if contract.columns(entity.name)])
     waiting = broadcast_if_small(_not_loaded(files.listing, ledger, in_scope))
-    files = files.where(in_scope).among(waiting).measured()
+    files = files.where(in_scope).among(waiting).stored().measured()
 
     def append(entity: Entity) -> DataFrame:
         table = warehouse.table(entity.curated_table)
@@ -107,13 +110,14 @@ def _not_loaded(listing: DataFrame, ledger: Table, in_scope: Column) -> DataFram
 def replace_with_files(warehouse: Warehouse, files: FileSet, contract: Contract) -> Load:
     """Make the curated tables hold the rows of ``files`` and nothing else, parents first."""
     started_at = datetime.now(UTC)
-    files = files.where(F.col("entity_type").isin(*ENTITY_NAMES)).measured()
+    covered = [name for name in ENTITY_NAMES if contract.columns(name)]
+    files = files.where(F.col("entity_type").isin(covered)).measured()
     counts, rejected = _count_lines(files, contract)
     warehouse.table("rejected_lines").overwrite(rejected)
-    rows = {
-        entity: warehouse.table(entity.curated_table).overwrite(typed_rows(files, contract, entity)).read()
-        for entity in ENTITIES
-    }
+    rows = {}
+    for entity in ENTITIES:
+        typed = typed_rows(files, contract, entity) if entity.name in covered else warehouse.history(entity).limit(0)
+        rows[entity] = warehouse.table(entity.curated_table).overwrite(typed).read()
     return Load(counts, rows, started_at, replaces_all=True)
 
 
@@ -149,7 +153,20 @@ def finish_load(
     failures: DataFrame | None = None,
     held_back: bool = False,
 ) -> None:
-    """Log the ``runs`` and enter the files as loaded.
+    """Log the ``runs`` and enter the files as loaded."""
+    log_runs(warehouse, job, runs, load.started_at, failures, held_back)
+    _enter_as_loaded(warehouse, load)
+
+
+def log_runs(
+    warehouse: Warehouse,
+    job: str,
+    runs: DataFrame,
+    started_at: datetime,
+    failures: DataFrame | None = None,
+    held_back: bool = False,
+) -> None:
+    """Add the runs that the ingestion log does not have yet.
 
     A run with records in ``failures`` is FAILED if its rows are ``held_back``, and otherwise PARTIAL.
     """
@@ -159,7 +176,7 @@ def finish_load(
     else:
         message = F.expr("'Failed ' || array_join(sort_array(collect_set(assertion_name)), ', ')")
         runs = runs.join(failures.groupBy("run_id").agg(message.alias("error_message")), "run_id", "left")
-    records = runs.withColumn("started_at", F.lit(load.started_at)).selectExpr(
+    records = runs.withColumn("started_at", F.lit(started_at)).selectExpr(
         "run_id",
         f"'{job}_' || entity_type AS job_name",
         "entity_type",
@@ -175,7 +192,6 @@ def finish_load(
         "error_message",
     )
     warehouse.table("ingestion_log").append_new(records, ["run_id"])
-    _enter_as_loaded(warehouse, load)
 
 
 def _enter_as_loaded(warehouse: Warehouse, load: Load) -> None:

@@ -14,7 +14,6 @@ from tillhouse.sources.warehouse import Warehouse
 
 DELTA_RETENTION_DAYS = 90
 
-_DELTA_PARTITIONS = "load_kind = 'delta'"
 _SOURCE_RECORD = ["_source_file", "_source_row"]
 
 
@@ -63,7 +62,7 @@ def curated_cull(
 ) -> DataFrame:
     """Remove the delta rows past their retention from the four curated tables, and report on each.
 
-    The kept deltas replace the old ones in one step, so a stop at any point loses none, and full loads are not
+    The rows go in one step, so a stop at any point loses no others, and only the month of the cut is
     rewritten. The models follow the history: their next refresh drops the records counted in ``ids_lost``.
     """
     if retention_days < 0:
@@ -74,8 +73,7 @@ def curated_cull(
     def cull(entity: Entity) -> DataFrame:
         history = warehouse.history(entity)
         if not history.where(expired).isEmpty():
-            table = warehouse.table(entity.curated_table)
-            table.replace_partitions(_DELTA_PARTITIONS, table.read(_DELTA_PARTITIONS).where(~expired))
+            warehouse.table(entity.curated_table).delete(expired)
         return cull_summary(history, entity, expired)
 
     return union_all(run_together(spark, cull, ENTITIES))

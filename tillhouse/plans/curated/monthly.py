@@ -6,8 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import Entity
 from tillhouse.functions.times import midnight, month_of
+from tillhouse.operators.joins import matching
+from tillhouse.plans.star.holds import HistoryBacklog
+from tillhouse.session import materialize
 from tillhouse.sources.table import Marks, Table
+from tillhouse.sources.warehouse import Warehouse
 
 MERGE_FROM = date(2026, 1, 1)
 
@@ -15,8 +20,10 @@ _MARK = "loaded_through_micros"
 
 
 def merge_by_month(
+    warehouse: Warehouse,
     table: Table,
-    history: DataFrame,
+    entity: Entity,
+    read: Callable[[Warehouse, Entity], DataFrame],
     since: date,
     build: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, date, Marks], None],
@@ -24,12 +31,19 @@ def merge_by_month(
     """``build`` the table from the rows loaded before ``since``, then ``merge`` each later month.
 
     ``merge`` gets a month's rows, the day they start and the marks to write with. The marks hold the
-    last load time merged, so a restart goes on with the first month that has anything newer.
+    last load time merged, so a restart goes on with the first month that has anything newer. A backfill appends
+    rows that are older than that; their ids are built again from all their rows up to then.
     """
     loaded_at = F.col("_loaded_at")
-    if _MARK not in table.marks:
+    backlog = HistoryBacklog(warehouse, table, [entity], prefix="monthly_")
+    history = read(warehouse, entity)
+    if backlog.needs_rebuild:
         just_before = (since - date(1970, 1, 1)).days * 86_400_000_000 - 1
-        table.overwrite(build(history.where(loaded_at < midnight(since))), {_MARK: just_before})
+        table.overwrite(build(history.where(loaded_at < midnight(since))), {**backlog.marks, _MARK: just_before})
+    elif arrivals := backlog.arrivals():
+        is_merged = loaded_at <= F.timestamp_micros(F.lit(table.marks[_MARK]))
+        late = materialize(arrivals[entity].where(is_merged).select(entity.id_column).distinct())
+        table.merge(build(matching(history.where(is_merged), late, late.columns)), late, backlog.marks)
     months = (
         history.where(loaded_at > F.timestamp_micros(F.lit(table.marks[_MARK])))
         .groupBy(month_of(loaded_at))

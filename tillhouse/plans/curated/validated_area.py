@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import csv_text
 from tillhouse.functions.file_names import PARTITION_COLUMNS, archive_path, with_partition_values
 from tillhouse.operators.history import latest
+from tillhouse.plans.operations.logs import runs_by_file
 from tillhouse.session import broadcast_if_small, materialize
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.loose_files import fetch_files, store_files
@@ -27,6 +28,12 @@ def routed_files(warehouse: Warehouse, notices: DataFrame) -> DataFrame:
     )
 
 
+def admitted_files(warehouse: Warehouse) -> FileSet:
+    """All files that the warehouse's own gate has passed, with their partition values."""
+    routed = routed_files(warehouse, warehouse.read("validated_notices"))
+    return FileSet("source_file", loose=with_partition_values(routed))
+
+
 def validated_files(
     warehouse: Warehouse, load_type: str | None = None, day: date | None = None, with_archive: bool = False
 ) -> FileSet:
@@ -50,10 +57,10 @@ def archive_files(warehouse: Warehouse) -> None:
     """Copy the successfully loaded files to archive/, then take them out of the validated area.
 
     A file leaves the area by its entry in ``archived_files``, which it gets only once the copy has been
-    read back and found equal. The bytes in the source folder are not the warehouse's to delete.
+    read back and found equal. Its bytes also stay where they were, since the library deletes no stored file.
     """
     loaded = broadcast_if_small(
-        warehouse.read("ingestion_log")
+        runs_by_file(warehouse)
         .where("status = 'SUCCESS' AND source_file IS NOT NULL")
         .groupBy("source_file")
         .agg(F.min("started_at").alias("first_success_at"))
@@ -70,7 +77,7 @@ def archive_files(warehouse: Warehouse) -> None:
         warehouse.file_location(final_path).alias("location"),
         "content",
     )
-    read_back = fetch_files(materialize(store_files(copies)), unreadable_ok=True)
+    read_back = fetch_files(materialize(store_files(copies, warehouse.drafts_folder)), unreadable_ok=True)
     confirmed = read_back.where("sha2(content, 256) = sha256")
     warehouse.table("archived_files").append(confirmed.select(copies.drop("location", "content").columns))
 

@@ -156,9 +156,11 @@ def nightly_metric_movers(
     return movers
 
 
-def nightly_insight_narrative(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Explain each day's largest moves to the commercial and the technical lead, by drilling into them."""
+def nightly_insight_narrative(
+    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, count: int = MOVERS_PER_NARRATIVE
+) -> DataFrame:
+    """Explain each day's ``count`` largest moves to the commercial and the technical lead, by drilling into them."""
     warehouse = Warehouse.open(spark, folder)
-    written = materialize(narratives(materialize(_warehouse_parts(warehouse)), as_of))
+    written = materialize(narratives(materialize(_warehouse_parts(warehouse)), as_of, count))
     _append_insights(warehouse, written, "narrative")
     return written

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, REPORTING_DATE
+from tillhouse.entities import CUSTOMERS
 from tillhouse.operators.history import current_rows
 from tillhouse.plans.marts.segments import refresh_segments_mart
 from tillhouse.plans.star.holds import released_rows
@@ -60,7 +60,31 @@ def model_summary(model: TextModel) -> Column:
     return answer("prompt")
 
 
-def customer_narrative_prompts(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def summarise_customers(warehouse: Warehouse, as_of: date | None, model: TextModel | None = None) -> DataFrame:
+    """Write ``summary`` and ``summary_source`` into the segments mart, and return it."""
+    segments = refresh_segments_mart(warehouse, as_of).drop("summary", "summary_source")
+    generated = model_summary(model) if model else F.expr("string(NULL)")
+    summarised = (
+        with_prompts(segments, released_rows(warehouse, CUSTOMERS))
+        .withColumn("generated", generated)
+        .select(
+            *segments.columns,
+            F.coalesce("generated", template_summary()).alias("summary"),
+            F.expr("if(generated IS NULL, 'template', 'model') AS summary_source"),
+        )
+    )
+    mart = warehouse.table("mart_customer_segments")
+    return mart.overwrite(summarised, mart.marks | {"summarised": 1}).read()
+
+
+def restore_summaries(warehouse: Warehouse, as_of: date | None) -> None:
+    """If the segments mart had summaries and has been built anew since, fill them in from the template."""
+    mart = warehouse.table("mart_customer_segments")
+    if "summary" in mart.read().columns and "summarised" not in mart.marks:
+        summarise_customers(warehouse, as_of)
+
+
+def customer_narrative_prompts(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Write, for a language model to pick up, the prompt for every segmented customer's summary."""
     warehouse = Warehouse.open(spark, folder)
     prompts = with_prompts(refresh_segments_mart(warehouse, as_of), released_rows(warehouse, CUSTOMERS))
@@ -69,25 +93,12 @@ def customer_narrative_prompts(spark: SparkSession, folder: str, as_of: date = R
 
 
 def customer_narrative_generation(
-    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, model: TextModel | None = None
+    spark: SparkSession, folder: str, as_of: date | None = None, model: TextModel | None = None
 ) -> DataFrame:
     """Store a two-sentence summary of every customer in the segments mart.
 
     The library brings no language model. Without a ``model``, and for customers without a prompt, the
     summary comes from a template; ``summary_source`` says which.
     """
-    warehouse = Warehouse.open(spark, folder)
-    segments = refresh_segments_mart(warehouse, as_of).drop("summary", "summary_source")
-    generated = model_summary(model) if model else F.expr("string(NULL)")
-    summarised = (
-        with_prompts(segments, released_rows(warehouse, CUSTOMERS))
-        .withColumn("generated", generated)
-        .select(
-            *segments.columns,
-            F.coalesce("generated", template_summary()).alias("summary"),
-            F.expr("if(generated IS NULL, 'template', 'model') AS summary_source"),
-        )
-    )
-    mart = warehouse.table("mart_customer_segments")
-    mart.overwrite(summarised, mart.marks)
-    return mart.read().select("customer_id", "rfm_segment", "summary", "summary_source")
+    mart = summarise_customers(Warehouse.open(spark, folder), as_of, model)
+    return mart.select("customer_id", "rfm_segment", "summary", "summary_source")

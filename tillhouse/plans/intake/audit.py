@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import __version__
-from tillhouse.entities import CONTRACT_IN_FORCE
+from tillhouse.entities import CONTRACT_IN_FORCE, FILES_PER_BATCH
 from tillhouse.operators.history import latest
 from tillhouse.operators.joins import not_yet_in
 from tillhouse.operators.ranking import with_position
-from tillhouse.plans.intake.gate import check_files
+from tillhouse.plans.intake.gate import check_file_set
+from tillhouse.session import broadcast_if_small
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.warehouse import Warehouse
@@ -33,58 +34,78 @@ class Tally:
     failed: int
 
 
-def check_and_log(warehouse: Warehouse, files: FileSet, contract: Contract, mode: str) -> Tally:
-    """Check files as one task. A file that has a record under this contract gets no second one."""
-    task_id = f"{mode}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-    verdicts = check_files(files.read(), contract).withColumns(
-        {"task_id": F.lit(task_id), "message_id": F.expr("bigint(NULL)")}
-    )
-    return log_verdicts(warehouse, verdicts, ["file_id", "contract_version"])
+def unchecked_files(warehouse: Warehouse, files: FileSet, contract: Contract) -> FileSet:
+    """Those of ``files`` that have no record under this contract. None is opened to find out."""
+    if not warehouse.table("validation_log").version:
+        return files
+    records = gate_records(warehouse).where(F.col("contract_version") == contract.version)
+    return files.among(broadcast_if_small(not_yet_in(files.listing.select("file_id"), records, ["file_id"])))
 
 
-def log_verdicts(warehouse: Warehouse, verdicts: DataFrame, identity: Sequence[str]) -> Tally:
-    """Append a record for each verdict, unless the log has one with the same ``identity``."""
+def check_and_log(
+    warehouse: Warehouse,
+    files: FileSet,
+    contract: Contract,
+    mode: str,
+    files_per_task: int = FILES_PER_BATCH,
+    check_dates: bool = False,
+) -> Tally:
+    """Check the :func:`unchecked_files` in one pass, and log them as tasks of at most ``files_per_task``."""
     started = time.monotonic()
-    validation_log = warehouse.table("validation_log")
-    if validation_log.version:
+    run = f"{mode}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    verdicts = check_file_set(unchecked_files(warehouse, files, contract), contract, check_dates=check_dates)
+    in_tasks = with_position(verdicts, "_place").selectExpr(
+        "*", f"'{run}-' || ((_place - 1) DIV {files_per_task} + 1) AS task_id", "bigint(NULL) AS message_id"
+    )
+    return _append_records(warehouse, in_tasks, started)
+
+
+def log_verdicts(warehouse: Warehouse, verdicts: DataFrame, identity: Sequence[str], started: float) -> Tally:
+    """Append a record for each verdict that has its task, unless the log has one with the same ``identity``."""
+    if warehouse.table("validation_log").version:
         verdicts = not_yet_in(verdicts, gate_records(warehouse), identity)
-    last_number = validation_log.marks.get("last_number", 0)
-    numbered = _with_validation_ids(verdicts, last_number, validation_log.seed)
-    elapsed_ms = round((time.monotonic() - started) * 1000)
+    return _append_records(warehouse, with_position(verdicts, "_place"), started)
 
-    totals = numbered.selectExpr("count_if(passed)", "count_if(NOT passed)", "max(_number)")
-    passed, failed, highest = totals.first()
-    validation_log.append(_as_records(numbered, elapsed_ms), {"last_number": highest or last_number})
+
+def _append_records(warehouse: Warehouse, verdicts: DataFrame, started: float) -> Tally:
+    """Files are checked together, so the time since ``started`` is shared among them by their sizes."""
+    elapsed_ms = (time.monotonic() - started) * 1000
+    passed, failed, size = verdicts.selectExpr("count_if(passed)", "count_if(NOT passed)", "sum(size_bytes)").first()
+    validation_log = warehouse.table("validation_log")
+    last = validation_log.marks.get("last_number", 0)
+    numbered, last = _with_numbers(verdicts, passed + failed, last, validation_log.seed)
+    validation_log.append(_as_records(numbered, elapsed_ms / (size or 1)), {"last_number": last})
     log.info("validation log: %d PASS and %d FAIL records written", passed, failed)
     return Tally(passed, failed)
 
 
-def _with_validation_ids(verdicts: DataFrame, last_number: int, imported: DataFrame | None) -> DataFrame:
-    """Count ids on from ``last_number``, passing over those of the ``imported`` log.
+def _with_numbers(verdicts: DataFrame, count: int, last: int, imported: DataFrame | None) -> tuple[DataFrame, int]:
+    """Count each ``_number`` on from ``last``, passing over those in the ``imported`` log. Also gives the new last.
 
-    An id has only 32 bits, so random or hashed ones would collide within some ten thousand files.
+    An id has only 32 bits, so random or hashed ones would collide within some ten thousand files. One pass over
+    the log counts the taken numbers in spans of doubling length, which shows how far the free ones must be sought.
     """
-    numbered = with_position(verdicts, "_number").withColumns(
-        {
-            "_number": F.expr(f"_number + {last_number}"),
-            "validation_id": F.expr(f"format_string('validation_%08x', _number + {last_number})"),
-        }
-    )
-    if imported is None:
-        return numbered
-    taken = imported.select("validation_id").join(numbered, "validation_id", "left_semi").distinct()
-    if taken.isEmpty():
-        return numbered
-    clashing = numbered.join(taken, "validation_id", "left_semi")
-    highest = numbered.agg(F.max("_number")).first()[0]
-    renumbered = _with_validation_ids(clashing.select(verdicts.columns), highest, imported)
-    return numbered.join(taken, "validation_id", "left_anti").unionByName(renumbered)
-
-
-def _as_records(verdicts: DataFrame, elapsed_ms: int) -> DataFrame:
-    """Files are checked together, so each record carries the time that the whole check took."""
+    plain = verdicts.withColumn("_number", F.col("_place") + last), last + count
+    if imported is None or not count:
+        return plain
+    digits = "nullif(regexp_extract(validation_id, '^validation_([0-9a-f]{8})$', 1), '')"
+    taken = imported.selectExpr(f"bigint(conv({digits}, 16, 10)) AS _number").where(F.col("_number") > last)
+    doublings = F.expr(f"length(trim(LEADING '0' FROM bin((_number - {last} - 1) DIV {count})))")
+    in_span = dict(taken.groupBy(doublings).count().collect())
+    if 0 not in in_span:
+        return plain
+    times, needed = 0, count + in_span[0]
+    while count << times < needed:
+        times += 1
+        needed += in_span.get(times, 0)
+    span = verdicts.sparkSession.range(last + 1, last + needed + 1).toDF("_number")
+    free = with_position(span.join(taken, "_number", "left_anti"), "_place")
+    return verdicts.join(free, "_place"), last + needed
+
+
+def _as_records(verdicts: DataFrame, ms_per_byte: float) -> DataFrame:
     return verdicts.selectExpr(
-        "validation_id",
+        "format_string('validation_%08x', _number) AS validation_id",
         "task_id",
         "message_id",
         "file_id",
@@ -99,7 +120,7 @@ def _as_records(verdicts: DataFrame, elapsed_ms: int) -> DataFrame:
         "replace(string(file_date), '-') AS file_date",
         "contract_version",
         "current_timestamp() AS validation_timestamp",
-        f"{elapsed_ms}L AS processing_time_ms",
+        f"ceil(size_bytes * {ms_per_byte}D) AS processing_time_ms",
         "if(passed, 'PASS', 'FAIL') AS validation_status",
         "failed_check",
         "expected_value",

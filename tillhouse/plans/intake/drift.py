@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CONTRACT_IN_FORCE
 from tillhouse.functions import csv_text
-from tillhouse.functions.casts import safe_cast
 from tillhouse.functions.file_names import with_name_metadata
-from tillhouse.plans.intake.gate import is_faulty_line
+from tillhouse.plans.intake.gate import LEADING_LINES, is_faulty_line
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.warehouse import Warehouse
@@ -15,9 +14,6 @@ from tillhouse.sources.warehouse import Warehouse
 # The separators that exports are known to use, in the order that breaks ties.
 DELIMITERS = {"comma": ",", "pipe": "|", "tab": "\t", "semicolon": ";"}
 
-# A malformed date this early points to a changed export format rather than to a stray value.
-LEADING_LINES = 10
-
 
 def _recognised(files: FileSet) -> FileSet:
     return files.transform(with_name_metadata).where("load_type IS NOT NULL")
@@ -46,13 +42,6 @@ def format_drift(files: FileSet, contract: Contract) -> DataFrame:
 
     Dates are found by position, so they are only counted under a header that matches the contract.
     """
-
-    def is_bad_date(column: Column) -> Column:
-        value = F.col("fields")[column["position"]]
-        is_date = column["data_type"] == "DATE"
-        malformed = F.when(is_date, safe_cast(value, "DATE").isNull()).otherwise(safe_cast(value, "TIMESTAMP").isNull())
-        return malformed & ~csv_text.is_blank(value)
-
     lines = csv_text.data_lines(
         _with_header_lists(_recognised(files).split(), contract),
         "file_id",
@@ -64,7 +53,7 @@ def format_drift(files: FileSet, contract: Contract) -> DataFrame:
     )
     bad_in_line = (
         F.when(F.col("width").isNull(), None)
-        .when(F.expr("size(fields) = width"), F.size(F.filter("dated", is_bad_date)))
+        .when(F.expr("size(fields) = width"), csv_text.malformed_dates(F.col("fields"), F.col("dated")))
         .otherwise(0)
     )
     return (
@@ -86,10 +75,21 @@ def format_drift(files: FileSet, contract: Contract) -> DataFrame:
     )
 
 
+def _readable_headers(files: FileSet) -> DataFrame:
+    """The ``header`` of each file in plain UTF-8. An ordinary file is cut after that line, not split."""
+    columns = ["file_id", "entity_type", "load_type", "header"]
+    rest, large = files.large_loose_apart()
+    first_line = r"left(string(content), coalesce(nullif(instr(string(content), '\n'), 0), length(content)))"
+    valid = rest.read().where("is_valid_utf8(string(content))").withColumn("content", F.expr(f"binary({first_line})"))
+    headers = csv_text.split_files(valid).where("encoding = 'utf8'").select(columns)
+    if large is None:
+        return headers
+    return headers.union(files.split_ranges(large).where("encoding = 'utf8'").select(columns).distinct())
+
+
 def schema_drift(files: FileSet, contract: Contract) -> DataFrame:
     """The class and the exact difference of each readable header that departs from the contract."""
-    readable = csv_text.split_files(_recognised(files).read()).where("encoding = 'utf8'")
-    headers = _with_header_lists(readable, contract)
+    headers = _with_header_lists(_readable_headers(_recognised(files)), contract)
     drifted = ~csv_text.is_blank(F.col("header")) & F.expr("cells <> expected")
     return (
         # Unlike a filter, a generator is not pushed down to where each file would be split again.

@@ -1,7 +1,7 @@
 """The gate: structural checks of whole files against the column contract.
 
-Every check is an expression over one file's own row. There is no shuffle, no file can affect
-another's verdict, and the size limit on files also limits the work that one row can cause.
+Every check is an expression over one file's own measures, so no file can affect another's verdict. An ordinary
+file is measured in its row, without a shuffle. A large loose file is measured range by range, whatever its size.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,14 @@ from tillhouse.entities import CONTRACT_IN_FORCE
 from tillhouse.functions import csv_text
 from tillhouse.functions.file_names import NAME_COLUMNS, quarantine_path, validated_path, with_name_metadata
 from tillhouse.sources.contracts import Contract
-from tillhouse.sources.source_folder import MAX_FILE_BYTES
+from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.warehouse import Warehouse
 
 MIN_FILE_BYTES = 1
+MAX_FILE_BYTES = 500 * 2**20
+
+# A malformed date this early points to a changed export format rather than to a stray value.
+LEADING_LINES = 10
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,12 @@ NAME_CHECK = Check(
     "'The name is neither ENTITY_YYYYMMDD.csv nor batch_N_ENTITY_delta.csv'",
 )
 
-# In the order in which they are reported. The columns that they use come from _measure.
+# In the order in which they are reported. The columns that they use come from _measure and _judge.
 CHECKS = (
     Check("file_existence", "size_bytes IS NULL", "'The announced file is not in the inbox'"),
     Check("file_size_min", "size_bytes < _min_bytes", "size_bytes || ' bytes, less than ' || _min_bytes"),
     Check("file_size_max", "size_bytes > _max_bytes", "size_bytes || ' bytes, more than ' || _max_bytes"),
-    Check("file_access", "content_bytes IS NULL AND size_bytes <= _max_bytes", "'The file cannot be read'"),
+    Check("file_access", "content_bytes IS NULL AND size_bytes IS NOT NULL", "'The file cannot be read'"),
     Check(
         "utf8_encoding",
         "encoding <> 'utf8'",
@@ -54,6 +58,7 @@ CHECKS = (
     ),
     Check("empty_file", "_filled_lines = 0", "'The file holds nothing but white space'"),
     Check("insufficient_data", "_filled_lines = 1", "'The file needs a header and at least one data line'"),
+    Check("unknown_entity_type", "_expected IS NULL", "'The contract has no columns for ' || entity_type"),
     Check("csv_parse_empty", "content_bytes = 0", "'The file has no lines'"),
     Check(
         "column_count",
@@ -71,31 +76,111 @@ CHECKS = (
     ),
     Check(
         "data_format",
-        "size(_faulty_lines) > 0",
-        "'Empty or of the wrong width: ' || size(_faulty_lines) || ' data line(s), starting with '"
-        " || array_join(slice(_faulty_lines, 1, 5), ', ')",
+        "_faulty_lines > 0",
+        "'Empty or of the wrong width: ' || _faulty_lines || ' data line(s), starting with ' || _first_faulty_line"
+        " || '; row_format_errors lists them all'",
     ),
 )
 
+# Only on request, and only for a file that passes all other checks.
+DATE_CHECK = Check(
+    "date_format",
+    "_early_bad_dates > 0",
+    f"_early_bad_dates || ' malformed date(s) in the first {LEADING_LINES} lines'",
+)
+
+# How the measures of a file's ranges add up.
+_COMBINED = {"_filled_body": F.sum, "_faulty_lines": F.sum, "_first_faulty_line": F.min, "_early_bad_dates": F.sum}
+
 
 def is_faulty_line(line: Column, header_width: Column) -> Column:
     return (csv_text.width(line) != header_width) | csv_text.all_fields_blank(line)
 
 
-def check_files(files: DataFrame, contract: Contract, min_bytes: int = MIN_FILE_BYTES) -> DataFrame:
+def check_file_set(
+    files: FileSet, contract: Contract, min_bytes: int = MIN_FILE_BYTES, check_dates: bool = False
+) -> DataFrame:
+    """As :func:`check_files`, for files that are not read yet and may have any size."""
+    rest, large = files.large_loose_apart()
+    verdicts = check_files(rest.read(), contract, min_bytes, check_dates)
+    if large is None:
+        return verdicts
+    named = with_name_metadata(large)
+    about = named.drop("location").columns
+    measured = (
+        _measure(files.split_ranges(named), contract, check_dates)
+        .groupBy(*about, "encoding", "content_bytes", "_cells", "_filled_header")
+        .agg(*(combine(name).alias(name) for name, combine in _COMBINED.items()))
+    )
+    return verdicts.unionByName(_judge(measured, about, contract, min_bytes))
+
+
+def check_files(
+    files: DataFrame, contract: Contract, min_bytes: int = MIN_FILE_BYTES, check_dates: bool = False
+) -> DataFrame:
     """Check files with ``filename``, ``arrived_at``, ``size_bytes`` and ``content``.
 
     The content gives way to the name's metadata and the verdict: ``passed``, all ``failed_checks``
     with their ``error_details``, the particulars of the first, and the ``destination_path``.
     """
     named = with_name_metadata(files)
-    others = ", ".join(check.finding() for check in CHECKS)
-    findings = f"if({NAME_CHECK.fails}, array({NAME_CHECK.finding()}), array_compact(array({others})))"
+    measured = _measure(csv_text.split_files(named), contract, check_dates)
+    return _judge(measured, named.drop("content").columns, contract, min_bytes)
+
+
+def _measure(split: DataFrame, contract: Contract, check_dates: bool) -> DataFrame:
+    """Add what the checks need to know of the lines of a file, or of one of its ranges."""
+
+    def is_filled(line: Column) -> Column:
+        return line.rlike(r"[^ \t\r]")
+
+    header = F.col("header")
+    # Only whether a file has none, one or more matters, and an ordinary one shows that in its first two lines.
+    filled_body = F.when(is_filled(header) & F.exists("body", is_filled), 1).otherwise(
+        F.array_size(F.filter("body", is_filled))
+    )
+    faulty = F.transform("body", lambda line, at: F.when(is_faulty_line(line, F.size("_cells")), at + 1))
+    return (
+        split.withColumn("_cells", csv_text.header_cells(header))
+        .withColumn("_faulty", F.array_compact(faulty))
+        .withColumns(
+            {
+                "_filled_header": is_filled(header).cast("int"),
+                "_filled_body": filled_body,
+                "_faulty_lines": F.array_size("_faulty"),
+                "_first_faulty_line": F.expr("lines_before + get(_faulty, 0)"),
+                "_early_bad_dates": _early_bad_dates(contract) if check_dates else F.lit(0),
+            }
+        )
+    )
+
+
+def _early_bad_dates(contract: Contract) -> Column:
+    leading = F.transform(F.expr(f"slice(body, 1, int(greatest({LEADING_LINES} - lines_before, 0)))"), csv_text.fields)
+    fitting = F.filter(leading, lambda values: F.size(values) == contract.expected_width())
+    dated = contract.columns_of_type(["DATE", "TIMESTAMP"])
+    return F.aggregate(fitting, F.lit(0), lambda total, values: total + csv_text.malformed_dates(values, dated))
+
+
+def _judge(measured: DataFrame, about: list[str], contract: Contract, min_bytes: int) -> DataFrame:
+    """The columns ``about`` each measured file, and its verdict."""
+    settings = {
+        "_min_bytes": F.lit(min_bytes),
+        "_max_bytes": F.lit(MAX_FILE_BYTES),
+        "_expected": contract.expected_names(),
+        "_filled_lines": F.expr("_filled_header + _filled_body"),
+    }
+    findings = f"""CASE
+        WHEN {NAME_CHECK.fails} THEN array({NAME_CHECK.finding()})
+        WHEN size(_structural) > 0 THEN _structural
+        ELSE array_compact(array({DATE_CHECK.finding()}))
+    END"""
     verdicts = (
-        _measure(named, contract, min_bytes)
+        measured.withColumns(settings)
+        .withColumn("_structural", F.expr(f"array_compact(array({', '.join(check.finding() for check in CHECKS)}))"))
         .withColumn("_findings", F.expr(findings))
         .selectExpr(
-            *named.drop("content", "origin").columns,
+            *about,
             f"{contract.version} AS contract_version",
             "size(_findings) = 0 AS passed",
             "_findings.name AS failed_checks",
@@ -110,31 +195,6 @@ def check_files(files: DataFrame, contract: Contract, min_bytes: int = MIN_FILE_
     return verdicts.withColumn("destination_path", destination)
 
 
-def _measure(files: DataFrame, contract: Contract, min_bytes: int) -> DataFrame:
-    def is_filled(line: Column) -> Column:
-        return line.rlike(r"[^ \t\r]")
-
-    header = F.col("header")
-    # Only none, one or more matters, and an ordinary file shows that in its first two lines.
-    filled_lines = F.when(is_filled(header) & F.exists("body", is_filled), 2).otherwise(
-        is_filled(header).cast("int") + F.array_size(F.filter("body", is_filled))
-    )
-    faulty = F.transform("body", lambda line, at: F.when(is_faulty_line(line, F.size("_cells")), at + 1))
-    return (
-        csv_text.split_files(files)
-        .withColumn("_cells", csv_text.header_cells(header))
-        .withColumns(
-            {
-                "_min_bytes": F.lit(min_bytes),
-                "_max_bytes": F.lit(MAX_FILE_BYTES),
-                "_expected": contract.expected_names(),
-                "_filled_lines": filled_lines,
-                "_faulty_lines": F.array_compact(faulty),
-            }
-        )
-    )
-
-
 def filename_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Entity, load type, batch, date and standard name of every inbox file, from its name alone."""
     listing = Warehouse.open(spark, folder).source.inbox().listing
@@ -149,5 +209,5 @@ def file_gate(
 ) -> DataFrame:
     """Check every inbox file against the contract and list the checks it fails; nothing is moved."""
     source = Warehouse.open(spark, folder).source
-    verdicts = check_files(source.inbox().read(), source.contract(contract_version), min_bytes)
+    verdicts = check_file_set(source.inbox(), source.contract(contract_version), min_bytes)
     return verdicts.select("file_id", "entity_type", "load_type", "passed", "failed_checks")

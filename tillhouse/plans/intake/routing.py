@@ -7,7 +7,7 @@ but no successful try is still to be routed, so a run that was stopped is comple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CONTRACT_IN_FORCE
+from tillhouse.entities import CONTRACT_IN_FORCE, FILES_PER_BATCH
 from tillhouse.operators.joins import lookup, matching, not_yet_in
 from tillhouse.plans.intake.audit import check_and_log, file_records, gate_records
 from tillhouse.session import broadcast_if_small, materialize
@@ -15,7 +15,6 @@ from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.loose_files import store_files
-from tillhouse.sources.source_folder import MAX_FILE_BYTES
 from tillhouse.sources.warehouse import Warehouse
 
 SCAN_MODES = ("backfill", "manual", "scheduled")
@@ -24,9 +23,16 @@ ALL_PASSED, SOME_FAILED, JOB_FAILED = 0, 1, 2
 _PLACE = ["bucket_name", "destination_path"]
 
 
-def admit_files(warehouse: Warehouse, files: FileSet, contract: Contract, mode: str) -> None:
-    """Check, log and route files. Repeating it for the same files adds nothing."""
-    check_and_log(warehouse, files, contract, mode)
+def admit_files(
+    warehouse: Warehouse,
+    files: FileSet,
+    contract: Contract,
+    mode: str,
+    files_per_task: int = FILES_PER_BATCH,
+    check_dates: bool = False,
+) -> None:
+    """Check, log and route files. Repeating it for the same files opens none of them and adds nothing."""
+    check_and_log(warehouse, files, contract, mode, files_per_task, check_dates)
     route_checked_files(warehouse, files)
 
 
@@ -49,8 +55,9 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
 
     holders = pending.where("NOT superseded")
     targets = broadcast_if_small(holders.select("file_id", _location(warehouse)).distinct())
-    contents = files.among(targets).read().join(targets, "file_id")
-    outcomes = materialize(store_files(contents).select("file_id", "location", "duration_ms", "error_message"))
+    contents = files.among(targets).read_for_copying().join(targets, "file_id")
+    stored = store_files(contents, warehouse.drafts_folder)
+    outcomes = materialize(stored.select("file_id", "location", "duration_ms", "error_message", "stored_at"))
 
     tries = lookup(pending.select("*", _location(warehouse)), outcomes, ["file_id", "location"])
     stamps = {
@@ -62,6 +69,14 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
     _announce_passed_files(warehouse)
 
 
+def undelivered_files(warehouse: Warehouse, files: FileSet) -> FileSet:
+    """Those of ``files`` that no try has delivered, whether they have been checked or not."""
+    if not warehouse.table("routing_log").version:
+        return files
+    delivered = warehouse.read("routing_log").where("success")
+    return files.among(broadcast_if_small(not_yet_in(files.listing.select("file_id"), delivered, ["file_id"])))
+
+
 def _unrouted_records(warehouse: Warehouse, files: FileSet) -> DataFrame:
     """The records of ``files`` that have no successful try, with ``superseded``."""
     records = gate_records(warehouse)
@@ -108,11 +123,11 @@ def _announce_passed_files(warehouse: Warehouse) -> None:
 def quarantined_files(warehouse: Warehouse, rejections: DataFrame) -> FileSet:
     """The files behind FAIL records, read back from quarantine under their original names.
 
-    Quarantine holds the last file of each name. Earlier ones, and those too large to read, come from the inbox.
+    Quarantine holds the last file of each name. Earlier ones come from the inbox.
     """
     stored = (
         with_superseded(rejections, gate_records(warehouse))
-        .where(f"NOT superseded AND file_size_bytes <= {MAX_FILE_BYTES}")
+        .where("NOT superseded")
         .join(_delivered(warehouse), "validation_id", "left_semi")
         .withColumnRenamed("file_size_bytes", "size_bytes")
         .select("file_id", "bucket_name", "filename", "arrived_at", "size_bytes", _location(warehouse))
@@ -121,6 +136,23 @@ def quarantined_files(warehouse: Warehouse, rejections: DataFrame) -> FileSet:
     return rejected.overlaid(materialize(stored))
 
 
+def recheck_quarantine(warehouse: Warehouse, contract_version: int, rejected_under: int) -> DataFrame:
+    """Send the files that one contract rejected through the gate of another, and return their earlier records.
+
+    Any inbox files that have never been checked go through the old contract first.
+    """
+    source = warehouse.source
+    inbox = unchecked = source.inbox()
+    if warehouse.table("validation_log").version:
+        unchecked = inbox.without(gate_records(warehouse))
+    check_and_log(warehouse, unchecked, source.contract(rejected_under), "backfill")
+    route_checked_files(warehouse, inbox)
+
+    rejections = file_records(warehouse, rejected_under).where("validation_status = 'FAIL'")
+    admit_files(warehouse, quarantined_files(warehouse, rejections), source.contract(contract_version), "reprocess")
+    return rejections
+
+
 def scan_exit_code(routed: DataFrame) -> int:
     """The exit code for a result of :func:`inbox_backfill_route`."""
     return ALL_PASSED if routed.where("routing_type <> 'passed'").isEmpty() else SOME_FAILED
@@ -161,21 +193,9 @@ def quarantine_reprocess(
     contract_version: int = CONTRACT_IN_FORCE + 1,
     rejected_under: int = CONTRACT_IN_FORCE,
 ) -> DataFrame:
-    """After a contract change, check the quarantined files again and release those that now pass.
-
-    Any inbox files that have never been checked go through the old contract first.
-    """
+    """After a contract change, check the quarantined files again and release those that now pass."""
     warehouse = Warehouse.open(spark, folder)
-    source = warehouse.source
-    inbox = unchecked = source.inbox()
-    if warehouse.table("validation_log").version:
-        unchecked = inbox.without(gate_records(warehouse))
-    check_and_log(warehouse, unchecked, source.contract(rejected_under), "backfill")
-    route_checked_files(warehouse, inbox)
-
-    rejections = file_records(warehouse, rejected_under).where("validation_status = 'FAIL'")
-    quarantined = quarantined_files(warehouse, rejections)
-    admit_files(warehouse, quarantined, source.contract(contract_version), "reprocess")
+    rejections = recheck_quarantine(warehouse, contract_version, rejected_under)
     return (
         rejections.selectExpr("file_id", "failed_check AS first_failed_check")
         .join(file_records(warehouse, contract_version), "file_id")

@@ -1,5 +1,7 @@
 """Event-driven intake: working off the task batches that the queue drain delivers."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tillhouse.entities import CONTRACT_IN_FORCE, FILES_PER_BATCH
 from tillhouse.operators.history import latest
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.intake.audit import gate_records, log_verdicts
-from tillhouse.plans.intake.gate import check_files
+from tillhouse.plans.intake.gate import check_file_set, check_files
 from tillhouse.plans.intake.notices import drain_queue, read_tasks
 from tillhouse.plans.intake.routing import ALL_PASSED, SOME_FAILED, route_checked_files
 from tillhouse.plans.operations.gate_reports import batch_records
@@ -31,16 +33,17 @@ def process_tasks(warehouse: Warehouse, tasks: DataFrame, contract: Contract) ->
     newest_files = latest(inbox.listing, _FILE, ["arrived_at", "file_id"])
     announced = materialize(lookup(messages, newest_files, _FILE))
 
+    started = time.monotonic()
     files = inbox.among(broadcast_if_small(announced.select("file_id").distinct()))
     present = lookup(
         announced.select("task_id", "message_id", "file_id"),
-        materialize(check_files(files.read(), contract)),
+        materialize(check_file_set(files, contract)),
         ["file_id"],
         "inner",
     )
     absent = announced.where("file_id IS NULL").withColumn("content", F.expr("binary(NULL)"))
     verdicts = present.unionByName(check_files(absent, contract).select(present.columns))
-    log_verdicts(warehouse, verdicts, ["message_id"])
+    log_verdicts(warehouse, verdicts, ["message_id"], started)
     route_checked_files(warehouse, files)
 
     records = gate_records(warehouse).join(announced.select("message_id", "batch_no"), "message_id")

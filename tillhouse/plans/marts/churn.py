@@ -21,6 +21,7 @@ from tillhouse.plans.marts.retention import counted_orders, customer_activity, r
 from tillhouse.plans.marts.segments import RFM_SCORES, refresh_segments_mart, with_segments
 from tillhouse.plans.star.holds import HistoryBacklog, released_rows
 from tillhouse.session import materialize, small_table
+from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,17 +81,17 @@ class ChurnModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.weights.get("intercept", 0.0)))))
 
 
-def labelled_customers(warehouse: Warehouse, as_of: date) -> DataFrame:
+def labelled_customers(warehouse: Warehouse, as_of: date | None) -> DataFrame:
     """The retention mart with each customer's scores and segment; ``churned`` means inactive for 90 days."""
     retention = refresh_retention_mart(warehouse, as_of).drop("churn_risk_score")
     segments = refresh_segments_mart(warehouse, as_of).select("customer_id", *FEATURES, "rfm_segment")
     return retention.join(segments, "customer_id").withColumn("churned", F.expr("NOT is_active_90d"))
 
 
-def current_model(warehouse: Warehouse, customers: DataFrame, as_of: date) -> ChurnModel:
+def current_model(warehouse: Warehouse, customers: DataFrame, as_of: date | None) -> ChurnModel:
     """The stored model if it was trained on the present orders; otherwise a new one, which is stored."""
     table = warehouse.table("churn_model")
-    backlog = HistoryBacklog(warehouse, table, [ORDERS], as_of=as_of.toordinal())
+    backlog = HistoryBacklog(warehouse, table, [ORDERS], as_of=warehouse.reporting_day(as_of).toordinal())
     if backlog.is_clear:
         return ChurnModel.from_terms(table.read())
     model = ChurnModel.fit(customers)
@@ -98,12 +99,14 @@ def current_model(warehouse: Warehouse, customers: DataFrame, as_of: date) -> Ch
     return model
 
 
-def score_customers(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Write ``churn_risk_score`` into the retention mart, and return the labelled customers with it."""
+def score_customers(warehouse: Warehouse, as_of: date | None) -> DataFrame:
+    """See that the retention mart has a current ``churn_risk_score``, and return the labelled customers with it."""
     customers = labelled_customers(warehouse, as_of)
     scored = customers.withColumn("churn_risk_score", current_model(warehouse, customers, as_of).risk())
     mart = warehouse.table("mart_customer_retention")
-    mart.overwrite(scored.drop(*FEATURES, "rfm_segment", "churned"), mart.marks)
+    backlog = Backlog(mart, [warehouse.table("churn_model")])
+    if not backlog.is_clear:
+        mart.overwrite(scored.drop(*FEATURES, "rfm_segment", "churned"), mart.marks | backlog.marks)
     return scored
 
 
@@ -136,21 +139,21 @@ def model_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def churn_model_train(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_model_train(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Train the churn model on the customer marts, store it, and list its weights."""
     warehouse = Warehouse.open(spark, folder)
     current_model(warehouse, labelled_customers(warehouse, as_of), as_of)
     return warehouse.read("churn_model")
 
 
-def churn_risk_scoring(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_risk_scoring(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Give every customer a probability of churn, and write it into the retention mart."""
     scored = score_customers(Warehouse.open(spark, folder), as_of)
     return scored.select("customer_id", *FEATURES, "churned", "churn_risk_score")
 
 
 def churn_risk_scorecard(
-    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, threshold: float = HIGH_RISK_ABOVE
+    spark: SparkSession, folder: str, as_of: date | None = None, threshold: float = HIGH_RISK_ABOVE
 ) -> DataFrame:
     """Count per segment the customers whose churn risk is above the threshold."""
     return (
@@ -166,7 +169,7 @@ def churn_risk_scorecard(
 
 
 def top_churn_risk_customers(
-    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, count: int = TOP_CUSTOMERS
+    spark: SparkSession, folder: str, as_of: date | None = None, count: int = TOP_CUSTOMERS
 ) -> DataFrame:
     """List the customers at the highest churn risk, the most valuable first among equals."""
     scored = score_customers(Warehouse.open(spark, folder), as_of)

@@ -9,10 +9,21 @@ from tillhouse.entities import ORDERS, REPORTING_DATE
 from tillhouse.functions.measures import distinct_sketch, money_sum, percent
 from tillhouse.functions.times import midnight, month_of, months_apart
 from tillhouse.operators.history import current_rows
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.star.holds import HistoryBacklog, released_rows
+from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
 
 ACTIVITY_FROM = date(2025, 1, 1)
+RETENTION_COLUMNS = (
+    "customer_id",
+    "cohort_month",
+    "months_since_first_order",
+    "last_order_at",
+    "is_active_30d",
+    "is_active_90d",
+    "lifetime_value",
+)
 
 
 def counted_orders(order_history: DataFrame, as_of: date) -> DataFrame:
@@ -54,13 +65,18 @@ def build_retention_mart(activity: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def refresh_retention_mart(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The stored mart, built anew if orders or ``as_of`` have changed. That drops any churn scores."""
-    mart = warehouse.table("mart_customer_retention")
+def rebuild_keeping_columns(mart: Table, rows: DataFrame, marks: Marks) -> None:
+    """Overwrite a mart. Columns that a model has added stay, as nulls until it fills them again."""
+    mart.overwrite(union_all([rows, mart.read().limit(0)]) if mart.exists else rows, marks)
+
+
+def refresh_retention_mart(warehouse: Warehouse, as_of: date | None) -> DataFrame:
+    """The stored mart, built anew if orders or ``as_of`` have changed."""
+    mart, as_of = warehouse.table("mart_customer_retention"), warehouse.reporting_day(as_of)
     backlog = HistoryBacklog(warehouse, mart, [ORDERS], as_of=as_of.toordinal())
     if not backlog.is_clear:
         activity = customer_activity(released_rows(warehouse, ORDERS), as_of)
-        mart.overwrite(build_retention_mart(activity, as_of), backlog.marks)
+        rebuild_keeping_columns(mart, build_retention_mart(activity, as_of), backlog.marks)
     return mart.read()
 
 
@@ -120,9 +136,9 @@ def rolling_activity(orders: DataFrame, first_day: date, last_day: date) -> Data
     return calendar.join(windows, "as_of", "left").fillna(0)
 
 
-def mart_customer_retention(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def mart_customer_retention(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Give every ordering customer a cohort, activity flags and a lifetime value."""
-    return refresh_retention_mart(Warehouse.open(spark, folder), as_of).drop("order_count", "as_of")
+    return refresh_retention_mart(Warehouse.open(spark, folder), as_of).select(*RETENTION_COLUMNS)
 
 
 def cohort_retention_heatmap(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:

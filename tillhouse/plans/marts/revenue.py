@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import REPORTING_DATE
 from tillhouse.functions.measures import money_sum, percent
+from tillhouse.operators.joins import differences
 from tillhouse.plans.star.fact import current_fact, is_fact_current, refresh_star
 from tillhouse.session import small_table
 from tillhouse.sources.backlog import Backlog
@@ -14,6 +14,10 @@ from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
 
 MART_KEY = ("order_date", "region", "product_category")
+MART_SCHEMA = """
+    order_date date, region string, product_category string, total_revenue double, order_count bigint,
+    avg_order_value double, revenue_wow_pct double
+"""
 
 
 def daily_totals(fact: DataFrame) -> DataFrame:
@@ -77,6 +81,25 @@ def refresh_revenue_mart(warehouse: Warehouse) -> DataFrame:
     return mart.read()
 
 
+def stored_revenue_mart(warehouse: Warehouse) -> DataFrame:
+    """The mart as it is stored now; empty if it has not been built, as when an entity is stopped from the start."""
+    mart = warehouse.table("mart_revenue")
+    return mart.read() if mart.exists else small_table(warehouse.spark, [], MART_SCHEMA)
+
+
+def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The mart rows that are added, removed, or changed in revenue or orders, with their old and new figures."""
+    compared = [*MART_KEY, "total_revenue", "order_count"]
+    return differences(before.select(compared), after.select(compared), MART_KEY).selectExpr(
+        *MART_KEY,
+        "CASE change WHEN 'insert' THEN 'added' WHEN 'delete' THEN 'removed' ELSE 'changed' END AS change",
+        "previous.total_revenue AS old_revenue",
+        "if(change = 'delete', NULL, total_revenue) AS new_revenue",
+        "previous.order_count AS old_order_count",
+        "if(change = 'delete', NULL, order_count) AS new_order_count",
+    )
+
+
 def current_daily_totals(warehouse: Warehouse) -> DataFrame:
     """The stored mart if it is up to date, and otherwise its totals worked out afresh."""
     mart = warehouse.table("mart_revenue")
@@ -85,7 +108,7 @@ def current_daily_totals(warehouse: Warehouse) -> DataFrame:
     return daily_totals(current_fact(warehouse))
 
 
-def mart_revenue(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def mart_revenue(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Build the revenue mart: revenue, orders and week-over-week change by day, region and category.
 
     A warehouse that keeps a fact table is refreshed through it. Any other is spared writing one.

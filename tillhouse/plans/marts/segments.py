@@ -10,7 +10,12 @@ from tillhouse.entities import ORDERS, REPORTING_DATE
 from tillhouse.functions.measures import money_subtotal, money_sum, percent
 from tillhouse.functions.times import month_of, month_starts
 from tillhouse.operators.ranking import with_ntiles
-from tillhouse.plans.marts.retention import counted_orders, customer_activity, refresh_retention_mart
+from tillhouse.plans.marts.retention import (
+    counted_orders,
+    customer_activity,
+    rebuild_keeping_columns,
+    refresh_retention_mart,
+)
 from tillhouse.plans.star.holds import HistoryBacklog, released_rows
 from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -41,12 +46,13 @@ def with_segments(measures: DataFrame) -> DataFrame:
     return scored.withColumn("rfm_segment", F.expr(_SEGMENT))
 
 
-def refresh_segments_mart(warehouse: Warehouse, as_of: date) -> DataFrame:
+def refresh_segments_mart(warehouse: Warehouse, as_of: date | None) -> DataFrame:
     """The stored mart, built anew if orders or ``as_of`` have changed: any order can move every edge."""
-    mart = warehouse.table("mart_customer_segments")
+    mart, as_of = warehouse.table("mart_customer_segments"), warehouse.reporting_day(as_of)
     backlog = HistoryBacklog(warehouse, mart, [ORDERS], as_of=as_of.toordinal())
     if not backlog.is_clear:
-        mart.overwrite(with_segments(refresh_retention_mart(warehouse, as_of)).drop("as_of"), backlog.marks)
+        segments = with_segments(refresh_retention_mart(warehouse, as_of)).drop("as_of")
+        rebuild_keeping_columns(mart, segments, backlog.marks)
     return mart.read()
 
 
@@ -104,9 +110,10 @@ def with_approximate_scores(measures: DataFrame) -> DataFrame:
     )
 
 
-def mart_customer_segments(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def mart_customer_segments(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Score every ordering customer on recency, frequency and money, and assign a segment."""
-    return refresh_segments_mart(Warehouse.open(spark, folder), as_of)
+    mart = refresh_segments_mart(Warehouse.open(spark, folder), as_of)
+    return mart.select("customer_id", *RFM_SCORES.values(), *RFM_SCORES, "rfm_segment")
 
 
 def rfm_segment_trend(

@@ -4,9 +4,10 @@ import operator
 from datetime import date
 
 from tillhouse.entities import ORDERS
-from tillhouse.plans.marts.retention import refresh_retention_mart
+from tillhouse.plans.insights.summaries import restore_summaries
+from tillhouse.plans.marts.churn import score_customers
 from tillhouse.plans.marts.revenue import MART_KEY, refresh_revenue_mart
-from tillhouse.plans.marts.segments import refresh_segments_mart
+from tillhouse.plans.operations.run_reports import refresh_adoption_mart, refresh_performance_mart
 from tillhouse.plans.quality.assertions import stopped_entities
 from tillhouse.plans.star.dates import refresh_dates
 from tillhouse.plans.star.dimensions import VERSIONED_DIMENSIONS, refresh_dimension
@@ -26,12 +27,16 @@ MODEL_KEYS = {
 }
 
 
-def refresh_models(warehouse: Warehouse, as_of: date, all_marts: bool = False) -> None:
+def refresh_models(warehouse: Warehouse, as_of: date | None, all_marts: bool = False) -> None:
     """Bring every model up to date that depends on no stopped entity.
 
-    The customer marts are kept up to date once they exist; ``all_marts`` also builds them at first.
+    The customer marts, with their churn scores, and the operations marts are kept up to date once they exist;
+    ``all_marts`` also builds them at first.
     """
-    stopped = stopped_entities(warehouse)
+    stopped, as_of = stopped_entities(warehouse), warehouse.reporting_day(as_of)
+
+    def is_wanted(mart: str) -> bool:
+        return all_marts or warehouse.table(mart).exists
 
     def star_and_revenue() -> None:
         refresh_star(warehouse, as_of)
@@ -45,9 +50,15 @@ def refresh_models(warehouse: Warehouse, as_of: date, all_marts: bool = False) -
             refresh_dates(warehouse)
 
     def customer_marts() -> None:
-        if ORDERS not in stopped and (all_marts or warehouse.table("mart_customer_retention").exists):
-            refresh_retention_mart(warehouse, as_of)
-            refresh_segments_mart(warehouse, as_of)
+        if ORDERS not in stopped and is_wanted("mart_customer_retention"):
+            score_customers(warehouse, as_of)
+            restore_summaries(warehouse, as_of)
+
+    def operations_marts() -> None:
+        if is_wanted("mart_system_adoption"):
+            refresh_adoption_mart(warehouse)
+        if is_wanted("mart_run_performance"):
+            refresh_performance_mart(warehouse)
 
-    steps = [unaffected_dimensions if stopped else star_and_revenue, customer_marts]
+    steps = [unaffected_dimensions if stopped else star_and_revenue, customer_marts, operations_marts]
     run_together(warehouse.spark, operator.call, steps)

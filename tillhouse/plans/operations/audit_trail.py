@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import sorted_set
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import top_rows
-from tillhouse.plans.operations.logs import HAS_LOADED, distinct_checks, distinct_failures, distinct_runs
+from tillhouse.plans.operations.logs import HAS_LOADED, distinct_checks, distinct_failures, distinct_runs, runs_by_file
 from tillhouse.sources.warehouse import Warehouse
 
 RECENT_FAILURES = 100
@@ -71,7 +71,7 @@ def latest_failures(validation_log: DataFrame, quality_failures: DataFrame, coun
 def governance_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     """Trace every checked file from the gate through its load runs to its assertion failures."""
     warehouse = Warehouse.open(spark, folder)
-    return trace_files(*map(warehouse.read, ("validation_log", "ingestion_log", "quality_failures")))
+    return trace_files(warehouse.read("validation_log"), runs_by_file(warehouse), warehouse.read("quality_failures"))
 
 
 def recent_failures(spark: SparkSession, folder: str, count: int = RECENT_FAILURES) -> DataFrame:

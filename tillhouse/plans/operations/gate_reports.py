@@ -173,8 +173,9 @@ def batch_processing_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_trend_30d(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, days: int = 30) -> DataFrame:
     """Mean throughput, mean success rate and files of the validation batches for each recent day."""
-    batches = logged_batches(Warehouse.open(spark, folder).read("validation_log"))
-    return daily_batch_trend(batches, as_of - timedelta(days))
+    checks, since = Warehouse.open(spark, folder).read("validation_log"), as_of - timedelta(days)
+    recent = checks.where(F.col("validation_timestamp") >= midnight(since)).select("task_id").distinct()
+    return daily_batch_trend(logged_batches(checks.join(broadcast_if_small(recent), "task_id", "left_semi")), since)
 
 
 def routing_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ collapse in the map tasks and nothing else is shuffled.
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.warehouse import Warehouse
+
 # A run with one of these statuses has put rows into the curated tables.
 HAS_LOADED = "status IN ('SUCCESS', 'PARTIAL')"
 
@@ -26,3 +28,11 @@ def distinct_runs(ingestion_log: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_failures(quality_failures: DataFrame, *columns: str) -> DataFrame:
     return quality_failures.select("assertion_id", *columns).distinct()
+
+
+def runs_by_file(warehouse: Warehouse) -> DataFrame:
+    """The ingestion log, where a run that loaded many files also appears once for each. Not for adding up."""
+    runs, links = warehouse.read("ingestion_log"), warehouse.table("run_files")
+    if not links.exists:
+        return runs
+    return runs.unionByName(runs.drop("validation_id", "source_file").join(links.read(), "run_id"))

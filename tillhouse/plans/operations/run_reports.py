@@ -15,7 +15,9 @@ from tillhouse.plans.operations.logs import (
     distinct_checks,
     distinct_failures,
     distinct_runs,
+    runs_by_file,
 )
+from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.warehouse import Warehouse
 
 USD_PER_TEBIBYTE = 5.0
@@ -144,21 +146,38 @@ def plan_runs(validation_log: DataFrame, ingestion_log: DataFrame) -> DataFrame:
     return pending.withColumn("run_order", F.row_number().over(in_order))
 
 
+def refresh_adoption_mart(warehouse: Warehouse) -> DataFrame:
+    """The stored mart, built anew if its logs have grown."""
+    mart, logs = warehouse.table("mart_system_adoption"), ("ingestion_log", "quality_failures")
+    backlog = Backlog(mart, list(map(warehouse.table, logs)))
+    if not backlog.is_clear:
+        mart.overwrite(build_adoption_mart(*map(warehouse.read, logs)), backlog.marks)
+    return mart.read()
+
+
+def refresh_performance_mart(
+    warehouse: Warehouse, usd_per_tebibyte: float | None = None, budget_usd: float | None = None
+) -> DataFrame:
+    """The stored mart, built anew if its logs or prices have changed. Prices that are not given stay as they were."""
+    mart, logs = warehouse.table("mart_run_performance"), ("ingestion_log", "validation_log")
+    given = {"usd_per_tebibyte": (usd_per_tebibyte, USD_PER_TEBIBYTE), "budget_usd": (budget_usd, BUDGET_USD)}
+    prices = {name: mart.marks.get(name, usual) if value is None else value for name, (value, usual) in given.items()}
+    backlog = Backlog(mart, list(map(warehouse.table, logs)), **prices)
+    if not backlog.is_clear:
+        mart.overwrite(build_performance_mart(*map(warehouse.read, logs), **prices), backlog.marks)
+    return mart.read()
+
+
 def mart_system_adoption(spark: SparkSession, folder: str) -> DataFrame:
     """List every load run with its volume, duration, billed bytes, status and failed assertions."""
-    warehouse = Warehouse.open(spark, folder)
-    mart = build_adoption_mart(warehouse.read("ingestion_log"), warehouse.read("quality_failures"))
-    return warehouse.table("mart_system_adoption").overwrite(mart).read()
+    return refresh_adoption_mart(Warehouse.open(spark, folder))
 
 
 def mart_run_performance(
     spark: SparkSession, folder: str, usd_per_tebibyte: float = USD_PER_TEBIBYTE, budget_usd: float = BUDGET_USD
 ) -> DataFrame:
     """Track each run's cost, the spend so far against the budget, and delta latency against its target."""
-    warehouse = Warehouse.open(spark, folder)
-    logs = warehouse.read("ingestion_log"), warehouse.read("validation_log")
-    mart = build_performance_mart(*logs, usd_per_tebibyte, budget_usd)
-    return warehouse.table("mart_run_performance").overwrite(mart).read()
+    return refresh_performance_mart(Warehouse.open(spark, folder), usd_per_tebibyte, budget_usd)
 
 
 def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,4 +199,4 @@ def run_history_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def coordinator_run_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Work out which passed files still need a load, and the scope and order of the next runs."""
     warehouse = Warehouse.open(spark, folder)
-    return plan_runs(warehouse.read("validation_log"), warehouse.read("ingestion_log"))
+    return plan_runs(warehouse.read("validation_log"), runs_by_file(warehouse))

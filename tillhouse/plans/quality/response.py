@@ -39,6 +39,23 @@ def decide_responses(failures: DataFrame, runs: DataFrame, small_rows: int = SMA
     )
 
 
+def escalate(warehouse: Warehouse, decided: DataFrame) -> None:
+    """Put failures, as :func:`decide_responses` gives them, before a person, each only once."""
+    stamped = decided.withColumn("escalated_at", F.current_timestamp())
+    warehouse.table("escalations").append_new(stamped, ["assertion_id"])
+
+
+def record_responses(warehouse: Warehouse, small_rows: int = SMALL_FAILURE_ROWS) -> DataFrame:
+    """Decide on all recorded failures, add to ``escalations`` and ``files_to_quarantine``, and return the decisions."""
+    decided = materialize(
+        decide_responses(warehouse.read("quality_failures"), warehouse.read("ingestion_log"), small_rows)
+    )
+    escalate(warehouse, decided.where("action <> 'retry'"))
+    broken_files = decided.where("action = 'quarantine_and_escalate'").dropna(subset="source_file")
+    warehouse.table("files_to_quarantine").append_new(broken_files.select("source_file").distinct(), ["source_file"])
+    return decided
+
+
 def assertion_failure_response(
     spark: SparkSession, folder: str, small_rows: int = SMALL_FAILURE_ROWS, hold: bool = False
 ) -> DataFrame:
@@ -47,13 +64,7 @@ def assertion_failure_response(
     With ``hold``, the next refresh takes the rows of those files out of the star schema.
     """
     warehouse = Warehouse.open(spark, folder)
-    decided = materialize(
-        decide_responses(warehouse.read("quality_failures"), warehouse.read("ingestion_log"), small_rows)
-    )
-    escalations = decided.where("action <> 'retry'").withColumn("escalated_at", F.current_timestamp())
-    warehouse.table("escalations").append_new(escalations, ["assertion_id"])
-    broken_files = decided.where("action = 'quarantine_and_escalate'").dropna(subset="source_file")
-    warehouse.table("files_to_quarantine").append_new(broken_files.select("source_file").distinct(), ["source_file"])
+    decided = record_responses(warehouse, small_rows)
     if hold:
-        hold_files(warehouse, broken_files)
+        hold_files(warehouse, warehouse.read("files_to_quarantine"))
     return decided.select("assertion_id", "assertion_name", "source_file", "is_repeat", "action")

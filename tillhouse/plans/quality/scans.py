@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.models import MODEL_KEYS, refresh_models
 from tillhouse.plans.star.fact import current_fact
 from tillhouse.plans.star.holds import released_history
+from tillhouse.session import run_together
+from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.contracts import Contract
+from tillhouse.sources.table import Marks
 from tillhouse.sources.warehouse import Warehouse
 
 # The checks on fact rows, and the column that each expects to be filled.
@@ -107,9 +111,41 @@ def monthly_key_estimates(keys: DataFrame) -> DataFrame:
     )
 
 
-def _append_scan(warehouse: Warehouse, table: str, results: DataFrame, scan_date: date) -> DataFrame:
+def _append_scan(
+    warehouse: Warehouse, table: str, results: DataFrame, scan_date: date, marks: Marks | None = None
+) -> DataFrame:
     stamps = {"scan_date": F.lit(scan_date), "scanned_at": F.current_timestamp()}
-    return warehouse.table(table).append(results.withColumns(stamps)).last_write().drop(*stamps)
+    return warehouse.table(table).append(results.withColumns(stamps), marks).last_write().drop(*stamps)
+
+
+def _curated_profile(warehouse: Warehouse, contract: Contract) -> DataFrame:
+    covered = [entity for entity in ENTITIES if contract.columns(entity.name)]
+    return union_all(profile_against_contract(warehouse.history(entity), entity, contract) for entity in covered)
+
+
+def _model_profile(warehouse: Warehouse) -> DataFrame:
+    models = {name: warehouse.read(name) for name in MODEL_KEYS if warehouse.table(name).exists}
+    return union_all(
+        profile_columns(rows, rows.columns, MODEL_KEYS[name]).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rows in models.items()
+    )
+
+
+def scan_changed_tables(warehouse: Warehouse, contract: Contract, scan_date: date) -> None:
+    """Profile the curated tables and the models, unless they are just as they were at their last scan."""
+    scans = {
+        "column_scans": ([e.curated_table for e in ENTITIES], partial(_curated_profile, contract=contract)),
+        "mart_scans": (list(MODEL_KEYS), _model_profile),
+    }
+
+    def scan(results: str) -> None:
+        names, profile = scans[results]
+        tables = [table for table in map(warehouse.table, names) if table.exists]
+        backlog = Backlog(warehouse.table(results), tables)
+        if not backlog.is_clear:
+            _append_scan(warehouse, results, profile(warehouse), scan_date, backlog.marks)
+
+    run_together(warehouse.spark, scan, scans)
 
 
 def daily_quality_scan(
@@ -117,8 +153,7 @@ def daily_quality_scan(
 ) -> DataFrame:
     """Profile every contract column of the curated tables for nulls and key uniqueness."""
     warehouse = Warehouse.open(spark, folder)
-    contract = warehouse.source.contract(contract_version)
-    profile = union_all(profile_against_contract(warehouse.history(entity), entity, contract) for entity in ENTITIES)
+    profile = _curated_profile(warehouse, warehouse.source.contract(contract_version))
     return _append_scan(warehouse, "column_scans", profile, scan_date)
 
 
@@ -130,16 +165,11 @@ def star_quality_scan(spark: SparkSession, folder: str, scan_date: date = REPORT
     return _append_scan(warehouse, "star_scans", scores, scan_date)
 
 
-def mart_quality_scan(spark: SparkSession, folder: str, scan_date: date = REPORTING_DATE) -> DataFrame:
+def mart_quality_scan(spark: SparkSession, folder: str, scan_date: date | None = None) -> DataFrame:
     """Bring the star schema and the commercial marts up to date, and profile them for nulls and repeated keys."""
     warehouse = Warehouse.open(spark, folder)
     refresh_models(warehouse, scan_date, all_marts=True)
-    models = {name: warehouse.read(name) for name in MODEL_KEYS}
-    profile = union_all(
-        profile_columns(rows, rows.columns, MODEL_KEYS[name]).selectExpr(f"'{name}' AS table_name", "*")
-        for name, rows in models.items()
-    )
-    return _append_scan(warehouse, "mart_scans", profile, scan_date)
+    return _append_scan(warehouse, "mart_scans", _model_profile(warehouse), warehouse.reporting_day(scan_date))
 
 
 def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Every step either skips what is done or replaces it with the same result, so any of these can simply be
 run again after a stop.
+
+``stop_on_failure`` leaves the models of an entity that fails an assertion as they are. In a lasting warehouse it is
+on unless it is switched off, which also lets stopped entities catch up. In a working copy it is off unless asked for.
 """
 
 from datetime import date
@@ -9,10 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ENTITY_NAMES, REPORTING_DATE
-from tillhouse.functions.file_names import with_partition_values
+from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, ENTITY_NAMES
 from tillhouse.functions.measures import sorted_set
-from tillhouse.operators.joins import differences, lookup, matching, union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans.curated.loading import (
     Load,
     append_waiting_files,
@@ -21,37 +23,51 @@ from tillhouse.plans.curated.loading import (
     finish_load,
     replace_with_files,
 )
-from tillhouse.plans.curated.validated_area import routed_files, validated_files
+from tillhouse.plans.curated.lookups import history_of
+from tillhouse.plans.curated.validated_area import admitted_files, validated_files
+from tillhouse.plans.intake.alerts import raise_alerts
+from tillhouse.plans.intake.audit import gate_records
 from tillhouse.plans.intake.routing import admit_files
-from tillhouse.plans.marts.revenue import MART_KEY
+from tillhouse.plans.marts.revenue import revenue_changes, stored_revenue_mart
+from tillhouse.plans.marts.segments import RFM_SCORES
 from tillhouse.plans.models import MODEL_KEYS, refresh_models
 from tillhouse.plans.quality import assertions
 from tillhouse.plans.quality.rules import REFERENCE_RULES, ReferenceRule, known_always, known_once_loaded
+from tillhouse.plans.quality.scans import scan_changed_tables
 from tillhouse.plans.star.fact import refresh_star
-from tillhouse.plans.star.holds import hold_files
+from tillhouse.plans.star.holds import forget_holds, hold_files
 from tillhouse.session import small_table
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
-from tillhouse.sources.source_folder import validated_file_set
 from tillhouse.sources.warehouse import Warehouse
 
 INITIAL_LOAD_DATE = date(2026, 4, 6)
+MARTS_REFRESH_DATE = date(2026, 4, 4)
 WAREHOUSE_TABLES = (*(entity.curated_table for entity in ENTITIES), *MODEL_KEYS)
 
-_REVENUE_SCHEMA = "order_date date, region string, product_category string, total_revenue double, order_count bigint"
-
 
 def rebuild_warehouse(
-    warehouse: Warehouse, files: FileSet, contract: Contract, job: str, as_of: date, stop_on_failure: bool
+    warehouse: Warehouse, files: FileSet, contract: Contract, job: str, as_of: date | None, stop_on_failure: bool | None
 ) -> None:
-    """Replace the curated tables by the rows of ``files``, assert them, and rebuild the models."""
+    """Replace the curated tables by the rows of ``files``, assert them, and rebuild the models.
+
+    Nothing of the earlier state remains: stops and holds are lifted too.
+    """
+    stops = _stops(warehouse, stop_on_failure)
     load = replace_with_files(warehouse, files, contract)
+    forget_holds(warehouse)
     failures, _ = assertions.assert_tables(warehouse)
-    assertions.set_stopped_entities(warehouse, assertions.failed_entities(failures) if stop_on_failure else [])
-    finish_load(warehouse, load, job, _entity_runs(warehouse, load), failures, held_back=stop_on_failure)
+    assertions.set_stopped_entities(warehouse, assertions.failed_entities(failures) if stops else [])
+    links = load.files.select(assertions.table_run_id(warehouse).alias("run_id"), "validation_id", "source_file")
+    warehouse.table("run_files").append(links)
+    finish_load(warehouse, load, job, _entity_runs(warehouse, load), failures, held_back=stops)
     refresh_models(warehouse, as_of, all_marts=True)
 
 
+def _stops(warehouse: Warehouse, stop_on_failure: bool | None) -> bool:
+    return warehouse.is_lasting if stop_on_failure is None else stop_on_failure
+
+
 def _entity_runs(warehouse: Warehouse, load: Load) -> DataFrame:
     """The load as one run per entity, also for an entity without files."""
     every_entity = small_table(warehouse.spark, [(name,) for name in ENTITY_NAMES], "entity_type string")
@@ -72,7 +88,7 @@ def assert_load(warehouse: Warehouse, load: Load) -> tuple[DataFrame, DataFrame]
     loaded_now = load.files.selectExpr("source_file AS _source_file")
 
     def parents_for(rule: ReferenceRule) -> DataFrame:
-        candidates = matching(warehouse.history(rule.parent), load.rows[rule.entity], [rule.column])
+        candidates = history_of(warehouse, rule.parent, load.rows[rule.entity].select(rule.column))
         known = [known_always(lookup(candidates, loaded_now, ["_source_file"], "left_anti"), rule.parent)]
         if rule.parent in load.rows:
             known.append(known_once_loaded(load.rows[rule.parent], rule.parent))
@@ -85,34 +101,49 @@ def assert_load(warehouse: Warehouse, load: Load) -> tuple[DataFrame, DataFrame]
     return failing, assertions.record_failures(warehouse, failing, run_sizes)
 
 
-def carry_through(warehouse: Warehouse, files: FileSet, contract: Contract, as_of: date, stop_on_failure: bool) -> None:
+def carry_through(
+    warehouse: Warehouse, files: FileSet, contract: Contract, as_of: date | None, stop_on_failure: bool | None
+) -> None:
     """Load those of ``files`` that are waiting, assert them, and merge them into the models that they affect."""
+    stops = _stops(warehouse, stop_on_failure)
     load = append_waiting_files(warehouse, files, contract)
     _, failures = assert_load(warehouse, load)
-    stopped = [*assertions.stopped_entities(warehouse), *assertions.failed_entities(failures)]
-    assertions.set_stopped_entities(warehouse, stopped if stop_on_failure else [])
-    finish_load(warehouse, load, "delta_refresh", file_runs(load), failures, held_back=stop_on_failure)
+    stopped = [*assertions.stopped_entities(warehouse), *assertions.failed_entities(failures)] if stops else []
+    assertions.set_stopped_entities(warehouse, stopped)
+    finish_load(warehouse, load, "delta_refresh", file_runs(load), failures, held_back=stops)
     refresh_models(warehouse, as_of)
 
 
-def _revenue_totals(warehouse: Warehouse) -> DataFrame:
-    nothing = small_table(warehouse.spark, [], _REVENUE_SCHEMA)
-    return warehouse.read("mart_revenue").select(nothing.columns) if warehouse.table("mart_revenue").exists else nothing
+def run_each_file(warehouse: Warehouse, files: FileSet, contract: Contract) -> tuple[Load, DataFrame]:
+    """Load and assert the waiting files, and hold back those that fail. Returns the load and its failing rows."""
+    load = append_waiting_files(warehouse, files, contract)
+    failing, failures = assert_load(warehouse, load)
+    failing = failing.withColumnRenamed("_source_file", "source_file")
+    if load.rows:
+        hold_files(warehouse, failing)
+    finish_load(warehouse, load, "delta_run", file_runs(load), failures, held_back=True)
+    return load, failing
+
+
+def _starting_mart(warehouse: Warehouse, as_of: date | None) -> DataFrame:
+    """The revenue mart before a refresh. A warehouse without a star schema gets one from its history first."""
+    if not warehouse.table("mart_revenue").exists or not warehouse.table("fact_orders").exists:
+        refresh_models(warehouse, as_of)
+    return stored_revenue_mart(warehouse)
 
 
 def initial_load(
     spark: SparkSession,
     folder: str,
     as_of: date = INITIAL_LOAD_DATE,
-    stop_on_failure: bool = False,
+    stop_on_failure: bool | None = None,
     contract_version: int = CONTRACT_IN_FORCE,
 ) -> DataFrame:
     """Build the warehouse from nothing but the inbox, and count the rows of each table."""
     warehouse = Warehouse.open(spark, folder, imported=())
     contract = warehouse.source.contract(contract_version)
     admit_files(warehouse, warehouse.source.inbox(), contract, "backfill")
-    files = validated_file_set(with_partition_values(routed_files(warehouse, warehouse.read("validated_notices"))))
-    rebuild_warehouse(warehouse, files, contract, "initial_load", as_of, stop_on_failure)
+    rebuild_warehouse(warehouse, admitted_files(warehouse), contract, "initial_load", as_of, stop_on_failure)
     return union_all(
         warehouse.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name in WAREHOUSE_TABLES
@@ -123,56 +154,90 @@ def initial_load(
 def full_refresh(
     spark: SparkSession,
     folder: str,
-    as_of: date = REPORTING_DATE,
-    stop_on_failure: bool = False,
+    as_of: date | None = None,
+    stop_on_failure: bool | None = None,
     contract_version: int = CONTRACT_IN_FORCE,
 ) -> DataFrame:
-    """Rebuild all tables from all validated and archived files, and return the revenue mart."""
+    """Rebuild all tables from all validated and archived files, and return the revenue mart.
+
+    If an entity is stopped, which is logged and shows in ``stopped_entities``, that is the earlier mart or none.
+    """
     warehouse = Warehouse.open(spark, folder, imported=())
     files = validated_files(warehouse, with_archive=True)
     contract = warehouse.source.contract(contract_version)
     rebuild_warehouse(warehouse, files, contract, "full_refresh", as_of, stop_on_failure)
-    return warehouse.read("mart_revenue")
+    return stored_revenue_mart(warehouse)
 
 
 def delta_refresh(
     spark: SparkSession,
     folder: str,
-    as_of: date = REPORTING_DATE,
-    stop_on_failure: bool = False,
+    as_of: date | None = None,
+    stop_on_failure: bool | None = None,
     contract_version: int = CONTRACT_IN_FORCE,
 ) -> DataFrame:
-    """Carry the waiting files through to the revenue mart, and list the mart rows that changed.
+    """Carry the waiting files through to the revenue mart, and list the mart rows that changed."""
+    warehouse = Warehouse.open(spark, folder)
+    before = _starting_mart(warehouse, as_of)
+    contract = warehouse.source.contract(contract_version)
+    carry_through(warehouse, validated_files(warehouse), contract, as_of, stop_on_failure)
+    return revenue_changes(before, stored_revenue_mart(warehouse))
 
-    With ``stop_on_failure``, an entity that fails an assertion stays stopped, and its models stale,
-    until a run without it lets them catch up.
+
+def inbox_to_mart_refresh(
+    spark: SparkSession,
+    folder: str,
+    as_of: date | None = None,
+    check_dates: bool = True,
+    contract_version: int = CONTRACT_IN_FORCE,
+) -> DataFrame:
+    """Carry new inbox files through the gate into all marts, and list the revenue rows that changed.
+
+    A faulty file is quarantined and raises an alert; with ``check_dates``, so is one whose date format has drifted.
+    A file that fails an assertion is loaded but held back from the models. Churn is scored and quality scanned anew.
     """
     warehouse = Warehouse.open(spark, folder)
-    if not warehouse.table("fact_orders").exists:
-        refresh_models(warehouse, as_of)
-    before = _revenue_totals(warehouse)
     contract = warehouse.source.contract(contract_version)
+    before = _starting_mart(warehouse, as_of)
+    admit_files(warehouse, warehouse.source.inbox(), contract, "scheduled", check_dates=check_dates)
+    raise_alerts(warehouse, gate_records(warehouse))
+    run_each_file(warehouse, admitted_files(warehouse), contract)
+    refresh_models(warehouse, as_of, all_marts=True)
+    scan_changed_tables(warehouse, contract, warehouse.reporting_day(as_of))
+    return revenue_changes(before, stored_revenue_mart(warehouse))
+
+
+def all_marts_refresh(
+    spark: SparkSession,
+    folder: str,
+    as_of: date | None = None,
+    stop_on_failure: bool | None = None,
+    contract_version: int = CONTRACT_IN_FORCE,
+) -> DataFrame:
+    """Load the waiting files, update all five marts, churn scores and quality scans, and show where customers stand.
+
+    A newcomer has no ``old_segment``, and a customer who has dropped out has nothing else. Without ``as_of``, the
+    marts move on to ``MARTS_REFRESH_DATE`` unless they are past it.
+    """
+    warehouse = Warehouse.open(spark, folder)
+    contract, segments = warehouse.source.contract(contract_version), warehouse.table("mart_customer_segments")
+    refresh_models(warehouse, None, all_marts=True)
+    before = segments.read().selectExpr("customer_id", "rfm_segment AS old_segment")
+
+    as_of = as_of or max(MARTS_REFRESH_DATE, warehouse.reporting_day(None))
     carry_through(warehouse, validated_files(warehouse), contract, as_of, stop_on_failure)
-    return differences(before, _revenue_totals(warehouse), MART_KEY).selectExpr(
-        *MART_KEY,
-        "CASE change WHEN 'insert' THEN 'added' WHEN 'delete' THEN 'removed' ELSE 'changed' END AS change",
-        "previous.total_revenue AS old_revenue",
-        "if(change = 'delete', NULL, total_revenue) AS new_revenue",
-        "previous.order_count AS old_order_count",
-        "if(change = 'delete', NULL, order_count) AS new_order_count",
-    )
+    scan_changed_tables(warehouse, contract, as_of)
+    risks = warehouse.read("mart_customer_retention").select("customer_id", "is_active_90d", "churn_risk_score")
+    after = segments.read().select("customer_id", "rfm_segment", *RFM_SCORES, *RFM_SCORES.values())
+    return before.join(after.join(risks, "customer_id"), "customer_id", "full")
 
 
 def delta_run_outcomes(
-    spark: SparkSession, folder: str, as_of: date = REPORTING_DATE, contract_version: int = CONTRACT_IN_FORCE
+    spark: SparkSession, folder: str, as_of: date | None = None, contract_version: int = CONTRACT_IN_FORCE
 ) -> DataFrame:
     """Load and assert each waiting file as its own run; only the successful ones reach the star schema."""
     warehouse = Warehouse.open(spark, folder)
-    load = append_waiting_files(warehouse, validated_files(warehouse), warehouse.source.contract(contract_version))
-    failing, failures = assert_load(warehouse, load)
-    failing = failing.withColumnRenamed("_source_file", "source_file")
-    hold_files(warehouse, failing)
-    finish_load(warehouse, load, "delta_run", file_runs(load), failures, held_back=True)
+    load, failing = run_each_file(warehouse, validated_files(warehouse), warehouse.source.contract(contract_version))
     if not assertions.stopped_entities(warehouse):
         refresh_star(warehouse, as_of)
 

@@ -11,9 +11,11 @@ from tillhouse.entities import CUSTOMERS, PRODUCTS, REPORTING_DATE, Entity
 from tillhouse.functions.measures import band
 from tillhouse.functions.times import date_id, midnight
 from tillhouse.operators.history import ARRIVAL_ORDER, IS_DELETE, SOURCE_TIME, latest
+from tillhouse.operators.joins import filter_for
 from tillhouse.operators.versions import VersionIndex, build_versions
+from tillhouse.plans.curated.lookups import history_of
 from tillhouse.plans.curated.monthly import MERGE_FROM, merge_by_month
-from tillhouse.plans.star.holds import HistoryBacklog, released_rows
+from tillhouse.plans.star.holds import HistoryBacklog, released_rows, without_held
 from tillhouse.session import broadcast_if_small
 from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -64,8 +66,8 @@ class Dimension:
         versions = build_versions(states, id_column, list(self.tracked), details)
         return versions.select(F.xxhash64(id_column, "valid_from").alias(self.key_column), "*")
 
-    def index(self, versions: DataFrame) -> VersionIndex:
-        return VersionIndex(versions, self.entity.id_column, [self.key_column, *self.reported])
+    def index(self, versions: DataFrame, is_stored: bool = False) -> VersionIndex:
+        return VersionIndex(versions, self.entity.id_column, [self.key_column, *self.reported], is_stored)
 
     @property
     def span_columns(self) -> list[str]:
@@ -110,22 +112,22 @@ PRODUCT_DIMENSION = Dimension(
 VERSIONED_DIMENSIONS = (CUSTOMER_DIMENSION, PRODUCT_DIMENSION)
 
 
-def refresh_dimension(warehouse: Warehouse, dimension: Dimension, as_of: date = REPORTING_DATE) -> DataFrame:
+def refresh_dimension(warehouse: Warehouse, dimension: Dimension, as_of: date | None = None) -> DataFrame:
     """Bring the stored dimension up to date with the history, and return it.
 
     Only the ids with new rows are versioned again, from their whole history, so rows may come in any
     order.
     """
     table, entity = warehouse.table(dimension.table), dimension.entity
+    as_of = warehouse.reporting_day(as_of)
     settings = {"as_of": as_of.toordinal()} if dimension.ages else {}
     backlog = HistoryBacklog(warehouse, table, [entity], **settings)
-    history = released_rows(warehouse, entity)
     if backlog.needs_rebuild:
-        table.overwrite(dimension.build(history, as_of), backlog.marks)
+        table.overwrite(dimension.build(released_rows(warehouse, entity), as_of), backlog.marks)
     elif arrivals := backlog.arrivals():
         touched = broadcast_if_small(arrivals[entity].select(entity.id_column).distinct())
-        versions = dimension.build(history.join(touched, entity.id_column, "left_semi"), as_of)
-        table.merge(versions, touched, backlog.marks)
+        versions = dimension.build(without_held(warehouse, history_of(warehouse, entity, touched)), as_of)
+        table.merge(versions, touched, backlog.marks, filter_for(touched))
     return table.read()
 
 
@@ -147,7 +149,7 @@ def merge_later_rows(
     """
     states = dimension.states(batch, as_of)
     touched = broadcast_if_small(batch.select(dimension.entity.id_column).distinct())
-    earlier = table.read(F.col("valid_from") < midnight(start), among=touched)
+    earlier = table.read(F.col("valid_from") < midnight(start)).join(touched, touched.columns, "left_semi")
     was_open = F.col("valid_to").isNull() | (F.col("valid_to") >= midnight(start))
     standing = earlier.where(was_open).withColumn("deleted", F.lit(False)).select(states.columns)
 
@@ -161,7 +163,7 @@ def merge_later_rows(
     table.merge(earlier.where(~was_open).unionByName(derived.drop("first_from")), touched, marks)
 
 
-def dim_customer(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def dim_customer(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Build the customer dimension: a new version and key whenever the tier or the region changes."""
     return refresh_dimension(Warehouse.open(spark, folder), CUSTOMER_DIMENSION, as_of).drop("is_first")
 
@@ -178,8 +180,10 @@ def dim_customer_merge(
     warehouse = Warehouse.open(spark, folder)
     table = warehouse.table(CUSTOMER_DIMENSION.table)
     merge_by_month(
+        warehouse,
         table,
-        released_rows(warehouse, CUSTOMERS),
+        CUSTOMERS,
+        released_rows,
         since,
         build=lambda history: CUSTOMER_DIMENSION.build(history, as_of),
         merge=lambda batch, start, marks: merge_later_rows(table, CUSTOMER_DIMENSION, batch, start, as_of, marks),

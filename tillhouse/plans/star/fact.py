@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, REPORTING_DATE
+from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS
 from tillhouse.functions.measures import band
-from tillhouse.functions.times import date_id, midnight
+from tillhouse.functions.times import date_id, midnight, month_of
 from tillhouse.operators.history import current_rows
-from tillhouse.operators.joins import lookup, matching, union_all
+from tillhouse.operators.joins import lookup, rows_for, union_all
+from tillhouse.plans.curated.lookups import history_of
 from tillhouse.plans.star.dates import refresh_dates
 from tillhouse.plans.star.dimensions import (
     CUSTOMER_DIMENSION,
@@ -20,7 +21,7 @@ from tillhouse.plans.star.dimensions import (
     current_versions,
     refresh_dimension,
 )
-from tillhouse.plans.star.holds import Histories, HistoryBacklog, released_history
+from tillhouse.plans.star.holds import Histories, HistoryBacklog, released_history, without_held
 from tillhouse.session import broadcast_if_small, materialize, run_together
 from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -58,18 +59,23 @@ def current_items(item_history: DataFrame) -> DataFrame:
     )
 
 
-def build_fact(history: Histories, versions: Versions, dates: DataFrame | None = None) -> DataFrame:
+def build_fact(
+    history: Histories, versions: Versions, dates: DataFrame | None = None, are_stored: bool = False
+) -> DataFrame:
     """One row per current item of a current order. A version that cannot be found leaves nulls.
 
-    Date ids are looked up in the spine ``dates`` or, without one, computed.
+    Date ids are looked up in the spine ``dates`` or, without one, computed. Unless the ``versions`` ``are_stored``
+    already, they are written once.
     """
-    return _resolve(current_orders(history[ORDERS]), current_items(history[ORDER_ITEMS]), versions, dates)
+    return _resolve(current_orders(history[ORDERS]), current_items(history[ORDER_ITEMS]), versions, dates, are_stored)
 
 
-def _resolve(orders: DataFrame, items: DataFrame, versions: Versions, dates: DataFrame | None) -> DataFrame:
+def _resolve(
+    orders: DataFrame, items: DataFrame, versions: Versions, dates: DataFrame | None, are_stored: bool
+) -> DataFrame:
     """Customers and dates are resolved per order, before the orders multiply into lines."""
     customers, products = run_together(
-        orders.sparkSession, lambda dimension: dimension.index(versions[dimension]), VERSIONED_DIMENSIONS
+        orders.sparkSession, lambda dimension: dimension.index(versions[dimension], are_stored), VERSIONED_DIMENSIONS
     )
     lines = lookup(items, _with_date_id(customers.join_as_of(orders, "order_date"), dates), ["order_id"], "inner")
     return products.join_as_of(lines, "order_date").select(
@@ -112,29 +118,39 @@ def current_fact(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_fact(
-    fact: Table,
-    history: Histories,
+    warehouse: Warehouse,
     arrivals: Histories,
     versions: Versions,
     dates: DataFrame | None = None,
     marks: Marks | None = None,
 ) -> None:
-    """Apply ``arrivals`` to the stored fact. ``history``, ``versions`` and ``dates`` already include them.
+    """Apply ``arrivals`` to the stored fact. The history, ``versions`` and ``dates`` already include them.
 
-    Only the items that they can affect are built again. The rest of the history and of the dimensions is filtered
-    away as it is scanned.
+    Only the items that they can affect are built again, from the rows of just those items and their orders. Their
+    old lines are sought in the months that those orders have ever been dated in, which the calendar bounds.
     """
-    affected = broadcast_if_small(_affected_items(fact, history, arrivals, versions))
-    items = materialize(current_items(history[ORDER_ITEMS].join(affected, "order_item_id", "left_semi")))
-    orders = materialize(current_orders(matching(history[ORDERS], items, ["order_id"])))
+    affected = broadcast_if_small(_affected_items(warehouse, arrivals, versions))
+    item_rows = materialize(history_of(warehouse, ORDER_ITEMS, affected))
+    order_rows = materialize(history_of(warehouse, ORDERS, item_rows.select("order_id")))
     needed = {
-        CUSTOMER_DIMENSION: matching(versions[CUSTOMER_DIMENSION], orders, ["customer_id"]),
-        PRODUCT_DIMENSION: matching(versions[PRODUCT_DIMENSION], items, ["product_id"]),
+        CUSTOMER_DIMENSION: rows_for(versions[CUSTOMER_DIMENSION], order_rows.select("customer_id")),
+        PRODUCT_DIMENSION: rows_for(versions[PRODUCT_DIMENSION], item_rows.select("product_id")),
     }
-    fact.merge(_resolve(orders, items, needed, dates), affected, marks)
+    orders, items = without_held(warehouse, order_rows), without_held(warehouse, item_rows)
+    lines = _resolve(current_orders(orders), current_items(items), needed, dates, are_stored=True)
+    months = order_rows.select(F.collect_set(month_of("order_date"))).first()[0]
+    in_months = F.col("order_month").isin(months) | F.isnull("order_month")
+    warehouse.table("fact_orders").merge(lines, affected, marks, in_months)
 
 
-def _affected_items(fact: Table, history: Histories, arrivals: Histories, versions: Versions) -> DataFrame:
+def changed_sales(changes: DataFrame) -> DataFrame:
+    """Of the differences that a merge made to the fact, those that concern more than keys and labels."""
+    same_sale = " AND ".join(f"{column} <=> previous.{column}" for column in SALE_COLUMNS)
+    return changes.where(f"NOT (change = 'update' AND {same_sale})")
+
+
+def _affected_items(warehouse: Warehouse, arrivals: Histories, versions: Versions) -> DataFrame:
+    fact = warehouse.table("fact_orders")
     found = [
         _ordered_since_change(fact, arrivals[dimension.entity], versions[dimension], dimension.entity.id_column)
         for dimension in VERSIONED_DIMENSIONS
@@ -144,8 +160,7 @@ def _affected_items(fact: Table, history: Histories, arrivals: Histories, versio
         found.append(arrivals[ORDER_ITEMS])
     if ORDERS in arrivals:
         # Taken from the history, since an item that was waiting for its order is not in the fact.
-        orders = broadcast_if_small(arrivals[ORDERS].select("order_id").distinct())
-        found.append(history[ORDER_ITEMS].join(orders, "order_id", "left_semi"))
+        found.append(history_of(warehouse, ORDER_ITEMS, arrivals[ORDERS].select("order_id")))
     return union_all(rows.select("order_item_id") for rows in found).dropna().distinct()
 
 
@@ -160,32 +175,32 @@ def _ordered_since_change(fact: Table, arrived: DataFrame, versions: DataFrame,
         arrived.dropna(subset=id_column)
         .groupBy(id_column)
         .agg(F.min("_loaded_at").alias("since"))
-        .join(matching(first_versions, arrived, [id_column]), id_column, "left")
+        .join(rows_for(first_versions, arrived.select(id_column)), id_column, "left")
         .selectExpr(id_column, "if(valid_from < since, since, NULL) AS since")
     )
-    lines = fact.read(among=changed.select(id_column))
+    first_month = changed.selectExpr("if(count(since) = count(*), trunc(min(since), 'month'), NULL)").first()[0]
+    lines = fact.read(F.col("order_month") >= first_month if first_month else None)
     return lines.join(changed, id_column).where("since IS NULL OR order_date >= since")
 
 
-def refresh_dimensions(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> Versions:
+def refresh_dimensions(warehouse: Warehouse, as_of: date | None = None) -> Versions:
     """Bring the stored customer and product dimensions up to date, side by side."""
     stored = run_together(warehouse.spark, lambda each: refresh_dimension(warehouse, each, as_of), VERSIONED_DIMENSIONS)
     return dict(zip(VERSIONED_DIMENSIONS, stored))
 
 
-def refresh_star(warehouse: Warehouse, as_of: date = REPORTING_DATE) -> None:
+def refresh_star(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Bring the dimensions and the fact up to date. A table whose entities got no rows is left alone."""
     fact = warehouse.table("fact_orders")
     backlog = HistoryBacklog(warehouse, fact, ENTITIES)
-    history = released_history(warehouse)
     versions, dates = refresh_dimensions(warehouse, as_of), refresh_dates(warehouse)
     if backlog.needs_rebuild:
-        fact.overwrite(build_fact(history, versions, dates), backlog.marks)
+        fact.overwrite(build_fact(released_history(warehouse), versions, dates, are_stored=True), backlog.marks)
     elif not backlog.is_clear:
-        merge_fact(fact, history, backlog.arrivals(), versions, dates, backlog.marks)
+        merge_fact(warehouse, backlog.arrivals(), versions, dates, backlog.marks)
 
 
-def fact_orders(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def fact_orders(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Build the dimensions and the order-line fact, and return the fact."""
     warehouse = Warehouse.open(spark, folder)
     refresh_star(warehouse, as_of)
@@ -193,7 +208,7 @@ def fact_orders(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE)
 
 
 def fact_orders_merge(
-    spark: SparkSession, folder: str, since: date = FACT_MERGE_FROM, as_of: date = REPORTING_DATE
+    spark: SparkSession, folder: str, since: date = FACT_MERGE_FROM, as_of: date | None = None
 ) -> DataFrame:
     """Upsert the fact as it stood at ``since`` with all later loads, and list the sales that changed."""
     warehouse = Warehouse.open(spark, folder)
@@ -206,7 +221,5 @@ def fact_orders_merge(
         fact.overwrite(build_fact(earlier, versions), {start_mark: fact.version + 1})
 
     arrivals = {entity: rows.where(is_later) for entity, rows in history.items()}
-    merge_fact(fact, history, arrivals, refresh_dimensions(warehouse, as_of))
-    changes = fact.last_write()
-    same_sale = " AND ".join(f"{column} <=> previous.{column}" for column in SALE_COLUMNS)
-    return changes.where(f"NOT (change = 'update' AND {same_sale})").select("order_item_id", "change", *SALE_COLUMNS)
+    merge_fact(warehouse, arrivals, refresh_dimensions(warehouse, as_of))
+    return changed_sales(fact.last_write()).select("order_item_id", "change", *SALE_COLUMNS)

@@ -33,10 +33,25 @@ def release_files(warehouse: Warehouse, files: DataFrame) -> None:
     held.merge(held.read().limit(0), files.select("source_file").distinct())
 
 
+def forget_holds(warehouse: Warehouse) -> None:
+    held = warehouse.table("held_files")
+    if held.version:
+        held.overwrite(held.seed)
+
+
+def without_held(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    held = warehouse.table("held_files")
+    return rows.join(held.read(), F.expr(_FROM_FILE), "left_anti") if held.version else rows
+
+
+def rows_of_files(warehouse: Warehouse, entity: Entity, files: DataFrame) -> DataFrame:
+    """An entity's history rows from the files with these ``source_file`` values, held or not."""
+    return warehouse.history(entity).join(files.select("source_file"), F.expr(_FROM_FILE), "left_semi")
+
+
 def released_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """An entity's history without the rows of held files."""
-    history, held = warehouse.history(entity), warehouse.table("held_files")
-    return history.join(held.read(), F.expr(_FROM_FILE), "left_anti") if held.version else history
+    return without_held(warehouse, warehouse.history(entity))
 
 
 def released_history(warehouse: Warehouse) -> Histories:
@@ -46,11 +61,13 @@ def released_history(warehouse: Warehouse) -> Histories:
 class HistoryBacklog(Backlog):
     """What a model has yet to take in of some entities' released history."""
 
-    def __init__(self, warehouse: Warehouse, model: Table, entities: Sequence[Entity], **settings: int):
+    def __init__(
+        self, warehouse: Warehouse, model: Table, entities: Sequence[Entity], prefix: str = "", **settings: int
+    ):
         self._warehouse = warehouse
         self._entities = entities
         names = [*(entity.curated_table for entity in entities), "held_files"]
-        super().__init__(model, [warehouse.table(name) for name in names], **settings)
+        super().__init__(model, [warehouse.table(name) for name in names], prefix, **settings)
 
     def arrivals(self) -> Histories:
         """The rows that were appended, held or released since, for the entities that have any."""
@@ -59,8 +76,7 @@ class HistoryBacklog(Backlog):
         for entity in self._entities:
             parts = [self.changes(self._warehouse.table(entity.curated_table))]
             if moved is not None:
-                files = moved.where(F.col("entity_type") == entity.name)
-                parts.append(self._warehouse.history(entity).join(files, F.expr(_FROM_FILE), "left_semi"))
+                parts.append(rows_of_files(self._warehouse, entity, moved))
             if parts := [part for part in parts if part is not None]:
                 found[entity] = union_all(parts)
         return found

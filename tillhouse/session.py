@@ -28,8 +28,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# So many ids at most are looked up by a filter rather than a join.
+FILTER_VALUES = 256
+
 # Used where the session does not set them.
 CLUSTER_DEFAULTS = {
+    # Of a longer list, Parquet would use only the least and the greatest value to skip rows.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(FILTER_VALUES),
     # Split a hot key before its task takes five times as long as the others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.table import Kind, Table
+from tillhouse.sources.table import Table
 
 
 class Backlog:
@@ -12,20 +12,20 @@ class Backlog:
 
     Write ``target`` with :attr:`marks` to clear the backlog. A job that stops before that finds the
     same changes again, and one that stops after it finds none. ``settings`` are numbers that the
-    whole table depends on, such as its reporting day.
+    whole table depends on, such as its reporting day. A ``prefix`` keeps apart the marks of different jobs.
 
     Take the backlog before reading the sources. Rows that another job adds in between are then taken in twice,
     which is harmless, rather than never.
     """
 
-    def __init__(self, target: Table, sources: Sequence[Table], **settings: int):
-        self._seen = target.marks
-        self.marks = {**{source.name: source.version for source in sources}, **settings}
-        is_known = settings.items() <= self._seen.items() and all(source.name in self._seen for source in sources)
-        kinds = {kind for source in sources for kind in source.kinds_since(self._seen.get(source.name, 0))}
-        self.needs_rebuild = not is_known or bool(kinds & {Kind.OVERWRITE, Kind.REPLACE})
-        self.is_clear = is_known and kinds <= {Kind.COMPACT}
+    def __init__(self, target: Table, sources: Sequence[Table], prefix: str = "", **settings: float):
+        stored = target.marks
+        self._seen = {source.name: stored.get(prefix + source.name, 0) for source in sources}
+        self.marks = {**{prefix + source.name: source.version for source in sources}, **settings}
+        is_known = settings.items() <= stored.items() and self.marks.keys() <= stored.keys()
+        self.needs_rebuild = not is_known or any(source.entry.reset_at > self._seen[source.name] for source in sources)
+        self.is_clear = is_known and all(source.entry.changed_at <= self._seen[source.name] for source in sources)
 
     def changes(self, source: Table) -> DataFrame | None:
         """The rows appended to or merged into ``source`` since, or ``None``."""
-        return source.changes_since(self._seen.get(source.name, 0))
+        return source.changes_since(self._seen[source.name])

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITY_NAMES
 from tillhouse.functions.casts import SPARK_TYPES
 
 
@@ -27,9 +26,8 @@ class Contract:
     entities: Mapping[str, Sequence[ContractColumn]]
 
     def __post_init__(self) -> None:
-        missing = [name for name in ENTITY_NAMES if not self.entities.get(name)]
-        if missing:
-            raise ValueError(f"contract version {self.version} has no columns for {', '.join(missing)}")
+        if not any(self.entities.values()):
+            raise ValueError(f"contract version {self.version} has no columns")
         types = {column.data_type for columns in self.entities.values() for column in columns}
         if unknown := sorted(types - SPARK_TYPES.keys()):
             raise ValueError(f"contract version {self.version} has unknown types: {', '.join(unknown)}")
@@ -61,10 +59,10 @@ class Contract:
         return cls(version, entities)
 
     def columns(self, entity: str, load_type: str = "delta") -> list[ContractColumn]:
-        return [c for c in self.entities[entity] if load_type == "delta" or not c.is_delta]
+        return [c for c in self.entities.get(entity, ()) if load_type == "delta" or not c.is_delta]
 
     def expected_names(self) -> Column:
-        """The column names for a row's ``entity_type`` and ``load_type``."""
+        """The column names for a row's ``entity_type`` and ``load_type``; null if the contract lacks the entity."""
         return self._per_file_kind(lambda columns: [c.name for c in columns], "array<string>")
 
     def columns_of_type(self, data_types: Sequence[str]) -> Column:
@@ -84,7 +82,8 @@ class Contract:
         """Look a value up in a map that the optimizer folds to a constant, so no join is needed."""
         values = {
             f"{entity}/{load_type}": value(self.columns(entity, load_type))
-            for entity in self.entities
+            for entity, columns in self.entities.items()
+            if columns
             for load_type in ("full", "delta")
         }
         constant = F.from_json(F.lit(json.dumps(values)), f"map<string, {of_type}>")

@@ -4,10 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import in_pieces, split_files
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.loose_files import fetch_files, spread
+from tillhouse.session import broadcast_if_small, materialize
+from tillhouse.sources.loose_files import fetch_files, fetch_ranges, spread
 
 LARGE_FILE_BYTES = 4 * 2**20
 LINES_PER_PIECE = 2_000
@@ -32,7 +34,7 @@ class FileSet:
     @property
     def listing(self) -> DataFrame:
         parts = [part for part in (self.packed, self.loose) if part is not None]
-        return union_all(part.drop("content", "location", "origin") for part in parts)
+        return union_all(part.drop("content", "location") for part in parts)
 
     def read(self) -> DataFrame:
         """The listing with each file's bytes in ``content``."""
@@ -43,6 +45,11 @@ class FileSet:
             parts.append(fetch_files(self.loose, self.unreadable_ok).drop("location"))
         return union_all(parts)
 
+    def read_for_copying(self) -> DataFrame:
+        """As :meth:`read`, but a large loose file has only its ``origin``, from which it can be streamed."""
+        rest, large = self.large_loose_apart()
+        return rest.read() if large is None else union_all([rest.read(), large.withColumnRenamed("location", "origin")])
+
     def split(self) -> DataFrame:
         """The files split into lines, as by :func:`~tillhouse.functions.csv_text.split_files`.
 
@@ -50,12 +57,43 @@ class FileSet:
         """
         if not self.may_have_large_files:
             return split_files(self.read())
-        small, large = (split_files(self.where(f"size_bytes {side} {LARGE_FILE_BYTES}").read()) for side in ("<=", ">"))
-        return small.unionByName(in_pieces(large, LINES_PER_PIECE).hint("rebalance"))
+        parts = [split_files(self.where(~_is_large()).read())]
+        if self.packed is not None:
+            parts.append(in_pieces(split_files(self.packed.where(_is_large())), LINES_PER_PIECE).hint("rebalance"))
+        if (large := self.large_loose_apart()[1]) is not None:
+            parts.append(self.split_ranges(large))
+        return union_all(parts)
+
+    def large_loose_apart(self) -> tuple["FileSet", DataFrame | None]:
+        """The files that can be read as one row each, and the loose ones that are too large for that, if any."""
+        if self.loose is None or not self.may_have_large_files or not self.loose.where(_is_large()).count():
+            return self, None
+        return replace(self, loose=self.loose.where(~_is_large())), self.loose.where(_is_large())
+
+    def split_ranges(self, loose: DataFrame) -> DataFrame:
+        """Split loose files of any size range by range. Each row also gets what is true of its whole file."""
+        pieces = materialize(split_files(fetch_ranges(loose, LARGE_FILE_BYTES, self.unreadable_ok).drop("location")))
+        of_file = f"OVER (PARTITION BY {self.key})"
+        whole = {
+            "lines_before": f"sum(data_lines) OVER (PARTITION BY {self.key} ORDER BY range_start) - data_lines",
+            "data_lines": f"sum(data_lines) {of_file}",
+            "is_utf8": f"bool_and(is_utf8) {of_file}",
+            # By their names, a byte order mark comes before invalid bytes, and both before plain UTF-8.
+            "encoding": f"min(encoding) {of_file}",
+            "content_bytes": f"if(bool_and(content_bytes IS NOT NULL) {of_file}, size_bytes, NULL)",
+        }
+        facts = pieces.selectExpr(self.key, "range_start", *(f"{sql} AS {name}" for name, sql in whole.items()))
+        return pieces.drop(*whole).join(broadcast_if_small(facts), [self.key, "range_start"]).drop("range_start")
+
+    def stored(self) -> "FileSet":
+        """Set these packed files aside, with their sizes, so that reading them again does not scan all the others."""
+        if self.packed is None:
+            return self
+        return replace(self, packed=materialize(replace(self, loose=None).read()), needs_spreading=False)
 
     def measured(self) -> "FileSet":
         """Look once for large files, to spare each later :meth:`split` the search if there are none."""
-        return replace(self, may_have_large_files=self.listing.where(f"size_bytes > {LARGE_FILE_BYTES}").count() > 0)
+        return replace(self, may_have_large_files=self.listing.where(_is_large()).count() > 0)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "FileSet":
         """Apply a step that looks at the listing only."""
@@ -77,3 +115,7 @@ class FileSet:
         """These files and some loose ones, which take the place of any with the same key."""
         rest = self.without(loose.select(self.key))
         return replace(rest, loose=loose if rest.loose is None else union_all([rest.loose, loose]))
+
+
+def _is_large() -> Column:
+    return F.col("size_bytes") > LARGE_FILE_BYTES

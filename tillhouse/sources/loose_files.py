@@ -5,6 +5,7 @@ keep names and bytes exactly and to see every file, so tasks do this part throug
 """
 
 import hashlib
+import io
 import posixpath
 import re
 import shutil
@@ -12,6 +13,7 @@ import sys
 import time
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -29,11 +31,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_BATCH = 32 * 2**20
 LONGEST_NAME_BYTES = 255
+ENTRIES_PER_BATCH = 10_000
 
 _ARROW_SCHEMES = {"s3a": "s3"}
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?/(?P<path>.*)", re.DOTALL)
 _ENTRY_SCHEMA = "location string, name string, is_file boolean, size_bytes bigint, modified_ms bigint"
-_DRAFT_PREFIX = ".draft-"
 _file_systems: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
@@ -93,14 +95,37 @@ def fetch_files(files: DataFrame, unreadable_ok: bool = False) -> DataFrame:
     return spread(files, total_bytes // BYTES_PER_TASK).mapInArrow(fetch, _extended(files, "content binary"))
 
 
-def store_files(files: DataFrame) -> DataFrame:
+def fetch_ranges(files: DataFrame, range_bytes: int, unreadable_ok: bool = False) -> DataFrame:
+    """As :func:`fetch_files`, but in a row for about every ``range_bytes`` of a file, read by many tasks.
+
+    A row's ``content`` is the file's first line, and then the other lines that start in its range, which
+    ``range_start`` identifies. Only a single line has to fit in memory.
+    """
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (location, start) in enumerate(zip(batch["location"], batch["range_start"])):
+                try:
+                    contents = list(_read_range(*_resolve(location.as_py()), start.as_py(), range_bytes))
+                except OSError:
+                    if not unreadable_ok:
+                        raise
+                    contents = [None]
+                yield batch[row : row + len(contents)].append_column("content", pa.array(contents, pa.binary()))
+
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    ranges = files.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {range_bytes})) AS range_start")
+    return spread(ranges, total_bytes // BYTES_PER_TASK).mapInArrow(fetch, _extended(ranges, "content binary"))
+
+
+def store_files(files: DataFrame, drafts_folder: str) -> DataFrame:
     """Write each row's ``content`` to its ``location`` when the result is computed.
 
     A row without content is copied from its ``origin`` instead, bit by bit, whatever its size.
 
-    The result has ``duration_ms`` and ``error_message`` in place of the content, so a file that cannot
-    be written does not stop the others. A file appears whole or not at all, and one that is already
-    there is left untouched, which makes repeated and speculative tasks harmless.
+    The result has ``duration_ms`` and ``error_message`` in place of the content, so a file that cannot be written
+    does not stop the others, and ``stored_at``, which differs from the location if that held an unsafe name. A file
+    appears whole or not at all, by way of ``drafts_folder``, which makes repeated and speculative tasks harmless.
     """
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,17 +133,18 @@ def store_files(files: DataFrame) -> DataFrame:
             durations, errors = [], []
             for file in zip(batch["location"], batch["content"], batch["origin"]):
                 started = time.monotonic()
-                errors.append(_try_write(*(value.as_py() for value in file)))
+                errors.append(_try_write(*(value.as_py() for value in file), drafts_folder))
                 durations.append(round((time.monotonic() - started) * 1000))
             yield (
                 batch.drop_columns("content")
                 .append_column("duration_ms", pa.array(durations, pa.int64()))
                 .append_column("error_message", pa.array(errors, pa.string()))
+                .append_column("stored_at", pa.array(map(_safe_location, batch["location"].to_pylist()), pa.string()))
             )
 
     if "origin" not in files.columns:
         files = files.withColumn("origin", F.expr("string(NULL)"))
-    outcome = _extended(files.drop("content"), "duration_ms bigint, error_message string")
+    outcome = _extended(files.drop("content"), "duration_ms bigint, error_message string, stored_at string")
     return files.mapInArrow(store, outcome).drop("origin")
 
 
@@ -140,6 +166,11 @@ def _resolve(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return file_system, f"{base.rstrip('/')}/{_safe_path(parts['path'])}"
 
 
+def _safe_location(location: str) -> str:
+    parts = _LOCATION.fullmatch(location)
+    return location[: parts.start("path")] + _safe_path(parts["path"])
+
+
 def _safe_path(path: str) -> str:
     """Names come from storefronts. From one that would leave its folder, or cannot exist, the rest is hashed."""
     names = path.split("/")
@@ -153,19 +184,31 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for folder in batch["location"].to_pylist():
             file_system, path = _resolve(folder)
-            entries = [
-                {
-                    "location": f"{folder}/{entry.base_name}",
-                    "name": entry.base_name,
-                    "is_file": entry.is_file,
-                    "size_bytes": entry.size or 0,
-                    "modified_ms": (entry.mtime_ns or 0) // 1_000_000,
-                }
-                for entry in file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
-                if not entry.base_name.startswith(_DRAFT_PREFIX)
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+            listed = file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+            for entries in batched(listed, ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist([_described(folder, entry) for entry in entries])
+
+
+def _described(folder: str, entry: arrow_fs.FileInfo) -> dict:
+    return {
+        "location": f"{folder}/{entry.base_name}",
+        "name": entry.base_name,
+        "is_file": entry.is_file,
+        "size_bytes": entry.size or 0,
+        "modified_ms": (entry.mtime_ns or 0) // 1_000_000,
+    }
+
+
+def _read_range(file_system: arrow_fs.FileSystem, path: str, start: int, size: int) -> Iterator[bytes]:
+    """The first line and the lines that follow a line feed in the range; nothing for a later range without one."""
+    with io.BufferedReader(file_system.open_input_file(path)) as file:
+        file.seek(start)
+        _, line_feed, lines = file.read(size).partition(b"\n")
+        if line_feed:
+            lines += file.readline()
+        if line_feed or start == 0:
+            file.seek(0)
+            yield file.readline() + lines
 
 
 def _read(file_system: arrow_fs.FileSystem, path: str) -> bytes:
@@ -173,16 +216,16 @@ def _read(file_system: arrow_fs.FileSystem, path: str) -> bytes:
         return stream.readall()
 
 
-def _try_write(location: str, content: bytes | None, origin: str | None) -> str | None:
+def _try_write(location: str, content: bytes | None, origin: str | None, drafts_folder: str) -> str | None:
     """Write one file, and return what went wrong, if anything."""
     file_system, path = _resolve(location)
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
+    _, draft = _resolve(f"{drafts_folder}/{uuid.uuid4().hex}")
     try:
         if content is not None and _holds(file_system, path, content):
             return None
         with _open_input(content, origin) as source:
-            file_system.create_dir(folder)
+            file_system.create_dir(posixpath.dirname(path))
+            file_system.create_dir(posixpath.dirname(draft))
             with file_system.open_output_stream(draft, compression=None) as target:
                 shutil.copyfileobj(source, target)
         file_system.move(draft, path)

@@ -21,8 +21,6 @@ from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.loose_files import list_files
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 
-MAX_FILE_BYTES = 500 * 2**20
-
 # About the least that Spark gives one scan task.
 _SCAN_TASK_BYTES = 4 * 2**20
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -66,15 +64,21 @@ class SourceFolder:
         return inbox_file_set(_as_inbox(list_files(self.spark, self.path, "*/inbox/*")))
 
     def inbox_stream(self, files_per_batch: int) -> DataFrame:
-        """The inbox as a stream, whose batches :func:`inbox_file_set` takes."""
+        """The inbox as a stream, whose batches :func:`inbox_file_set` takes.
+
+        Of loose files, Spark passes over the empty and the hidden, and forgets what is a week older than the newest.
+        Only :meth:`inbox` shows those.
+        """
         if self.has("inbox_files"):
             return self.stream("inbox_files", files_per_batch)
-        return _as_inbox(self._listing_stream("*/inbox/*", files_per_batch))
+        return _as_inbox(self._listing_stream("*/inbox/*", files_per_batch, maxFileAge="7d"))
 
     def validated(self, load_type: str | None = None, day: date | None = None) -> FileSet:
-        """The files that passed a gate. Loose files outside the given partition are not even listed."""
+        """The files that passed a gate. Only the given partition is scanned or listed."""
         if self.has("validated_files"):
             packed = _with_raw_content(self.read("validated_files"))
+            for name, value in (("load_type", load_type), ("date", day)):
+                packed = packed.where(F.col("source_file").contains(f"/{name}={value}/")) if value else packed
             return FileSet("source_file", packed, needs_spreading=self._is_small("validated_files"))
         listing = list_files(self.spark, self.path, _validated_pattern(load_type, day))
         return validated_file_set(_as_validated(listing))
@@ -93,9 +97,9 @@ class SourceFolder:
         scan_tasks = self._folders.size_bytes(self._table_path(name)) / _SCAN_TASK_BYTES
         return scan_tasks < self.spark.sparkContext.defaultParallelism
 
-    def _listing_stream(self, pattern: str, files_per_batch: int) -> DataFrame:
+    def _listing_stream(self, pattern: str, files_per_batch: int, **options: str) -> DataFrame:
         """New loose files as a stream with the columns of ``list_files``. No content is read."""
-        reader = file_stream(self.spark, _LISTING_SCHEMA, files_per_batch).format("binaryFile")
+        reader = file_stream(self.spark, _LISTING_SCHEMA, files_per_batch).format("binaryFile").options(**options)
         return reader.load(f"{self.path}/{pattern}").selectExpr(
             f"substring_index(path, '/', -{pattern.count('/') + 1}) AS path",
             "path AS location",
@@ -126,15 +130,14 @@ def _validated_pattern(load_type: str | None = None, day: date | None = None) ->
 
 
 def _as_inbox(listing: DataFrame) -> DataFrame:
-    """A name that is dropped again gets a new id. An oversize file is rejected for its size, unread."""
+    """A name that is dropped again gets a new id."""
     return listing.select(
         F.xxhash64("path", "modified_at", "size_bytes").alias("file_id"),
         F.substring_index("path", "/", 1).alias("bucket_name"),
         F.substring_index("path", "/", -1).alias("filename"),
         F.col("modified_at").alias("arrived_at"),
         "size_bytes",
-        F.when(F.col("size_bytes") <= MAX_FILE_BYTES, F.col("location")).alias("location"),
-        F.col("location").alias("origin"),
+        "location",
     )
 
 

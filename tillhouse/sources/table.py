@@ -1,70 +1,62 @@
 """Parquet tables whose writes take effect all at once, or not at all.
 
-Plain Parquet offers no atomic append and no merge, and an overwrite destroys the old rows before the
-new ones exist. So every write goes to a new folder, and counts once a small log entry names it. A job
-that stops half-way leaves the table as it was, and no file is ever changed or removed. A table has
-one writer at a time.
+A plain Parquet append is not atomic, and an overwrite destroys the old rows before the new ones exist. So every
+write goes to a new folder, and is then published by a small entry that lists the table's folders. A job that stops
+half-way leaves the table as it was, and no file is ever changed or removed. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from enum import StrEnum, auto
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folders
-from tillhouse.operators.history import latest
 from tillhouse.operators.joins import differences, join_null_safe, not_yet_in, union_all
 
-# Later writes are folded into the table once there are this many, and they amount to this share of its size.
-# Rewriting thus costs a constant factor of what was changed.
-COMPACT_AFTER_WRITES = 16
-COMPACT_AT_SHARE = 0.25
+Marks = Mapping[str, float]
 
-Marks = Mapping[str, int]
-
-
-class Kind(StrEnum):
-    """What a write did to a table."""
-
-    OVERWRITE = auto()
-    REPLACE = auto()
-    APPEND = auto()
-    MERGE = auto()
-    COMPACT = auto()
-
-
-_HOLDS_WHOLE_TABLE = (Kind.OVERWRITE, Kind.COMPACT)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Small pages let a filter on the sort column skip all but a few rows.
+_SORTED_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored.
 
-    ``key`` identifies a row of a table that takes merges. ``partitions`` maps folder names to SQL
-    expressions. ``rebalance`` shuffles rows by partition first, which spares small files when every
-    task would otherwise write to every partition. Without ``compacts``, only an explicit call rewrites the table.
+    ``key`` identifies a row of a table that takes merges. ``partitions`` maps folder names to SQL expressions.
+    ``rebalance`` shuffles rows by partition first, which spares small files when every task would otherwise write
+    to every partition. Each file is sorted by the column ``order``, if there is one.
     """
 
     key: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = False
-    compacts: bool = True
+    order: str | None = None
 
 
 @dataclass(frozen=True)
-class _Write:
-    kind: Kind
-    folder: str
-    size_bytes: int
-    schema: dict
-    marks: dict[str, int]
-    replaces: str | None
+class Entry:
+    """A table as of one write.
+
+    ``seed_without`` lists the partitions of the seed that have been replaced, and is ``None`` once all are.
+    ``news`` is the folder with the rows that this write appended, or the differences that it merged.
+    ``changed_at`` is the last version that changed any row, and ``reset_at`` the last that did so without news.
+    """
+
+    folders: Sequence[str] = ()
+    columns: Sequence[dict] = ()
+    seed_without: Sequence[str] | None = ()
+    marks: Marks = field(default_factory=dict)
+    news: str | None = None
+    news_columns: Sequence[dict] = ()
+    changed_at: int = 0
+    reset_at: int = 0
 
 
 class Table:
@@ -74,173 +66,180 @@ class Table:
     They take effect together with the rows, so a restarted job knows exactly where to go on.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, layout: Layout = Layout(), seed: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), seed: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
+        self.log_folder = f"{path}/log"
         self.layout = layout
         self.seed = seed
         self._folders = Folders(spark, path)
-        self._writes: dict[int, _Write] = {}
+        self._version = self._folders.count(self.log_folder)
+        self._latest = (0, Entry())
 
     @property
     def version(self) -> int:
         """The number of writes so far."""
-        return self._folders.count(f"{self.path}/_log")
+        version = self._version
+        while self._folders.exists(self._entry_path(version + 1)):
+            version += 1
+        self._version = version
+        return version
 
     @property
-    def exists(self) -> bool:
-        return self.seed is not None or self.version > 0
+    def entry(self) -> Entry:
+        if self._latest[0] != (version := self.version):
+            self._latest = (version, self._read_entry(version))
+        return self._latest[1]
 
     @property
-    def marks(self) -> dict[str, int]:
-        version = self.version
-        return dict(self._entry(version).marks) if version else {}
+    def exists(self) -> bool:
+        return self.seed is not None or self.version > 0
 
     @property
-    def file_pattern(self) -> str:
-        """Matches the data files of all writes, for following an append-only table as a stream.
-
-        A write's files show when its Spark job has succeeded, a moment before its log entry does.
-        """
-        return f"{self.path}/write=*{'/*' * len(self.layout.partitions)}/part-*.parquet"
+    def marks(self) -> dict[str, float]:
+        return dict(self.entry.marks)
 
     @property
     def reads_seed(self) -> bool:
-        return self.seed is not None and not any(write.kind in _HOLDS_WHOLE_TABLE for write in self._live_writes())
+        return self.seed is not None and self.entry.seed_without is not None
 
-    def read(self, where: Column | str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows as of now; later writes do not show in the result.
-
-        ``where`` may use the partition names. ``among`` holds distinct values of some columns, and narrows the rows
-        down before merged changes are applied to them.
-        """
+    def read(self, where: Column | str | None = None) -> DataFrame:
+        """The table's rows as of now; later writes do not show in the result. ``where`` may name partitions."""
         if not self.exists:
             raise FileNotFoundError(f"the table {self.name} has not been built yet")
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
-
-        writes, key = self._live_writes(), self.layout.key
-        rows = narrowed(self._before_merges([write for write in writes if write.kind != Kind.MERGE]))
-        if merges := [write for write in writes if write.kind == Kind.MERGE]:
-            changes = self._scan(merges)
-            standing = narrowed(latest(changes, key, ["write"]).where("change <> 'delete'"))
-            untouched = join_null_safe(rows, changes.select(*key), key, "left_anti")
-            rows = union_all([untouched, self._with_partitions(standing.drop("change", "previous", "write"))])
+        entry, parts = self.entry, []
+        if self.reads_seed:
+            parts.append(self._with_partitions(self.seed).where(~self._partition_path().isin(*entry.seed_without)))
+        if entry.folders:
+            parts.append(self._scan(entry.folders, entry.columns))
+        rows = union_all(parts)
         return (rows if where is None else rows.where(where)).drop(*self.layout.partitions)
 
     def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> Self:
         """Replace all rows and all marks."""
-        return self._write(Kind.OVERWRITE, rows, marks or {})
-
-    def replace_partitions(self, which: str, rows: DataFrame) -> Self:
-        """Replace the partitions that match the SQL condition ``which`` by ``rows``; the others are not rewritten."""
-        self._require_no_key()
-        return self._write(Kind.REPLACE, rows, self.marks, which)
+        folder, columns = self._write(rows, self.layout)
+        version = self.version + 1
+        return self._publish(Entry([folder], columns, None, marks or {}, changed_at=version, reset_at=version))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Self:
-        self._require_no_key()
-        return self._write(Kind.APPEND, rows, {**self.marks, **(marks or {})})._compact_if_due()
+        written = self._write(rows, self.layout)
+        return self._publish_news(_with_folder(self.entry, *written), *written, marks)
 
-    def append_new(self, rows: DataFrame, identity: Sequence[str]) -> Self:
-        """Add the rows whose ``identity`` no earlier write had, so that repeating it adds nothing."""
-        return self.append(not_yet_in(rows, self.read(), identity) if self.version else rows)
+    def append_new(self, rows: DataFrame, identity: Sequence[str], where: Column | None = None) -> Self:
+        """Add the rows whose ``identity`` is not stored yet. ``where`` narrows the search for it."""
+        return self.append(not_yet_in(rows, self.read(where), identity) if self.version else rows)
 
-    def merge(self, rows: DataFrame, scope: DataFrame, marks: Marks | None = None) -> Self:
+    def merge(self, rows: DataFrame, scope: DataFrame, marks: Marks | None = None, where: Column | None = None) -> Self:
         """Replace the stored rows that match ``scope``, values of some or all key columns, by ``rows``.
 
-        Only the inserts, updates and deletes that this amounts to are written, in the form of
-        :func:`~tillhouse.operators.joins.differences`.
+        ``where`` narrows the search for those. Only partitions in which a row changes or goes are written again.
         """
         if not self.exists:
             return self.overwrite(rows, marks)
-        changes = differences(self.read(among=scope), rows, self.layout.key)
-        return self._write(Kind.MERGE, changes, {**self.marks, **(marks or {})})._compact_if_due()
+        key = self.layout.key
+        before = join_null_safe(self.read(where), scope, scope.columns, "left_semi")
+        folder, columns = self._write(differences(before, rows, key), Layout())
+        changes = self._scan([folder], columns)
+
+        def apply(stored: DataFrame) -> DataFrame:
+            untouched = join_null_safe(stored, changes.select(*key), key, "left_anti")
+            return untouched.unionByName(changes.where("change <> 'delete'").drop("change", "previous"))
+
+        entry = self._rewrite(changes.where("change <> 'insert'").select(*key, "previous.*"), apply)
+        return self._publish_news(entry, folder, columns, marks)
+
+    def delete(self, condition: Column) -> Self:
+        """Remove rows. Only the partitions that hold any are written again."""
+        entry = self._rewrite(self.read(condition), lambda stored: stored.where(~condition.eqNullSafe(True)))
+        version = self.version + 1
+        return self._publish(replace(entry, news=None, changed_at=version, reset_at=version))
 
     def compact(self) -> Self:
         """Rewrite the same rows as one folder, which makes reading cheaper."""
-        return self._write(Kind.COMPACT, self.read(), self.marks)
+        folder, columns = self._write(self.read(), self.layout)
+        return self._publish(replace(self.entry, folders=[folder], columns=columns, seed_without=None, news=None))
 
     def changes_since(self, version: int) -> DataFrame | None:
-        """What appends or merges wrote after ``version``, or ``None`` if there were none."""
-        writes = [write for write in self._writes_since(version) if write.kind in (Kind.APPEND, Kind.MERGE)]
-        return self._scan(writes).drop("write", *self.layout.partitions) if writes else None
+        """The news of all writes after ``version``, or ``None`` if there are none."""
+        return self.changes_in(range(version + 1, self.version + 1))
 
-    def last_write(self) -> DataFrame:
-        """What the append or merge that was just made wrote."""
-        version = self.version
-        return self.changes_since(version - 2 if self._entry(version).kind == Kind.COMPACT else version - 1)
+    def changes_in(self, versions: Sequence[int]) -> DataFrame | None:
+        entries = [entry for entry in map(self._read_entry, versions) if entry.news]
+        if not entries:
+            return None
+        columns = _all_columns(*(entry.news_columns for entry in entries))
+        return self._scan([entry.news for entry in entries], columns).drop(*self.layout.partitions)
 
-    def kinds_since(self, version: int) -> set[Kind]:
-        return {write.kind for write in self._writes_since(version)}
+    def last_write(self) -> DataFrame:
+        """The news of the append or merge that was just made."""
+        return self.changes_since(self.version - 1)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which the table's rows no longer depend on."""
-        used = {"_log", *(write.folder for write in self._live_writes())}
+        used = {"log", *(folder.partition("/")[0] for folder in self.entry.folders)}
         return [f"{self.path}/{name}" for name in self._folders.names(self.path) if name not in used]
 
-    def _write(self, kind: Kind, rows: DataFrame, marks: Marks, replaces: str | None = None) -> Self:
-        version = self.version + 1
-        folder = f"write={version:010d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.path}/{folder}"
-        partitions = [] if kind == Kind.MERGE else list(self.layout.partitions)
-        if partitions:
-            rows = self._with_partitions(rows)
-            rows = rows.hint("rebalance", *partitions) if self.layout.rebalance else rows
-        rows.write.parquet(target, partitionBy=partitions)
-        write = _Write(kind, folder, self._folders.size_bytes(target), rows.schema.jsonValue(), dict(marks), replaces)
-        self._folders.publish_text(self._entry_path(version), json.dumps(asdict(write)), f"{target}/_entry")
-        self._writes[version] = write
+    def _rewrite(self, outdated: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Entry:
+        """Pass the partitions that hold ``outdated`` rows through ``change``, into a folder that takes their place."""
+        path = self._partition_path()
+        touched = {row[0] for row in self._with_partitions(outdated).select(path).distinct().collect()}
+        written = self._write(change(self.read(path.isin(*touched))), self.layout)
+
+        entry = self.entry
+        folders = entry.folders
+        for depth in range(len(self.layout.partitions)):
+            folders = [part for folder in folders for part in self._one_level_down(folder, depth)]
+        kept = [folder for folder in folders if folder.partition("/")[2] not in touched]
+        seed_without = sorted({*entry.seed_without, *touched}) if self.reads_seed else None
+        return _with_folder(replace(entry, folders=kept, seed_without=seed_without), *written)
+
+    def _one_level_down(self, folder: str, depth: int) -> list[str]:
+        if folder.count("/") > depth:
+            return [folder]
+        return [f"{folder}/{name}" for name in self._folders.names(f"{self.path}/{folder}") if "=" in name]
+
+    def _write(self, rows: DataFrame, layout: Layout) -> tuple[str, list[dict]]:
+        folder = f"write={self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        rows = self._with_partitions(rows) if layout.partitions else rows
+        rows = rows.hint("rebalance", *layout.partitions) if layout.rebalance else rows
+        rows = rows.sortWithinPartitions(*layout.partitions, layout.order) if layout.order else rows
+        writer = rows.write.options(**_SORTED_OPTIONS) if layout.order else rows.write
+        writer.parquet(f"{self.path}/{folder}", partitionBy=list(layout.partitions))
+        return folder, rows.schema.jsonValue()["fields"]
+
+    def _publish_news(self, entry: Entry, folder: str, columns: Sequence[dict], marks: Marks | None) -> Self:
+        marks, version = {**entry.marks, **(marks or {})}, self.version + 1
+        return self._publish(replace(entry, marks=marks, news=folder, news_columns=columns, changed_at=version))
+
+    def _publish(self, entry: Entry) -> Self:
+        draft = f"{self.path}/{entry.folders[-1]}/_entry"
+        self._folders.publish_text(self._entry_path(self.version + 1), json.dumps(asdict(entry)), draft)
         return self
 
-    def _before_merges(self, writes: Sequence[_Write]) -> DataFrame:
-        parts = [self._with_partitions(self.seed)] if self.reads_seed else []
-        starts = [at for at, write in enumerate(writes) if at == 0 or write.replaces]
-        for start, end in pairwise([*starts, len(writes)]):
-            if replaced := writes[start].replaces:
-                parts = [part.where(f"({replaced}) IS NOT TRUE") for part in parts]
-            parts.append(self._scan(writes[start:end]).drop("write"))
-        return union_all(parts)
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        """Read folders together, with every column that any has, and its name in ``write``."""
-        columns = {column["name"]: column for write in writes for column in write.schema["fields"]}
-        schema = StructType.fromJson({"fields": list(columns.values())}).add("write", "string")
+    def _scan(self, folders: Sequence[str], columns: Sequence[dict]) -> DataFrame:
+        schema = StructType.fromJson({"fields": columns}).add("write", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.layout.partitions.items()))
 
-    def _require_no_key(self) -> None:
-        if self.layout.key:
-            raise ValueError(f"the table {self.name} has a key, and takes only merges and overwrites")
-
-    def _compact_if_due(self) -> Self:
-        writes = self._live_writes() if self.layout.compacts else []
-        later = [write.size_bytes for write in writes if write.kind not in _HOLDS_WHOLE_TABLE]
-        total = sum(write.size_bytes for write in writes)
-        return self.compact() if len(later) >= COMPACT_AFTER_WRITES and sum(later) >= COMPACT_AT_SHARE * total else self
-
-    def _live_writes(self) -> list[_Write]:
-        """The last write that held the whole table, and all after it."""
-        writes = []
-        for version in range(self.version, 0, -1):
-            writes.append(self._entry(version))
-            if writes[-1].kind in _HOLDS_WHOLE_TABLE:
-                break
-        return writes[::-1]
-
-    def _writes_since(self, version: int) -> list[_Write]:
-        return [self._entry(later) for later in range(version + 1, self.version + 1)]
-
-    def _entry(self, version: int) -> _Write:
-        if version not in self._writes:
-            self._writes[version] = _Write(**json.loads(self._folders.read_text(self._entry_path(version))))
-        return self._writes[version]
+    def _partition_path(self) -> Column:
+        """The folders of a row's partition, as Spark names them."""
+        names = [f"'{name}=' || ifnull(string({name}), '{_NULL_PARTITION}')" for name in self.layout.partitions]
+        return F.concat_ws("/", *map(F.expr, names))
+
+    def _read_entry(self, version: int) -> Entry:
+        return Entry(**json.loads(self._folders.read_text(self._entry_path(version))))
 
     def _entry_path(self, version: int) -> str:
-        return f"{self.path}/_log/{version:010d}.json"
+        return f"{self.log_folder}/{version:010d}.json"
+
+
+def _with_folder(entry: Entry, folder: str, columns: Sequence[dict]) -> Entry:
+    return replace(entry, folders=[*entry.folders, folder], columns=_all_columns(entry.columns, columns))
+
+
+def _all_columns(*lists: Sequence[dict]) -> list[dict]:
+    return list({column["name"]: column for columns in lists for column in columns}.values())

@@ -5,6 +5,7 @@
     warehouse.json          names the source folder
     tables/NAME/            curated tables, star schema, marts and logs
     buckets/BUCKET/         validated/, quarantine/ and archive/ files
+    drafts/                 files on their way into the buckets
     tasks/                  JSON payloads of the task batches
     streams/NAME/           progress of the streaming jobs
 """
@@ -18,7 +19,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, ENTITY_NAMES, Entity
+from tillhouse.entities import ENTITIES, ENTITY_NAMES, REPORTING_DATE, Entity
 from tillhouse.folders import Folders
 from tillhouse.operators.joins import union_all
 from tillhouse.session import configure, shared_folder, small_table
@@ -28,7 +29,8 @@ from tillhouse.sources.table import Layout, Table
 
 log = logging.getLogger(__name__)
 
-_CURATED = Layout(partitions={"load_kind": "load_type", "load_month": "trunc(_loaded_at, 'month')"}, compacts=False)
+_CURATED = Layout(partitions={"load_kind": "load_type", "load_month": "trunc(_loaded_at, 'month')"})
+_BY_ORDER_MONTH = {"order_month": "trunc(order_date, 'month')"}
 
 # Tables that are not listed here have neither a key nor partitions.
 LAYOUTS = {
@@ -37,14 +39,13 @@ LAYOUTS = {
     "routing_log": Layout(partitions={"log_date": "date(routed_at)"}),
     "batch_log": Layout(partitions={"log_date": "date(batch_timestamp)"}),
     "held_files": Layout(key=("source_file",)),
-    "current_orders": Layout(key=("order_id",)),
-    "dim_customer": Layout(key=("customer_id", "valid_from")),
-    "dim_product": Layout(key=("product_id", "valid_from")),
-    "fact_orders": Layout(
-        key=("order_item_id",), partitions={"order_month": "trunc(order_date, 'month')"}, rebalance=True
-    ),
-    "mart_revenue": Layout(key=("order_date", "region", "product_category")),
-    "delta_latency": Layout(key=("validation_id",)),
+    "current_orders": Layout(("order_id",), _BY_ORDER_MONTH, rebalance=True),
+    "fact_orders": Layout(("order_item_id",), _BY_ORDER_MONTH, rebalance=True),
+    "mart_revenue": Layout(("order_date", "region", "product_category")),
+    # These keep the rows that are still expected to change apart from the rest, which a merge then leaves alone.
+    "dim_customer": Layout(("customer_id", "valid_from"), {"is_open": "int(is_current)"}, order="customer_id"),
+    "dim_product": Layout(("product_id", "valid_from"), {"is_open": "int(is_current)"}, order="product_id"),
+    "delta_latency": Layout(("validation_id",), {"is_open": "int(latency_seconds IS NULL)"}, order="validation_id"),
 }
 
 _SOURCE_NAMES = {entity.curated_table: entity.history_source for entity in ENTITIES}
@@ -53,9 +54,12 @@ _SOURCE_NAMES = {entity.curated_table: entity.history_source for entity in ENTIT
 class Warehouse:
     """Curated tables and logs start from the source's history and logs, which stay unchanged."""
 
-    def __init__(self, spark: SparkSession, root: str, source: str, imported: Sequence[str] = ENTITY_NAMES):
+    def __init__(
+        self, spark: SparkSession, root: str, source: str, imported: Sequence[str] = ENTITY_NAMES, lasting: bool = True
+    ):
         configure(spark)
         self.spark = spark
+        self.is_lasting = lasting
         self.source = SourceFolder(spark, source)
         self._folders = Folders(spark, root)
         self.root = self._folders.qualified(root)
@@ -85,11 +89,16 @@ class Warehouse:
             return cls(spark, folder, **json.loads(folders.read_text(marker)))
         root = f"{shared_folder(spark)}/working-copy-{date.today():%Y%m%d}-{uuid.uuid4().hex[:12]}"
         log.info("%s is not a warehouse; any output goes to the working copy %s", folder, root)
-        return cls(spark, root, folder, imported)
+        return cls(spark, root, folder, imported, lasting=False)
 
-    def table(self, name: str) -> Table:
+    def reporting_day(self, as_of: date | None) -> date:
+        """``as_of`` or, without one, the latest day that the stored models are made for, so none is wound back."""
+        stored = [self.table(name).marks.get("as_of") for name in ("dim_customer", "mart_customer_retention")]
+        return as_of or max((date.fromordinal(day) for day in stored if day), default=REPORTING_DATE)
+
+    def table(self, name: str, layout: Layout = Layout()) -> Table:
         if name not in self._tables:
-            layout = LAYOUTS.get(name, Layout())
+            layout = LAYOUTS.get(name, layout)
             self._tables[name] = Table(self.spark, f"{self.root}/tables/{name}", layout, self._seed(name))
         return self._tables[name]
 
@@ -109,14 +118,33 @@ class Warehouse:
     def history(self, entity: Entity) -> DataFrame:
         return self.read(entity.curated_table)
 
-    def log_stream(self, name: str, files_per_batch: int, schema: str | None = None) -> DataFrame:
-        """A log as a stream: the records in the source folder, and those that jobs write here.
+    def log_stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A log as a stream, whose batches :meth:`log_batch` turns into records. A record may come more than once.
 
-        A record may come more than once. ``schema`` is needed for a log that source folders do not have.
+        It carries the records in the source folder, and the numbers of the writes that jobs publish here. Following
+        the data files instead would also show writes that never came to count.
         """
-        reader = file_stream(self.spark, schema or SOURCE_SCHEMAS[name], files_per_batch)
-        own = reader.parquet(self.table(name).file_pattern)
-        return own.union(self.source.stream(name, files_per_batch)) if self.source.has(name) else own
+        entries = file_stream(self.spark, "value string", files_per_batch).text(f"{self.table(name).log_folder}/*")
+        parts = [entries.selectExpr(f"int(substring_index(_metadata.file_name, '.', 1)) AS {name}_version")]
+        if self.source.has(name):
+            parts.append(self.source.stream(name, files_per_batch).select(F.struct("*").alias(name)))
+        return union_all(parts)
+
+    def log_batch(self, name: str, batch: DataFrame) -> DataFrame | None:
+        """The records of a log in a micro-batch; ``None`` if there is nothing to read."""
+        table, parts = self.table(name), []
+        if table.version:
+            parts.append(table.changes_in([row[0] for row in batch.select(f"{name}_version").dropna().collect()]))
+        if name in batch.columns:
+            parts.append(batch.dropna(subset=name).select(f"{name}.*"))
+        elif name in SOURCE_SCHEMAS:
+            parts.append(self.source.read(name).limit(0))
+        parts = [part for part in parts if part is not None]
+        return union_all(parts) if parts else None
+
+    @property
+    def drafts_folder(self) -> str:
+        return f"{self.root}/drafts"
 
     def file_location(self, path: Column) -> Column:
         """Where the warehouse keeps a file, given its ``path`` from the bucket name on."""

@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, FILES_PER_BATCH, REPORTING_DATE, Entity
+from tillhouse.entities import CONTRACT_IN_FORCE, ENTITIES, FILES_PER_BATCH, Entity
 from tillhouse.functions.file_names import with_partition_values
 from tillhouse.operators.history import IS_DELETE, LOAD_COLUMNS
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.curated.loading import load_files
 from tillhouse.plans.curated.validated_area import routed_files
 from tillhouse.plans.intake.audit import file_records
-from tillhouse.plans.intake.routing import admit_files
+from tillhouse.plans.intake.routing import admit_files, undelivered_files
+from tillhouse.plans.marts.revenue import stored_revenue_mart
 from tillhouse.plans.models import refresh_models
 from tillhouse.plans.refresh import carry_through
 from tillhouse.session import small_table
@@ -23,20 +24,18 @@ from tillhouse.sources.source_folder import inbox_file_set, validated_file_set
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import run_stream
 
-_NOTICE_SCHEMA = "validation_id string, source_file string, file_id bigint, size_bytes bigint, arrived_at timestamp"
-
 
 def follow_validated_files(
     warehouse: Warehouse, name: str, handle: Callable[[FileSet], object], files_per_batch: int, every: str | None
 ) -> None:
     """Pass on, batch by batch, the source's validated files and those that the warehouse's own gate announces."""
     of_source = warehouse.source.validated_stream(files_per_batch)
-    notices = warehouse.log_stream("validated_notices", files_per_batch, _NOTICE_SCHEMA)
+    notices = warehouse.log_stream("validated_notices", files_per_batch)
 
     def take_in(batch: DataFrame, _: int) -> None:
-        files = validated_file_set(batch.where("file_id IS NULL").select(of_source.columns))
-        if warehouse.table("routing_log").version:
-            files = files.overlaid(routed_files(warehouse, batch.where("file_id IS NOT NULL")))
+        files = validated_file_set(batch.dropna(subset="source_file").select(of_source.columns))
+        if (announced := warehouse.log_batch("validated_notices", batch)) is not None:
+            files = files.overlaid(routed_files(warehouse, announced))
         handle(files.transform(with_partition_values))
 
     run_stream(warehouse, name, union_all([of_source, notices]), take_in, every)
@@ -64,17 +63,23 @@ def inbox_stream_gate(
 ) -> DataFrame:
     """Validate and route inbox files as they arrive, and return the validation log.
 
-    For a packed inbox, ``files_per_batch`` counts its Parquet files. Spark's file source does not
-    deliver loose files that are empty or hidden; a scheduled scan of the inbox picks those up.
+    Files are logged in tasks of at most ``files_per_batch``, however many a packed inbox delivers at once. Loose
+    files that Spark's file source passes over are found by listing the inbox.
     """
     warehouse = Warehouse.open(spark, folder)
     contract = warehouse.source.contract(contract_version)
 
     def admit(batch: DataFrame, _: int) -> None:
-        admit_files(warehouse, inbox_file_set(batch), contract, "stream")
+        admit_files(warehouse, inbox_file_set(batch), contract, "stream", files_per_batch)
+
+    def admit_overlooked() -> None:
+        if not warehouse.source.has("inbox_files"):
+            overlooked = undelivered_files(warehouse, warehouse.source.inbox())
+            if overlooked.listing.count():
+                admit_files(warehouse, overlooked, contract, "stream", files_per_batch)
 
     arrivals = warehouse.source.inbox_stream(files_per_batch)
-    run_stream(warehouse, "inbox_gate", arrivals, admit, every)
+    run_stream(warehouse, "inbox_gate", arrivals, admit, every, admit_overlooked)
     if not warehouse.table("validation_log").version:
         admit(small_table(spark, [], arrivals.schema), 0)
     return file_records(warehouse, contract_version).select(
@@ -101,8 +106,8 @@ def stream_delta_refresh(
     folder: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    as_of: date = REPORTING_DATE,
-    stop_on_failure: bool = False,
+    as_of: date | None = None,
+    stop_on_failure: bool | None = None,
     contract_version: int = CONTRACT_IN_FORCE,
 ) -> DataFrame:
     """Carry validated files through assertions and star schema into the revenue mart as they arrive."""
@@ -111,4 +116,4 @@ def stream_delta_refresh(
     refresh = partial(carry_through, warehouse, contract=contract, as_of=as_of, stop_on_failure=stop_on_failure)
     follow_validated_files(warehouse, "delta_refresh", refresh, files_per_batch, every)
     refresh_models(warehouse, as_of)
-    return warehouse.read("mart_revenue")
+    return stored_revenue_mart(warehouse)

@@ -4,30 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import FILES_PER_BATCH
-from tillhouse.functions.file_names import quarantine_path
 from tillhouse.functions.times import seconds_between
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import filter_for, matching, union_all
+from tillhouse.plans.intake.alerts import failure_alerts, raise_alerts
 from tillhouse.plans.operations.logs import HAS_LOADED, LATENCY_TARGET_SECONDS
-from tillhouse.session import broadcast_if_small, small_table
+from tillhouse.session import materialize
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import run_stream
 
 
-def failure_alerts(validation_log: DataFrame) -> DataFrame:
-    """An alert per FAIL record, with all that is needed to act on it without opening the file."""
-    return validation_log.where("validation_status = 'FAIL'").select(
-        "validation_id",
-        F.col("validation_timestamp").alias("failed_at"),
-        "filename",
-        "entity_type",
-        "failed_check",
-        "expected_value",
-        "actual_value",
-        F.concat_ws("/", "bucket_name", quarantine_path()).alias("quarantine_path"),
-    )
-
-
 def latency_events(validation_log: DataFrame, ingestion_log: DataFrame) -> DataFrame:
     """The two ends of a delta's wait, each a row of its own: ``accepted_at`` and ``loaded_at``."""
     accepted = validation_log.where("validation_status = 'PASS' AND load_type = 'delta'")
@@ -60,8 +46,10 @@ def merge_latencies(table: Table, events: DataFrame) -> None:
     if not table.exists:
         table.overwrite(latencies(events))
         return
-    touched = broadcast_if_small(events.select("validation_id").distinct())
-    table.merge(latencies(table.read(among=touched).select(events.columns).union(events)), touched)
+    touched = materialize(events.select("validation_id").distinct())
+    is_touched = filter_for(touched)
+    known = matching(table.read(is_touched), touched, touched.columns)
+    table.merge(latencies(known.select(events.columns).union(events)), touched, where=is_touched)
 
 
 def stream_failure_alerts(
@@ -71,12 +59,11 @@ def stream_failure_alerts(
     warehouse = Warehouse.open(spark, folder)
     table = warehouse.table("failure_alerts")
 
-    def raise_new(alerts: DataFrame, _: int) -> None:
-        table.append_new(alerts.distinct(), ["validation_id"])
+    def alert(batch: DataFrame, _: int) -> None:
+        raise_alerts(warehouse, warehouse.log_batch("validation_log", batch))
 
-    alerts = failure_alerts(warehouse.log_stream("validation_log", files_per_batch))
-    run_stream(warehouse, "failure_alerts", alerts, raise_new, every)
-    return table.read() if table.exists else small_table(spark, [], alerts.schema)
+    run_stream(warehouse, "failure_alerts", warehouse.log_stream("validation_log", files_per_batch), alert, every)
+    return table.read() if table.exists else failure_alerts(warehouse.read("validation_log").limit(0))
 
 
 def stream_delta_latency(
@@ -85,8 +72,12 @@ def stream_delta_latency(
     """Watch every accepted delta until it is loaded, and flag those that are late or still waiting."""
     warehouse = Warehouse.open(spark, folder)
     table = warehouse.table("delta_latency")
-    logs = (warehouse.log_stream(name, files_per_batch) for name in ("validation_log", "ingestion_log"))
-    events = latency_events(*logs)
-    run_stream(warehouse, "delta_latency", events, lambda batch, _: merge_latencies(table, batch), every)
-    watched = table.read() if table.exists else latencies(small_table(spark, [], events.schema))
+    logs = ("validation_log", "ingestion_log")
+
+    def watch(batch: DataFrame, _: int) -> None:
+        merge_latencies(table, latency_events(*(warehouse.log_batch(name, batch) for name in logs)))
+
+    records = union_all(warehouse.log_stream(name, files_per_batch) for name in logs)
+    run_stream(warehouse, "delta_latency", records, watch, every)
+    watched = table.read() if table.exists else latencies(latency_events(*map(warehouse.read, logs)).limit(0))
     return watched.dropna(subset="accepted_at").drop("accepted_at")

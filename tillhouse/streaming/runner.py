@@ -1,5 +1,6 @@
 """Running a stream against a warehouse."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame
 from tillhouse.session import configure, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
+SWEEP_SECONDS = 60
+
 
 def run_stream(
     warehouse: Warehouse,
@@ -14,18 +17,29 @@ def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
+    sweep: Callable[[], None] = lambda: None,
 ) -> None:
     """Pass each micro-batch and its number to ``handle``, going on from where ``name`` last stopped.
 
     The stream ends once it has caught up, unless ``every`` gives an interval such as ``30 seconds``.
-    A batch that was under way at a stop comes again with the same rows and number.
+    A batch that was under way at a stop comes again with the same rows and number. ``sweep`` looks for what the
+    stream cannot deliver. It runs between batches every ``SWEEP_SECONDS``, even if none come, and at the end.
     """
+    one_writer = threading.Lock()
 
     def each_batch(batch: DataFrame, number: int) -> None:
         configure(batch.sparkSession)
-        with scratch_scope():
+        with one_writer, scratch_scope():
             handle(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(each_batch).trigger(**trigger)
-    writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+    try:
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(SWEEP_SECONDS)
+            with one_writer, scratch_scope():
+                sweep()
+    finally:
+        query.stop()

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, FILES_PER_BATCH, ORDER_ITEMS, ORDERS, PRODUCTS, REPORTING_DATE, Entity
+from tillhouse.entities import CUSTOMERS, FILES_PER_BATCH, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.marts.revenue import refresh_revenue_mart
 from tillhouse.plans.star.dimensions import PRODUCT_DIMENSION, refresh_dimension
@@ -65,7 +65,7 @@ def stream_revenue_mart(
     folder: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Keep the fact and the revenue mart current from order and item changes, taking back corrections."""
     warehouse = Warehouse.open(spark, folder, imported=(CUSTOMERS.name, PRODUCTS.name))
