@@ -20,10 +20,12 @@ from tillhouse.llm.batches import flat_bytes, map_groups, slices, text_function
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.runtime import steps, store, utf8
 from tillhouse.llm.shingles import Similarity
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.history import first_rows
+from tillhouse.operators.joins import join_null_safe, lookup, union_all
 from tillhouse.session import broadcast_if_small
 
 BUCKET_ROWS = 2048
+BLOCK_ROWS = 2048
 BLOCK_BYTES = 4 * 2**20
 _MINIMUM_BYTES = 4
 
@@ -75,17 +77,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that :func:`near_duplicates` keeps, with all their columns. Of repeated rows, one stays."""
     verdicts = near_duplicates(documents, similarity, id_column=id_column, text_column=text_column)
-    dropped = verdicts.where("NOT kept").select(F.col(id_column).alias("id")).distinct()
+    ids = verdicts.groupBy(F.col(id_column).alias("id"), "kept").count()
+    unusual = broadcast_if_small(ids.where("NOT kept OR count > 1"))
     rows = documents.select(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.struct("*").alias("row")
     )
-    among_repeats = Window.partitionBy("id", "version").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return (
-        rows.join(broadcast_if_small(dropped), "id", "left_anti")
-        .withColumn("copy", F.row_number().over(among_repeats))
-        .where("copy = 1")
-        .select("row.*")
-    )
+    kept = join_null_safe(rows, unusual, ["id"], "left_anti")
+    if unusual.where("kept").count():
+        repeated = join_null_safe(rows, unusual.where("kept"), ["id"], "left_semi")
+        firsts = first_rows(repeated, ["id", "version"], [F.xxhash64(F.col("row").cast("string"))])
+        kept = kept.union(firsts.select(rows.columns))
+    return kept.select("row.*")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -200,7 +202,8 @@ def _cluster_members(
 
 
 def _block_count(block_bytes: int) -> Column:
-    return F.least(F.ceil(F.sum("n_bytes") / block_bytes), F.count("*"))
+    weight = F.greatest("n_bytes", F.lit(block_bytes / BLOCK_ROWS))
+    return F.least(F.ceil(F.sum(weight) / block_bytes), F.count("*"))
 
 
 def _confirmed_links(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

@@ -121,16 +121,16 @@ def apply_mix(
 ) -> DataFrame:
     """The mix itself: each document, with all its columns, as many times as ``plan`` takes it.
 
-    Rows that agree in id, text and source are one document here, which is taken as often as all of them together.
+    Rows that agree in id, text and source cannot be told apart, so each gets the rounded mean of their copies.
     """
     identity = ["doc_id", "fingerprint"]
-    wanted = plan.where("copies > 0").groupBy(*identity).agg(F.sum("copies").alias("copies"))
+    wanted = plan.groupBy(*identity).agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
     rows = documents.select(
         F.col(id_column).alias("doc_id"),
         _fingerprint(text_column, source_column).alias("fingerprint"),
         F.struct("*").alias("row"),
     )
-    taken = join_null_safe(rows, broadcast_if_small(wanted), identity, "inner").dropDuplicates(identity)
+    taken = join_null_safe(rows, broadcast_if_small(wanted), identity, "inner")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

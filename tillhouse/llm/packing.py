@@ -17,6 +17,7 @@ from tillhouse.llm.batches import bounds_of, cut_bytes, enumerate_runs, flat_byt
 from tillhouse.llm.pretokens import ID_TYPE, read_tokenizer, worker_encoder
 from tillhouse.llm.runtime import ship_library, store, valid_utf8
 from tillhouse.operators.ranking import with_position
+from tillhouse.session import broadcast_if_small
 
 SEQUENCE_TOKENS = 2048
 _ENCODING_SLICE_BYTES = 2 * 2**20
@@ -155,7 +156,7 @@ def pack_pieces(pieces: DataFrame, fit: BestFit = BestFit(), shard_pieces: int =
         .groupBy("shard")
         .applyInArrow(pack_shard, "address long, sequence_id long, offset long")
     )
-    return stored.join(places, "address").select("row.*", "sequence_id", "offset")
+    return stored.join(broadcast_if_small(places), "address").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
