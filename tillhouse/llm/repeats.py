@@ -5,29 +5,31 @@ by its content alone (its minimizer), so equal windows choose equal anchors. Con
 same one, and together form a *tile*. All occurrences of a window thus lie in tiles with one anchor, which makes
 the anchor a key by which the corpus's suffix array falls into independent parts:
 
-1. Tiles whose anchor occurs only once hold no repeat. Their bytes are never shuffled.
-2. Equal tiles are counted and go on as one.
+1. Tiles first travel as hashes. One whose anchor occurs only once holds no repeat, and if all tiles of an anchor are
+   equal, they are one repeat as a whole. The bytes of neither kind are fetched.
+2. Of the others, equal tiles are counted and go on as one.
 3. The tiles of an anchor meet in a suffix array, whose maximal repeats list all their occurrences.
 4. If an anchor has too many distinct tiles for one task, those are searched as texts in their own right, with longer
    anchors. At last the anchor is the whole window and has just one tile.
 """
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
-    GOLDEN_RATIO, eight_bytes, enumerate_runs, first_bytes, flat_bytes, hash_spans, map_groups, run_bounds,
-    text_function,
+    GOLDEN_RATIO, eight_bytes, enumerate_runs, first_bytes, flat_bytes, map_groups, run_bounds, text_function,
 )
 from tillhouse.llm.runtime import let, steps, store, utf8
 from tillhouse.llm.suffix_array import SuffixArray
 from tillhouse.operators.joins import lookup
+from tillhouse.session import broadcast_if_small
 
 MIN_REPEAT_BYTES = 200
 ANCHOR_TILES = 1024
@@ -35,6 +37,8 @@ ANCHOR_TILES = 1024
 # How many positions a window can choose its anchor from, at each depth of the search, as a share of its length.
 _CHOICE_SHARES = (0.64, 0.06, 0.0)
 _TILING_SLICE_BYTES = 2**16
+_LOW_HALF = 2**32 - 1
+_TILES_TYPE = "array<struct<anchor: long, content: long, offset: int, size: int>>"
 _FOUND_SCHEMA = "key binary, start long, length long, passage binary"
 
 # Turns the suffix array of some tiles into (tile, start, length, passage) rows.
@@ -56,11 +60,11 @@ def remove_repeats(
     """
     text = utf8(text_column)
     with steps() as keep:
-        found = _Search(min_bytes, anchor_tiles, _covered_spans).over(_keyed(documents, text))
-        merged = _merged(found.selectExpr("key", "start", "start + length AS end"), "key")
-        spans = keep(merged.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+        search = _Search(min_bytes, anchor_tiles, _covered_spans)
+        spans = keep(search.over(_keyed(documents, text), per_text=_joined_spans).dropDuplicates(["key"]))
 
-    rows = lookup(documents.select(_digest(text).alias("key"), F.struct("*").alias("row")), spans, ["key"])
+    rows = documents.select(_digest(text).alias("key"), F.struct("*").alias("row"))
+    rows = lookup(rows, broadcast_if_small(spans), ["key"])
     text, removed = utf8(f"row.`{text_column}`"), F.coalesce("spans", F.array())
     added = {
         "removed_spans": removed,
@@ -68,7 +72,7 @@ def remove_repeats(
         "kept_text": _without(text, removed, _next_character),
     }
     carried = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added]
-    return rows.select(*carried, *(value.alias(name) for name, value in added.items()))
+    return rows.withColumns(added).select(*carried, *added)
 
 
 def repeat_groups(
@@ -91,14 +95,7 @@ def repeat_groups(
         # Passages with one layout occur in the same texts, at the same distances from each other.
         layout = [F.bit_xor(F.xxhash64(F.lit(seed), "key", "shift")) for seed in range(2)]
         passages = placed.groupBy("passage", "origin", "length").agg(F.array(*layout).alias("layout"))
-        chains = _merged(
-            passages.selectExpr("layout", "passage", "origin AS start", "origin + length AS end"),
-            "layout",
-            F.min_by("passage", F.struct("start", "passage")).alias("passage"),
-        )
-        occurrences = placed.select("passage", "key", "start").join(
-            chains.selectExpr("passage", "end - start AS length"), "passage"
-        )
+        occurrences = placed.select("passage", "key", "start").join(_chained(passages), "passage")
         ids = documents.select(F.col(id_column).alias("id"), _digest(text).alias("key"))
         return keep(
             occurrences.join(ids, "key").select(
@@ -113,63 +110,59 @@ class _Search:
     anchor_tiles: int
     report: Report
 
-    def over(self, texts: DataFrame, depth: int = 0) -> DataFrame:
-        """What ``report`` finds in a table of ``key`` and ``text``, once for each key."""
-        occurrences, tiles = self._shared_tiles(texts, max(1, int(self.window * _CHOICE_SHARES[depth])))
+    def over(
+        self, texts: DataFrame, depth: int = 0, per_text: Callable[[DataFrame], DataFrame] = lambda found: found
+    ) -> DataFrame:
+        """What ``report`` finds in each row of a table of ``key`` and ``text``, under that key.
+
+        ``per_text`` may first condense the findings, which it gets under their row's ``number``.
+        """
+        tiled = store(self._tiled(texts, max(1, int(self.window * _CHOICE_SHARES[depth]))))
+        keys, every_tile = tiled.select("number", "key"), tiled.select("number", F.inline("tiles"))
+        anchors = every_tile.groupBy("anchor").agg(
+            F.count("*").alias("count"), (F.min("content") != F.max("content")).alias("is_varied")
+        )
+        shared = store(lookup(every_tile, anchors.where("count > 1").drop("count"), ["anchor"], "inner"))
+        shared = shared.withColumn("tile", _as_bytes("anchor", "content"))
+
+        varied = shared.where("is_varied")
+        inside = self._within(store(_distinct_tiles(varied, keys, texts)), depth).withColumnRenamed("key", "tile")
+        parts = varied.join(inside, "tile").selectExpr("number", "offset + start AS start", "length", "passage")
+        wholes = shared.where("NOT is_varied").select("number", "offset", "size", "tile")
+        return per_text(parts.union(wholes)).join(keys, "number").drop("number")
+
+    def _tiled(self, texts: DataFrame, choices: int) -> DataFrame:
+        tiling = partial(tile_texts, window=self.window, choices=choices)
+        tiles = text_function(texts.sparkSession, tiling, _TILES_TYPE, _TILING_SLICE_BYTES)("text")
+        return texts.select("key", tiles.alias("tiles")).withColumn("number", F.monotonically_increasing_id())
+
+    def _within(self, tiles: DataFrame, depth: int) -> DataFrame:
+        """The findings in distinct tiles."""
         crowded = store(tiles.groupBy("anchor").count().where(F.col("count") > self.anchor_tiles).select("anchor"))
         if depth + 1 == len(_CHOICE_SHARES) or not crowded.count():
-            found = self._scan(tiles)
-        else:
-            crowd = tiles.join(crowded, "anchor", "left_semi")
-            # Twice is as good as any number of times.
-            as_texts = crowd.unionByName(crowd.where("is_repeated")).select("key", "text")
-            found = self._scan(tiles.join(crowded, "anchor", "left_anti"))
-            found = found.unionByName(self.over(store(as_texts), depth + 1))
-        return occurrences.join(found.withColumnRenamed("key", "tile"), "tile").selectExpr(
-            "key", "offset + start AS start", "length", "passage"
-        )
-
-    def _shared_tiles(self, texts: DataFrame, choices: int) -> tuple[DataFrame, DataFrame]:
-        """Where the tiles with a repeated anchor lie, and each distinct one of them."""
-        window = self.window
-        tiling = text_function(
-            texts.sparkSession,
-            lambda batch: tile_texts(batch, window, choices),
-            "array<struct<anchor: long, offset: int, size: int>>",
-            _TILING_SLICE_BYTES,
-        )
-        with steps() as keep:
-            tiled = store(texts.select("key", tiling("text").alias("tiles"))).select("key", F.inline("tiles"))
-            repeated = store(tiled.groupBy("anchor").count().where("count > 1").select("anchor"))
-            wanted = store(tiled.join(repeated, "anchor", "left_semi").distinct())
-            cut = store(
-                texts.join(wanted, "key").selectExpr("key", "anchor", "offset", "substring(text, offset + 1, size) AS text")
-            ).withColumn("tile", _digest(F.col("text")))
-            distinct = cut.groupBy("anchor", "text").agg((F.count("*") > 1).alias("is_repeated"))
-            return (
-                keep(cut.select("key", "offset", "tile").distinct()),
-                keep(distinct.withColumn("key", _digest(F.col("text")))),
-            )
+            return self._scan(tiles)
+        # Twice is as good as any number of times.
+        copies = F.explode(F.array_repeat("text", F.col("is_repeated").cast("int") + 1))
+        crowd = store(tiles.join(crowded, "anchor", "left_semi").select("key", copies.alias("text")))
+        return self._scan(tiles.join(crowded, "anchor", "left_anti")).unionByName(self.over(crowd, depth + 1))
 
     def _scan(self, tiles: DataFrame) -> DataFrame:
         window, report = self.window, self.report
 
-        def scan(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        def scan(batch: pa.RecordBatch, _: np.ndarray) -> pa.RecordBatch:
+            tile, start = enumerate_runs(np.diff(flat_bytes(batch["text"])[1]) - window + 1)
             # A tile that is repeated as a whole is shown to be so by entering its longest suffix twice.
-            # The other suffixes matter only if its anchor has different tiles too.
-            has_company = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
-            windows = np.diff(flat_bytes(batch["text"])[1]) - window + 1
-            tile, start = enumerate_runs(np.where(has_company, windows, 1))
             again = np.flatnonzero(batch["is_repeated"])
             suffixes = SuffixArray.build(batch["text"], np.append(tile, again), np.append(start, np.zeros_like(again)))
             tile, start, length, passage = report(batch["text"], suffixes, window)
-            return pa.record_batch({"key": batch["key"].take(tile), "start": start, "length": length, "passage": passage})
+            key = batch["key"].take(tile)
+            return pa.record_batch({"key": key, "start": start, "length": length, "passage": passage})
 
         return map_groups(tiles, "anchor", scan, _FOUND_SCHEMA)
 
 
 def tile_texts(texts: pa.Array, window: int, choices: int) -> pa.Array:
-    """The tiles of each text: the hash of the ``anchor``, and the tile's ``offset`` and ``size``.
+    """The tiles of each text: hashes of the ``anchor`` and the whole ``content``, and the ``offset`` and ``size``.
 
     A window's anchor starts at the best of its first ``choices`` positions, the first on a tie, and is as long as
     the last of those positions allows.
@@ -178,7 +171,7 @@ def tile_texts(texts: pa.Array, window: int, choices: int) -> pa.Array:
     anchor_bytes = window - choices + 1
     # A position's rank goes above its number, so that a sliding minimum tells the best position too.
     best = first_bytes(eight_bytes(data)[:-1], anchor_bytes) * GOLDEN_RATIO
-    best &= np.uint64(0xFFFFFFFF00000000)
+    best &= _LOW_HALF << 32
     best |= np.arange(len(best), dtype=np.uint64)
     seen = 1
     while seen < choices:
@@ -192,9 +185,10 @@ def tile_texts(texts: pa.Array, window: int, choices: int) -> pa.Array:
     sizes = np.minimum(ends - 1 + window, bounds[text + 1]) - starts
     starts, text, sizes = (values[sizes >= window] for values in (starts, text, sizes))
 
-    positions = (best[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    positions = (best[starts] & _LOW_HALF).astype(np.int64)
     fields = {
-        "anchor": hash_spans(data, positions, np.full(len(positions), anchor_bytes)).view(np.int64),
+        "anchor": _hashes(data, positions, positions + anchor_bytes),
+        "content": _hashes(data, starts, starts + sizes),
         "offset": (starts - bounds[text]).astype(np.int32),
         "size": sizes.astype(np.int32),
     }
@@ -202,21 +196,22 @@ def tile_texts(texts: pa.Array, window: int, choices: int) -> pa.Array:
     return pa.ListArray.from_arrays(tile_bounds, pa.record_batch(fields).to_struct_array())
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    raw = data.tobytes()
+    hashes = [xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.array(hashes, np.uint64).view(np.int64)
+
+
 def _covered_spans(tiles: pa.Array, suffixes: SuffixArray, window: int):
     """The runs of bytes that the maximal repeats cover in each tile."""
     reach = np.zeros(len(suffixes.start), np.int64)
     for length, first, last in reversed(list(suffixes.maximal_repeats(window))):
         reach[first:last] = length
 
-    # The tiles are laid in a row with gaps between them, so that one running maximum merges the spans of all.
-    stride = np.diff(flat_bytes(tiles)[1]).max() + 1
-    starts = (suffixes.string * stride + suffixes.start)[reach > 0]
-    order = np.argsort(starts)
-    starts = starts[order]
-    ends = np.maximum.accumulate(starts + reach[reach > 0][order])
-    opens = starts > np.append(-1, ends[:-1])
-    starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    return starts // stride, starts % stride, ends - starts, pa.nulls(len(starts), pa.binary())
+    (covering,) = reach.nonzero()
+    starts = suffixes.start[covering]
+    tile, starts, ends = _merge(suffixes.string[covering], starts, starts + reach[covering])
+    return tile, starts, ends - starts, pa.nulls(len(tile), pa.binary())
 
 
 def _all_occurrences(tiles: pa.Array, suffixes: SuffixArray, window: int):
@@ -224,7 +219,7 @@ def _all_occurrences(tiles: pa.Array, suffixes: SuffixArray, window: int):
     lengths, firsts, lasts = np.array(list(suffixes.maximal_repeats(window)), np.int64).reshape(-1, 3).T
     strings = tiles.to_pylist()
     digests = [
-        hashlib.blake2b(strings[tile][start : start + length], digest_size=16).digest()
+        xxhash.xxh3_128_digest(strings[tile][start : start + length])
         for tile, start, length in zip(suffixes.string[firsts], suffixes.start[firsts], lengths)
     ]
     repeat, place = enumerate_runs(lasts - firsts)
@@ -232,24 +227,64 @@ def _all_occurrences(tiles: pa.Array, suffixes: SuffixArray, window: int):
     return suffixes.string[rows], suffixes.start[rows], lengths[repeat], pa.array(digests, pa.binary()).take(repeat)
 
 
+def _distinct_tiles(tiles: DataFrame, keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct tile with its ``text``, cut from any one of its occurrences."""
+    distinct = tiles.groupBy("anchor", "content").agg(
+        (F.count("*") > 1).alias("is_repeated"), *(F.first(name).alias(name) for name in ("number", "offset", "size"))
+    )
+    return texts.dropDuplicates(["key"]).join(distinct.join(keys, "number"), "key").select(
+        "anchor",
+        _as_bytes("anchor", "content").alias("key"),
+        "is_repeated",
+        F.substring("text", F.col("offset") + 1, F.col("size")).alias("text"),
+    )
+
+
+def _merge(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join each owner's spans where they touch or overlap. With the owner in the high bits, one pass does for all."""
+    starts, ends = np.sort(owners << 32 | starts), np.sort(owners << 32 | ends)
+    opens = starts > np.append(-1, ends[:-1])
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    return starts >> 32, starts & _LOW_HALF, ends & _LOW_HALF
+
+
+def _joined_spans(found: DataFrame) -> DataFrame:
+    """The ``spans`` that the findings cover in each text, whose length bounds their number."""
+
+    def join(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        starts = batch["start"].to_numpy()
+        text, starts, ends = _merge(enumerate_runs(np.diff(bounds))[0], starts, starts + batch["length"].to_numpy())
+        spans = pa.ListArray.from_arrays(run_bounds(text), pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+        return pa.record_batch({"number": batch["number"].take(bounds[:-1]), "spans": spans})
+
+    schema = "number long, spans array<struct<start: long, end: long>>"
+    return map_groups(found.select("number", "start", "length"), "number", join, schema, batch_rows=10_000)
+
+
+def _chained(passages: DataFrame) -> DataFrame:
+    """The first ``passage`` and the whole ``length`` of each chain of overlapping passages with one layout."""
+    in_order = Window.partitionBy("layout").orderBy("origin", "passage")
+    end = F.col("origin") + F.col("length")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("opens", F.col("origin") > reached)
+        .withColumn("chain", F.count_if("opens").over(in_order))
+        .groupBy("layout", "chain")
+        .agg(F.min(F.struct("origin", "passage")).alias("first"), F.max(end).alias("end"))
+        .selectExpr("first.passage", "end - first.origin AS length")
+    )
+
+
 def _keyed(documents: DataFrame, text: Column) -> DataFrame:
     return documents.select(_digest(text).alias("key"), text.alias("text"))
 
 
 def _digest(data: Column) -> Column:
-    return F.unhex(F.left(F.sha2(data, 256), F.lit(32)))
+    return _as_bytes(*(F.xxhash64(F.lit(seed), data) for seed in range(2)))
 
 
-def _merged(spans: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Join the spans from ``start`` to ``end`` that touch or overlap. One text's length bounds a key's spans."""
-    in_order = Window.partitionBy(key).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.col("start") > reached)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(key, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
-    )
+def _as_bytes(*integers: Column | str) -> Column:
+    return F.concat(*(F.lpad(F.unhex(F.hex(integer)), 8, F.lit(b"\0")) for integer in integers))
 
 
 def _without(data: Column, spans: Column, adjust: Callable[[Column, Column], Column]) -> Column:

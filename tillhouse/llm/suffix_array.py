@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tillhouse.llm.batches import flat_bytes
@@ -40,7 +41,9 @@ class SuffixArray:
         suffixes = sliding_window_view(padded, width, axis=1)[string, start]
         lengths = sizes[string] - start
         # Where padding makes two suffixes equal, the shorter is a prefix of the longer.
-        order = np.lexsort((lengths, suffixes.view(f"S{width}").ravel()))
+        keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(start), [None, pa.py_buffer(suffixes)])
+        by_bytes = [("bytes", "ascending"), ("length", "ascending")]
+        order = pc.sort_indices(pa.record_batch({"bytes": keys, "length": lengths}), by_bytes).to_numpy().view(np.int64)
 
         common = np.zeros(len(order), np.int64)
         for first in range(1, len(order), _ROWS_PER_COMPARISON):
