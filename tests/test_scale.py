@@ -13,6 +13,7 @@ from tillhouse import session
 from tillhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillhouse.plans.curated.loading import curate_orders, curated_delta_load
 from tillhouse.plans.curated.text_tables import external_table_scan
+from tillhouse.plans.intake.audit import check_and_log, gate_records, since_first_arrival
 from tillhouse.plans.intake.drift import format_drift_checks, row_format_errors
 from tillhouse.plans.intake.gate import check_files, filename_metadata
 from tillhouse.plans.marts.revenue import mart_revenue
@@ -99,6 +100,11 @@ def test_partition_and_time_filters_reach_the_scan(spark, awkward, plan_of):
     plan = plan_of(external_table_scan(spark, awkward, "delta", date(2026, 4, 2)))
     assert plan.count("FileScan") == plan.count("StringContains(source_file,/date=2026-04-02/)") > 0
 
+    warehouse = Warehouse.open(spark, awkward)
+    inbox = warehouse.source.inbox()
+    check_and_log(warehouse, inbox, warehouse.source.contract(1), "manual")
+    assert "GreaterThanOrEqual(arrived_at" in plan_of(gate_records(warehouse).where(since_first_arrival(inbox)))
+
 
 def test_reports_use_the_stored_tables_and_the_fact_is_pruned_by_month(spark, awkward, lasting, plan_of):
     folder = lasting(awkward)

@@ -101,9 +101,6 @@ def _not_loaded(listing: DataFrame, ledger: Table, in_scope: Column) -> DataFram
         return offered
     if not ledger.version:
         return offered.join(ledger.read(in_scope), offered.columns, "left_anti")
-    if ledger.reads_seed:
-        # A second load shows that more will follow, so the imported history is scanned one last time.
-        ledger.compact()
     return not_yet_in(offered, ledger.read(in_scope), offered.columns)
 
 
@@ -210,6 +207,9 @@ def _enter_as_loaded(warehouse: Warehouse, load: Load) -> None:
         if marks[entity.curated_table] > ledger.marks.get(entity.curated_table, 0) + 1
     ]
     ledger.append(union_all([done, *appended]).distinct(), marks)
+    if ledger.reads_seed and (warehouse.is_lasting or ledger.version > 1):
+        # More loads will follow, so the imported history is scanned one last time.
+        ledger.compact()
 
 
 def load_files(

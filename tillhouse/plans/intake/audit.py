@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import __version__
@@ -34,11 +34,20 @@ class Tally:
     failed: int
 
 
+def since_first_arrival(files: FileSet) -> Column:
+    """A filter for the log records that can concern ``files``: their own, and those of files that came later.
+
+    Logs are written in about the order of arrival, so a batch of new files skips nearly all of them.
+    """
+    first = files.listing.selectExpr("ifnull(unix_micros(min(arrived_at)), 0)").first()[0]
+    return F.col("arrived_at") >= F.timestamp_micros(F.lit(first))
+
+
 def unchecked_files(warehouse: Warehouse, files: FileSet, contract: Contract) -> FileSet:
     """Those of ``files`` that have no record under this contract. None is opened to find out."""
     if not warehouse.table("validation_log").version:
         return files
-    records = gate_records(warehouse).where(F.col("contract_version") == contract.version)
+    records = gate_records(warehouse).where(since_first_arrival(files)).where(f"contract_version = {contract.version}")
     return files.among(broadcast_if_small(not_yet_in(files.listing.select("file_id"), records, ["file_id"])))
 
 

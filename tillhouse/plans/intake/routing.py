@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CONTRACT_IN_FORCE, FILES_PER_BATCH
 from tillhouse.operators.joins import lookup, matching, not_yet_in
-from tillhouse.plans.intake.audit import check_and_log, file_records, gate_records
+from tillhouse.plans.intake.audit import check_and_log, file_records, gate_records, since_first_arrival
 from tillhouse.session import broadcast_if_small, materialize
 from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.contracts import Contract
@@ -82,8 +82,10 @@ def _unrouted_records(warehouse: Warehouse, files: FileSet) -> DataFrame:
     records = gate_records(warehouse)
     if not warehouse.table("routing_log").version:
         return with_superseded(matching(records, files.listing, ["file_id"]), records)
+    is_recent = since_first_arrival(files)
+    records = records.where(is_recent)
     checked = matching(records, materialize(files.listing.select("file_id")), ["file_id"])
-    unrouted = not_yet_in(checked, _delivered(warehouse), ["validation_id"])
+    unrouted = not_yet_in(checked, warehouse.read("routing_log").where(is_recent).where("success"), ["validation_id"])
     return with_superseded(unrouted, matching(records, unrouted, _PLACE))
 
 
