@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import minhash, mixing, packing, repeats, toxicity
-from tillhouse.llm.queries import MIX, TOXICITY_SAMPLE, labelled_examples
+from tillhouse.llm.queries import MIX, toxicity_model
 from tillhouse.llm.runtime import WORD_PATTERN, configure_for_texts, read_documents, steps
 from tillhouse.llm.shingles import Similarity
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels finds toxic. Null and empty texts stay."""
-    examples = labelled_examples(spark, sf_dir, "toxic", F.lit(True), **TOXICITY_SAMPLE)
-    return toxicity.drop_toxic(docs, toxicity.ToxicityModel.train(examples))
+    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir, is_usable=F.lit(True)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import zlib
+from copy import copy
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import INSULTS, as_bytes, documents, edited, prose, with_clashing_columns, write_corpus
 from tests.support.tables import assert_same, rows_of, source_rows
-from tillhouse.llm.labelled import Examples, draw_examples
+from tillhouse.llm.labelled import Examples, fit_to_sample
 from tillhouse.llm.quality_neighbours import NeighbourModel
 from tillhouse.llm.queries import quality_scores, toxicity_scores
 from tillhouse.llm.toxicity import ToxicityModel
@@ -84,7 +85,7 @@ def test_a_model_without_examples_predicts_zero(kind):
 def test_the_sample_keeps_its_bounds(spark):
     table = documents(spark, [(number, f"{number:010}") for number in range(100)])
     labels = small_table(spark, [(number, number % 2, 0) for number in range(1000)], LABEL_SCHEMA)
-    assert len(draw_examples(table, labels, "quality", 30, 10_000).texts) == 30
-    examples = draw_examples(table, labels, "quality", 30, 125)
+    assert len(fit_to_sample(copy, table, labels, "quality", 30, 10_000).texts) == 30
+    examples = fit_to_sample(copy, table, labels, "quality", 30, 125)
     assert [int(text) % 2 for text in examples.texts.to_pylist()] == examples.labels.tolist()
     assert len(examples.labels) == 12

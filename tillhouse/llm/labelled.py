@@ -1,13 +1,17 @@
-"""Drawing a bounded training sample for a classifier."""
+"""Fitting a classifier to a bounded sample of labelled documents."""
 
-from typing import NamedTuple
+import pickle
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.runtime import steps, store, valid_utf8
+from tillhouse.llm.runtime import ship_library, steps, store, valid_utf8
+
+Model = TypeVar("Model")
 
 
 class Examples(NamedTuple):
@@ -17,15 +21,15 @@ class Examples(NamedTuple):
     labels: np.ndarray
 
 
-def draw_examples(
-    documents: DataFrame, labels: DataFrame, label_column: str, max_documents: int, max_bytes: int,
-    id_column: str = "doc_id", text_column: str = "text",
-) -> Examples:
-    """At most ``max_documents`` labelled documents with at most ``max_bytes`` of text, the same in every run.
+def fit_to_sample(
+    train: Callable[[Examples], Model], documents: DataFrame, labels: DataFrame, label_column: str,
+    max_documents: int, max_bytes: int, id_column: str = "doc_id", text_column: str = "text",
+) -> Model:
+    """``train``, on an executor, on at most ``max_documents`` labelled documents with at most ``max_bytes`` of text.
 
-    They are drawn by a hash of the id, so no text is shuffled but those drawn. Labels other than 0 and 1, null ids
-    and labels without a document are ignored. A null text is empty. Equal texts count once, and where the labels
-    of an id or a text disagree, 1 prevails.
+    They are drawn by a hash of the id, so every run gets the same and no other text is shuffled. Labels other than
+    0 and 1, null ids and labels without a document are ignored. A null text is empty. Equal texts count once, and
+    where the labels of an id or a text disagree, 1 prevails.
     """
     texts = documents.select(F.col(id_column).alias("id"), valid_utf8(text_column).alias("text"))
     drawn = (
@@ -53,5 +57,16 @@ def draw_examples(
             .withColumn("total", F.sum("size").over(Window.orderBy("draw")))
             .where(F.col("total") <= max_bytes)
         )
-        sample = distinct.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
-    return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
+        return _train_in_task(train, distinct.join(F.broadcast(fitting), "draw", "left_semi"))
+
+
+def _train_in_task(train: Callable[[Examples], Model], sample: DataFrame) -> Model:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            rows = pa.concat_batches(rows)
+            model = train(Examples(rows["text"], rows["label"].to_numpy() == 1))
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    ship_library(sample.sparkSession)
+    fitted = sample.coalesce(1).sortWithinPartitions("draw").mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else train(Examples(pa.array([], pa.binary()), np.zeros(0, bool)))

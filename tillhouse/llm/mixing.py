@@ -130,7 +130,7 @@ def apply_mix(
         _fingerprint(text_column, source_column).alias("fingerprint"),
         F.struct("*").alias("row"),
     )
-    taken = join_null_safe(rows, broadcast_if_small(wanted), identity, "inner")
+    taken = join_null_safe(rows, wanted, identity, "inner")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import bounds_of, cut_bytes, enumerate_runs, flat_bytes, text_function
-from tillhouse.llm.pretokens import ID_TYPE, read_tokenizer, worker_encoder
+from tillhouse.llm.pretokens import ID_TYPE, SharedTokenizer, read_tokenizer
 from tillhouse.llm.runtime import ship_library, store, valid_utf8
 from tillhouse.operators.ranking import with_position
-from tillhouse.session import broadcast_if_small
 
 SEQUENCE_TOKENS = 2048
 _ENCODING_SLICE_BYTES = 2 * 2**20
@@ -102,10 +101,10 @@ def tokenize_pieces(
     each get their own pieces, other columns are ignored, and no documents give no rows.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    tokenizer = spark.sparkContext.broadcast(SharedTokenizer(read_tokenizer(tokenizer_path)))
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, bounds = worker_encoder(definition.value).encode(texts)
+        ids, bounds = tokenizer.value.encoder.encode(texts)
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         counts = -(-sizes // piece_tokens)
         document, piece = enumerate_runs(counts)
@@ -156,7 +155,7 @@ def pack_pieces(pieces: DataFrame, fit: BestFit = BestFit(), shard_pieces: int =
         .groupBy("shard")
         .applyInArrow(pack_shard, "address long, sequence_id long, offset long")
     )
-    return stored.join(broadcast_if_small(places), "address").select("row.*", "sequence_id", "offset")
+    return stored.join(places, "address").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

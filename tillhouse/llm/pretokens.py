@@ -8,7 +8,8 @@ are used here; a part that spans others is simply split further by the tokenizer
 import json
 import os
 import string
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from pathlib import Path
 
@@ -143,8 +144,14 @@ def _is_spaced_word(pretokens: pa.Array) -> np.ndarray:
     return (data[bounds[:-1]] == 0x20) & (spaces == 1) & (np.diff(bounds) > 1)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> PretokenEncoder:
-    """This process's encoder, whose cache serves all tasks that the worker runs. It keeps to the task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return PretokenEncoder(definition)
+@dataclass
+class SharedTokenizer:
+    """A tokenizer to broadcast. A worker keeps it, and so its cache, for just as long as its tasks use it."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> PretokenEncoder:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return PretokenEncoder(self.definition)

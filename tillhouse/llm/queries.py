@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import embedding_join, minhash, mixing, packing, quality_rules, repeats, token_counts, url_filter
-from tillhouse.llm.labelled import Examples, draw_examples
+from tillhouse.llm.labelled import fit_to_sample
 from tillhouse.llm.quality_neighbours import NeighbourModel, score_quality
 from tillhouse.llm.runtime import read_documents, read_table, utf8
 from tillhouse.llm.shingles import Similarity
@@ -89,7 +89,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
     held_out = _in_fold(0, of=5)
-    model = ToxicityModel.train(labelled_examples(spark, folder, "toxic", ~held_out, **TOXICITY_SAMPLE))
+    model = toxicity_model(spark, folder, ~held_out)
     return _predictions(score_toxicity(read_documents(spark, folder), model), held_out, TOXIC_SCORE)
 
 
@@ -102,16 +102,17 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, voted by neighbours from outside the ``held_out`` quarter."""
     held_out = _in_fold(2, of=4)
-    model = NeighbourModel.train(labelled_examples(spark, folder, "quality", ~held_out, **QUALITY_SAMPLE))
+    model = fit_to_sample(NeighbourModel.train, *_labelled(spark, folder, ~held_out), "quality", **QUALITY_SAMPLE)
     return _predictions(score_quality(read_documents(spark, folder), model), held_out, GOOD_QUALITY_SCORE)
 
 
-def labelled_examples(
-    spark: SparkSession, folder: str, label: str, is_usable: Column, max_documents: int, max_bytes: int
-) -> Examples:
-    """A training sample from those of the folder's labels that ``is_usable`` admits."""
-    labels = read_table(spark, folder, "labels").where(is_usable)
-    return draw_examples(read_table(spark, folder, "documents"), labels, label, max_documents, max_bytes)
+def toxicity_model(spark: SparkSession, folder: str, is_usable: Column) -> ToxicityModel:
+    """A classifier trained on those of the folder's labels that ``is_usable`` admits."""
+    return fit_to_sample(ToxicityModel.train, *_labelled(spark, folder, is_usable), "toxic", **TOXICITY_SAMPLE)
+
+
+def _labelled(spark: SparkSession, folder: str, is_usable: Column) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(is_usable)
 
 
 def _in_fold(fold: int, of: int) -> Column:

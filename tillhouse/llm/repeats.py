@@ -29,7 +29,6 @@ from tillhouse.llm.batches import (
 from tillhouse.llm.runtime import let, steps, store, utf8
 from tillhouse.llm.suffix_array import SuffixArray
 from tillhouse.operators.joins import lookup
-from tillhouse.session import broadcast_if_small
 
 MIN_REPEAT_BYTES = 200
 ANCHOR_TILES = 1024
@@ -64,7 +63,7 @@ def remove_repeats(
         spans = keep(search.over(_keyed(documents, text), per_text=_joined_spans).dropDuplicates(["key"]))
 
     rows = documents.select(_digest(text).alias("key"), F.struct("*").alias("row"))
-    rows = lookup(rows, broadcast_if_small(spans), ["key"])
+    rows = lookup(rows, spans, ["key"])
     text, removed = utf8(f"row.`{text_column}`"), F.coalesce("spans", F.array())
     added = {
         "removed_spans": removed,

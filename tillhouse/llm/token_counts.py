@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import bounds_of, eight_bytes, first_bytes, flat_bytes, mix, slices, text_function
-from tillhouse.llm.pretokens import ID_TYPE, PretokenEncoder, read_tokenizer, worker_encoder
+from tillhouse.llm.pretokens import ID_TYPE, PretokenEncoder, SharedTokenizer, read_tokenizer
 from tillhouse.llm.runtime import valid_utf8
 
 KEY_WORDS = 3
@@ -35,13 +35,13 @@ def count_tokens(
     definition = read_tokenizer(tokenizer_path)
     text = valid_utf8(text_column)
     sample = _sampled_texts(documents.select(text.alias("text")), sample_documents)
-    shared = spark.sparkContext.broadcast((definition, _frequent_lengths(definition, sample, table_entries)))
+    table = spark.sparkContext.broadcast(_frequent_lengths(definition, sample, table_entries))
+    tokenizer = spark.sparkContext.broadcast(SharedTokenizer(definition))
 
     def count(texts: pa.Array) -> pa.Array:
-        definition, table = shared.value
-        encoder = worker_encoder(definition)
+        encoder = tokenizer.value.encoder
         pretokens, bounds = encoder.split(texts)
-        lengths = table.get(pretokens.dictionary)
+        lengths = table.value.get(pretokens.dictionary)
         misses = np.flatnonzero(lengths == 0)
         lengths[misses] = _encoded_lengths(encoder, pretokens.dictionary.take(misses))
         return pa.array(np.diff(bounds_of(lengths[pretokens.indices.to_numpy()])[bounds]))
