@@ -56,6 +56,13 @@ def test_the_mix_repeats_whole_rows(spark):
     assert_same(apply_mix(table, plan), [row for row in rows_of(table) if row["doc_id"] != 2] * 3)
 
 
+@pytest.mark.parametrize(("budget_ratio", "copies"), [(0.3, {1: 90}), (1.6, {1: 120, 2: 180})])
+def test_a_budget_that_ends_among_repeated_rows_is_met_exactly(spark, many_partitions, budget_ratio, copies):
+    table = spark.range(300).selectExpr("bigint(NULL) AS doc_id", "'a b' AS text", "'x' AS source", "id AS position")
+    mixed = rows_of(apply_mix(table, plan_mix(measure_documents(table), {"x": 1}, budget_ratio, max_epochs=2)))
+    assert Counter(Counter(row["position"] for row in mixed).values()) == copies
+
+
 def test_no_documents_give_no_rows(spark):
     table = documents(spark, [])
     assert not rows_of(apply_mix(table, plan_mix(measure_documents(table), (5, 2, 1))))

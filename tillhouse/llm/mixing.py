@@ -14,6 +14,7 @@ from tillhouse.operators.ranking import with_position, with_running_total
 from tillhouse.session import broadcast_if_small
 
 LEAST_QUALITY = 1e-6
+_IDENTITY = ("doc_id", "fingerprint")
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -63,12 +64,14 @@ def plan_mix(
             "doc_id", "fingerprint", "source",
             F.coalesce("size", F.lit(0)).cast("long").alias("size"),
             (-F.log(uniform) / quality).alias("key"),
+            F.monotonically_increasing_id().alias("address"),
         )
     )
     sources = store(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = source_targets(sources, weights, budget_ratio, max_epochs)
     targets = with_running_total(targets, "source_end", "source_size", ["source"])
-    ordered = with_running_total(keyed, "end", "size", ["source", "key", "doc_id", "fingerprint"])
+    # A range sort keeps equal keys in one task; the address lets it split a crowd of repeated rows.
+    ordered = with_running_total(keyed, "end", "size", ["source", "key", *_IDENTITY, "address"])
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     middle = F.expr("end - (source_end - source_size) - size / 2")
@@ -121,17 +124,32 @@ def apply_mix(
 ) -> DataFrame:
     """The mix itself: each document, with all its columns, as many times as ``plan`` takes it.
 
-    Rows that agree in id, text and source cannot be told apart, so each gets the rounded mean of their copies.
+    The plan cannot tell apart rows that agree in id, text and source. Where a budget ends among such rows, a hash of
+    their other columns decides which get the further copy, so the mix always holds exactly what was planned.
     """
-    identity = ["doc_id", "fingerprint"]
-    wanted = plan.groupBy(*identity).agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
+    wanted = plan.groupBy(*_IDENTITY).agg(
+        F.min("copies").alias("copies"), F.expr("sum(copies) - count(*) * min(copies)").alias("further")
+    )
     rows = documents.select(
         F.col(id_column).alias("doc_id"),
         _fingerprint(text_column, source_column).alias("fingerprint"),
         F.struct("*").alias("row"),
     )
-    taken = join_null_safe(rows, wanted, identity, "inner")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    taken = join_null_safe(rows, wanted.where("copies > 0"), _IDENTITY, "inner")
+    mixed = taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row")
+    divided = broadcast_if_small(wanted.where("further > 0"))
+    if divided.count():
+        mixed = mixed.union(_further_copies(join_null_safe(rows, divided, _IDENTITY, "inner")))
+    return mixed.select("row.*")
+
+
+def _further_copies(rows: DataFrame) -> DataFrame:
+    """The first ``further`` rows of each identity, ranked by a parallel sort because it may have any number."""
+    addressed = store(rows.withColumn("address", F.monotonically_increasing_id()))
+    numbered = with_position(addressed, "position", [*_IDENTITY, F.xxhash64(F.col("row").cast("string")), "address"])
+    starts = numbered.groupBy(*_IDENTITY).agg(F.min("position").alias("start"))
+    ranked = join_null_safe(numbered, broadcast_if_small(starts), _IDENTITY, "inner")
+    return ranked.where("position - start < further").select("row")
 
 
 def _fingerprint(text_column: str, source_column: str) -> Column:
