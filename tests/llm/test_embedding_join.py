@@ -3,6 +3,8 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import components_of, with_clashing_columns, write_corpus
 from tests.support.tables import assert_same, rows_of
@@ -53,9 +55,29 @@ def test_every_pair_is_counted_once_across_cells_and_blocks(spark):
     assert_same(found, linked_by_hand(rows, 0.98))
 
 
-def test_only_vectors_near_a_boundary_are_replicated():
-    points = np.array([[math.cos(angle), math.sin(angle)] for angle in (0.0, 0.5, 0.7, 0.9)])
-    assert voronoi_cells(points, np.eye(2), radius=0.2).to_pylist() == [[0], [0], [0, 1], [1]]
+def on_circle(*angles: float) -> np.ndarray:
+    return np.array([[math.cos(angle), math.sin(angle)] for angle in angles])
+
+
+def test_only_vectors_within_half_the_radius_of_a_boundary_are_replicated():
+    points = on_circle(0.0, 0.5, 0.65, 0.7, 0.85, 0.9)
+    assert voronoi_cells(points, np.eye(2), radius=0.2).to_pylist() == [[0], [0], [0], [0, 1], [1, 0], [1]]
+
+
+def test_between_close_pivots_guests_go_one_way():
+    cells = voronoi_cells(on_circle(-0.2, -0.1, 0.04, 0.06), on_circle(0.0, 0.1), radius=0.2)
+    assert cells.to_pylist() == [[0], [0, 1], [0, 1], [1]]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.integers(0, 2**32), st.integers(1, 6), st.integers(1, 30), st.floats(0.01, 2))
+def test_every_close_pair_meets_at_the_home_of_one(seed, dimensions, n_pivots, radius):
+    draw = np.random.default_rng(seed)
+    points = draw.normal(size=(120, dimensions))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    cells = voronoi_cells(points, draw.choice(points, n_pivots), radius).to_pylist()
+    close = np.argwhere(np.linalg.norm(points[:, None] - points, axis=2) <= radius)
+    assert all(cells[a][0] in cells[b] or cells[b][0] in cells[a] for a, b in close.tolist())
 
 
 def test_no_vectors_give_no_rows(spark):

@@ -1,10 +1,10 @@
 """Near-duplicate vectors by an exact range join in metric space.
 
 On the unit sphere a cosine threshold is a radius. Pivots cut the vectors of a label into Voronoi cells, and a vector
-is also sent as a guest to each later cell that the triangle inequality cannot put beyond that radius. Every close
-pair then meets in exactly one cell, and the cells are joined independently. See Das Sarma, He and Chaudhuri,
-"ClusterJoin" (2014). How much is spared depends on the data: vectors that fill all dimensions evenly are guests in a
-good share of the cells.
+near a boundary is also sent as a guest to the cell beyond it. The triangle inequality says how near it must be for
+every close pair to meet in some cell, so the cells are joined independently. See Das Sarma, He and Chaudhuri,
+"ClusterJoin" (2014). How much is spared depends on the data: of 1024 cells, a vector visits about 23 if the vectors
+fill 64 dimensions evenly.
 """
 
 import numpy as np
@@ -16,6 +16,7 @@ from tillhouse.llm.batches import bounds_of
 from tillhouse.llm.components import connected_components, local_components
 from tillhouse.llm.runtime import ship_library, steps, store
 from tillhouse.operators.joins import lookup
+from tillhouse.session import broadcast_if_small
 
 # Distances between near-equal vectors carry rounding errors of about 1e-8.
 _ROUNDING_SLACK = 1e-6
@@ -117,18 +118,24 @@ def _place(points: DataFrame, threshold: float) -> DataFrame:
 
 
 def voronoi_cells(points: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
-    """For each unit vector its home cell, and then the later cells that may hold a vector within ``radius``.
+    """For each unit vector its home cell, and then the cells that it visits to meet all vectors within ``radius``.
 
-    By the triangle inequality, such a cell's pivot is at most twice the radius further away than the home pivot.
-    The plane midway between the two pivots must also lie within the radius.
+    Of two close vectors in different cells, one lies within half the radius of the plane between the pivots, and it
+    is enough for that one to cross. Between close pivots, as in a crowd of near copies, nearly all would cross both
+    ways, so there only the earlier cell sends guests, from the whole radius. By the triangle inequality, a vector
+    within some reach of the plane is at most twice that much further from the other pivot than from its own.
     """
-    cosines = points @ pivots.T
-    homes = cosines.argmax(axis=1)
-    best = cosines.max(axis=1, keepdims=True)
-    is_visited = np.arange(len(pivots)) >= homes[:, None]
-    is_visited &= _distance(cosines) - _distance(best) <= 2 * radius
-    is_visited &= best - cosines <= radius * _distance(pivots @ pivots.T)[homes] + _ROUNDING_SLACK
-    return pa.ListArray.from_arrays(bounds_of(is_visited.sum(axis=1)), is_visited.nonzero()[1].astype(np.int32))
+    cosines, apart = points @ pivots.T, _distance(pivots @ pivots.T)
+    distances, homes = _distance(cosines), cosines.argmax(axis=1)
+    sends_all = np.triu(apart <= 2 * radius)
+    reach = np.select([sends_all, sends_all.T], [radius, -np.inf], radius / 2)
+
+    point, cell = (distances - distances.min(axis=1, keepdims=True) <= 2 * reach[homes]).nonzero()
+    home = homes[point]
+    crosses = cosines[point, home] - cosines[point, cell] <= reach[home, cell] * apart[home, cell] + _ROUNDING_SLACK
+    point, cell = point[crosses], cell[crosses]
+    home_first = np.lexsort((cell != homes[point], point))
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(point)), cell[home_first].astype(np.int32))
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:
@@ -146,9 +153,9 @@ def _blocks(placed: DataFrame, block_rows: int) -> DataFrame:
     """Deal each cell into tasks of one block of ``hosts``, which are at home there, and one of ``visitors``.
 
     The blocks of a cell are numbered with its guests' after its own, and each visits the home blocks before it.
-    A block that visits itself is sent once.
+    A block that visits itself is sent once. Each host brings the ``earlier_cells`` in which it is a guest.
     """
-    entries = placed.select("*", F.posexplode("cells").alias("place", "cell")).drop("cells")
+    entries = placed.select("*", F.posexplode("cells").alias("place", "cell"))
     sizes = entries.groupBy("space", "cell").agg(
         F.ceil(F.count_if(F.col("place") == 0) / block_rows).alias("home_blocks"),
         F.ceil(F.count_if(F.col("place") > 0) / block_rows).alias("guest_blocks"),
@@ -156,26 +163,35 @@ def _blocks(placed: DataFrame, block_rows: int) -> DataFrame:
     block = "if(place = 0, pmod(xxhash64(point), home_blocks), home_blocks + pmod(xxhash64(point), guest_blocks))"
     partner = "explode(sequence(0, home_blocks + if(place = 0, guest_blocks, 0) - 1))"
     return (
-        lookup(entries, sizes.where("home_blocks > 0"), ["space", "cell"], "inner")
+        lookup(entries, broadcast_if_small(sizes.where("home_blocks > 0")), ["space", "cell"], "inner")
         .selectExpr("*", f"{block} AS block", f"{partner} AS partner")
         .selectExpr(
             "space", "cell", "least(block, partner) AS hosts", "greatest(block, partner) AS visitors",
-            "block", "point", "id", "copies", "vector",
+            "block", "point", "id", "copies", "vector", "cells[0] AS home",
+            "if(place = 0, filter(cells, other -> other < cell), array()) AS earlier_cells",
         )
     )
 
 
 def _join_cells(blocks: DataFrame, threshold: float) -> DataFrame:
-    """For each point that has any in a task: its ``neighbours`` there, and the ``root`` id that they connect it to."""
+    """For each point that has any in a task: its ``neighbours`` there, and the ``root`` id that they connect it to.
+
+    Two points that visit each other's cells count as neighbours in the earlier one only.
+    """
 
     def join(task: pa.Table) -> pa.Table:
         task = task.sort_by("id")
         units, block = _unit_rows(task), task["block"].to_numpy()
         hosts, visitors = (np.flatnonzero(block == task[side].to_numpy()) for side in ("hosts", "visitors"))
+        homes, earlier_cells = task["home"].to_numpy(), task["earlier_cells"].combine_chunks()
+        has_visited = np.zeros((len(task), homes.max() + 1), bool)
+        has_visited[earlier_cells.value_parent_indices().to_numpy(), earlier_cells.flatten().to_numpy()] = True
+
         is_link = np.zeros((len(task), len(task)), bool)
         for first in range(0, len(hosts), _ROWS_PER_PRODUCT):
             strip = hosts[first : first + _ROWS_PER_PRODUCT]
-            host, visitor = (units[strip] @ units[visitors].T >= threshold).nonzero()
+            is_close = units[strip] @ units[visitors].T >= threshold
+            host, visitor = (is_close & ~has_visited[strip].take(homes[visitors], axis=1)).nonzero()
             is_link[strip[host], visitors[visitor]] = is_link[visitors[visitor], strip[host]] = True
         np.fill_diagonal(is_link, False)
 
