@@ -25,6 +25,7 @@ from tillhouse.plans.quality.assertions import stopped_entities
 from tillhouse.plans.refresh import delta_refresh, delta_run_outcomes, full_refresh, initial_load
 from tillhouse.plans.star.fact import SALE_COLUMNS, refresh_star
 from tillhouse.plans.star.holds import hold_files, release_files
+from tillhouse.session import shared_folder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -164,10 +165,12 @@ def test_a_one_order_delta_reads_neither_the_whole_history_nor_the_whole_fact(sp
     delta_refresh(spark, folder)
 
     drop_file(source, ORDERS, "2026-04-02", order_id=ids[1], customer_id="c1", order_date="2025-02-02")
+    scratch_before = set(Path(shared_folder(spark)).glob("scratch-*"))
     with counting_rows_read(spark) as rows_read:
         changes = delta_refresh(spark, folder).select("order_date", "new_revenue").collect()
     assert dict(changes) == {date(2025, 2, 1): 49_990.0, date(2025, 2, 2): 10.0}
     assert 0 < rows_read() < len(ids) / 2
+    assert set(Path(shared_folder(spark)).glob("scratch-*")) == scratch_before
 
 
 def test_only_successful_runs_reach_the_star_until_the_rest_is_released(spark, sample, lasting):

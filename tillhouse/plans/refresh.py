@@ -1,7 +1,7 @@
 """End-to-end runs: from files, through the curated tables and their assertions, to the marts.
 
 Every step either skips what is done or replaces it with the same result, so any of these can simply be
-run again after a stop.
+run again after a stop. A rebuild or refresh discards its intermediate results as soon as its tables are written.
 
 ``stop_on_failure`` leaves the models of an entity that fails an assertion as they are. In a lasting warehouse it is
 on unless it is switched off, which also lets stopped entities catch up. In a working copy it is off unless asked for.
@@ -36,7 +36,7 @@ from tillhouse.plans.quality.rules import REFERENCE_RULES, ReferenceRule, known_
 from tillhouse.plans.quality.scans import scan_changed_tables
 from tillhouse.plans.star.fact import refresh_star
 from tillhouse.plans.star.holds import forget_holds, hold_files
-from tillhouse.session import small_table
+from tillhouse.session import scratch_scope, small_table
 from tillhouse.sources.contracts import Contract
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.warehouse import Warehouse
@@ -46,6 +46,7 @@ MARTS_REFRESH_DATE = date(2026, 4, 4)
 WAREHOUSE_TABLES = (*(entity.curated_table for entity in ENTITIES), *MODEL_KEYS)
 
 
+@scratch_scope()
 def rebuild_warehouse(
     warehouse: Warehouse, files: FileSet, contract: Contract, job: str, as_of: date | None, stop_on_failure: bool | None
 ) -> None:
@@ -101,6 +102,7 @@ def assert_load(warehouse: Warehouse, load: Load) -> tuple[DataFrame, DataFrame]
     return failing, assertions.record_failures(warehouse, failing, run_sizes)
 
 
+@scratch_scope()
 def carry_through(
     warehouse: Warehouse, files: FileSet, contract: Contract, as_of: date | None, stop_on_failure: bool | None
 ) -> None:
