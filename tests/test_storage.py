@@ -1,6 +1,7 @@
 """Tables, scratch space and contracts."""
 
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import contracts
 from tests.support.by_hand import contract_columns
-from tests.support.tables import assert_same, settings
+from tests.support.tables import assert_same, counting_rows_read, settings
 from tillhouse import session
 from tillhouse.entities import ENTITY_NAMES
 from tillhouse.session import broadcast_if_small, materialize, run_together, scratch_scope, shared_folder, small_table
@@ -19,6 +20,7 @@ from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.source_folder import SourceFolder
 from tillhouse.sources.table import Layout, Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import run_stream
 
 
 @pytest.fixture
@@ -26,6 +28,29 @@ def pairs(spark):
     return lambda *rows: small_table(spark, rows, "key string, value int")
 
 
+def test_a_few_new_records_read_only_a_few_pages_of_a_long_log(spark, tmp_path):
+    log = Warehouse.open(spark, str(tmp_path)).table("ingestion_log").append(spark.range(200_000).toDF("run_id"))
+    with counting_rows_read(spark) as rows_read:
+        log.append_new(small_table(spark, [(-1,), (7,), (150_000,), (200_000,)], "run_id long"), ["run_id"])
+    assert 0 < rows_read() < 5_000
+    assert sorted(row.run_id for row in log.last_write().collect()) == [-1, 200_000]
+
+
+def test_a_log_stream_delivers_each_write_once_though_they_lie_years_apart(spark, tmp_path):
+    warehouse, delivered = Warehouse.open(spark, str(tmp_path)), []
+    log = warehouse.table("notes")
+
+    def handle(batch, _):
+        delivered.extend(row.id for row in warehouse.log_batch("notes", batch).collect())
+
+    for years in ((1, 2, 3), (4,)):
+        for year in years:
+            log.append(spark.range(year, year + 1))
+            os.utime(max(Path(urlparse(log.log_folder).path).glob("*.json")), (year * 365 * 86_400,) * 2)
+        run_stream(warehouse, "reader", warehouse.log_stream("notes", files_per_batch=1), handle)
+    assert delivered == [1, 2, 3, 4]
+
+
 def test_a_failed_write_leaves_rows_and_marks_as_they_were(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path / "t")).overwrite(pairs(("a", 1)), {"batch": 1})
     failing = spark.range(9).selectExpr("string(id) AS key", "if(id = 7, raise_error('lost'), 0) AS value")

@@ -56,9 +56,14 @@ def rows_for(rows: DataFrame, values: DataFrame) -> DataFrame:
     return matching(rows, values, values.columns) if is_wanted is None else rows.where(is_wanted)
 
 
-def not_yet_in(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys ``log`` lacks. A plain anti-join would shuffle the whole log for each small batch."""
+def not_yet_in(rows: DataFrame, log: DataFrame, keys: Sequence[str], sorted_by: str | None = None) -> DataFrame:
+    """The ``rows`` whose keys ``log`` lacks. A plain anti-join would shuffle the whole log for each small batch.
+
+    If the log's files are ``sorted_by`` one of the keys, a small batch reads only the pages that could hold its own.
+    """
     rows = materialize(rows)
+    if sorted_by in keys and (is_wanted := filter_for(rows.select(sorted_by))) is not None:
+        log = log.where(is_wanted)
     return lookup(rows, matching(log.select(*keys), rows, keys).distinct(), keys, "left_anti")
 
 

@@ -101,7 +101,7 @@ def _not_loaded(listing: DataFrame, ledger: Table, in_scope: Column) -> DataFram
         return offered
     if not ledger.version:
         return offered.join(ledger.read(in_scope), offered.columns, "left_anti")
-    return not_yet_in(offered, ledger.read(in_scope), offered.columns)
+    return not_yet_in(offered, ledger.read(in_scope), offered.columns, ledger.layout.order)
 
 
 def replace_with_files(warehouse: Warehouse, files: FileSet, contract: Contract) -> Load:

@@ -128,7 +128,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, identity: Sequence[str], where: Column | None = None) -> Self:
         """Add the rows whose ``identity`` is not stored yet. ``where`` narrows the search for it."""
-        return self.append(not_yet_in(rows, self.read(where), identity) if self.version else rows)
+        return self.append(not_yet_in(rows, self.read(where), identity, self.layout.order) if self.version else rows)
 
     def merge(self, rows: DataFrame, scope: DataFrame, marks: Marks | None = None, where: Column | None = None) -> Self:
         """Replace the stored rows that match ``scope``, values of some or all key columns, by ``rows``.

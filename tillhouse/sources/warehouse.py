@@ -38,6 +38,12 @@ LAYOUTS = {
     "validation_log": Layout(partitions={"log_date": "date(validation_timestamp)"}),
     "routing_log": Layout(partitions={"log_date": "date(routed_at)"}),
     "batch_log": Layout(partitions={"log_date": "date(batch_timestamp)"}),
+    # Every load looks up its own few files and runs in these.
+    "loaded_files": Layout(order="source_file"),
+    "rejected_lines": Layout(order="source_file"),
+    "ingestion_log": Layout(order="run_id"),
+    "quality_failures": Layout(order="assertion_id"),
+    # These take merges.
     "held_files": Layout(key=("source_file",)),
     "current_orders": Layout(("order_id",), _BY_ORDER_MONTH, rebalance=True),
     "fact_orders": Layout(("order_item_id",), _BY_ORDER_MONTH, rebalance=True),
@@ -124,7 +130,9 @@ class Warehouse:
         It carries the records in the source folder, and the numbers of the writes that jobs publish here. Following
         the data files instead would also show writes that never came to count.
         """
-        entries = file_stream(self.spark, "value string", files_per_batch).text(f"{self.table(name).log_folder}/*")
+        # Writes are published in the order of their times, so the stream loses none by forgetting the old ones.
+        reader = file_stream(self.spark, "value string", files_per_batch).option("maxFileAge", "7d")
+        entries = reader.text(f"{self.table(name).log_folder}/*")
         parts = [entries.selectExpr(f"int(substring_index(_metadata.file_name, '.', 1)) AS {name}_version")]
         if self.source.has(name):
             parts.append(self.source.stream(name, files_per_batch).select(F.struct("*").alias(name)))
