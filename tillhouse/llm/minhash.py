@@ -181,7 +181,8 @@ def _cluster_members(
 ) -> DataFrame:
     """The text of each candidate, with its ``cluster`` and the number of ``blocks`` that the cluster fills.
 
-    The hub of a cluster is its most typical member: the one that shares buckets with the most others.
+    The hub of a cluster is its most typical member: the one that shares buckets with the most others. Ties go by
+    node, since a retried task that chose another would give the cluster two hubs.
     """
     centres = clusters.selectExpr("component AS node", "component").distinct()
     members = store(
@@ -191,7 +192,7 @@ def _cluster_members(
         .selectExpr("node", "component AS cluster", "company", "id", "version", "n_bytes")
     )
     shapes = members.groupBy("cluster").agg(
-        _block_count(block_bytes).alias("blocks"), F.max_by("node", "company").alias("hub")
+        _block_count(block_bytes).alias("blocks"), F.max_by("node", F.struct("company", "node")).alias("hub")
     )
     wanted = broadcast_if_small(lookup(members, shapes, ["cluster"], "inner"))
     return (
