@@ -1,16 +1,19 @@
 import os
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import as_bytes, documents, plan_of, prose, token_ids, with_clashing_columns, write_corpus
 from tests.support.tables import assert_same, rows_of
+from tillhouse.llm import token_counts
 from tillhouse.llm.pretokens import PretokenEncoder, read_tokenizer
 from tillhouse.llm.queries import document_token_counts
-from tillhouse.llm.token_counts import LengthTable, count_tokens
+from tillhouse.llm.token_counts import LengthTable, count_tokens, length_table, summarise
 
 # Fragments that the tokenizer's split pattern treats specially.
 FRAGMENTS = [
@@ -40,6 +43,32 @@ def test_the_table_finds_exactly_its_entries():
     assert not table.get(as_bytes(["w1000", "a\0\0", "b" * 22, "\0"])).any()
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(parts=st.lists(st.text("aaaabbcdefghij", max_size=30), min_size=1, max_size=8), entries=st.integers(1, 6))
+def test_a_summary_is_bounded_and_undercounts_by_little(parts, entries):
+    tallies = [pa.record_batch({"pretoken": as_bytes(list(part)), "count": np.ones(len(part), int)}) for part in parts]
+    (summary,) = summarise(tallies, entries)
+    found, exact = dict(zip(*summary.to_pydict().values())), Counter("".join(parts))
+    assert len(summary) <= entries
+    assert all(0 <= n - found.get(item.encode(), 0) <= exact.total() / (entries + 1) for item, n in exact.items())
+
+
+def test_the_table_is_drawn_from_all_texts_and_serves_any_other(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "SUMMARIES_PER_TASK", 2)
+    texts = [prose(40, seed) + " qzxqj" * 10 for seed in range(50)] + [prose(4000, "long") + " jqxzk" * 900, None, ""]
+    table = length_table(documents(spark, list(enumerate(texts))).repartition(5), entries=32)
+    assert np.count_nonzero(table.lengths) <= 32
+    assert table.get(as_bytes([" qzxqj", " jqxzk"])).tolist() == [len(token_ids(" qzxqj")), len(token_ids(" jqxzk"))]
+
+    other = "unseen words, and qzxqj"
+    (counted,) = rows_of(count_tokens(documents(spark, [(1, other)]), table=table))
+    assert counted["n_tokens"] == len(token_ids(other))
+
+
+def test_texts_without_any_pretoken_count_as_zero(spark):
+    assert [row["n_tokens"] for row in rows_of(count_tokens(documents(spark, [(1, None), (2, "")])))] == [0, 0]
+
+
 def test_counts_equal_the_tokenizer(spark, tmp_path):
     texts = [None, "", " ", "x <|endoftext|> y", " a" * 1024, " a" * 1025, "z" * 50_000, prose(150_000, 0)]
     texts += [prose(200, seed) for seed in range(30)]

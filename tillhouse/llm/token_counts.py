@@ -1,53 +1,31 @@
-"""Exact token counts from a map-side lookup in two tiers."""
+"""Exact token counts from a map-side lookup in two tiers.
 
-from collections.abc import Iterator
+The first tier's entries come from Misra-Gries summaries, merged as in Agarwal et al., "Mergeable Summaries" (2012).
+"""
+
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import bounds_of, eight_bytes, first_bytes, flat_bytes, mix, slices, text_function
 from tillhouse.llm.pretokens import ID_TYPE, PretokenEncoder, SharedTokenizer, read_tokenizer
-from tillhouse.llm.runtime import valid_utf8
+from tillhouse.llm.runtime import ship_library, steps, store, valid_utf8
 
 KEY_WORDS = 3
 LONGEST_KEY_BYTES = 8 * KEY_WORDS - 1
-LONGEST_SAMPLED_BYTES = 16_384
-
-
-def count_tokens(
-    documents: DataFrame, tokenizer_path: str | None = None, table_entries: int = 2**17, sample_documents: int = 4096,
-    id_column: str = "doc_id", text_column: str = "text",
-) -> DataFrame:
-    """One row per document: its id, ``n_bytes`` and ``n_tokens``, without added tokens or truncation.
-
-    The first tier is a broadcast hash table with the token counts of at most ``table_entries`` frequent
-    pre-tokens. What it lacks is encoded on the spot, through each worker's cache. Nothing is shuffled.
-    About ``sample_documents`` documents choose the table's entries, which affects only the speed.
-
-    A null or empty text has no bytes and no tokens, and a text of any length is counted whole. The string of a
-    special token counts as that token. Repeated rows and null ids are counted like any other, other columns are
-    ignored, and no documents give no rows.
-    """
-    spark = documents.sparkSession
-    definition = read_tokenizer(tokenizer_path)
-    text = valid_utf8(text_column)
-    sample = _sampled_texts(documents.select(text.alias("text")), sample_documents)
-    table = spark.sparkContext.broadcast(_frequent_lengths(definition, sample, table_entries))
-    tokenizer = spark.sparkContext.broadcast(SharedTokenizer(definition))
-
-    def count(texts: pa.Array) -> pa.Array:
-        encoder = tokenizer.value.encoder
-        pretokens, bounds = encoder.split(texts)
-        lengths = table.value.get(pretokens.dictionary)
-        misses = np.flatnonzero(lengths == 0)
-        lengths[misses] = _encoded_lengths(encoder, pretokens.dictionary.take(misses))
-        return pa.array(np.diff(bounds_of(lengths[pretokens.indices.to_numpy()])[bounds]))
+TABLE_ENTRIES = 2**17
+SUMMARIES_PER_TASK = 64
 
-    n_tokens = text_function(spark, count, "long")(text)
-    return documents.select(id_column, F.length(text).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+# A task gathers this many times a summary's entries before it condenses them.
+_SUMMARY_SLACK = 4
+_TALLY_SCHEMA = "pretoken binary, count long"
 
 
 @dataclass(frozen=True)
@@ -100,27 +78,93 @@ class LengthTable:
         return places, keys, (hashes % len(self.lengths)).astype(np.int64)
 
 
-def _sampled_texts(texts: DataFrame, count: int) -> Iterator[pa.Array]:
-    """Batches of at most ``count`` texts in all, none longer than ``LONGEST_SAMPLED_BYTES``."""
-    share = min(1.0, count / max(texts.count(), 1))
-    sample = texts.sample(share, seed=0).where(F.length("text") <= LONGEST_SAMPLED_BYTES).limit(count)
-    for chunk in sample.toArrow()["text"].chunks:
-        yield from slices(chunk)
-
-
-def _frequent_lengths(definition: str, sample: Iterator[pa.Array], entries: int) -> LengthTable:
-    """A table of the commonest pre-tokens among those that the sample holds more than once."""
-    encoder = PretokenEncoder(definition)
-    tallies = [pa.schema({"pretoken": pa.large_binary(), "count": pa.int64()}).empty_table()]
-    for texts in sample:
-        pretokens, _ = encoder.split(texts)
-        tallies.append(pa.table({"pretoken": pretokens.dictionary, "count": np.bincount(pretokens.indices)}))
-    tally = pa.concat_tables(tallies)
-    distinct = tally["pretoken"].combine_chunks().dictionary_encode()
-    counts = np.bincount(distinct.indices, tally["count"].to_numpy())
-    commonest = np.argsort(-counts, kind="stable")[: min(entries, np.count_nonzero(counts > 1))]
-    frequent = distinct.dictionary.take(commonest)
-    return LengthTable.build(frequent, _encoded_lengths(encoder, frequent))
+def count_tokens(
+    documents: DataFrame, tokenizer_path: str | None = None, table: LengthTable | None = None,
+    id_column: str = "doc_id", text_column: str = "text",
+) -> DataFrame:
+    """One row per document: its id, ``n_bytes`` and ``n_tokens``, without added tokens or truncation.
+
+    The first tier is a broadcast hash ``table`` with the token counts of frequent pre-tokens. What it lacks is
+    encoded on the spot, through each worker's cache. Nothing is shuffled. By default a first pass over all the
+    documents makes the table. One that :func:`length_table` made earlier with the same tokenizer saves that pass,
+    and gives the same counts whatever corpus it came from.
+
+    A null or empty text has no bytes and no tokens, and a text of any length is counted whole. The string of a
+    special token counts as that token. Repeated rows and null ids are counted like any other, other columns are
+    ignored, and no documents give no rows.
+    """
+    spark = documents.sparkSession
+    text = valid_utf8(text_column)
+    tokenizer = spark.sparkContext.broadcast(SharedTokenizer(read_tokenizer(tokenizer_path)))
+    first_tier = spark.sparkContext.broadcast(table or length_table(documents, tokenizer_path, text_column=text_column))
+
+    def count(texts: pa.Array) -> pa.Array:
+        encoder = tokenizer.value.encoder
+        pretokens, bounds = encoder.split(texts)
+        lengths = first_tier.value.get(pretokens.dictionary)
+        misses = np.flatnonzero(lengths == 0)
+        lengths[misses] = _encoded_lengths(encoder, pretokens.dictionary.take(misses))
+        return pa.array(np.diff(bounds_of(lengths[pretokens.indices.to_numpy()])[bounds]))
+
+    n_tokens = text_function(spark, count, "long")(text)
+    return documents.select(id_column, F.length(text).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
+
+
+def length_table(
+    documents: DataFrame, tokenizer_path: str | None = None, entries: int = TABLE_ENTRIES, text_column: str = "text"
+) -> LengthTable:
+    """A table of at most ``entries`` pre-tokens that are frequent in the whole texts of all ``documents``.
+
+    Of the pre-tokens that fit a key, it holds every one that makes up more than 1 / (``entries`` + 1) of them.
+    Each task sums up its own texts. The summaries are merged level by level through the shared folder, without a
+    shuffle, until one is left to collect. Null texts add nothing, and no documents give an empty table.
+    """
+    spark = documents.sparkSession
+    ship_library(spark)
+    definition = read_tokenizer(tokenizer_path)
+    tokenizer = spark.sparkContext.broadcast(SharedTokenizer(definition))
+    condense = partial(summarise, entries=entries)
+    texts = documents.select(valid_utf8(text_column).alias("text"))
+    with steps():
+        summaries = store(texts.mapInArrow(lambda batches: condense(_tallies(batches, tokenizer)), _TALLY_SCHEMA))
+        tasks = len(summaries.inputFiles())
+        while (tasks := math.ceil(tasks / SUMMARIES_PER_TASK)) > 1:
+            summaries = store(summaries.coalesce(tasks).mapInArrow(condense, _TALLY_SCHEMA))
+        frequent = summaries.coalesce(1).mapInArrow(condense, _TALLY_SCHEMA).toArrow()["pretoken"].combine_chunks()
+    return LengthTable.build(frequent, _encoded_lengths(PretokenEncoder(definition), frequent))
+
+
+def summarise(tallies: Iterable[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
+    """Condense any number of (``pretoken``, ``count``) rows into one batch of at most ``entries``."""
+    held, rows = [], 0
+    for tally in tallies:
+        held.append(tally)
+        rows += len(tally)
+        if rows > _SUMMARY_SLACK * entries:
+            held = [_merged(held, entries)]
+            rows = len(held[0])
+    if held:
+        yield _merged(held, entries)
+
+
+def _merged(tallies: list[pa.RecordBatch], entries: int) -> pa.RecordBatch:
+    """Add up the counts, and lower them all by the largest that finds no room."""
+    tally = pa.concat_batches(tallies)
+    distinct = tally["pretoken"].dictionary_encode()
+    counts = np.bincount(distinct.indices.to_numpy(), tally["count"].to_numpy()).astype(np.int64)
+    if len(counts) > entries:
+        counts -= np.partition(counts, -entries - 1)[-entries - 1]
+    return pa.record_batch({"pretoken": distinct.dictionary, "count": counts}).filter(counts > 0)
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
+    """For each slice of the texts, how often each pre-token that fits a key occurs in it."""
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            pretokens, _ = tokenizer.value.encoder.split(texts)
+            distinct, counts = pretokens.dictionary, np.bincount(pretokens.indices.to_numpy())
+            fits = np.diff(flat_bytes(distinct)[1]) <= LONGEST_KEY_BYTES
+            yield pa.record_batch({"pretoken": distinct.cast(pa.binary()), "count": counts}).filter(fits)
 
 
 def _encoded_lengths(encoder: PretokenEncoder, pretokens: pa.Array) -> np.ndarray:
