@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -143,16 +143,43 @@ def stopped_before_writing(table: str) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def counting_rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def counting_rows_read(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """Yields a function that tells, after the block, how many rows its jobs have read from files."""
+    return _counting(spark, lambda stage: stage.inputRecords())
+
+
+def counting_rows_shuffled(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """As :func:`counting_rows_read`, for the rows that the jobs have written to shuffles."""
+    return _counting(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+@contextmanager
+def counting_bytes_shuffled(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Counts for the whole application, since a stream runs its batches in a job group of its own."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    yield lambda: after - before
+    after = so_far()
+
+
+def counting_tasks(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    return _counting(spark, lambda stage: stage.numCompleteTasks())
+
+
+@contextmanager
+def _counting(spark: SparkSession, measure: Callable[..., int]) -> Iterator[Callable[[], int]]:
     context, group = spark.sparkContext, uuid.uuid4().hex
 
     def total() -> int:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+        return sum(measure(store.lastStageAttempt(stage)) for stage in stages if tracker.getStageInfo(stage))
 
     context.setJobGroup(group, "counted")
     try:

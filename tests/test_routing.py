@@ -9,6 +9,7 @@ from tests.support.tables import (
     add_rows,
     assert_same,
     at,
+    counting_tasks,
     defined,
     only,
     rows_of,
@@ -97,6 +98,17 @@ def test_a_new_contract_releases_files_from_quarantine(spark, awkward, lasting):
     assert earlier.count() == len(pairs)
 
 
+def test_quarantined_files_are_read_back_by_their_real_size(spark, tmp_path):
+    # Made up for the test: tiny files that are announced as 40 GB each.
+    files = [inbox_file(1, "orders_20260401.csv"), inbox_file(2, "orders_20260402.csv") | {"content": b""}]
+    tables = {"inbox_files": [file | {"size_bytes": 40 * 2**30} for file in files], "column_contracts": contracts()}
+    source = write_source(tmp_path, tables)
+    with counting_tasks(spark) as tasks:
+        verdicts = rows_of(quarantine_reprocess(spark, source).select("file_id", "failed_checks"))
+    assert tasks() < 400
+    assert_same(verdicts, only(inbox_verdicts(source, 2), "file_id", "failed_checks"))
+
+
 def test_messages_count_as_consumed_only_once_their_payload_is_written(spark, tmp_path, lasting):
     def message(number: int, minute: int) -> dict:
         notice = {"bucket": "shop", "name": f"inbox/{number}.csv", "eventType": "OBJECT_FINALIZE"}

@@ -80,10 +80,11 @@ class FileSet:
             "is_utf8": f"bool_and(is_utf8) {of_file}",
             # By their names, a byte order mark comes before invalid bytes, and both before plain UTF-8.
             "encoding": f"min(encoding) {of_file}",
-            "content_bytes": f"if(bool_and(content_bytes IS NOT NULL) {of_file}, size_bytes, NULL)",
+            "content_bytes": f"if(bool_and(content_bytes IS NOT NULL) {of_file}, stored_bytes, NULL)",
         }
         facts = pieces.selectExpr(self.key, "range_start", *(f"{sql} AS {name}" for name, sql in whole.items()))
-        return pieces.drop(*whole).join(broadcast_if_small(facts), [self.key, "range_start"]).drop("range_start")
+        described = pieces.drop(*whole).join(broadcast_if_small(facts), [self.key, "range_start"])
+        return described.drop("range_start", "stored_bytes")
 
     def stored(self) -> "FileSet":
         """Set these packed files aside, with their sizes, so that reading them again does not scan all the others."""

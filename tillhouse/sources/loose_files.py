@@ -100,6 +100,8 @@ def fetch_ranges(files: DataFrame, range_bytes: int, unreadable_ok: bool = False
 
     A row's ``content`` is the file's first line, and then the other lines that start in its range, which
     ``range_start`` identifies. Only a single line has to fit in memory.
+
+    Ranges and tasks follow from ``stored_bytes``, which is measured here, as an announced size may be far from it.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,8 +115,10 @@ def fetch_ranges(files: DataFrame, range_bytes: int, unreadable_ok: bool = False
                     contents = [None]
                 yield batch[row : row + len(contents)].append_column("content", pa.array(contents, pa.binary()))
 
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    ranges = files.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {range_bytes})) AS range_start")
+    measured = materialize(spread(files).mapInArrow(_measure_files, _extended(files, "stored_bytes bigint")))
+    total_bytes = measured.agg(F.sum("stored_bytes")).first()[0] or 0
+    starts = f"sequence(0L, greatest(stored_bytes - 1, 0), {range_bytes})"
+    ranges = measured.selectExpr("*", f"explode({starts}) AS range_start")
     return spread(ranges, total_bytes // BYTES_PER_TASK).mapInArrow(fetch, _extended(ranges, "content binary"))
 
 
@@ -199,6 +203,20 @@ def _described(folder: str, entry: arrow_fs.FileInfo) -> dict:
     }
 
 
+def _measure_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = [_size(*_resolve(location)) for location in batch["location"].to_pylist()]
+        yield batch.append_column("stored_bytes", pa.array(sizes, pa.int64()))
+
+
+def _size(file_system: arrow_fs.FileSystem, path: str) -> int:
+    """A file that cannot be reached counts as empty here; reading it then shows the fault."""
+    try:
+        return file_system.get_file_info(path).size or 0
+    except OSError:
+        return 0
+
+
 def _read_range(file_system: arrow_fs.FileSystem, path: str, start: int, size: int) -> Iterator[bytes]:
     """The first line and the lines that follow a line feed in the range; nothing for a later range without one."""
     with io.BufferedReader(file_system.open_input_file(path)) as file:
