@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sieve import sift_repeats
+
 # Rows that are equal in these columns are copies of each other.
 ARRIVAL_ORDER = ("_loaded_at", "_source_file", "_source_row")
 
@@ -29,11 +31,18 @@ def first_rows(
     return rows.withColumn("_rank", rank).where(f"_rank <= {count}")
 
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The last row of each key."""
-    return first_rows(rows, key, [F.desc(column) for column in order]).drop("_rank")
+def latest(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER, is_stored: bool = False
+) -> DataFrame:
+    """The last row of each key.
+
+    A table that ``is_stored`` is cheap to read again, so only its keys with several rows are shuffled and ranked.
+    """
+    contested, sole = sift_repeats(rows, key) if is_stored else (rows, None)
+    last = first_rows(contested, key, [F.desc(column) for column in order]).drop("_rank")
+    return last if sole is None else last.unionByName(sole)
 
 
-def current_rows(history: DataFrame, id_column: str) -> DataFrame:
+def current_rows(history: DataFrame, id_column: str, is_stored: bool = False) -> DataFrame:
     """Each id's last row in arrival order, unless that row deletes it. Null ids have none."""
-    return latest(history.where(f"{id_column} IS NOT NULL"), [id_column]).where(f"NOT {IS_DELETE}")
+    return latest(history.where(f"{id_column} IS NOT NULL"), [id_column], is_stored=is_stored).where(f"NOT {IS_DELETE}")

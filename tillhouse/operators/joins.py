@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sieve import sift
 from tillhouse.session import FILTER_VALUES, materialize
 
 
@@ -39,9 +40,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def matching(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in a ``stored`` table.
 
-    Spark knows the size of a stored table. While that is small, ``rows`` are filtered as they are scanned.
+    ``rows`` are filtered as they are scanned: by the table while it is small, and otherwise by a sieve of its keys.
     """
-    return lookup(rows, stored.select(*keys).distinct(), keys, "left_semi")
+    candidates, _ = sift(rows, stored, keys)
+    return lookup(candidates, stored.select(*keys).distinct(), keys, "left_semi")
 
 
 def filter_for(values: DataFrame) -> Column | None:

@@ -28,7 +28,7 @@ RETENTION_COLUMNS = (
 
 def counted_orders(order_history: DataFrame, as_of: date) -> DataFrame:
     """The current orders, of any status, that name a customer and were placed before ``as_of``."""
-    orders = current_rows(order_history, "order_id").select("customer_id", "order_date", "total_amount")
+    orders = current_rows(order_history, "order_id", is_stored=True).select("customer_id", "order_date", "total_amount")
     return orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < midnight(as_of)))
 
 

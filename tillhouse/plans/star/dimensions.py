@@ -51,7 +51,7 @@ class Dimension:
         """Each id's state at each time. Of the rows that share a time, the last to arrive counts."""
         id_column = self.entity.id_column
         timed = history.dropna(subset=id_column).withColumn("valid_from", F.expr(clock))
-        return latest(timed, [id_column, "valid_from"], ARRIVAL_ORDER).select(
+        return latest(timed, [id_column, "valid_from"], ARRIVAL_ORDER, is_stored=True).select(
             id_column,
             "valid_from",
             F.expr(IS_DELETE).alias("deleted"),

@@ -49,12 +49,12 @@ Versions = Mapping[Dimension, DataFrame]
 
 
 def current_orders(order_history: DataFrame) -> DataFrame:
-    orders = current_rows(order_history, "order_id")
+    orders = current_rows(order_history, "order_id", is_stored=True)
     return orders.select("order_id", "customer_id", "order_date", "order_status", "total_amount")
 
 
 def current_items(item_history: DataFrame) -> DataFrame:
-    return current_rows(item_history, "order_item_id").selectExpr(
+    return current_rows(item_history, "order_item_id", is_stored=True).selectExpr(
         "order_item_id", "order_id", "product_id", "quantity", "quantity * unit_price_at_purchase AS line_revenue"
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.folders import Folders
 from tillhouse.operators.joins import differences, join_null_safe, not_yet_in, union_all
+from tillhouse.operators.sieve import sift
 
 Marks = Mapping[str, float]
 
@@ -30,8 +31,9 @@ class Layout:
     """How a table is stored.
 
     ``key`` identifies a row of a table that takes merges. ``partitions`` maps folder names to SQL expressions.
-    ``rebalance`` shuffles rows by partition first, which spares small files when every task would otherwise write
-    to every partition. Each file is sorted by the column ``order``, if there is one.
+    ``rebalance`` shuffles the rows of an append, a merge or a compaction by partition first, which spares small files
+    when every task would otherwise write a few rows to every partition. The tasks of an overwrite are full, and write
+    their rows as they are. Each file is sorted by the column ``order``, if there is one.
     """
 
     key: tuple[str, ...] = ()
@@ -123,7 +125,7 @@ class Table:
         return self._publish(Entry([folder], columns, None, marks or {}, changed_at=version, reset_at=version))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Self:
-        written = self._write(rows, self.layout)
+        written = self._write(self._gathered(rows), self.layout)
         return self._publish_news(_with_folder(self.entry, *written), *written, marks)
 
     def append_new(self, rows: DataFrame, identity: Sequence[str], where: Column | None = None) -> Self:
@@ -133,18 +135,24 @@ class Table:
     def merge(self, rows: DataFrame, scope: DataFrame, marks: Marks | None = None, where: Column | None = None) -> Self:
         """Replace the stored rows that match ``scope``, values of some or all key columns, by ``rows``.
 
-        ``where`` narrows the search for those. Only partitions in which a row changes or goes are written again.
+        ``where`` narrows the search for those. Only partitions in which a row changes or goes are written again,
+        and their other rows are copied without a shuffle.
         """
         if not self.exists:
             return self.overwrite(rows, marks)
         key = self.layout.key
-        before = join_null_safe(self.read(where), scope, scope.columns, "left_semi")
+        candidates, _ = sift(self.read(where), scope, scope.columns)
+        before = join_null_safe(candidates, scope, scope.columns, "left_semi")
         folder, columns = self._write(differences(before, rows, key), Layout())
         changes = self._scan([folder], columns)
 
         def apply(stored: DataFrame) -> DataFrame:
-            untouched = join_null_safe(stored, changes.select(*key), key, "left_anti")
-            return untouched.unionByName(changes.where("change <> 'delete'").drop("change", "previous"))
+            doubtful, untouched = sift(stored, changes, key)
+            kept = join_null_safe(doubtful, changes.select(*key), key, "left_anti")
+            new = changes.where("change <> 'delete'").drop("change", "previous")
+            if untouched is None:
+                return kept.unionByName(self._gathered(new))
+            return untouched.unionByName(self._gathered(kept.unionByName(new)))
 
         entry = self._rewrite(changes.where("change <> 'insert'").select(*key, "previous.*"), apply)
         return self._publish_news(entry, folder, columns, marks)
@@ -157,7 +165,7 @@ class Table:
 
     def compact(self) -> Self:
         """Rewrite the same rows as one folder, which makes reading cheaper."""
-        folder, columns = self._write(self.read(), self.layout)
+        folder, columns = self._write(self._gathered(self.read()), self.layout)
         return self._publish(replace(self.entry, folders=[folder], columns=columns, seed_without=None, news=None))
 
     def changes_since(self, version: int) -> DataFrame | None:
@@ -199,10 +207,13 @@ class Table:
             return [folder]
         return [f"{folder}/{name}" for name in self._folders.names(f"{self.path}/{folder}") if "=" in name]
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        names = list(self.layout.partitions)
+        return self._with_partitions(rows).hint("rebalance", *names).drop(*names) if self.layout.rebalance else rows
+
     def _write(self, rows: DataFrame, layout: Layout) -> tuple[str, list[dict]]:
         folder = f"write={self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows = self._with_partitions(rows) if layout.partitions else rows
-        rows = rows.hint("rebalance", *layout.partitions) if layout.rebalance else rows
         rows = rows.sortWithinPartitions(*layout.partitions, layout.order) if layout.order else rows
         writer = rows.write.options(**_SORTED_OPTIONS) if layout.order else rows.write
         writer.parquet(f"{self.path}/{folder}", partitionBy=list(layout.partitions))
