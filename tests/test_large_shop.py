@@ -33,3 +33,12 @@ def test_refreshing_all_marts(spark, tmp_path, lasting, run):
     _, shuffled = run("all_marts_refresh", folder)
     assert Warehouse.open(spark, folder).read("mart_revenue").first().total_revenue == LINES + CHANGED
     assert shuffled < 4
+
+
+def test_streaming_a_backlog_in_large_batches(tmp_path, run):
+    tables = large_shop_tables()
+    add_rows(tmp_path, "order_item_history", tables.pop("order_item_history"))
+    add_rows(tmp_path, "order_item_history", item_history("2026-03-06", "second", items(LINES, 2.0, LINES - CHANGED)))
+    (row,), shuffled = run("stream_revenue_mart", write_source(tmp_path, tables), files_per_batch=1)
+    assert row.total_revenue == 3 * LINES - CHANGED
+    assert shuffled < 6

@@ -11,6 +11,7 @@ from tillhouse.functions.measures import band
 from tillhouse.functions.times import date_id, midnight, month_of
 from tillhouse.operators.history import current_rows
 from tillhouse.operators.joins import lookup, rows_for, union_all
+from tillhouse.operators.sieve import FEW_ROWS
 from tillhouse.plans.curated.lookups import history_of
 from tillhouse.plans.star.dates import refresh_dates
 from tillhouse.plans.star.dimensions import (
@@ -43,6 +44,8 @@ SALE_COLUMNS = (
     "line_revenue",
 )
 
+# From about this share of new rows on, merging them moves more data than building the fact anew.
+REBUILD_SHARE = 0.25
 
 # The versions of each dimension that fact rows are resolved against.
 Versions = Mapping[Dimension, DataFrame]
@@ -189,12 +192,20 @@ def refresh_dimensions(warehouse: Warehouse, as_of: date | None = None) -> Versi
     return dict(zip(VERSIONED_DIMENSIONS, stored))
 
 
-def refresh_star(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Bring the dimensions and the fact up to date. A table whose entities got no rows is left alone."""
+def _are_bulk(warehouse: Warehouse, arrivals: Histories) -> bool:
+    arrived = sum(rows.count() for rows in arrivals.values())
+    return arrived > FEW_ROWS and arrived >= REBUILD_SHARE * sum(warehouse.history(e).count() for e in ENTITIES)
+
+
+def refresh_star(warehouse: Warehouse, as_of: date | None = None, may_rebuild: bool = False) -> None:
+    """Bring the dimensions and the fact up to date. A table whose entities got no rows is left alone.
+
+    With ``may_rebuild``, the fact is built anew where that is cheaper than a merge, and then lists no differences.
+    """
     fact = warehouse.table("fact_orders")
     backlog = HistoryBacklog(warehouse, fact, ENTITIES)
     versions, dates = refresh_dimensions(warehouse, as_of), refresh_dates(warehouse)
-    if backlog.needs_rebuild:
+    if backlog.needs_rebuild or (may_rebuild and _are_bulk(warehouse, backlog.arrivals())):
         fact.overwrite(build_fact(released_history(warehouse), versions, dates, are_stored=True), backlog.marks)
     elif not backlog.is_clear:
         merge_fact(warehouse, backlog.arrivals(), versions, dates, backlog.marks)

@@ -71,7 +71,7 @@ def stream_revenue_mart(
     warehouse = Warehouse.open(spark, folder, imported=(CUSTOMERS.name, PRODUCTS.name))
 
     def refresh() -> DataFrame:
-        refresh_star(warehouse, as_of)
+        refresh_star(warehouse, as_of, may_rebuild=True)
         return refresh_revenue_mart(warehouse).drop("revenue_wow_pct")
 
     return follow_changes(warehouse, "order_changes", [ORDERS, ORDER_ITEMS], refresh, files_per_batch, every)
