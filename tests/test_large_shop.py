@@ -42,3 +42,9 @@ def test_streaming_a_backlog_in_large_batches(tmp_path, run):
     (row,), shuffled = run("stream_revenue_mart", write_source(tmp_path, tables), files_per_batch=1)
     assert row.total_revenue == 3 * LINES - CHANGED
     assert shuffled < 6
+
+
+def test_a_delta(tmp_path, run):
+    (row,), shuffled = run("delta_refresh", write_source(tmp_path, with_new_prices()))
+    assert (row.old_revenue, row.new_revenue) == (LINES, LINES + CHANGED)
+    assert shuffled < 3

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import broadcast_if_small
+from tillhouse.session import broadcast_if_small, fits_broadcast
 
 # An id with more versions than this is joined through a grid of time cells.
 MANY_VERSIONS = 64
@@ -95,8 +95,10 @@ class VersionIndex:
         self.id_column = id_column
         self.columns = columns
         versions = versions.select(id_column, "valid_from", "valid_to", "is_first", *columns)
-        # Spark knows the size of a stored table, and chooses the join by that.
-        self.versions = versions if is_stored else broadcast_if_small(versions)
+        if is_stored:
+            self.versions = F.broadcast(versions) if fits_broadcast(versions) else versions
+        else:
+            self.versions = broadcast_if_small(versions)
         self._spans = self.versions.selectExpr(
             id_column, "if(is_first, NULL, valid_from) AS _from", "valid_to AS _to", *columns
         )

@@ -118,6 +118,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table of flat columns is within the limit of :func:`broadcast_if_small`, without copying it."""
+    sizes = [f"4L + ifnull(octet_length(`{name}`), 0)" if kind == "string" else "8L" for name, kind in stored.dtypes]
+    return stored.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
+
+
 def _write_scratch(rows: DataFrame, **options: str) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     parent = shared_folder(spark)
