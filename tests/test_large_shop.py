@@ -48,3 +48,9 @@ def test_a_delta(tmp_path, run):
     (row,), shuffled = run("delta_refresh", write_source(tmp_path, with_new_prices()))
     assert (row.old_revenue, row.new_revenue) == (LINES, LINES + CHANGED)
     assert shuffled < 3
+
+
+def test_a_streamed_delta(tmp_path, run):
+    (row,), shuffled = run("stream_delta_refresh", write_source(tmp_path, with_new_prices()))
+    assert row.total_revenue == LINES + CHANGED
+    assert shuffled < 3

@@ -42,6 +42,8 @@ CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, and casting a wide CSV line in one would run at half speed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Ids and paths make up most of the tables, and Snappy does little for such text.
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 # On one machine all partitions are small, the lopsided ones too, and listing folders needs no job.
 LOCAL_DEFAULTS = {
