@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support.tables import assert_same, counting_rows_shuffled
+from tillhouse import session
 from tillhouse.operators import sieve
 from tillhouse.operators.joins import matching
+from tillhouse.plans.star.holds import hold_files, without_held
 from tillhouse.session import materialize
 from tillhouse.sources.table import Layout, Table
+from tillhouse.sources.warehouse import Warehouse
 
 ROWS = 120_000
 CHANGED = 6_000
@@ -46,3 +49,13 @@ def test_a_merge_into_every_partition_does_not_shuffle_the_table(spark, tmp_path
         table.merge(rows, scope)
     assert_same(table.read(), rows.union(numbered(spark, ROWS).where(f"value >= {CHANGED + 10}")))
     assert shuffled() < ROWS / 2
+
+
+def test_too_many_held_files_to_broadcast_do_not_shuffle_the_history(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_LIMIT_BYTES", -1)
+    warehouse, history = Warehouse.open(spark, str(tmp_path)), numbered(spark, ROWS).toDF("_source_file", "value")
+    hold_files(warehouse, numbered(spark, CHANGED).selectExpr("key AS source_file").dropna())
+    with counting_rows_shuffled(spark) as shuffled:
+        released = materialize(without_held(warehouse, history))
+    assert_same(released, history.where(f"_source_file IS NULL OR value >= {CHANGED}"))
+    assert shuffled() < ROWS / 4

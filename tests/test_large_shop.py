@@ -54,3 +54,12 @@ def test_a_streamed_delta(tmp_path, run):
     (row,), shuffled = run("stream_delta_refresh", write_source(tmp_path, with_new_prices()))
     assert row.total_revenue == LINES + CHANGED
     assert shuffled < 3
+
+
+def test_releasing_a_held_file(spark, tmp_path, lasting, run):
+    folder = lasting(write_source(tmp_path / "source", with_new_prices(item("faulty", "o1", 1.0, quantity=0))))
+    (row,), shuffled = run("held_file_release", folder)
+    assert not Warehouse.open(spark, folder).table("order_items_by_order_id").exists
+    assert (row.stage, row.lines_out, row.lines_in) == ("manual", CHANGED, CHANGED + 1)
+    assert row.new_revenue == LINES + CHANGED
+    assert shuffled < 3

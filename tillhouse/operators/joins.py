@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sieve import sift
+from tillhouse.operators.sieve import FEW_KEYS, sift
 from tillhouse.session import FILTER_VALUES, materialize
 
 
@@ -42,8 +42,11 @@ def matching(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFra
 
     ``rows`` are filtered as they are scanned: by the table while it is small, and otherwise by a sieve of its keys.
     """
+    wanted = stored.select(*keys).distinct()
+    if stored.count() <= FEW_KEYS:
+        return lookup(rows, F.broadcast(wanted), keys, "left_semi")
     candidates, _ = sift(rows, stored, keys)
-    return lookup(candidates, stored.select(*keys).distinct(), keys, "left_semi")
+    return lookup(candidates, wanted, keys, "left_semi")
 
 
 def filter_for(values: DataFrame) -> Column | None:

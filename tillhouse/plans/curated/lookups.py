@@ -35,6 +35,8 @@ def history_of(warehouse: Warehouse, entity: Entity, ids: DataFrame) -> DataFram
     copy = warehouse.table(f"{entity.name}_by_{column}", Layout(order=column))
     backlog = Backlog(copy, [curated])
     if backlog.needs_rebuild:
+        if ids.dropna().isEmpty():
+            return warehouse.history(entity).select(columns).limit(0)
         copy.overwrite(warehouse.history(entity).select(columns).repartitionByRange(column), backlog.marks)
     elif (appended := backlog.changes(curated)) is not None:
         copy.append(appended.select(columns).hint("rebalance"), backlog.marks)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.file_names import partition_value
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.sieve import sift
+from tillhouse.session import fits_broadcast
 from tillhouse.sources.backlog import Backlog
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -41,12 +43,23 @@ def forget_holds(warehouse: Warehouse) -> None:
 
 def without_held(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     held = warehouse.table("held_files")
-    return rows.join(held.read(), F.expr(_FROM_FILE), "left_anti") if held.version else rows
+    return _split_by_file(rows, held.read())[1] if held.version else rows
 
 
 def rows_of_files(warehouse: Warehouse, entity: Entity, files: DataFrame) -> DataFrame:
     """An entity's history rows from the files with these ``source_file`` values, held or not."""
-    return warehouse.history(entity).join(files.select("source_file"), F.expr(_FROM_FILE), "left_semi")
+    return _split_by_file(warehouse.history(entity), files)[0]
+
+
+def _split_by_file(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows from the stored list of ``files``, and the others, which are not shuffled to tell them apart."""
+    paths, others = files.select("source_file"), None
+    if fits_broadcast(paths):
+        paths = F.broadcast(paths)
+    else:
+        rows, others = sift(rows, paths.toDF("_source_file"), ["_source_file"])
+    inside, outside = (rows.join(paths, F.expr(_FROM_FILE), how) for how in ("left_semi", "left_anti"))
+    return inside, outside if others is None else outside.unionByName(others)
 
 
 def released_rows(warehouse: Warehouse, entity: Entity) -> DataFrame:
