@@ -1,4 +1,5 @@
 import json
+import random
 from collections import defaultdict
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from tests.support.tables import (
     add_rows,
     assert_same,
     at,
+    counting_bytes_shuffled,
     counting_tasks,
     defined,
     only,
@@ -18,9 +20,15 @@ from tests.support.tables import (
     stored_files,
     write_source,
 )
-from tillhouse.plans.intake.audit import gate_records
+from tillhouse import session
+from tillhouse.plans.intake.audit import check_and_log, gate_records
 from tillhouse.plans.intake.notices import queue_drain_batches, read_tasks
-from tillhouse.plans.intake.routing import inbox_backfill_route, quarantine_reprocess, scan_exit_code
+from tillhouse.plans.intake.routing import (
+    inbox_backfill_route,
+    quarantine_reprocess,
+    route_checked_files,
+    scan_exit_code,
+)
 from tillhouse.plans.intake.tasks import task_batch_validate
 from tillhouse.sources.warehouse import Warehouse
 
@@ -109,6 +117,20 @@ def test_quarantined_files_are_read_back_by_their_real_size(spark, tmp_path):
     assert_same(verdicts, only(inbox_verdicts(source, 2), "file_id", "failed_checks"))
 
 
+def test_contents_meet_their_destinations_in_one_join(spark, tmp_path, lasting, many_partitions, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_LIMIT_BYTES", -1)
+    # Made up for the test: random bytes, which do not compress.
+    files = [inbox_file(n, f"{n}.csv") | {"content": random.Random(n).randbytes(50_000)} for n in range(40)]
+    folder = lasting(write_source(tmp_path / "source", {"inbox_files": files, "column_contracts": contracts()}))
+    warehouse = Warehouse.open(spark, folder)
+    check_and_log(warehouse, warehouse.source.inbox(), warehouse.source.contract(1), "manual")
+    with counting_bytes_shuffled(spark) as shuffled:
+        route_checked_files(warehouse, warehouse.source.inbox())
+    assert sorted(stored_files(folder).values()) == sorted(file["content"] for file in files)
+    # Once for the join, and once to deal so small an inbox out to all cores.
+    assert shuffled() < 2.5 * sum(len(file["content"]) for file in files)
+
+
 def test_messages_count_as_consumed_only_once_their_payload_is_written(spark, tmp_path, lasting):
     def message(number: int, minute: int) -> dict:
         notice = {"bucket": "shop", "name": f"inbox/{number}.csv", "eventType": "OBJECT_FINALIZE"}

@@ -54,9 +54,9 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
     )
 
     holders = pending.where("NOT superseded")
-    targets = broadcast_if_small(holders.select("file_id", _location(warehouse)).distinct())
-    contents = files.among(targets).read_for_copying().join(targets, "file_id")
-    stored = store_files(contents, warehouse.drafts_folder)
+    targets = broadcast_if_small(holders.select("file_id", _location(warehouse).alias("target")).distinct())
+    contents = files.transform(lambda listed: listed.join(targets, "file_id")).read_for_copying()
+    stored = store_files(contents.withColumnRenamed("target", "location"), warehouse.drafts_folder)
     outcomes = materialize(stored.select("file_id", "location", "duration_ms", "error_message", "stored_at"))
 
     tries = lookup(pending.select("*", _location(warehouse)), outcomes, ["file_id", "location"])
