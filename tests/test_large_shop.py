@@ -63,3 +63,15 @@ def test_releasing_a_held_file(spark, tmp_path, lasting, run):
     assert (row.stage, row.lines_out, row.lines_in) == ("manual", CHANGED, CHANGED + 1)
     assert row.new_revenue == LINES + CHANGED
     assert shuffled < 3
+
+
+def test_backing_a_file_out(tmp_path, run):
+    tables = large_shop_tables()
+    tables["order_item_history"] += item_history("2026-03-06", "bad", items(CHANGED, 2.0))
+    tables["ingestion_log"] = [dict(run_id=1, source_file="bad", started_at=at("2026-03-06"), bytes_processed=1)]
+    tables["quality_failures"] = [
+        dict(assertion_id=1, run_id=1, assertion_name="assert_no_null_order_item_ids", failed_row_count=101)
+    ]
+    rows, shuffled = run("quarantine_backout", write_source(tmp_path, tables))
+    assert [(row.effect, row.old_revenue, row.new_revenue) for row in rows] == [("reverted", 2.0, 1.0)] * CHANGED
+    assert shuffled < 3

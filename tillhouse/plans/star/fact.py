@@ -10,8 +10,8 @@ from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS
 from tillhouse.functions.measures import band
 from tillhouse.functions.times import date_id, midnight, month_of
 from tillhouse.operators.history import current_rows
-from tillhouse.operators.joins import lookup, rows_for, union_all
-from tillhouse.operators.sieve import FEW_ROWS
+from tillhouse.operators.joins import lookup, matching, rows_for, union_all
+from tillhouse.operators.sieve import FEW_ROWS, sift
 from tillhouse.plans.curated.lookups import history_of
 from tillhouse.plans.star.dates import refresh_dates
 from tillhouse.plans.star.dimensions import (
@@ -181,9 +181,13 @@ def _ordered_since_change(fact: Table, arrived: DataFrame, versions: DataFrame,
         .join(rows_for(first_versions, arrived.select(id_column)), id_column, "left")
         .selectExpr(id_column, "if(valid_from < since, since, NULL) AS since")
     )
-    first_month = changed.selectExpr("if(count(since) = count(*), trunc(min(since), 'month'), NULL)").first()[0]
-    lines = fact.read(F.col("order_month") >= first_month if first_month else None)
-    return lines.join(changed, id_column).where("since IS NULL OR order_date >= since")
+    first_month, timeless = changed.selectExpr("trunc(min(since), 'month')", "count_if(since IS NULL)").first()
+    dated = changed.where("since IS NOT NULL")
+    recent, _ = sift(fact.read(F.col("order_month") >= first_month), dated, [id_column])
+    found = [recent.join(dated, id_column).where("order_date >= since")]
+    if timeless:
+        found.append(matching(fact.read(), changed.where("since IS NULL"), [id_column]))
+    return union_all(found)
 
 
 def refresh_dimensions(warehouse: Warehouse, as_of: date | None = None) -> Versions:
