@@ -75,3 +75,12 @@ def test_backing_a_file_out(tmp_path, run):
     rows, shuffled = run("quarantine_backout", write_source(tmp_path, tables))
     assert [(row.effect, row.old_revenue, row.new_revenue) for row in rows] == [("reverted", 2.0, 1.0)] * CHANGED
     assert shuffled < 3
+
+
+def test_a_migration_reads_quarantined_files_by_their_real_size(spark, tmp_path):
+    # Made up for the test: a tiny file that is announced as 500 GB.
+    files = [file | {"size_bytes": 500 * 2**30} for file in inbox({"orders_20260404.csv": "order_id"})]
+    with counting_tasks(spark) as tasks:
+        rows = jobs()["contract_migration"](spark, write_source(tmp_path, shop_tables() | {"inbox_files": files}))
+    assert {(row.old_rows, row.new_rows) for row in rows.collect()} == {(1, 0)}
+    assert tasks() < 2_000
