@@ -84,3 +84,13 @@ def test_a_migration_reads_quarantined_files_by_their_real_size(spark, tmp_path)
         rows = jobs()["contract_migration"](spark, write_source(tmp_path, shop_tables() | {"inbox_files": files}))
     assert {(row.old_rows, row.new_rows) for row in rows.collect()} == {(1, 0)}
     assert tasks() < 2_000
+
+
+def test_tracing_revenue_to_files(tmp_path, lasting, run):
+    folder = lasting(write_source(tmp_path / "source", large_shop_tables()))
+    rows, shuffled = run("load_lineage", folder)
+    assert [(row.source_file, row.line_count, row.revenue) for row in rows] == [("first", LINES, LINES)] * 2
+    assert shuffled < 2
+
+    run("fact_orders", folder)
+    assert sorted(run("load_lineage", folder)[0]) == sorted(rows)

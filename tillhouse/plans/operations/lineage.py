@@ -3,30 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ORDER_ITEMS, ORDERS, Entity
 from tillhouse.functions.measures import money_sum
-from tillhouse.operators.history import current_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.marts.revenue import MART_KEY
 from tillhouse.plans.operations.logs import HAS_LOADED, distinct_runs, runs_by_file
 from tillhouse.plans.star.fact import current_fact
-from tillhouse.plans.star.holds import Histories, released_history
 from tillhouse.sources.warehouse import Warehouse
 
 
-def revenue_by_file(fact: DataFrame, history: Histories) -> DataFrame:
+def revenue_by_file(fact: DataFrame) -> DataFrame:
     """The ``line_count`` and ``revenue`` that each ``source_file`` supplies to each row of the revenue mart.
 
     A line rests on the current rows of its order and of its item, so it counts once under either ``entity_type``,
-    and each of the two adds up to the mart.
+    and each of the two adds up to the mart. ``fact`` comes with the origins of its lines.
     """
-
-    def origins(entity: Entity, name: str) -> DataFrame:
-        return current_rows(history[entity], entity.id_column).selectExpr(entity.id_column, f"_source_file AS {name}")
-
-    lines = fact.where("order_date IS NOT NULL").join(origins(ORDER_ITEMS, "item_file"), "order_item_id")
     return (
-        lookup(lines, origins(ORDERS, "order_file"), ["order_id"], "inner")
+        fact.where("order_date IS NOT NULL")
         .withColumn("order_date", F.to_date("order_date"))
         .selectExpr("*", "stack(2, 'orders', order_file, 'order_items', item_file) AS (entity_type, source_file)")
         .groupBy(*MART_KEY, "entity_type", "source_file")
@@ -52,7 +44,8 @@ def load_lineage(spark: SparkSession, folder: str) -> DataFrame:
     no run claims the file, and otherwise ``trusted``. Held files supply nothing to the mart, and are not listed.
     """
     warehouse = Warehouse.open(spark, folder)
-    supplied = revenue_by_file(current_fact(warehouse), released_history(warehouse))
+    # Long paths compress well in the join's shuffle once equal ones lie together.
+    supplied = revenue_by_file(current_fact(warehouse, with_origins=True)).sortWithinPartitions("source_file")
     standings = file_standings(runs_by_file(warehouse), warehouse.read("quality_failures"))
     return lookup(supplied, standings, ["source_file"]).selectExpr(
         *supplied.columns,

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS
+from tillhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from tillhouse.functions.measures import band
 from tillhouse.functions.times import date_id, midnight, month_of
 from tillhouse.operators.history import current_rows
@@ -44,6 +44,9 @@ SALE_COLUMNS = (
     "line_revenue",
 )
 
+# The column that names the file of a line's current item row, and that of its current order row.
+ORIGIN_COLUMNS = {ORDER_ITEMS: "item_file", ORDERS: "order_file"}
+
 # From about this share of new rows on, merging them moves more data than building the fact anew.
 REBUILD_SHARE = 0.25
 
@@ -52,29 +55,39 @@ Versions = Mapping[Dimension, DataFrame]
 
 
 def current_orders(order_history: DataFrame) -> DataFrame:
-    orders = current_rows(order_history, "order_id", is_stored=True)
-    return orders.select("order_id", "customer_id", "order_date", "order_status", "total_amount")
+    orders = _current_with_origin(order_history, ORDERS)
+    return orders.select("order_id", "customer_id", "order_date", "order_status", "total_amount", "order_file")
 
 
 def current_items(item_history: DataFrame) -> DataFrame:
-    return current_rows(item_history, "order_item_id", is_stored=True).selectExpr(
-        "order_item_id", "order_id", "product_id", "quantity", "quantity * unit_price_at_purchase AS line_revenue"
-    )
+    items = _current_with_origin(item_history, ORDER_ITEMS)
+    revenue = "quantity * unit_price_at_purchase AS line_revenue"
+    return items.selectExpr("order_item_id", "order_id", "product_id", "quantity", revenue, "item_file")
+
+
+def _current_with_origin(history: DataFrame, entity: Entity) -> DataFrame:
+    rows = current_rows(history, entity.id_column, is_stored=True)
+    return rows.withColumnRenamed("_source_file", ORIGIN_COLUMNS[entity])
 
 
 def build_fact(
-    history: Histories, versions: Versions, dates: DataFrame | None = None, are_stored: bool = False
+    history: Histories,
+    versions: Versions,
+    dates: DataFrame | None = None,
+    are_stored: bool = False,
+    with_origins: bool = False,
 ) -> DataFrame:
     """One row per current item of a current order. A version that cannot be found leaves nulls.
 
     Date ids are looked up in the spine ``dates`` or, without one, computed. Unless the ``versions`` ``are_stored``
-    already, they are written once.
+    already, they are written once. ``with_origins`` adds the ``ORIGIN_COLUMNS``.
     """
-    return _resolve(current_orders(history[ORDERS]), current_items(history[ORDER_ITEMS]), versions, dates, are_stored)
+    orders, items = current_orders(history[ORDERS]), current_items(history[ORDER_ITEMS])
+    return _resolve(orders, items, versions, dates, are_stored, *(ORIGIN_COLUMNS.values() if with_origins else ()))
 
 
 def _resolve(
-    orders: DataFrame, items: DataFrame, versions: Versions, dates: DataFrame | None, are_stored: bool
+    orders: DataFrame, items: DataFrame, versions: Versions, dates: DataFrame | None, are_stored: bool, *keep: str
 ) -> DataFrame:
     """Customers and dates are resolved per order, before the orders multiply into lines."""
     customers, products = run_together(
@@ -97,6 +110,7 @@ def _resolve(
         "quantity",
         "line_revenue",
         band(F.col("total_amount"), "under 50", ORDER_VALUE_BANDS).alias("order_value_band"),
+        *keep,
     )
 
 
@@ -112,12 +126,20 @@ def is_fact_current(warehouse: Warehouse) -> bool:
     return HistoryBacklog(warehouse, warehouse.table("fact_orders"), ENTITIES).is_clear
 
 
-def current_fact(warehouse: Warehouse) -> DataFrame:
+def current_fact(warehouse: Warehouse, with_origins: bool = False) -> DataFrame:
     """The stored fact if it is up to date, and otherwise the same straight from the history."""
     if is_fact_current(warehouse):
-        return warehouse.read("fact_orders")
+        stored = warehouse.read("fact_orders")
+        return _join_origins(stored, released_history(warehouse)) if with_origins else stored
     versions = {dimension: current_versions(warehouse, dimension) for dimension in VERSIONED_DIMENSIONS}
-    return build_fact(released_history(warehouse), versions)
+    return build_fact(released_history(warehouse), versions, with_origins=with_origins)
+
+
+def _join_origins(lines: DataFrame, history: Histories) -> DataFrame:
+    for entity, name in ORIGIN_COLUMNS.items():
+        origins = _current_with_origin(history[entity], entity).select(entity.id_column, name)
+        lines = lookup(lines, origins, [entity.id_column], "inner")
+    return lines
 
 
 def merge_fact(
