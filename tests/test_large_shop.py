@@ -94,3 +94,11 @@ def test_tracing_revenue_to_files(tmp_path, lasting, run):
 
     run("fact_orders", folder)
     assert sorted(run("load_lineage", folder)[0]) == sorted(rows)
+
+
+def test_merging_later_loads_into_the_fact(tmp_path, run):
+    tables = large_shop_tables()
+    tables["order_item_history"] += item_history("2026-03-20", "second", items(CHANGED, 2.0))
+    rows, shuffled = run("fact_orders_merge", write_source(tmp_path, tables), since=date(2026, 3, 10))
+    assert [(row.change, row.line_revenue) for row in rows] == [("update", 2.0)] * CHANGED
+    assert shuffled < 3
