@@ -99,8 +99,6 @@ def _not_loaded(listing: DataFrame, ledger: Table, in_scope: Column) -> DataFram
     offered = listing.where(in_scope).select("entity_type", "source_file")
     if not ledger.exists:
         return offered
-    if not ledger.version:
-        return offered.join(ledger.read(in_scope), offered.columns, "left_anti")
     return not_yet_in(offered, ledger.read(in_scope), offered.columns, ledger.layout.order)
 
 

@@ -54,9 +54,10 @@ def route_checked_files(warehouse: Warehouse, files: FileSet) -> None:
     )
 
     holders = pending.where("NOT superseded")
-    targets = broadcast_if_small(holders.select("file_id", _location(warehouse).alias("target")).distinct())
+    targets = broadcast_if_small(holders.select("file_id", F.concat_ws("/", *_PLACE).alias("target")).distinct())
     contents = files.transform(lambda listed: listed.join(targets, "file_id")).read_for_copying()
-    stored = store_files(contents.withColumnRenamed("target", "location"), warehouse.drafts_folder)
+    located = contents.withColumn("location", warehouse.file_location(F.col("target"))).drop("target")
+    stored = store_files(located, warehouse.drafts_folder)
     outcomes = materialize(stored.select("file_id", "location", "duration_ms", "error_message", "stored_at"))
 
     tries = lookup(pending.select("*", _location(warehouse)), outcomes, ["file_id", "location"])

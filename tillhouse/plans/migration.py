@@ -1,7 +1,9 @@
 """Adopting a new version of the column contract without losing history."""
 
+import operator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tillhouse.plans.intake.audit import file_records
 from tillhouse.plans.intake.routing import recheck_quarantine
 from tillhouse.plans.models import refresh_models
 from tillhouse.plans.refresh import assert_load
-from tillhouse.session import broadcast_if_small
+from tillhouse.session import broadcast_if_small, run_together
 from tillhouse.sources.contracts import Contract, ContractColumn
 from tillhouse.sources.file_set import FileSet
 from tillhouse.sources.warehouse import Warehouse
@@ -82,24 +84,32 @@ def _released_files(warehouse: Warehouse, rejections: DataFrame, contract: Contr
 
 
 def _column_report(history: DataFrame, entity: Entity, changes: list[ColumnChange], loaded: DataFrame) -> DataFrame:
-    """Per column, the rows and values that the table had, and those from the ``loaded`` files."""
+    """Per column, the rows and values that the table had, and those from the ``loaded`` files.
+
+    Values are reduced to flags as they are scanned, so that none is copied or shuffled just to be counted.
+    """
     is_new = F.isnotnull("_is_new")
 
+    def total(count: str, condition: Column) -> Column:
+        return F.ifnull(F.sum(F.when(condition, F.col(count))), F.lit(0))
+
     def entry(change: ColumnChange) -> Column:
-        is_filled = F.isnotnull(change.new.name)
         return F.struct(
             F.lit(entity.name).alias("entity_type"),
             F.lit(change.new.name).alias("column_name"),
             F.lit(change.kind).alias("change"),
             F.lit(change.old and change.old.name).cast("string").alias("old_name"),
-            F.count_if(~is_new).alias("old_rows"),
-            F.count_if(is_new).alias("new_rows"),
-            F.count_if(~is_new & is_filled).alias("old_values"),
-            F.count_if(is_new & is_filled).alias("new_values"),
+            total("_rows", ~is_new).alias("old_rows"),
+            total("_rows", is_new).alias("new_rows"),
+            total(change.new.name, ~is_new).alias("old_values"),
+            total(change.new.name, is_new).alias("new_values"),
         )
 
-    marked = lookup(history, loaded.selectExpr("source_file AS _source_file", "true AS _is_new"), ["_source_file"])
-    return marked.select(F.array(*map(entry, changes)).alias("entries")).select(F.inline("entries"))
+    names = list(dict.fromkeys(change.new.name for change in changes))
+    flags = history.select("_source_file", *(F.isnotnull(name).cast("int").alias(name) for name in names))
+    marked = lookup(flags, loaded.selectExpr("source_file AS _source_file", "true AS _is_new"), ["_source_file"])
+    counts = marked.groupBy("_is_new").agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in names))
+    return counts.select(F.array(*map(entry, changes)).alias("entries")).select(F.inline("entries"))
 
 
 def contract_migration(
@@ -117,11 +127,11 @@ def contract_migration(
     warehouse = Warehouse.open(spark, folder)
     old, new = map(warehouse.source.contract, (from_version, to_version))
     changes = {entity: column_changes(old, new, entity) for entity in ENTITIES if new.columns(entity.name)}
-    for entity, columns in changes.items():
-        migrate_table(warehouse, entity, columns)
+    migrations = (partial(migrate_table, warehouse, entity, columns) for entity, columns in changes.items())
+    recheck = partial(recheck_quarantine, warehouse, to_version, from_version)
+    rejections, *_ = run_together(spark, operator.call, [recheck, *migrations])
 
     job = f"migration_to_{to_version}"
-    rejections = recheck_quarantine(warehouse, to_version, from_version)
     load = append_waiting_files(warehouse, _released_files(warehouse, rejections, new), new)
     finish_load(warehouse, load, job, file_runs(load), assert_load(warehouse, load)[1])
     refresh_models(warehouse, as_of, all_marts=True)

@@ -13,7 +13,7 @@ import sys
 import time
 import uuid
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, count
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -133,11 +133,15 @@ def store_files(files: DataFrame, drafts_folder: str) -> DataFrame:
     """
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A folder takes one change at a time, so tasks that drafted in the same one would wait for each other.
+        task = uuid.uuid4().hex
+        _, stem = _resolve(f"{drafts_folder}/{task[:2]}/{task}")
+        drafts = (f"{stem}-{number}" for number in count())
         for batch in batches:
-            durations, errors = [], []
+            durations, errors, made = [], [], set()
             for file in zip(batch["location"], batch["content"], batch["origin"]):
                 started = time.monotonic()
-                errors.append(_try_write(*(value.as_py() for value in file), drafts_folder))
+                errors.append(_try_write(*(value.as_py() for value in file), next(drafts), made))
                 durations.append(round((time.monotonic() - started) * 1000))
             yield (
                 batch.drop_columns("content")
@@ -234,16 +238,16 @@ def _read(file_system: arrow_fs.FileSystem, path: str) -> bytes:
         return stream.readall()
 
 
-def _try_write(location: str, content: bytes | None, origin: str | None, drafts_folder: str) -> str | None:
-    """Write one file, and return what went wrong, if anything."""
+def _try_write(location: str, content: bytes | None, origin: str | None, draft: str, made: set[str]) -> str | None:
+    """Write one file, and return what went wrong, if anything. ``made`` gathers the folders known to exist."""
     file_system, path = _resolve(location)
-    _, draft = _resolve(f"{drafts_folder}/{uuid.uuid4().hex}")
     try:
         if content is not None and _holds(file_system, path, content):
             return None
         with _open_input(content, origin) as source:
-            file_system.create_dir(posixpath.dirname(path))
-            file_system.create_dir(posixpath.dirname(draft))
+            for folder in {posixpath.dirname(path), posixpath.dirname(draft)} - made:
+                file_system.create_dir(folder)
+                made.add(folder)
             with file_system.open_output_stream(draft, compression=None) as target:
                 shutil.copyfileobj(source, target)
         file_system.move(draft, path)
