@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.session import fits_broadcast, materialize, may_broadcast, row_bytes
 
 # Up to so many keys or rows, a filter costs more than it saves.
 FEW_KEYS = 5_000
@@ -19,6 +19,10 @@ KEYS_PER_WORD = 5
 BITS_PER_KEY = 5
 # This bounds the broadcast. With more keys than the words are meant for, more rows pass, but none is lost.
 MOST_WORDS = 2**21
+# Keys are graded by their uses per byte, in so many grades to a doubling.
+GRADES_PER_DOUBLING = 8
+# Below this share of all uses, a second join costs more than the shuffle that it spares.
+LEAST_COMMON_SHARE = 0.25
 
 # The rows that need an exact look, and the others; ``None`` if none were set apart.
 Sifted = tuple[DataFrame, DataFrame | None]
@@ -44,6 +48,48 @@ def sift_repeats(rows: DataFrame, keys: Sequence[str]) -> Sifted:
     return _split(rows, keys, repeated, repeated.count())
 
 
+def sift_common(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], uses: DataFrame
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Cut a join of ``rows`` to a ``stored`` table that is too large to broadcast into pairs of sides to join.
+
+    The keys that are most common in ``uses`` get a pair of their own, whose part of the table is broadcast, so their
+    rows need no shuffle. Both sides pass the same sieve, so ``uses`` decides what the join costs, never what it finds.
+    """
+    if rows.select(*keys).dtypes != stored.select(*keys).dtypes:
+        return [(rows, stored)]
+    hashes, count = _most_used(stored, keys, uses)
+    if not count:
+        return [(rows, stored)]
+    (common, rare), (few, rest) = (_split(side, keys, hashes, count) for side in (rows, stored))
+    return [(common, F.broadcast(few)), (rare, rest)] if fits_broadcast(few) else [(rows, stored)]
+
+
+def _most_used(stored: DataFrame, keys: Sequence[str], uses: DataFrame) -> tuple[DataFrame | None, int]:
+    """The hashes and the number of the keys worth broadcasting. Only a row for each grade is collected.
+
+    They fill at most half a broadcast, which leaves room for the other keys that a sieve lets pass.
+    """
+    hashed = F.xxhash64(*keys).alias("_hash")
+    graded = materialize(
+        stored.select(hashed, row_bytes(stored).alias("bytes"), F.lit(0).alias("uses"))
+        .union(uses.select(hashed, F.lit(0), F.lit(1)))
+        .groupBy("_hash")
+        .agg(F.sum("bytes").alias("bytes"), F.sum("uses").alias("uses"))
+        .where("uses > 0")
+        .withColumn("grade", F.expr(f"floor({GRADES_PER_DOUBLING} * log2(uses / greatest(bytes, 1)))"))
+    )
+    grades = graded.groupBy("grade").agg(F.sum("bytes"), F.count("*"), F.sum("uses")).collect()
+    size = count = served = 0
+    for grade, its_bytes, its_keys, its_uses in sorted(grades, reverse=True):
+        if not may_broadcast(2 * (size + its_bytes)):
+            break
+        lowest, size, count, served = grade, size + its_bytes, count + its_keys, served + its_uses
+    if served <= LEAST_COMMON_SHARE * sum(grade[-1] for grade in grades):
+        return None, 0
+    return graded.where(F.col("grade") >= lowest).select("_hash"), count
+
+
 def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, count: int) -> Sifted:
     words = min(count // KEYS_PER_WORD + 1, MOST_WORDS)
 

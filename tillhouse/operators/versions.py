@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.session import broadcast_if_small, fits_broadcast
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.sieve import sift_common
+from tillhouse.session import broadcast_if_small, fits_broadcast, materialize
 
 # An id with more versions than this is joined through a grid of time cells.
 MANY_VERSIONS = 64
@@ -95,10 +96,9 @@ class VersionIndex:
         self.id_column = id_column
         self.columns = columns
         versions = versions.select(id_column, "valid_from", "valid_to", "is_first", *columns)
-        if is_stored:
-            self.versions = F.broadcast(versions) if fits_broadcast(versions) else versions
-        else:
-            self.versions = broadcast_if_small(versions)
+        versions = versions if is_stored else materialize(versions)
+        self._is_small = fits_broadcast(versions)
+        self.versions = F.broadcast(versions) if self._is_small else versions
         self._spans = self.versions.selectExpr(
             id_column, "if(is_first, NULL, valid_from) AS _from", "valid_to AS _to", *columns
         )
@@ -108,12 +108,20 @@ class VersionIndex:
             covered = f"sequence({_cell('_from', if_null='-1')}, {_cell('_to', if_null='_cells')})"
             self._spans = broadcast_if_small(self._with_cell(self._spans, f"explode({covered})"))
 
-    def join_as_of(self, rows: DataFrame, at: str) -> DataFrame:
+    def join_as_of(self, rows: DataFrame, at: str, uses: DataFrame | None = None) -> DataFrame:
         """Add the columns of the version that was in force at the instant ``at``, or nulls.
 
         A version covers ``valid_from <= at < valid_to``, and an id's first version all earlier times too,
         because orders are often older than the first load.
+
+        ``uses`` is a stored table that names each id about as often as ``rows`` do. With it, versions that are too
+        many to broadcast make only the rows of the rarer ids go through a shuffle.
         """
+        if self._is_small or uses is None:
+            return self._join(rows, self._spans, at)
+        return union_all(self._join(*sides, at) for sides in sift_common(rows, self._spans, [self.id_column], uses))
+
+    def _join(self, rows: DataFrame, spans: DataFrame, at: str) -> DataFrame:
         keys, probes = [self.id_column], rows
         if self._grids is not None:
             keys, probes = [self.id_column, "_cell"], self._with_cell(rows, _cell(at, if_null="-1"))
@@ -123,7 +131,7 @@ class VersionIndex:
             f"(_from IS NULL OR _from <= {at})",
             f"(_to IS NULL OR {at} < _to)",
         ]
-        spans = self._spans.withColumnsRenamed({key: f"_version_{key}" for key in keys})
+        spans = spans.withColumnsRenamed({key: f"_version_{key}" for key in keys})
         return probes.join(spans, F.expr(" AND ".join(in_force)), "left").select(*rows.columns, *self.columns)
 
     def _with_cell(self, rows: DataFrame, cell: str) -> DataFrame:

@@ -82,19 +82,22 @@ def build_fact(
     Date ids are looked up in the spine ``dates`` or, without one, computed. Unless the ``versions`` ``are_stored``
     already, they are written once. ``with_origins`` adds the ``ORIGIN_COLUMNS``.
     """
-    orders, items = current_orders(history[ORDERS]), current_items(history[ORDER_ITEMS])
-    return _resolve(orders, items, versions, dates, are_stored, *(ORIGIN_COLUMNS.values() if with_origins else ()))
+    return _resolve(history, versions, dates, are_stored, *(ORIGIN_COLUMNS.values() if with_origins else ()))
 
 
 def _resolve(
-    orders: DataFrame, items: DataFrame, versions: Versions, dates: DataFrame | None, are_stored: bool, *keep: str
+    history: Histories, versions: Versions, dates: DataFrame | None, are_stored: bool, *keep: str
 ) -> DataFrame:
-    """Customers and dates are resolved per order, before the orders multiply into lines."""
+    """Customers and dates are resolved per order, before the orders multiply into lines.
+
+    Lines are wide by the time they meet the products, so those of the best sellers are not shuffled for that.
+    """
+    orders, items = current_orders(history[ORDERS]), current_items(history[ORDER_ITEMS])
     customers, products = run_together(
         orders.sparkSession, lambda dimension: dimension.index(versions[dimension], are_stored), VERSIONED_DIMENSIONS
     )
     lines = lookup(items, _with_date_id(customers.join_as_of(orders, "order_date"), dates), ["order_id"], "inner")
-    return products.join_as_of(lines, "order_date").select(
+    return products.join_as_of(lines, "order_date", uses=history[ORDER_ITEMS]).select(
         "order_item_id",
         "order_id",
         "customer_id",
@@ -161,8 +164,8 @@ def merge_fact(
         CUSTOMER_DIMENSION: rows_for(versions[CUSTOMER_DIMENSION], order_rows.select("customer_id")),
         PRODUCT_DIMENSION: rows_for(versions[PRODUCT_DIMENSION], item_rows.select("product_id")),
     }
-    orders, items = without_held(warehouse, order_rows), without_held(warehouse, item_rows)
-    lines = _resolve(current_orders(orders), current_items(items), needed, dates, are_stored=True)
+    released = {ORDERS: without_held(warehouse, order_rows), ORDER_ITEMS: without_held(warehouse, item_rows)}
+    lines = _resolve(released, needed, dates, are_stored=True)
     months = order_rows.select(F.collect_set(month_of("order_date"))).first()[0]
     in_months = F.col("order_month").isin(months) | F.isnull("order_month")
     warehouse.table("fact_orders").merge(lines, affected, marks, in_months)

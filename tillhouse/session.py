@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -122,8 +122,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table of flat columns is within the limit of :func:`broadcast_if_small`, without copying it."""
-    sizes = [f"4L + ifnull(octet_length(`{name}`), 0)" if kind == "string" else "8L" for name, kind in stored.dtypes]
-    return stored.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
+    return may_broadcast(stored.select(F.sum(row_bytes(stored))).first()[0] or 0)
+
+
+def may_broadcast(size_bytes: int) -> bool:
+    return size_bytes <= BROADCAST_LIMIT_BYTES
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The unencoded size of a row of flat columns."""
+    sizes = [f"4L + ifnull(octet_length(`{name}`), 0)" if kind == "string" else "8L" for name, kind in rows.dtypes]
+    return F.expr(" + ".join(sizes))
 
 
 def _write_scratch(rows: DataFrame, **options: str) -> tuple[DataFrame, str]:

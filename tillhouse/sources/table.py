@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillhouse.folders import Folders
 from tillhouse.operators.joins import differences, join_null_safe, not_yet_in, union_all
 from tillhouse.operators.sieve import sift
+from tillhouse.session import fits_broadcast
 
 Marks = Mapping[str, float]
 
@@ -148,7 +149,10 @@ class Table:
 
         def apply(stored: DataFrame) -> DataFrame:
             doubtful, untouched = sift(stored, changes, key)
-            kept = join_null_safe(doubtful, changes.select(*key), key, "left_anti")
+            changed = changes.select(*key)
+            if untouched is None and fits_broadcast(changed):
+                changed = F.broadcast(changed)
+            kept = join_null_safe(doubtful, changed, key, "left_anti")
             new = changes.where("change <> 'delete'").drop("change", "previous")
             if untouched is None:
                 return kept.unionByName(self._gathered(new))
